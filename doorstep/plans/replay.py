@@ -1,0 +1,28 @@
+"""First loads of the facts as of a past moment, from which incremental loads then catch up."""
+
+from datetime import datetime
+from functools import partial
+
+from doorstep.functions.sql import literal
+from doorstep.marts import incremental
+from doorstep.plans.warehouse import Warehouse
+
+DEFAULT_CUTOFF = datetime(2018, 6, 1)
+
+
+def start_order_fact(warehouse: Warehouse, cutoff: datetime) -> None:
+    """Unless there is an order fact, store that of the orders bought by the cutoff, as of then."""
+    table = warehouse.table("fact_order_lifecycle")
+    if not table.exists:
+        warehouse.keep("zip_zone_map", "order_item_totals")
+        bought = warehouse.stage_orders.where(f"purchased_at <= {literal(cutoff)}")
+        incremental.merge_orders(table, bought, partial(warehouse.order_fact_of, cutoff=cutoff))
+
+
+def start_attempt_fact(warehouse: Warehouse, cutoff: datetime) -> None:
+    """Unless there is an attempt fact, store that of the attempts synced before the cutoff."""
+    table = warehouse.table("fact_delivery_attempts")
+    if not table.exists:
+        warehouse.keep("zone_centroids", "driver_versions")
+        synced = warehouse.stage_attempts.where(f"synced_at < {literal(cutoff)}")
+        incremental.add_attempts(table, synced, warehouse.attempt_fact_of)
