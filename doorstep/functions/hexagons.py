@@ -12,6 +12,12 @@ import numpy as np
 
 from doorstep.functions.sql import array_of, literal
 
+# Projections to apply in turn, each adding columns that the next ones use.
+Steps = list[dict[str, str]]
+
+LATTICE_COLUMNS = ("face", "cube0", "cube1", "cube2")
+_AXES = range(3)
+
 # A corner's weight must fit three hex digits.
 MAX_RESOLUTION = 6
 _WEIGHT_BITS = 12
@@ -53,31 +59,14 @@ def _icosahedron() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _CORNERS, _FACES, _ACROSS = _icosahedron()
 
 
-def cell_steps(latitude: str, longitude: str, resolution: int) -> list[dict[str, str]]:
-    """The projections that lead from a point to its ``cell``, a number. Each builds on the last."""
-    if not 0 <= resolution <= MAX_RESOLUTION:
-        raise ValueError(f"The resolution must be from 0 to {MAX_RESOLUTION}, not {resolution}")
-    to_lattice, total_weight = _lattice(resolution)
-    to_weights = [np.linalg.inv(_CORNERS[face].T) for face in _FACES]
-    to_centre = np.linalg.pinv(to_lattice) * total_weight
-    xyz, axes = ("x", "y", "z"), range(3)
-
-    def of_face(values: np.ndarray) -> str:
-        return f"{array_of(values.tolist())}[face]"
-
-    # The point's weights add up to most on the face that it lies on.
-    sums = ", ".join(_dot(map(literal, matrix.sum(axis=0)), xyz) for matrix in to_weights)
-    projections = np.array([to_lattice @ matrix for matrix in to_weights])
-    errors = [f"abs(rint(exact{axis}) - exact{axis})" for axis in axes]
-    # A negative weight puts the centre beyond an edge: unfold it onto the face there.
-    parts = [
-        f"""CASE WHEN weight{axis} < 0
-                 THEN shiftleft({of_face(_ACROSS[:, axis])}, {_WEIGHT_BITS}) - weight{axis}
-                 WHEN weight{axis} + overhang > 0
-                 THEN shiftleft({of_face(_FACES[:, axis])}, {_WEIGHT_BITS}) + weight{axis} + overhang
-                 ELSE 0 END"""
-        for axis in axes
-    ]
+def lattice_steps(latitude: str, longitude: str, resolution: int) -> Steps:
+    """From a point to ``LATTICE_COLUMNS``: its face, and its hexagon's cube coordinates there."""
+    to_weights = np.linalg.inv(_CORNERS[_FACES].transpose(0, 2, 1))
+    to_cube = _weights_to_cube(resolution) @ to_weights
+    xyz = ("x", "y", "z")
+    # A point's corner weights add up to most on the face that it lies on.
+    sums = ", ".join(_dot(map(literal, face.sum(axis=0)), xyz) for face in to_weights)
+    errors = ", ".join(f"abs(rint(exact{i}) - exact{i})" for i in _AXES)
     return [
         {
             "x": f"cos(radians({latitude})) * cos(radians({longitude}))",
@@ -86,32 +75,44 @@ def cell_steps(latitude: str, longitude: str, resolution: int) -> list[dict[str,
         },
         {"sums": f"array({sums})"},
         {"face": "int(array_position(sums, array_max(sums))) - 1", "height": "array_max(sums)"},
-        {f"exact{i}": f"{_dot(map(of_face, projections[:, i].T), xyz)} / height" for i in axes},
-        # The nearest lattice point: take whole numbers, and let the worst absorb the remainder.
-        {
-            "worst": f"array_position(array({', '.join(errors)}), greatest({', '.join(errors)})) - 1",
-            "remainder": "rint(exact0) + rint(exact1) + rint(exact2)",
-        },
-        {f"whole{i}": f"rint(exact{i}) - IF(worst = {i}, remainder, 0)" for i in axes},
+        {f"exact{i}": f"{_dot(map(_of_face, to_cube[:, i].T), xyz)} / height" for i in _AXES},
+        # Cube coordinates add up to zero: take whole numbers, and let the worst absorb the rest.
         {
-            f"weight{i}": f"""{total_weight // 3} + bigint(rint(
-                {_dot(map(literal, to_centre[i]), ("whole0", "whole1", "whole2"))}))"""
-            for i in axes
+            "worst": f"array_position(array({errors}), greatest({errors})) - 1",
+            "rest": "rint(exact0) + rint(exact1) + rint(exact2)",
         },
+        {f"cube{i}": f"rint(exact{i}) - IF(worst = {i}, rest, 0)" for i in _AXES},
+    ]
+
+
+def cell_steps(resolution: int) -> Steps:
+    """From ``LATTICE_COLUMNS`` to the ``cell``: a number that packs three corners and weights."""
+    total_weight = 6 * 7 ** ((resolution + 1) // 2)
+    to_weights = np.linalg.pinv(_weights_to_cube(resolution)) * total_weight
+    offsets = [_dot(map(literal, row), LATTICE_COLUMNS[1:]) for row in to_weights]
+    # A negative weight puts the centre beyond an edge, so it is unfolded onto the face there.
+    parts = ", ".join(
+        f"""CASE WHEN weight{i} < 0 THEN {_of_face(_ACROSS[:, i] << _WEIGHT_BITS)} - weight{i}
+                 WHEN weight{i} + overhang = 0 THEN 0
+                 ELSE {_of_face(_FACES[:, i] << _WEIGHT_BITS)} + weight{i} + overhang END"""
+        for i in _AXES
+    )
+    return [
+        {f"weight{i}": f"{total_weight // 3} + bigint(rint({offsets[i]}))" for i in _AXES},
         {"overhang": "least(weight0, weight1, weight2, 0)"},
-        {"parts": f"sort_array(array({', '.join(parts)}))"},
-        {"cell": " + ".join(f"shiftleft(parts[{i}], {_CORNER_BITS * i})" for i in axes)},
+        {"parts": f"sort_array(array({parts}))"},
+        {"cell": " + ".join(f"shiftleft(parts[{i}], {_CORNER_BITS * i})" for i in _AXES)},
     ]
 
 
 def cell_zone_id(cell: str, resolution: int) -> str:
-    """A cell's zone id of 15 characters, such as ``h5_b1a37412a255``."""
+    """A cell's zone id of 15 characters, such as ``h5_b1c1839e52ab``."""
     return f"format_string('h{resolution}_%012x', {cell})"
 
 
 def cell_centre(cell: str) -> tuple[str, str]:
     """The latitude and longitude of a cell's centre."""
-    parts = [f"(shiftright({cell}, {_CORNER_BITS * i}) % {2**_CORNER_BITS})" for i in range(3)]
+    parts = [f"(shiftright({cell}, {_CORNER_BITS * i}) % {2**_CORNER_BITS})" for i in _AXES]
     weights = [f"({part} % {2**_WEIGHT_BITS})" for part in parts]
     x, y, z = (
         _dot([f"{array_of(axis)}[int(shiftright({p}, {_WEIGHT_BITS}))]" for p in parts], weights)
@@ -120,16 +121,21 @@ def cell_centre(cell: str) -> tuple[str, str]:
     return f"degrees(atan2({z}, hypot({x}, {y})))", f"degrees(atan2({y}, {x}))"
 
 
-def _lattice(resolution: int) -> tuple[np.ndarray, int]:
-    """The map from a face's corner weights to cube coordinates, and the sum of whole weights.
+def _weights_to_cube(resolution: int) -> np.ndarray:
+    """The linear map from a face's corner weights to cube coordinates.
 
     At resolution 0 a face's corners lie two cells from its middle. Each resolution shrinks the
     cells by the square root of 7, and every odd one is also turned by about 19 degrees.
     """
+    if not 0 <= resolution <= MAX_RESOLUTION:
+        raise ValueError(f"The resolution must be from 0 to {MAX_RESOLUTION}, not {resolution}")
     same, following = np.eye(3), np.roll(np.eye(3), 1, axis=1)
     turn = 3 * same + following if resolution % 2 else same
-    scale = 2 * 7 ** (resolution // 2)
-    return (same - following) @ turn * scale, 6 * 7 ** ((resolution + 1) // 2)
+    return (same - following) @ turn * 2 * 7 ** (resolution // 2)
+
+
+def _of_face(values: np.ndarray) -> str:
+    return f"{array_of(values.tolist())}[face]"
 
 
 def _dot(factors: Iterable[str], values: Iterable[str]) -> str:

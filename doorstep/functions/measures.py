@@ -1,4 +1,4 @@
-"""Aggregate expressions for rates and estimates. A rate that rests on no row is null."""
+"""Expressions for rates and estimates. A rate that rests on no row is null."""
 
 from doorstep.functions.sql import array_of
 
@@ -19,6 +19,14 @@ def percentage(condition: str, among: str = "true") -> str:
     return f"round(try_divide(100 * {matches}, count_if({among})), 2)"
 
 
+def without_noise(value: str) -> str:
+    """A double at six decimals, so that floating-point noise can't decide a comparison.
+
+    ``round`` would go through a decimal text for every row, at many times the cost.
+    """
+    return f"(rint({value} * 1e6) / 1e6)"
+
+
 def approx_percentiles(value: str, **fractions: float) -> dict[str, str]:
     """Estimates of the named percentiles. They share one sketch, so they keep their order."""
     sketch = f"percentile_approx({value}, {array_of(fractions.values())}, {_PERCENTILE_ACCURACY})"

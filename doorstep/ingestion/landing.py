@@ -68,11 +68,11 @@ class LandingArea:
             yield load
         except BaseException as error:
             try:
-                self.ledger.record(load.end_messages(error))
+                self.ledger.finish(load.end_messages(error))
             except Exception:
                 log.exception("The failed load of %s couldn't be recorded", source_name)
             raise
-        self.ledger.record(load.end_messages())
+        self.ledger.finish(load.end_messages())
 
 
 class Load:

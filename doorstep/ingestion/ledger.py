@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.errors import ConcurrentWriteError, LoadInProgressError
 from doorstep.functions.dates import minutes_between
 from doorstep.functions.sql import literal, named, one_of
-from doorstep.sources.tables import Partitioning, Table
+from doorstep.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 STALE_AFTER_MINUTES = 5.0
 
 _WRITE_TRIES = 5
+_MAX_APPENDS = 30
 
 
 def utc_now() -> datetime:
@@ -55,7 +56,11 @@ def lock_status(
 
 
 class Ledger:
-    """A stored table with one current row per run. It is created by the first write."""
+    """A stored table that reads as one current row per run. It is created by the first write.
+
+    A load only appends its two messages, so its bookkeeping doesn't grow with the ledger. They are
+    folded into their run on reading, and for good by the next ``upsert``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -64,22 +69,15 @@ class Ledger:
 
     def runs(self) -> DataFrame:
         """All runs as they stand."""
-        return self._open().read()
-
-    def record(self, messages: DataFrame) -> None:
-        """Upsert messages by run. Only the months in which those runs began are rewritten."""
-
-        def upsert(table: Table) -> None:
-            runs, months = _as_runs(messages), []
-            if table.exists:
-                known = table.read().join(runs.select("run_id").distinct(), "run_id", "left_semi")
-                runs, months = runs.unionByName(known), table.partitions_of(known)
-            table.upsert(_fold_runs(runs), ["run_id"], months)
+        table = self._open()
+        return _fold_runs(table.read()) if len(table.folders()) > 1 else table.read()
 
-        self._update(upsert)
+    def upsert(self, messages: DataFrame) -> None:
+        """Fold any number of messages into the stored runs. Repeating this changes nothing."""
+        self._update(lambda table: _upsert(table, messages))
 
     def start(self, messages: DataFrame, source_name: str, table_names: Collection[str]) -> None:
-        """Record the start messages of new runs, unless one of their tables is being loaded.
+        """Record the start of new runs, unless one of their tables is being loaded.
 
         Raises:
             LoadInProgressError: A table's latest run hasn't ended, and is too young to be stale.
@@ -92,8 +90,19 @@ class Ledger:
 
         self._update(claim)
 
+    def finish(self, messages: DataFrame) -> None:
+        """Record the end of runs, and fold the ledger once many appends have piled up."""
+
+        def release(table: Table) -> None:
+            if len(table.folders()) < _MAX_APPENDS:
+                table.append(_as_runs(messages))
+            else:
+                _upsert(table, messages)
+
+        self._update(release)
+
     def _open(self) -> Table:
-        return Table(self._spark, self._path, partitioning=Partitioning.by_month("started_at"))
+        return Table(self._spark, self._path)
 
     def _update(self, change: Callable[[Table], None]) -> None:
         """Make a change, starting over from the new state if another job got in first."""
@@ -106,9 +115,14 @@ class Ledger:
                         raise
 
 
-def _check_locks(runs: DataFrame, source_name: str, table_names: Collection[str]) -> None:
+def _upsert(table: Table, messages: DataFrame) -> None:
+    runs = _as_runs(messages)
+    table.replace(_fold_runs(runs.unionByName(table.read()) if table.exists else runs))
+
+
+def _check_locks(stored: DataFrame, source_name: str, table_names: Collection[str]) -> None:
     wanted = f"source_name = {literal(source_name)} AND {one_of('table_name', table_names)}"
-    for run in lock_status(runs.where(wanted), utc_now()).collect():
+    for run in lock_status(_fold_runs(stored.where(wanted)), utc_now()).collect():
         load = f"{source_name}.{run.table_name}, begun at {run.started_at} UTC"
         if run.lock_state == "locked":
             raise LoadInProgressError(f"The load of {load}, is still running")

@@ -20,7 +20,7 @@ from doorstep.ingestion import (
 from doorstep.ingestion.export_records import ParsedExports
 from doorstep.ingestion.fleet import VERDICT_COLUMNS
 from doorstep.ingestion.landing import LandingArea, LoadMode
-from doorstep.operators.frames import union_all
+from doorstep.operators.frames import spread, union_all
 from doorstep.plans.models import Models
 from doorstep.session import run_together
 from doorstep.sources.raw import read_as_delivered, read_table, read_table_or_empty
@@ -153,7 +153,7 @@ def weather_fetch_plan(
 def load_ledger(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fold start and end messages of loads into the stored ledger, one row per run."""
     stored = LandingArea(spark, target).ledger
-    stored.record(read_table(spark, data_dir, "load_events"))
+    stored.upsert(read_table(spark, data_dir, "load_events"))
     return stored.runs()
 
 
@@ -169,4 +169,4 @@ def load_lock_status(
 
 
 def _checked_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_responses.check(read_table(spark, data_dir, "weather_responses"))
+    return weather_responses.check(spread(read_table(spark, data_dir, "weather_responses")))

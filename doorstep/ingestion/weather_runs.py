@@ -8,6 +8,7 @@ from doorstep.domain import WEATHER_PROVIDER
 from doorstep.functions.sql import literal
 from doorstep.ingestion import weather_responses, weather_rules
 from doorstep.ingestion.landing import LandingArea, LoadMode
+from doorstep.operators.frames import spread
 from doorstep.operators.joins import lookup
 from doorstep.operators.sequences import number_in_slices
 from doorstep.session import run_together
@@ -59,18 +60,16 @@ def land_next_runs(responses: DataFrame, area: LandingArea, max_runs: int = RUNS
     if max_runs < 1:
         raise ValueError(f"max_runs must be at least 1, not {max_runs}")
     claims = Table(area.spark, area.checkpoint_path("weather_runs"))
-    number = claims.notes.get("claimed", 0)
-    if number == claims.notes.get("finished", 0):
-        unclaimed = _unclaimed_runs(responses, claims)
-        if unclaimed.isEmpty():
-            return False
-        number += 1
-        oldest = unclaimed.distinct().orderBy("fetch_run_id").limit(max_runs)
-        claims.append_once(oldest.selectExpr("*", f"{number} AS slice"), "claimed", number)
-    runs = claims.read().where(f"slice = {number}")
-    _land_slice(lookup(responses, runs, "fetch_run_id", how="left_semi"), area, number)
+    number = claims.notes.get("finished", 0) + 1
+    is_resumed = claims.notes.get("claimed") == number
+    oldest = _unclaimed_runs(responses, claims).distinct().orderBy("fetch_run_id").limit(max_runs)
+    claimed = claims.append_once(oldest.selectExpr("*", f"{number} AS slice"), "claimed", number)
+    if claimed or is_resumed:
+        runs = claims.read().where(f"slice = {number}")
+        _land_slice(lookup(spread(responses), runs, "fetch_run_id", how="left_semi"), area, number)
     claims.annotate({"finished": number})
-    return not _unclaimed_runs(responses, claims).isEmpty()
+    may_be_more = is_resumed or claimed == max_runs
+    return may_be_more and not _unclaimed_runs(responses, claims).isEmpty()
 
 
 def landed_runs(area: LandingArea) -> DataFrame:

@@ -45,15 +45,21 @@ FACT_COLUMNS = (
 )
 
 
-def with_order_flags(attempts: DataFrame) -> DataFrame:
+def order_totals(attempts: DataFrame) -> DataFrame:
+    """Each order's highest attempt number and its number of attempts."""
+    return attempts.groupBy("order_id").agg(
+        *named(last_number="max(attempt_number)", order_attempts="count(*)")
+    )
+
+
+def with_order_flags(attempts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Add whether each attempt has its order's highest number, and how many the order has.
 
     An aggregate that is joined back does this, since a window would put a whole order in one task.
+    If ``totals`` are given, only the attempts of those orders are kept.
     """
-    totals = attempts.groupBy("order_id").agg(
-        *named(last_number="max(attempt_number)", order_attempts="count(*)")
-    )
-    return lookup(attempts, totals, "order_id").selectExpr(
+    totals = order_totals(attempts) if totals is None else totals
+    return lookup(attempts, totals, "order_id", how="inner").selectExpr(
         "* EXCEPT (last_number)", "attempt_number = last_number AS is_final_attempt"
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from doorstep.domain import NEUTRAL, REASON_CATEGORIES, WEATHER_READINGS
 from doorstep.functions.dates import each_day, is_weekend
 from doorstep.functions.keys import date_key, surrogate_key, weather_key
+from doorstep.functions.measures import without_noise
 from doorstep.functions.sql import array_of, literal, stacked
 from doorstep.settings import DateRange, Settings
 from doorstep.staging.weather import ZONE_DAY
@@ -74,9 +75,9 @@ def rate_weather(weather: DataFrame) -> DataFrame:
         f"percentile(temp_avg_c, {fractions}) {per_zone} AS heat",
         f"percentile(precipitation_mm, {fractions}) {per_zone} AS rain",
     )
-    # Six decimals keep the noise of interpolation from deciding a comparison.
     medium, high = (
-        f"temp_avg_c >= round(heat[{level}], 6) OR precipitation_mm >= round(rain[{level}], 6)"
+        f"""temp_avg_c >= {without_noise(f"heat[{level}]")}
+            OR precipitation_mm >= {without_noise(f"rain[{level}]")}"""
         for level in range(len(SEVERITY_FRACTIONS))
     )
     return measured.selectExpr(

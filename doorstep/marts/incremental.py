@@ -12,6 +12,7 @@ from doorstep.domain import CALLED_OFF_STATUSES
 from doorstep.functions.sql import literal, one_of
 from doorstep.marts import attempts as attempt_mart
 from doorstep.marts import drivers
+from doorstep.operators.frames import union_all
 from doorstep.operators.joins import lookup
 from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import OPEN, Partitioning, Table
@@ -23,7 +24,7 @@ ORDER_IS_OPEN = f"delivered_date_key IS NULL AND NOT {one_of('order_status', CAL
 # Closed orders and closed versions never change again, so updates only ever add to them.
 ORDER_PARTITIONS = Partitioning.open_or_closed(ORDER_IS_OPEN)
 HISTORY_PARTITIONS = Partitioning.open_or_closed("valid_to IS NULL")
-ATTEMPT_PARTITIONS = Partitioning.by_month("attempt_timestamp")
+ATTEMPT_PARTITIONS = Partitioning.by_quarter("attempt_timestamp")
 
 _LATEST_ROSTER = "latest_roster"
 
@@ -63,7 +64,8 @@ def add_attempts(fact: Table, attempts: DataFrame, to_fact_rows: ToFactRows) ->
     """Add unseen staged attempts to an attempt fact that is stored with ``ATTEMPT_PARTITIONS``.
 
     Attempts are recognised by id, not by time, so late ones aren't lost. The stored attempts of an
-    order that gains one keep their keys and get new order flags. Only their months are rewritten.
+    order that gains one keep their keys and get new order flags. Only the partitions that hold
+    such attempts are rewritten.
 
     Returns:
         The ``attempt_id`` and ``load_action`` of the attempts that were inserted or updated.
@@ -71,14 +73,17 @@ def add_attempts(fact: Table, attempts: DataFrame, to_fact_rows: ToFactRows) ->
     if not fact.exists:
         fact.replace(to_fact_rows(attempt_mart.with_order_flags(attempts)))
         return attempts.selectExpr("attempt_id", "'inserted' AS load_action")
-    stored = fact.read()
+    stored = fact.read().drop(*attempt_mart.ORDER_FLAGS)
     unseen = attempts.join(stored, "attempt_id", "left_anti")
-    inserted = materialize(to_fact_rows(unseen), "new_attempts")
-    grown_orders = inserted.selectExpr("order_id").distinct()
-    updated = lookup(stored, grown_orders, "order_id", how="left_semi")
-    changed = inserted.selectExpr("*", "'inserted' AS load_action").unionByName(
-        updated.selectExpr(*inserted.columns, "'updated' AS load_action")
+    siblings = lookup(stored, unseen.select("order_id").distinct(), "order_id", how="left_semi")
+    grown_orders = attempt_mart.order_totals(union_all([unseen, siblings]))
+    candidates = union_all(
+        [
+            to_fact_rows(unseen).selectExpr("*", "'inserted' AS load_action"),
+            stored.selectExpr("*", "'updated' AS load_action"),
+        ]
     )
-    rows = attempt_mart.with_order_flags(changed).selectExpr(*attempt_mart.FACT_COLUMNS)
-    fact.upsert(rows, ["attempt_id"], fact.partitions_of(updated))
+    changed = materialize(attempt_mart.with_order_flags(candidates, grown_orders), "attempts")
+    outdated = fact.partitions_of(changed.where("load_action = 'updated'"))
+    fact.upsert(changed.selectExpr(*attempt_mart.FACT_COLUMNS), ["attempt_id"], outdated)
     return changed.selectExpr("attempt_id", "load_action")

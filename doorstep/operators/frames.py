@@ -23,6 +23,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly row-by-row work.
+
+    A few compressed megabytes are read by one task, however long their text takes to parse. An
+    input with more splits than there are cores is left as it is, so this never shuffles much.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     """Have the next action on the rows take these aggregate measures on its way."""
     observation = Observation()

@@ -24,7 +24,7 @@ from doorstep.functions.sql import literal, named
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_SUMMARY_CELLS = 4096
-_CELL_SIZES = tuple(4.0**power for power in range(1, -13, -1))
+_CELL_SIZES = tuple(4.0**power for power in range(1, -7, -1))
 _MAX_PASSES = 300
 
 
@@ -100,40 +100,40 @@ def _summarize(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     # The summary only seeds the centres, so the limit can cost passes but never a point.
     heaviest = cells.orderBy(F.desc("n"), "x", "y").limit(2 * MAX_SUMMARY_CELLS)
     rows = np.array(heaviest.selectExpr("x", "y", "double(n)").collect())
-    return rows[:, :2], rows[:, 2]
+    x, y, weights = rows.T
+    return np.array([x, y]), weights
 
 
 def _best_start(
     cells: np.ndarray, weights: np.ndarray, k: int, restarts: int, random: np.random.Generator
 ) -> np.ndarray:
     starts = [_settle(cells, weights, _spread(cells, weights, k, random)) for _ in range(restarts)]
-    return min(starts, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
+    return min(starts, key=lambda centres: weights @ _nearest(cells, centres)[1])
 
 
 def _spread(
     cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
     """Greedy k-means++: of a few cells drawn by their cost, add the one that lowers it most."""
-    chosen = [random.choice(len(cells), p=weights / weights.sum())]
-    nearest = _squared_distances(cells, cells[chosen])[:, 0]
+    chosen, nearest = [], np.full(len(weights), np.inf)
     while len(chosen) < k:
-        costs = weights * nearest if nearest.any() else weights
-        drawn = random.choice(len(cells), size=2 + int(np.log(k)), p=costs / costs.sum())
-        trials = np.minimum(nearest[:, None], _squared_distances(cells, cells[drawn]))
-        best = (weights @ trials).argmin()
+        costs = weights * nearest if chosen and nearest.any() else weights
+        drawn = random.choice(cells.T, size=2 + int(np.log(k)), p=costs / costs.sum())
+        trials = np.minimum(nearest, [_squared_distances(cells, cell) for cell in drawn])
+        best = (trials @ weights).argmin()
         chosen.append(drawn[best])
-        nearest = trials[:, best]
-    return cells[chosen]
+        nearest = trials[best]
+    return np.array(chosen)
 
 
 def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Lloyd's iteration on the weighted summary, until no cell changes its centre."""
     owners = None
     for _ in range(_MAX_PASSES):
-        previous, owners = owners, _squared_distances(cells, centres).argmin(axis=1)
+        previous, (owners, _) = owners, _nearest(cells, centres)
         if np.array_equal(previous, owners):
             break
-        sums = _sums_by(owners, len(centres), [weights, *(cells.T * weights)])
+        sums = _sums_by(owners, len(centres), [weights, *(cells * weights)])
         used = sums[0] > 0
         centres[used] = (sums[1:, used] / sums[0, used]).T
     return centres
@@ -167,43 +167,69 @@ def _measure(
 def _cluster_sums(
     centres_by_k: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """A task's sums for each cluster, and for each k its point farthest from any centre."""
+    sums = {k: np.zeros((4, k)) for k in centres_by_k}
+    worst = dict.fromkeys(centres_by_k, (-1.0, 0.0, 0.0))
     for points in _coordinates(batches):
         for k, centres in centres_by_k.items():
-            owners = _squared_distances(points, centres).argmin(axis=1)
-            dx, dy = (points - centres[owners]).T
-            distances = dx * dx + dy * dy
-            sums = _sums_by(owners, k, [np.ones(len(points)), dx, dy, distances])
-            worst = np.tile([[distances.max()], *points[distances.argmax(), :, None]], k)
-            yield pa.record_batch(
-                [np.full(k, k), np.arange(k), *sums, *worst],
-                names=["k", "cluster", "size", "dx", "dy", "inertia", "far", "far_x", "far_y"],
-            )
+            owners, distances = _nearest(points, centres)
+            offsets = points - centres.T[:, owners]
+            sums[k] += _sums_by(owners, k, [np.ones(len(owners)), *offsets, distances])
+            worst[k] = max(worst[k], (distances.max(), *points[:, distances.argmax()]))
+    for k in centres_by_k:
+        yield pa.record_batch(
+            [np.full(k, k), np.arange(k), *sums[k], *(np.full(k, value) for value in worst[k])],
+            names=["k", "cluster", "size", "dx", "dy", "inertia", "far", "far_x", "far_y"],
+        )
 
 
 def _silhouette_sums(
     clusterings: Mapping[int, Clustering], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    totals, count = dict.fromkeys(clusterings, 0.0), 0
     for points in _coordinates(batches):
+        count += points.shape[1]
         for k, found in clusterings.items():
-            owners = _squared_distances(points, found.centres).argmin(axis=1)
-            drift = ((found.means - found.centres) ** 2).sum(axis=1)
-            spread = _squared_distances(points, found.means) + found.inertias / found.sizes - drift
-            own, sizes = (np.arange(len(points)), owners), found.sizes[owners]
-            within = spread[own] * sizes / np.maximum(sizes - 1, 1)
-            spread[own] = np.inf
-            between = spread.min(axis=1)
-            scores = np.where(sizes > 1, (between - within) / np.maximum(between, within), 0)
-            yield pa.record_batch({"k": [k], "total": [scores.sum()], "points": [len(points)]})
+            totals[k] += _silhouette_scores(points, found).sum()
+    for k, total in totals.items():
+        yield pa.record_batch({"k": [k], "total": [total], "points": [count]})
+
+
+def _silhouette_scores(points: np.ndarray, found: Clustering) -> np.ndarray:
+    owners, _ = _nearest(points, found.centres)
+    variances = found.inertias / found.sizes - ((found.means - found.centres) ** 2).sum(axis=1)
+    between = np.full(len(owners), np.inf)
+    for cluster, mean in enumerate(found.means):
+        to_cluster = _squared_distances(points, mean) + variances[cluster]
+        np.minimum(between, to_cluster, out=between, where=owners != cluster)
+    sizes = found.sizes[owners]
+    to_own = _squared_distances(points, found.means.T[:, owners]) + variances[owners]
+    within = to_own * sizes / np.maximum(sizes - 1, 1)
+    return np.where(sizes > 1, (between - within) / np.maximum(between, within), 0)
 
 
 def _coordinates(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Each batch as a row of x and a row of y."""
     for batch in batches:
         if batch.num_rows:
-            yield np.column_stack([batch["x"].to_numpy(), batch["y"].to_numpy()])
+            yield np.array([batch["x"].to_numpy(), batch["y"].to_numpy()])
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre and its squared distance to it.
+
+    Going centre by centre keeps the arrays in the processor's cache, which a matrix would not fit.
+    """
+    owners, least = np.zeros(points.shape[1], dtype=int), np.full(points.shape[1], np.inf)
+    for cluster, centre in enumerate(centres):
+        distances = _squared_distances(points, centre)
+        np.putmask(owners, distances < least, cluster)
+        np.minimum(least, distances, out=least)
+    return owners, least
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    dx, dy = points[:, :1] - centres[:, 0], points[:, 1:] - centres[:, 1]
+def _squared_distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    dx, dy = points[0] - centre[0], points[1] - centre[1]
     return dx * dx + dy * dy
 
 

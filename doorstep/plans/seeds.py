@@ -36,13 +36,13 @@ def store_zone_and_zip_seeds(warehouse: Warehouse) -> None:
 
 
 def store_hexagon_seeds(warehouse: Warehouse, resolution: int) -> DataFrame:
-    """Write hexagonal zones and their zip map from one scan; return the zones with their zip counts.
+    """Write hexagonal zones and their zip map from one scan; return the zones with zip counts.
 
     They lie beside the square grid's seeds, which the warehouse goes on using, because the fleet
     and weather feeds name square zones.
     """
-    located = hexagons.locate(warehouse.stage_points, resolution)
-    tally, cells = materialize(grid.tally(located), "hexagon_tally"), hexagons.cells(resolution)
+    tally = materialize(hexagons.locate(warehouse.stage_points, resolution), "hexagon_tally")
+    cells = hexagons.cells(resolution)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         table = warehouse.seed_table(name)

@@ -13,8 +13,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 
+from doorstep.errors import MissingTableError
 from doorstep.functions.sql import literal, named, stacked
-from doorstep.operators.frames import cached, constant_rows
+from doorstep.operators.frames import cached, constant_rows, observed
 from doorstep.operators.joins import lookup
 from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import Table
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 _PRIOR_ROWS = 20
 _RIDGE = 1e-3
 _SCORE_BINS = 10_000
+_EFFECTS_SCHEMA = "factor string, level string, rows bigint, total double"
 
 
 @dataclass(frozen=True)
@@ -49,46 +51,46 @@ class RiskModel:
     effect_on: str
 
     def train(self, examples: DataFrame, folder: str) -> None:
-        """Fit the model to labelled rows, and publish it in ``folder`` in one step."""
-        spark = examples.sparkSession
-        (mean,) = examples.selectExpr(f"coalesce(avg({self.effect_on}), 0)").first()
-        examples = examples.selectExpr("*", f"{self.effect_on} - {literal(mean)} AS own_excess")
+        """Fit the model to labelled rows, and make it the current one in ``folder``."""
+        spark, version = examples.sparkSession, f"versions/{uuid4().hex}"
+        examples = examples.selectExpr("*", f"double({self.effect_on}) AS outcome")
         levels = examples.selectExpr(
-            "own_excess", f"{stacked({name: name for name in self.factors})} AS (factor, level)"
-        ).where("level IS NOT NULL")
-        effects = materialize(
-            levels.groupBy("factor", "level").agg(*named(rows="count(*)", excess="sum(own_excess)")),
-            "effects",
+            "outcome", f"{stacked({name: name for name in self.factors})} AS (factor, level)"
         )
-        # A row is left out of its own effect, or the regression would trust effects too much.
-        left_out = f"({{excess}} - own_excess) / ({{rows}} - 1 + {_PRIOR_ROWS})"
-        training = self._with_inputs(examples, effects, left_out).selectExpr(
-            f"double({self.label}) AS label", "inputs"
+        totals, overall = observed(
+            levels.groupBy("factor", "level").agg(*named(rows="count(*)", total="sum(outcome)")),
+            mean="coalesce(sum(total) / sum(rows), 0)",
         )
-        # One blank row of each class keeps the fit defined when a class, or all data, is missing.
+        totals.write.parquet(f"{folder}/{version}/effects")
+        mean = overall.get["mean"]
+
+        inputs = self._with_inputs(examples, f"{folder}/{version}", mean, leave_out_own=True)
+        labelled = inputs.selectExpr(f"double({self.label}) AS label", "inputs", "1D AS weight")
+        # A faint blank row of each class keeps the fit defined when a class is missing.
         blank = [0.0] * (len(self.features) + len(self.factors))
         anchors = constant_rows(
             spark,
             [{"label": label, "inputs": blank, "weight": 1e-3} for label in (0, 1)],
             "label double, inputs array<double>, weight double",
         )
-        weighted = training.selectExpr("*", "1D AS weight").union(anchors)
+        # Newton steps need a handful of passes over the rows, where gradient steps need dozens.
         regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=_RIDGE, tol=1e-2
+            family="binomial", featuresCol="inputs", weightCol="weight", regParam=_RIDGE, tol=1e-2
         )
-        with cached(weighted.withColumn("features", array_to_vector("inputs")).drop("inputs")) as rows:
-            fitted = regression.fit(rows)
-        regression_folder = f"regressions/{uuid4().hex}"
-        fitted.save(f"{folder}/{regression_folder}")
-        Table(spark, f"{folder}/effects").replace(effects, notes={"regression": regression_folder})
+        with cached(_as_vector(labelled.union(anchors))) as training:
+            regression.fit(training).save(f"{folder}/{version}/regression")
+        Table(spark, f"{folder}/current").annotate({"version": version, "mean": mean})
 
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
-        """The key, label and probability of each row, by the model stored in ``folder``."""
-        effects = Table(rows.sparkSession, f"{folder}/effects")
-        inputs = self._with_inputs(rows, effects.read(), f"{{excess}} / ({{rows}} + {_PRIOR_ROWS})")
-        fitted = GeneralizedLinearRegressionModel.load(f"{folder}/{effects.notes['regression']}")
-        scored = fitted.transform(inputs.withColumn("features", array_to_vector("inputs")))
-        return scored.selectExpr(self.key, self.label, f"prediction AS {self.probability}")
+        """Add each row's probability, by the current model stored in ``folder``."""
+        current = Table(rows.sparkSession, f"{folder}/current").notes
+        if not current:
+            raise MissingTableError(f"No trained model is stored in {folder}")
+        stored = f"{folder}/{current['version']}"
+        inputs = self._with_inputs(rows, stored, current["mean"], leave_out_own=False)
+        regression = GeneralizedLinearRegressionModel.load(f"{stored}/regression")
+        scored = regression.transform(_as_vector(inputs))
+        return scored.selectExpr(*rows.columns, f"prediction AS {self.probability}")
 
     def quality(self, scored: DataFrame) -> DataFrame:
         """The area under the ROC curve, and the predicted and true rate, of the labelled rows.
@@ -119,17 +121,33 @@ class RiskModel:
         spark, folder = training.sparkSession, f"{target}/{self.name}"
         self.train(training, folder)
         scores, quality = Table(spark, f"{folder}/scores"), Table(spark, f"{folder}/quality")
-        scores.replace(self.score(held_out, folder))
+        scores.replace(self.score(held_out, folder).select(self.key, self.label, self.probability))
         quality.replace(self.quality(scores.read()))
-        log.info("Held-out quality of %s: %s", self.name, quality.read().first().asDict())
+        if log.isEnabledFor(logging.INFO):
+            log.info("Held-out quality of %s: %s", self.name, quality.read().first().asDict())
         return scores.read()
 
-    def _with_inputs(self, rows: DataFrame, effects: DataFrame, effect: str) -> DataFrame:
+    def _with_inputs(
+        self, rows: DataFrame, stored: str, mean: float, *, leave_out_own: bool
+    ) -> DataFrame:
+        """Add the regression's ``inputs``: the features, then the effect of each factor.
+
+        A training row is left out of its own effects, or the regression would trust them too much.
+        """
+        effects = rows.sparkSession.read.schema(_EFFECTS_SCHEMA).parquet(f"{stored}/effects")
         inputs = list(self.features)
         for factor in self.factors:
-            columns = {"rows": f"{factor}_rows", "excess": f"{factor}_excess"}
-            levels = effects.where(f"factor = {literal(factor)}").drop("factor")
-            rows = lookup(rows, levels.withColumnsRenamed(columns), level=factor)
-            inputs.append(effect.format(**columns))
+            count, total = f"{factor}_rows", f"{factor}_total"
+            levels = effects.where(f"factor = {literal(factor)}").selectExpr(
+                "level", f"rows AS {count}", f"total AS {total}"
+            )
+            rows = lookup(rows, levels, level=factor)
+            if leave_out_own:
+                count, total = f"({count} - 1)", f"({total} - outcome)"
+            inputs.append(f"({total} - {literal(mean)} * {count}) / ({count} + {_PRIOR_ROWS})")
         values = ", ".join(f"nanvl(coalesce(double({value}), 0), 0)" for value in inputs)
         return rows.selectExpr("*", f"array({values}) AS inputs")
+
+
+def _as_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("inputs", array_to_vector("inputs"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.domain import ATTEMPT_STATUSES, EXTREME_WEATHER_REASON
 from doorstep.errors import DataQualityError
-from doorstep.functions.sql import literal, mapped, named, one_of, stacked
+from doorstep.functions.sql import literal, mapped, one_of, stacked
 from doorstep.marts.attempts import (
     ATTEMPT_DATE,
     FAILED,
@@ -14,6 +14,7 @@ from doorstep.marts.attempts import (
 )
 from doorstep.operators.joins import lookup
 from doorstep.operators.sequences import number_rows
+from doorstep.staging.fleet import attempts_with_copies
 from doorstep.staging.weather import with_weather
 
 # Each rule of the feed with the condition under which an attempt violates it.
@@ -60,7 +61,7 @@ def rule_audit(
         orders: Staged orders with their ``zone_id``.
         drivers: Each driver as last rostered.
     """
-    attempts = feed.groupBy(*feed.drop("synced_at").columns).agg(*named(copies="count(*)"))
+    attempts = attempts_with_copies(feed)
     rows = number_rows(
         attempts, ["order_id"], ["attempt_number", "attempt_id"], previous=["attempt_timestamp"]
     )

@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build compiles far more than the default of 100 classes, and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 
@@ -26,7 +29,6 @@ def build_session(local_cores: int | None = None, **config: str) -> SparkSession
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.driver.memory": "8g",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     builder = SparkSession.builder.appName("doorstep")

@@ -20,7 +20,6 @@ from doorstep.errors import (
     EmptyWriteError,
     MissingTableError,
 )
-from doorstep.functions.dates import month_label
 from doorstep.functions.sql import literal
 from doorstep.operators.frames import constant_rows, observed
 from doorstep.sources import csv_files
@@ -46,9 +45,9 @@ class Partitioning:
     gather: bool = False
 
     @classmethod
-    def by_month(cls, moment: str) -> "Partitioning":
-        """One partition for each month of a date or timestamp."""
-        return cls(month_label(moment), gather=True)
+    def by_quarter(cls, moment: str) -> "Partitioning":
+        """One partition for each quarter of a date or timestamp, such as ``2018-q2``."""
+        return cls(f"year({moment}) || '-q' || quarter({moment})", gather=True)
 
     @classmethod
     def open_or_closed(cls, is_open: str) -> "Partitioning":
@@ -184,11 +183,12 @@ class Table:
                 rows = rows.hint("rebalance", _PARTITION_COLUMN)
         rows, written = observed(rows, row_count="count(*)")
         rows.write.save(f"{self.path}/{folder}", self._format, **options)
-        folders = {_WHOLE_TABLE: [folder]}
+        row_count = written.get["row_count"]
+        folders = {_WHOLE_TABLE: [folder]} if row_count else {}
         if self._partitioning:
             names = self._folder.names(f"{folder}/{_PARTITION_COLUMN}=*")
             folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
-        return folders, written.get["row_count"]
+        return folders, row_count
 
     def _publish(self, **changes: Any) -> None:
         version = replace(self._version, number=self._version.number + 1, **changes)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from doorstep.functions.sql import named
 from doorstep.operators.picks import latest_rows
 
 
 def rosters(raw: DataFrame) -> DataFrame:
     """One row per driver and roster."""
-    return _renamed(raw).dropDuplicates(["driver_id", "snapshot_at"])
+    return _renamed(raw).distinct()
 
 
 def drivers(raw: DataFrame) -> DataFrame:
@@ -17,7 +18,17 @@ def drivers(raw: DataFrame) -> DataFrame:
 
 def attempts(raw: DataFrame) -> DataFrame:
     """One row per attempt, valid or not."""
-    return raw.dropDuplicates(["attempt_id"])
+    return attempts_with_copies(raw).drop("copies")
+
+
+def attempts_with_copies(raw: DataFrame) -> DataFrame:
+    """One row per attempt, with the number of ``copies`` that the feed has of it.
+
+    Copies agree in every column, so all of them serve as the key. That lets Spark aggregate by
+    hash instead of sorting, and push a filter on any column down to the scan.
+    """
+    content = [name for name in raw.columns if name != "synced_at"]
+    return raw.groupBy(*content).agg(*named(synced_at="min(synced_at)", copies="count(*)"))
 
 
 def _renamed(raw: DataFrame) -> DataFrame:

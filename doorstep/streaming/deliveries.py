@@ -10,7 +10,7 @@ from doorstep.sources.tables import Partitioning, Table
 from doorstep.staging import shop
 from doorstep.streaming import batches
 
-ATTEMPT_DAY_PARTITIONS = Partitioning.by_month("attempt_date")
+ATTEMPT_DAY_PARTITIONS = Partitioning.by_quarter("attempt_date")
 
 
 def merge_order_fact(
@@ -33,7 +33,7 @@ def count_driver_days(
 ) -> StreamingQuery:
     """Keep each driver's attempts per day in ``counts``, despite copies and late arrivals.
 
-    ``seen`` holds every attempt once. A batch adds its new attempts there, and the months it
+    ``seen`` holds every attempt once. A batch adds its new attempts there, and the quarters it
     touches are then counted again; nothing is ever incremented, so nothing can count twice. Both
     tables have ``ATTEMPT_DAY_PARTITIONS``.
     """
@@ -44,12 +44,12 @@ def count_driver_days(
             .selectExpr("attempt_id", "driver_id", f"{ATTEMPT_DATE} attempt_date", "attempt_status")
             .distinct()
         )
-        months = seen.partitions_of(arrived)
+        quarters = seen.partitions_of(arrived)
         if seen.exists:
-            # A copy has its original's date, so only these months can hold the original.
-            arrived = arrived.join(seen.read(months), "attempt_id", "left_anti")
+            # A copy has its original's date, so only these quarters can hold the original.
+            arrived = arrived.join(seen.read(quarters), "attempt_id", "left_anti")
         seen.append(arrived)
-        per_day = seen.read(months).groupBy("driver_id", "attempt_date")
-        counts.rewrite(months, per_day.agg(*named(**ATTEMPT_COUNTS)))
+        per_day = seen.read(quarters).groupBy("driver_id", "attempt_date")
+        counts.rewrite(quarters, per_day.agg(*named(**ATTEMPT_COUNTS)))
 
     return batches.start(attempts, checkpoint, update, every)

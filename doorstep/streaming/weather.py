@@ -5,12 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.functions.sql import named
 from doorstep.ingestion import weather_responses
-from doorstep.operators.frames import cached
+from doorstep.operators.frames import cached, spread
 from doorstep.sources.tables import Partitioning, Table
 from doorstep.staging.weather import zone_days
 from doorstep.streaming import batches
 
-WEATHER_PARTITIONS = Partitioning.by_month("weather_date")
+WEATHER_PARTITIONS = Partitioning.by_quarter("weather_date")
 
 
 def land_responses(
@@ -22,12 +22,13 @@ def land_responses(
     """
 
     def land(batch: DataFrame, number: int) -> None:
-        checked = weather_responses.check(batch).selectExpr(
+        checked = weather_responses.check(spread(batch)).selectExpr(
             "* EXCEPT (body)", "IF(verdict = 'ok', NULL, body) AS body"
         )
         with cached(checked):
             landed.append_once(weather_responses.days(checked), checkpoint, number)
-            rejected.append_once(checked.where("verdict <> 'ok'").drop("entries"), checkpoint, number)
+            failed = checked.where("verdict <> 'ok'").drop("entries")
+            rejected.append_once(failed, checkpoint, number)
 
     return batches.start(responses, checkpoint, land, every)
 
@@ -56,9 +57,9 @@ def keep_current(
     """
 
     def merge(batch: DataFrame, _number: int) -> None:
-        months = current.partitions_of(batch) if current.exists else []
-        if months:
-            batch = batch.unionByName(current.read(months), allowMissingColumns=True)
-        current.rewrite(months, zone_days(batch))
+        quarters = current.partitions_of(batch) if current.exists else []
+        if quarters:
+            batch = batch.unionByName(current.read(quarters), allowMissingColumns=True)
+        current.rewrite(quarters, zone_days(batch))
 
     return batches.start(loads, checkpoint, merge, every)

@@ -9,6 +9,7 @@ from doorstep.functions.geo import (
     grid_cell,
     zone_id_at,
 )
+from doorstep.functions.measures import without_noise
 from doorstep.functions.sql import array_of, named, stacked
 from doorstep.zones.grid import IS_SERVED
 
@@ -48,9 +49,9 @@ def farthest_points(points: DataFrame, per_zone: int = 2) -> DataFrame:
     # The filter on the rank lets each task drop all but its own farthest points before the shuffle.
     farthest = measured.selectExpr(
         "*",
-        """row_number() OVER (
-               PARTITION BY cell ORDER BY round(distance_km, 6) DESC, latitude, longitude
-           ) AS far_rank""",
+        f"""row_number() OVER (
+                PARTITION BY cell ORDER BY {without_noise("distance_km")} DESC, latitude, longitude
+            ) AS far_rank""",
     ).where(f"far_rank <= {per_zone}")
     spread = measured.groupBy("cell").agg(
         *named(coordinate_count="count(*)", mean_radius_km="avg(distance_km)")

@@ -1,5 +1,7 @@
 """Delivery zones as hexagons, which are rounder and more even in area than the square grid's."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from doorstep.functions import hexagons
@@ -14,14 +16,24 @@ def cells(resolution: int = RESOLUTION) -> Cells:
     return Cells(hexagons.cell_zone_id("cell", resolution), *hexagons.cell_centre("cell"))
 
 
-def with_cell(points: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
-    """Add the hexagonal ``cell`` of each ``latitude`` and ``longitude``, anywhere on the globe."""
-    rows = points
-    for step in hexagons.cell_steps("latitude", "longitude", resolution):
-        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
-    return rows.selectExpr(*points.columns, "cell")
+def tally(points: DataFrame, keys: Sequence[str], resolution: int = RESOLUTION) -> DataFrame:
+    """Count points anywhere on the globe by ``keys`` and hexagonal ``cell``.
+
+    Cells are named after counting, so that this runs once per cell and not once per point. One that
+    straddles two faces of the icosahedron may therefore have two rows.
+    """
+    on_lattice = _apply(points, hexagons.lattice_steps("latitude", "longitude", resolution))
+    counted = on_lattice.groupBy(*keys, *hexagons.LATTICE_COLUMNS).count()
+    named_cells = _apply(counted, hexagons.cell_steps(resolution))
+    return named_cells.selectExpr(*keys, "cell", "count AS point_count")
 
 
 def locate(points: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
-    """The staged points in the service area, each with its hexagonal cell and a count of one."""
-    return with_cell(points.where(IS_SERVED), resolution).selectExpr("*", "1L AS point_count")
+    """The staged points in the service area, counted as the zones and the zip map need them."""
+    return tally(points.where(IS_SERVED), ["zip_code_prefix", "state"], resolution)
+
+
+def _apply(rows: DataFrame, steps: hexagons.Steps) -> DataFrame:
+    for step in steps:
+        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
+    return rows

@@ -55,8 +55,7 @@ def hexagon_zones(
     resolution: int = hexagons.RESOLUTION,
 ) -> DataFrame:
     """Build zones and the zip lookup on the global hexagonal grid; return the zones."""
-    zones, _ = seeds.store_hexagon_seeds(Warehouse(spark, data_dir, target), resolution)
-    return zones
+    return seeds.store_hexagon_seeds(Warehouse(spark, data_dir, target), resolution)
 
 
 def hexagon_zip_map(
