@@ -43,7 +43,7 @@ def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), SCHEMAS.get(schema, schema))
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
