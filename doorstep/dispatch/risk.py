@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.domain import HIGH_BOOST, MEGA_BOOST
 from doorstep.functions.sql import literal, mapped
+from doorstep.operators.joins import lookup
 from doorstep.staging.weather import with_weather
 
 
@@ -29,13 +30,21 @@ def risk_scores(
     holidays: DataFrame,
     campaigns: DataFrame,
     weights: RiskWeights,
+    zone_risks: DataFrame | None = None,
 ) -> DataFrame:
     """Score each successfully delivered order that has a zone.
 
     Demand peaks strain the fleet, so they add risk; quiet days take none away. On a day with both,
     the campaign's tier counts and not the holiday's.
+
+    Args:
+        zone_risks: Rows of ``zone_id`` and ``zone_risk``, which replace the weight of those zones.
     """
     delivered = orders.where("is_successful AND zone_id IS NOT NULL")
+    zone_risk = literal(weights.zone)
+    if zone_risks is not None:
+        delivered = lookup(delivered, zone_risks, "zone_id")
+        zone_risk = f"coalesce(zone_risk, {zone_risk})"
     rows = with_weather(delivered, heavy_rain, "delivered_at", "true AS had_heavy_rain")
     # Both seeds have one row per date, whatever the number of orders.
     for seed, day in ((holidays, "holiday_date"), (campaigns, "event_date")):
@@ -44,12 +53,15 @@ def risk_scores(
     factors = rows.selectExpr(
         "order_id",
         "zone_id",
+        f"{zone_risk} AS zone_risk",
         "greatest(floor(delay_days), 0) AS late_days",
         "had_heavy_rain IS NOT NULL AS is_heavy_rain",
         f"{mapped('coalesce(event_tier, holiday_impact_tier)', bonuses, 0.0)} AS event_bonus",
     )
     score = f"""
-        {literal(weights.base)} + {literal(weights.zone)}
+        {literal(weights.base)} + zone_risk
         + {literal(weights.per_late_day)} * late_days
         + IF(is_heavy_rain, {literal(weights.heavy_rain)}, 0) + event_bonus"""
-    return factors.selectExpr("*", f"least({score}, {literal(weights.ceiling)}) AS risk_score")
+    return factors.selectExpr(
+        "* EXCEPT (zone_risk)", f"least({score}, {literal(weights.ceiling)}) AS risk_score"
+    )

@@ -28,6 +28,11 @@ class LoadMode(StrEnum):
     APPEND = "append"
 
 
+def landing_table(spark: SparkSession, target: str, source_name: str, table_name: str) -> Table:
+    """A landing table below ``target``."""
+    return Table(spark, f"{target}/landing/{source_name}/{table_name}")
+
+
 class LandingArea:
     """A target folder with landing tables, their CSV caches, rejected rows and the run ledger.
 
@@ -43,7 +48,7 @@ class LandingArea:
 
     def table(self, source_name: str, table_name: str) -> Table:
         """A landing table."""
-        return Table(self.spark, f"{self.target}/landing/{source_name}/{table_name}")
+        return landing_table(self.spark, self.target, source_name, table_name)
 
     def cache(self, name: str) -> Table:
         """A CSV copy of a table, for replays and for people to look at."""

@@ -13,7 +13,7 @@ from doorstep.ingestion.feeds import FEEDS
 from doorstep.ingestion.landing import LandingArea, LoadMode
 from doorstep.operators.frames import constant_rows
 from doorstep.session import run_together
-from doorstep.sources.raw import read_as_delivered, read_table, read_table_or_empty
+from doorstep.sources.raw import read_as_delivered, read_exports, read_table_or_empty
 from doorstep.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,7 @@ def ingest_all(
     there is none yet.
     """
     spark = area.spark
-    shop = ingest_exports(read_table(spark, data_dir, "source_files"), area, shop_mode)
+    shop = ingest_exports(read_exports(spark, data_dir), area, shop_mode)
     weather = read_table_or_empty(spark, data_dir, "weather_daily").selectExpr(
         "'weather' AS source_name",
         "'weather_daily' AS table_name",

@@ -23,7 +23,7 @@ from doorstep.ingestion.landing import LandingArea, LoadMode
 from doorstep.operators.frames import spread, union_all
 from doorstep.plans.models import Models
 from doorstep.session import run_together
-from doorstep.sources.raw import read_as_delivered, read_table, read_table_or_empty
+from doorstep.sources.raw import read_as_delivered, read_exports, read_table, read_table_or_empty
 
 # The moment at which the delivered history of loads ends.
 END_OF_LOAD_HISTORY = datetime(2019, 1, 1)
@@ -43,7 +43,7 @@ def ingestion_run(
 def ingest_source_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check, parse, validate and land the nine CSV feeds; tell what became of each file."""
     area = LandingArea(spark, target)
-    return loads.ingest_exports(read_table(spark, data_dir, "source_files"), area).verdicts
+    return loads.ingest_exports(read_exports(spark, data_dir), area).verdicts
 
 
 def ingest_driver_roster(
@@ -70,7 +70,7 @@ def ingest_weather_runs(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    runs_per_slice: int = weather_runs.RUNS_PER_SLICE,
+    runs_per_slice: int | None = None,
 ) -> DataFrame:
     """Land every fetch run not yet handled, each whole or not at all; return the landed weather."""
     area = LandingArea(spark, target)
@@ -97,19 +97,19 @@ def raw_cache_round_trip(
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each exported file is readable, named .csv, not empty, UTF-8 and has a header."""
-    files = read_table(spark, data_dir, "source_files")
+    files = read_exports(spark, data_dir)
     export_files.require_csv_files(files)
     return export_files.audit(files).selectExpr("file_path", "feed", "size_bytes", "verdict")
 
 
 def source_schema_failures(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """List every exported field that breaks its feed's schema; if ``strict``, fail on any."""
-    return ParsedExports(read_table(spark, data_dir, "source_files")).failures(strict=strict)
+    return ParsedExports(read_exports(spark, data_dir)).failures(strict=strict)
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every export which of the nine feeds arrived in a usable file."""
-    files = read_table(spark, data_dir, "source_files")
+    files = read_exports(spark, data_dir)
     return export_files.completeness(export_files.audit(files))
 
 

@@ -1,7 +1,8 @@
 -- The attempts with the rules that they break.
 -- uses: stage_attempts
 WITH orders AS (
-    SELECT order_id, list_sort(list(attempt_number)) = generate_series(1, count(*)) AS is_in_sequence
+    SELECT order_id,
+           list_sort(list(attempt_number)) = generate_series(1, count(*)) AS is_in_sequence
     FROM stage_attempts
     GROUP BY order_id
 )

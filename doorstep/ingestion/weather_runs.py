@@ -21,8 +21,6 @@ log = logging.getLogger(__name__)
 ZONES_PER_BATCH = 10
 BATCHES_PER_RUN = 8
 
-RUNS_PER_SLICE = 100_000
-
 _SOURCE, _TABLE = "weather", "weather_daily"
 _LANDED_SCHEMA = """
     fetch_run_id bigint, zone_id string, weather_date date, temp_avg_c double, temp_min_c double,
@@ -50,23 +48,25 @@ def fetch_plan(
     )
 
 
-def land_next_runs(responses: DataFrame, area: LandingArea, max_runs: int = RUNS_PER_SLICE) -> bool:
+def land_next_runs(responses: DataFrame, area: LandingArea, max_runs: int | None = None) -> bool:
     """Land up to ``max_runs`` fetch runs that haven't been handled yet; tell whether more remain.
 
     A run with any invalid row is refused whole, and its failures are quarantined. The runs of a
     slice are written to the checkpoint before work on them begins. After a stop the same slice is
     done again, and each table skips it if it has it already, so no run is lost or doubled.
     """
-    if max_runs < 1:
+    if max_runs is not None and max_runs < 1:
         raise ValueError(f"max_runs must be at least 1, not {max_runs}")
     claims = Table(area.spark, area.checkpoint_path("weather_runs"))
     number = claims.notes.get("finished", 0) + 1
     is_resumed = claims.notes.get("claimed") == number
-    oldest = _unclaimed_runs(responses, claims).distinct().orderBy("fetch_run_id").limit(max_runs)
-    claimed = claims.append_once(oldest.selectExpr("*", f"{number} AS slice"), "claimed", number)
+    wanted = _unclaimed_runs(responses, claims)
+    if max_runs:
+        wanted = wanted.orderBy("fetch_run_id").limit(max_runs)
+    claimed = claims.append_once(wanted.selectExpr("*", f"{number} AS slice"), "claimed", number)
     if claimed or is_resumed:
         runs = claims.read().where(f"slice = {number}")
-        _land_slice(lookup(spread(responses), runs, "fetch_run_id", how="left_semi"), area, number)
+        _land_slice(_responses_of(responses, runs), area, number)
     claims.annotate({"finished": number})
     may_be_more = is_resumed or claimed == max_runs
     return may_be_more and not _unclaimed_runs(responses, claims).isEmpty()
@@ -78,10 +78,17 @@ def landed_runs(area: LandingArea) -> DataFrame:
 
 
 def _unclaimed_runs(responses: DataFrame, claims: Table) -> DataFrame:
-    runs = responses.selectExpr("fetch_run_id")
+    runs = responses.selectExpr("fetch_run_id").distinct()
     return lookup(runs, claims.read(), "fetch_run_id", how="left_anti") if claims.exists else runs
 
 
+def _responses_of(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    # The range lets the scan skip the files of all other slices.
+    first, last = runs.selectExpr("min(fetch_run_id)", "max(fetch_run_id)").first()
+    nearby = responses.where(f"fetch_run_id BETWEEN {first} AND {last}")
+    return lookup(spread(nearby), runs, "fetch_run_id", how="left_semi")
+
+
 def _land_slice(responses: DataFrame, area: LandingArea, number: int) -> None:
     with area.loading(_SOURCE, [_TABLE], LoadMode.APPEND) as load:
         fetched = weather_responses.days(weather_responses.check(responses)).selectExpr(

@@ -24,7 +24,6 @@ ORDER_IS_OPEN = f"delivered_date_key IS NULL AND NOT {one_of('order_status', CAL
 # Closed orders and closed versions never change again, so updates only ever add to them.
 ORDER_PARTITIONS = Partitioning.open_or_closed(ORDER_IS_OPEN)
 HISTORY_PARTITIONS = Partitioning.open_or_closed("valid_to IS NULL")
-ATTEMPT_PARTITIONS = Partitioning.by_quarter("attempt_timestamp")
 
 _LATEST_ROSTER = "latest_roster"
 
@@ -61,7 +60,7 @@ def merge_orders(fact: Table, orders: DataFrame, to_fact_rows: ToFactRows) -> Da
 
 
 def add_attempts(fact: Table, attempts: DataFrame, to_fact_rows: ToFactRows) -> DataFrame:
-    """Add unseen staged attempts to an attempt fact that is stored with ``ATTEMPT_PARTITIONS``.
+    """Add unseen staged attempts to a stored attempt fact.
 
     Attempts are recognised by id, not by time, so late ones aren't lost. The stored attempts of an
     order that gains one keep their keys and get new order flags. Only the partitions that hold

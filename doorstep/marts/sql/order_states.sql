@@ -2,14 +2,15 @@
 -- uses: stage_orders
 WITH hidden AS (
     SELECT *,
-           coalesce(order_status = 'delivered' AND handed_over_at > '2018-06-01', false) AS handover,
-           coalesce(order_status = 'delivered' AND delivered_at > '2018-06-01', false) AS delivery
+           (order_status = 'delivered' AND handed_over_at > '2018-06-01') IS TRUE AS handover,
+           (order_status = 'delivered' AND delivered_at > '2018-06-01') IS TRUE AS delivery
     FROM stage_orders
 ), states AS (
     SELECT *, false AS is_masked, 'now' AS seen FROM stage_orders
     UNION ALL
     SELECT * EXCLUDE (handover, delivery)
-             REPLACE (if(handover, 'processing', if(delivery, 'shipped', order_status)) AS order_status,
+             REPLACE (if(handover, 'processing', if(delivery, 'shipped', order_status))
+                          AS order_status,
                       if(handover, NULL, handed_over_at) AS handed_over_at,
                       if(delivery, NULL, delivered_at) AS delivered_at),
            handover OR delivery, 'cutoff'

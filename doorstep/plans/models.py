@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.demand import impact, special_days
+from doorstep.ingestion.landed import LANDED_TABLES, read_landed
 from doorstep.marts import attempts, dimensions, drivers, orders
 from doorstep.session import run_together
 from doorstep.settings import DEFAULT_SETTINGS, Settings
@@ -29,12 +30,20 @@ class Models:
     """Wires the transformations together; each property is one model.
 
     Nothing runs until a result is used, and a job reads only the raw tables that its models need.
+    With ``landing``, the target of an ingestion run, shop and fleet data come from there instead.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        landing: str | None = None,
+    ):
         self.spark = spark
         self.data_dir = str(data_dir)
         self.settings = settings
+        self.landing = landing and str(landing)
         self._computed: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -42,6 +51,8 @@ class Models:
 
     def raw(self, name: str) -> DataFrame:
         """One of the raw tables."""
+        if self.landing and name in LANDED_TABLES:
+            return read_landed(self.spark, self.landing, name)
         return read_table(self.spark, self.data_dir, name)
 
     def use(self, name: str, stored: DataFrame) -> DataFrame:

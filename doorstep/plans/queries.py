@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.plans import build
 from doorstep.plans.warehouse import Warehouse
-from doorstep.settings import DEFAULT_SETTINGS, DateRange, Settings
+from doorstep.settings import DEFAULT_SETTINGS, DateRange, Period, Settings
 
 
 def warehouse_build(
@@ -13,10 +13,17 @@ def warehouse_build(
     target: str | None = None,
     calendar: DateRange = DEFAULT_SETTINGS.calendar,
     clean_window: DateRange = DEFAULT_SETTINGS.clean_window,
+    period: Period = DEFAULT_SETTINGS.period,
+    landing: str | None = None,
     merge_facts: bool = False,
 ) -> DataFrame:
-    """Build, store and check the whole star schema; count each mart's rows and keys."""
-    warehouse = Warehouse(spark, data_dir, target, Settings(calendar, clean_window))
+    """Build, store and check the whole star schema; count each mart's rows and keys.
+
+    With ``landing``, shop and fleet data come from that target of an ingestion run. With
+    ``merge_facts``, the stored order and attempt facts are updated instead of replaced.
+    """
+    settings = Settings(calendar, clean_window, period)
+    warehouse = Warehouse(spark, data_dir, target, settings, landing)
     return build.build_warehouse(warehouse, merge_facts=merge_facts)
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.marts import incremental
+from doorstep.marts.attempts import ATTEMPT_DATE
 from doorstep.plans.models import Models
-from doorstep.settings import DEFAULT_SETTINGS, DateRange, Settings
+from doorstep.settings import DEFAULT_SETTINGS, DateRange, Period, Settings
 from doorstep.sources.scratch import new_folder
-from doorstep.sources.tables import Table
+from doorstep.sources.tables import Partitioning, Table
 
 STAGING_VIEWS = (
     "stage_orders",
@@ -42,11 +43,6 @@ LAYERS = {
 }
 
 _LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
-_PARTITIONINGS = {
-    "driver_history": incremental.HISTORY_PARTITIONS,
-    "fact_order_lifecycle": incremental.ORDER_PARTITIONS,
-    "fact_delivery_attempts": incremental.ATTEMPT_PARTITIONS,
-}
 _BUILD_RECORD = "last_build"
 
 
@@ -62,16 +58,22 @@ class Warehouse(Models):
         data_dir: str,
         target: str | None = None,
         settings: Settings = DEFAULT_SETTINGS,
+        landing: str | None = None,
     ):
-        super().__init__(spark, data_dir, settings)
+        super().__init__(spark, data_dir, settings, landing)
         self.target = str(target or new_folder(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
         """Where a model is stored."""
         if name in LAYERS["seeds"]:
             return self.seed_table(name)
+        partitioning = {
+            "driver_history": incremental.HISTORY_PARTITIONS,
+            "fact_order_lifecycle": incremental.ORDER_PARTITIONS,
+            "fact_delivery_attempts": Partitioning.by_period(ATTEMPT_DATE, self.settings.period),
+        }.get(name)
         path = f"{self.target}/{_LAYER_OF[name]}/{name}"
-        return Table(self.spark, path, partitioning=_PARTITIONINGS.get(name))
+        return Table(self.spark, path, partitioning=partitioning)
 
     def seed_table(self, name: str) -> Table:
         """Where a seed is stored. Seeds are CSV, so that people can read them."""
@@ -97,6 +99,8 @@ class Warehouse(Models):
         record = Table(self.spark, f"{self.target}/{_BUILD_RECORD}")
         notes = {
             "data_dir": self.data_dir,
+            "landing": self.landing,
+            "period": self.settings.period,
             "calendar": str(self.settings.calendar),
             "clean_window": str(self.settings.clean_window),
         }
@@ -113,8 +117,9 @@ def open_models(spark: SparkSession, source: str) -> Models:
     notes = Table(spark, f"{source}/{_BUILD_RECORD}").notes
     if not notes:
         return Models(spark, source)
-    settings = Settings(DateRange.parse(notes["calendar"]), DateRange.parse(notes["clean_window"]))
-    warehouse = Warehouse(spark, notes["data_dir"], source, settings)
+    calendar, clean_window = (DateRange.parse(notes[name]) for name in ("calendar", "clean_window"))
+    settings = Settings(calendar, clean_window, Period(notes["period"]))
+    warehouse = Warehouse(spark, notes["data_dir"], source, settings, notes["landing"])
     for name in _LAYER_OF:
         warehouse.use(name, warehouse.table(name).read())
     return warehouse

@@ -17,7 +17,6 @@ from doorstep.errors import MissingTableError
 from doorstep.functions.sql import literal, named, stacked
 from doorstep.operators.frames import cached, constant_rows, observed
 from doorstep.operators.joins import lookup
-from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import Table
 
 log = logging.getLogger(__name__)

@@ -1,6 +1,13 @@
 """The tests that are declared for the warehouse's models."""
 
-from doorstep.domain import ATTEMPT_STATUSES, DRIVER_STATUSES, IMPACT_TIERS, ORDER_STATUSES
+from doorstep.domain import (
+    ATTEMPT_STATUSES,
+    DRIVER_STATUSES,
+    IMPACT_TIERS,
+    ORDER_STATUSES,
+    REASON_CATEGORIES,
+    VEHICLE_TYPES,
+)
 from doorstep.marts.orders import DATE_ROLES
 from doorstep.quality.model_tests import (
     AcceptedValues,
@@ -16,6 +23,23 @@ ATTEMPTS = "fact_delivery_attempts"
 DRIVER_DAYS = "fact_driver_daily"
 BRIDGE = "bridge_order_failed_reason"
 
+# What the models assume of their staged inputs. A failure here explains one further down.
+STAGING_TESTS = (
+    Unique("stage_orders", "order_id"),
+    NotNull("stage_orders", "order_id"),
+    AcceptedValues("stage_orders", "order_status", ORDER_STATUSES),
+    Relationship("stage_orders", "customer_id", "stage_customers", "customer_id"),
+    Unique("stage_order_items", "order_item_id", together_with=("order_id",)),
+    NotNull("stage_order_items", "order_id"),
+    Unique("stage_customers", "customer_id"),
+    NotNull("stage_customers", "zip_code_prefix", severity="warn"),
+    AcceptedValues("stage_drivers", "driver_status", DRIVER_STATUSES),
+    AcceptedValues("stage_drivers", "vehicle_type", VEHICLE_TYPES),
+    Unique("stage_attempts", "attempt_id"),
+    AcceptedValues("stage_attempts", "failed_reason_id", tuple(REASON_CATEGORIES)),
+    Relationship("stage_attempts", "driver_id", "stage_drivers", "driver_id"),
+)
+
 # These run with every build. Most of them show how much dirt the sources let through.
 MODEL_TESTS = (
     Unique(ORDERS, "order_id"),

@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.plans.build import open_or_build_marts
 from doorstep.plans.warehouse import open_models
 from doorstep.quality import attempts, drivers, model_tests, orders, suite
-from doorstep.quality.declarations import STAR_SCHEMA_TESTS
+from doorstep.quality.declarations import STAGING_TESTS, STAR_SCHEMA_TESTS
 from doorstep.sources.scratch import materialize
 from doorstep.staging.weather import heavy_rain_days
 
 
+def staging_test_report(spark: SparkSession, source: str) -> DataFrame:
+    """Test the keys, value lists and links of the staged sources, before anything is built."""
+    return model_tests.report(STAGING_TESTS, open_models(spark, source))
+
+
 def model_test_report(spark: SparkSession, source: str) -> DataFrame:
     """Run the declared tests of uniqueness, nulls, values, relationships, rules and ranges."""
     models = open_models(spark, source)

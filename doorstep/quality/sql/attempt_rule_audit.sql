@@ -33,7 +33,8 @@ WITH sequenced AS (
     FROM sequenced a
     LEFT JOIN stage_orders o ON o.order_id = a.order_id
     LEFT JOIN order_zones z ON z.order_id = a.order_id
-    LEFT JOIN heavy_rain_days r ON r.zone_id = a.zone_id AND r.weather_date = attempt_timestamp::DATE
+    LEFT JOIN heavy_rain_days r
+           ON r.zone_id = a.zone_id AND r.weather_date = attempt_timestamp::DATE
     LEFT JOIN stage_drivers d ON d.driver_id = a.driver_id
 )
 SELECT rule, violations, rule NOT IN ('without_driver', 'before_handover') AS is_hard

@@ -9,7 +9,8 @@ WITH results(test_kind, model_name, column_name, failures) AS (
     FROM (SELECT 1 FROM dim_weather GROUP BY weather_key HAVING count(*) > 1)
     UNION ALL
     SELECT 'unique', 'fact_delivery_attempts', 'attempt_number', count(*)
-    FROM (SELECT 1 FROM fact_delivery_attempts GROUP BY order_id, attempt_number HAVING count(*) > 1)
+    FROM (SELECT 1 FROM fact_delivery_attempts
+          GROUP BY order_id, attempt_number HAVING count(*) > 1)
     UNION ALL
     SELECT 'not_null', 'stage_weather', 'temp_avg_c', count(*)
     FROM stage_weather WHERE temp_avg_c IS NULL

@@ -9,7 +9,8 @@ WITH catalogue AS (
     SELECT catalogue.*, count(attempt_id) AS failed_attempts,
            count(DISTINCT order_id) AS orders_affected
     FROM catalogue
-    LEFT JOIN (SELECT * FROM stage_attempts WHERE attempt_status = 'failed') USING (failed_reason_id)
+    LEFT JOIN (SELECT * FROM stage_attempts WHERE attempt_status = 'failed')
+         USING (failed_reason_id)
     GROUP BY ALL
 )
 SELECT failed_reason_id, category, failed_attempts, orders_affected,

@@ -1,7 +1,8 @@
-"""The date ranges that a warehouse is built for."""
+"""The settings that a warehouse is built under."""
 
 from dataclasses import dataclass
 from datetime import date
+from enum import StrEnum
 
 from doorstep.functions.sql import literal
 
@@ -31,17 +32,32 @@ class DateRange:
         return f"(date({moment}) BETWEEN {literal(self.first)} AND {literal(self.last)})"
 
 
+class Period(StrEnum):
+    """A span of time to partition by. Shorter ones make updates cheaper and files smaller."""
+
+    DAY = "day"
+    WEEK = "week"
+    MONTH = "month"
+    QUARTER = "quarter"
+
+    def start(self, moment: str) -> str:
+        """The SQL for the first day of the period in which a date or timestamp lies."""
+        return f"date({moment})" if self is Period.DAY else f"trunc(date({moment}), '{self}')"
+
+
 @dataclass(frozen=True)
 class Settings:
-    """What a warehouse covers.
+    """What a warehouse covers, and how finely it is stored.
 
     Attributes:
         calendar: The days of the date dimension. Dates outside it get no date key.
         clean_window: The days with complete sales data, on which measures and baselines rest.
+        period: The span of time in each partition of the attempt fact.
     """
 
     calendar: DateRange = DateRange(date(2016, 1, 1), date(2018, 12, 31))
     clean_window: DateRange = DateRange(date(2017, 1, 1), date(2018, 8, 31))
+    period: Period = Period.QUARTER
 
 
 DEFAULT_SETTINGS = Settings()

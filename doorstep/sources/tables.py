@@ -22,10 +22,12 @@ from doorstep.errors import (
 )
 from doorstep.functions.sql import literal
 from doorstep.operators.frames import constant_rows, observed
+from doorstep.settings import Period
 from doorstep.sources import csv_files
 from doorstep.sources.files import Folder
 
 Notes = Mapping[str, Any]
+Folders = dict[str, list[str]]
 
 OPEN = "open"
 _PARTITION_COLUMN = "part"
@@ -45,9 +47,9 @@ class Partitioning:
     gather: bool = False
 
     @classmethod
-    def by_quarter(cls, moment: str) -> "Partitioning":
-        """One partition for each quarter of a date or timestamp, such as ``2018-q2``."""
-        return cls(f"year({moment}) || '-q' || quarter({moment})", gather=True)
+    def by_period(cls, moment: str, period: Period) -> "Partitioning":
+        """One partition for each period of a date or timestamp, named for its first day."""
+        return cls(f"string({Period(period).start(moment)})", gather=True)
 
     @classmethod
     def open_or_closed(cls, is_open: str) -> "Partitioning":
@@ -59,8 +61,14 @@ class Partitioning:
 class _Version:
     number: int = 0
     schema: str = ""
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
+    layout: Partitioning | None = None
+    folders: Folders = field(default_factory=dict)
+    notes: Notes = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, text: str) -> "_Version":
+        stored = json.loads(text)
+        return cls(**stored | {"layout": stored["layout"] and Partitioning(**stored["layout"])})
 
 
 class Table:
@@ -82,11 +90,11 @@ class Table:
         self.spark = spark
         self.path = path
         self._format = file_format
-        self._partitioning = partitioning
+        self._wanted_layout = partitioning
         self._folder = Folder(spark, path)
         self._version = _Version()
         if latest := self._folder.last_name("_versions/*.json"):
-            self._version = _Version(**json.loads(self._folder.read_text(f"_versions/{latest}")))
+            self._version = _Version.parse(self._folder.read_text(f"_versions/{latest}"))
 
     @property
     def exists(self) -> bool:
@@ -123,19 +131,20 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions in which these rows belong."""
-        if self._partitioning is None:
+        if self._layout is None:
             return [_WHOLE_TABLE]
-        names = rows.selectExpr(self._partitioning.expression).distinct()
-        return [name for (name,) in names.collect()]
+        return [name for (name,) in rows.selectExpr(self._layout.expression).distinct().collect()]
 
     def replace(
         self, rows: DataFrame, *, notes: Notes | None = None, allow_empty: bool = True
     ) -> int:
         """Make these rows the whole table."""
-        folders, row_count = self._write(rows)
+        folders, row_count = self._write(rows, self._wanted_layout)
         if row_count == 0 and not allow_empty:
             raise EmptyWriteError(f"There are no rows to replace {self.path} with")
-        self._publish(schema=_schema_of(rows), folders=folders, notes=dict(notes or {}))
+        self._publish(
+            schema=_schema_of(rows), layout=self._wanted_layout, folders=folders, notes=notes or {}
+        )
         return row_count
 
     def append(self, rows: DataFrame, *, notes: Notes | None = None) -> int:
@@ -155,10 +164,11 @@ class Table:
         schema = _schema_of(rows)
         if self.exists and schema != self._version.schema:
             raise ColumnMismatchError(f"{self.path} holds ({self._version.schema}), not ({schema})")
-        added, row_count = self._write(rows)
+        added, row_count = self._write(rows, self._layout)
         kept = {name: old for name, old in self._version.folders.items() if name not in partitions}
         folders = {name: kept.get(name, []) + added.get(name, []) for name in kept | added}
-        self._publish(schema=schema, folders=folders, notes={**self.notes, **(notes or {})})
+        notes = {**self.notes, **(notes or {})}
+        self._publish(schema=schema, layout=self._layout, folders=folders, notes=notes)
         return row_count
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Collection[str]) -> int:
@@ -168,27 +178,35 @@ class Table:
             rows = rows.unionByName(others)
         return self.rewrite(partitions, rows)
 
+    def compact(self) -> int:
+        """Rewrite the same rows and notes, once many appends have left many small files."""
+        return self.rewrite(self._version.folders, self.read())
+
     def annotate(self, notes: Notes) -> None:
         """Publish notes without changing any row."""
         self._publish(notes={**self.notes, **notes})
 
-    def _write(self, rows: DataFrame) -> tuple[dict[str, list[str]], int]:
-        """Write the rows where no reader looks yet. Gives the folders by partition."""
+    @property
+    def _layout(self) -> Partitioning | None:
+        """The partitioning that partial writes must follow: the stored one, once there is one."""
+        return self._version.layout if self.exists else self._wanted_layout
+
+    def _write(self, rows: DataFrame, layout: Partitioning | None) -> tuple[Folders, int]:
+        """Write the rows where no reader looks yet, and count them."""
         folder = f"data/{uuid4().hex}"
         options = csv_files.write_options() if self._format == "csv" else {}
-        if self._partitioning:
+        if layout:
             options["partitionBy"] = _PARTITION_COLUMN
-            rows = rows.selectExpr("*", f"{self._partitioning.expression} AS {_PARTITION_COLUMN}")
-            if self._partitioning.gather:
+            rows = rows.selectExpr("*", f"{layout.expression} AS {_PARTITION_COLUMN}")
+            if layout.gather:
                 rows = rows.hint("rebalance", _PARTITION_COLUMN)
         rows, written = observed(rows, row_count="count(*)")
         rows.write.save(f"{self.path}/{folder}", self._format, **options)
         row_count = written.get["row_count"]
-        folders = {_WHOLE_TABLE: [folder]} if row_count else {}
-        if self._partitioning:
+        if layout:
             names = self._folder.names(f"{folder}/{_PARTITION_COLUMN}=*")
-            folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
-        return folders, row_count
+            return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}, row_count
+        return ({_WHOLE_TABLE: [folder]} if row_count else {}), row_count
 
     def _publish(self, **changes: Any) -> None:
         version = replace(self._version, number=self._version.number + 1, **changes)

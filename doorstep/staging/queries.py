@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.domain import HEAVY_RAIN_MM
 from doorstep.ingestion.export_records import ParsedExports, read_feed
 from doorstep.plans.models import Models
-from doorstep.sources.raw import read_table
+from doorstep.sources.raw import read_exports
 from doorstep.staging import shop, weather
 
 
@@ -53,27 +53,27 @@ def heavy_rain_days(
 
 def stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read customer reviews from their valid CSV files, with multi-line comments intact."""
-    return read_feed(read_table(spark, data_dir, "source_files"), "reviews")
+    return read_feed(read_exports(spark, data_dir), "reviews")
 
 
 def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read order payments from their valid CSV files, with exact amounts."""
-    return shop.payments(read_feed(read_table(spark, data_dir, "source_files"), "payments"))
+    return shop.payments(read_feed(read_exports(spark, data_dir), "payments"))
 
 
 def stage_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read sellers from their valid CSV files, with repaired zips."""
-    return shop.sellers(read_feed(read_table(spark, data_dir, "source_files"), "sellers"))
+    return shop.sellers(read_feed(read_exports(spark, data_dir), "sellers"))
 
 
 def stage_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the English name of each drop's product categories from their valid CSV files."""
-    return shop.categories(read_feed(read_table(spark, data_dir, "source_files"), "categories"))
+    return shop.categories(read_feed(read_exports(spark, data_dir), "categories"))
 
 
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read products from their valid CSV files, with each category's English name."""
-    parsed = ParsedExports(read_table(spark, data_dir, "source_files"), ["products", "categories"])
+    parsed = ParsedExports(read_exports(spark, data_dir), ["products", "categories"])
     outcomes = parsed.outcomes(parsed.failures())
     categories = shop.categories(parsed.loaded_rows("categories", outcomes))
     return shop.products(parsed.loaded_rows("products", outcomes), categories)

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from doorstep.functions.sql import named
 from doorstep.marts.attempts import ATTEMPT_COUNTS, ATTEMPT_DATE
 from doorstep.marts.incremental import ToFactRows, merge_orders
-from doorstep.sources.tables import Partitioning, Table
+from doorstep.operators.joins import lookup
+from doorstep.sources.tables import Table
 from doorstep.staging import shop
 from doorstep.streaming import batches
 
-ATTEMPT_DAY_PARTITIONS = Partitioning.by_quarter("attempt_date")
+_DRIVER_DAY = ("driver_id", "attempt_date")
 
 
 def merge_order_fact(
@@ -33,23 +34,28 @@ def count_driver_days(
 ) -> StreamingQuery:
     """Keep each driver's attempts per day in ``counts``, despite copies and late arrivals.
 
-    ``seen`` holds every attempt once. A batch adds its new attempts there, and the quarters it
+    ``seen`` holds every attempt once. A batch adds its new attempts there, and the driver-days it
     touches are then counted again; nothing is ever incremented, so nothing can count twice. Both
-    tables have ``ATTEMPT_DAY_PARTITIONS``.
+    tables must be partitioned by the same period of ``attempt_date``.
     """
 
     def update(batch: DataFrame, _number: int) -> None:
-        arrived = (
-            batch.where("driver_id IS NOT NULL")
-            .selectExpr("attempt_id", "driver_id", f"{ATTEMPT_DATE} attempt_date", "attempt_status")
-            .distinct()
+        arrived = batch.where("driver_id IS NOT NULL").selectExpr(
+            "attempt_id", "driver_id", f"{ATTEMPT_DATE} AS attempt_date", "attempt_status"
         )
-        quarters = seen.partitions_of(arrived)
-        if seen.exists:
-            # A copy has its original's date, so only these quarters can hold the original.
-            arrived = arrived.join(seen.read(quarters), "attempt_id", "left_anti")
-        seen.append(arrived)
-        per_day = seen.read(quarters).groupBy("driver_id", "attempt_date")
-        counts.rewrite(quarters, per_day.agg(*named(**ATTEMPT_COUNTS)))
+        if not seen.exists:
+            seen.append(arrived.distinct())
+            counts.replace(_counted(seen.read()))
+            return
+        # A copy has its original's date, so only these periods can hold the original.
+        periods = seen.partitions_of(arrived)
+        seen.append(arrived.distinct().join(seen.read(periods), "attempt_id", "left_anti"))
+        touched = arrived.select(*_DRIVER_DAY).distinct()
+        affected = lookup(seen.read(periods), touched, *_DRIVER_DAY, how="left_semi")
+        counts.upsert(_counted(affected), _DRIVER_DAY, periods)
 
     return batches.start(attempts, checkpoint, update, every)
+
+
+def _counted(attempts: DataFrame) -> DataFrame:
+    return attempts.groupBy(*_DRIVER_DAY).agg(*named(**ATTEMPT_COUNTS))

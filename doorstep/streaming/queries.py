@@ -1,7 +1,7 @@
 """Entry points that stream a raw table of ``data_dir`` until no unread file is left.
 
 Tables and checkpoints lie below ``target``, or in a new working folder. A later call with the same
-target reads only the files that have arrived since.
+target reads only the files that have arrived since. A batch rewrites each ``period`` it touches.
 """
 
 from datetime import datetime
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.plans import replay
 from doorstep.plans.warehouse import Warehouse
+from doorstep.settings import Period
 from doorstep.sources.raw import stream_table
 from doorstep.sources.scratch import new_folder
-from doorstep.sources.tables import Table
+from doorstep.sources.tables import Partitioning, Table
 from doorstep.streaming import deliveries, weather
 from doorstep.streaming.batches import FILES_PER_BATCH
 
@@ -36,10 +37,12 @@ def stream_weather_dedupe(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    period: Period = Period.QUARTER,
 ) -> DataFrame:
     """Keep one current row per zone-day while weather loads arrive with repeats and revisions."""
     folder = _stream_folder(spark, target, "current_weather")
-    current = Table(spark, f"{folder}/zone_days", partitioning=weather.WEATHER_PARTITIONS)
+    by_date = Partitioning.by_period("weather_date", period)
+    current = Table(spark, f"{folder}/zone_days", partitioning=by_date)
     loads = stream_table(spark, data_dir, "weather_daily", files_per_batch)
     weather.keep_current(loads, current, f"{folder}/checkpoint").awaitTermination()
     return current.read()
@@ -57,12 +60,13 @@ def stream_order_fact_merge(
     A target without a fact first gets the one that a build at ``cutoff`` would have left.
     """
     warehouse = Warehouse(spark, data_dir, target)
-    warehouse.keep("zip_zone_map", "order_item_totals")
+    warehouse.keep("zip_zone_map", "order_item_totals", "stage_weather")
     replay.start_order_fact(warehouse, cutoff)
     fact = warehouse.table("fact_order_lifecycle")
     orders = stream_table(spark, data_dir, "shop_orders", files_per_batch)
     checkpoint = f"{_stream_folder(spark, warehouse.target, 'order_fact')}/checkpoint"
-    deliveries.merge_order_fact(orders, fact, warehouse.order_fact_of, checkpoint).awaitTermination()
+    merging = deliveries.merge_order_fact(orders, fact, warehouse.order_fact_of, checkpoint)
+    merging.awaitTermination()
     return fact.read()
 
 
@@ -71,13 +75,13 @@ def stream_driver_daily_attempts(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    period: Period = Period.QUARTER,
 ) -> DataFrame:
     """Count each driver's attempts per day from the live feed, despite repeats and late rows."""
     folder = _stream_folder(spark, target, "driver_days")
-    seen, counts = (
-        Table(spark, f"{folder}/{name}", partitioning=deliveries.ATTEMPT_DAY_PARTITIONS)
-        for name in ("seen", "counts")
-    )
+    by_date = Partitioning.by_period("attempt_date", period)
+    seen = Table(spark, f"{folder}/seen", partitioning=by_date)
+    counts = Table(spark, f"{folder}/counts", partitioning=by_date)
     attempts = stream_table(spark, data_dir, "delivery_attempts", files_per_batch)
     deliveries.count_driver_days(attempts, seen, counts, f"{folder}/checkpoint").awaitTermination()
     return counts.read()

@@ -6,19 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 from doorstep.functions.sql import named
 from doorstep.ingestion import weather_responses
 from doorstep.operators.frames import cached, spread
-from doorstep.sources.tables import Partitioning, Table
+from doorstep.sources.tables import Table
 from doorstep.staging.weather import zone_days
 from doorstep.streaming import batches
 
-WEATHER_PARTITIONS = Partitioning.by_quarter("weather_date")
-
 
 def land_responses(
     responses: DataFrame, landed: Table, rejected: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the days of sound daily responses to ``landed``, and failed responses to ``rejected``.
 
-    Each table notes the last batch it took from this checkpoint, so a replay adds nothing twice.
+    Each table notes the last batch it took, so a replay adds nothing twice. The tables and the
+    checkpoint therefore belong together.
     """
 
     def land(batch: DataFrame, number: int) -> None:
@@ -26,9 +25,9 @@ def land_responses(
             "* EXCEPT (body)", "IF(verdict = 'ok', NULL, body) AS body"
         )
         with cached(checked):
-            landed.append_once(weather_responses.days(checked), checkpoint, number)
+            landed.append_once(weather_responses.days(checked), "stream_batch", number)
             failed = checked.where("verdict <> 'ok'").drop("entries")
-            rejected.append_once(failed, checkpoint, number)
+            rejected.append_once(failed, "stream_batch", number)
 
     return batches.start(responses, checkpoint, land, every)
 
@@ -51,15 +50,15 @@ def landed_per_zone(landed: DataFrame) -> DataFrame:
 def keep_current(
     loads: DataFrame, current: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each zone-day's latest load in ``current``, a table with ``WEATHER_PARTITIONS``.
+    """Keep each zone-day's latest load in ``current``, a table partitioned by date.
 
     Stored rows compete with arriving ones by load time, so the order of arrival doesn't matter.
     """
 
     def merge(batch: DataFrame, _number: int) -> None:
-        quarters = current.partitions_of(batch) if current.exists else []
-        if quarters:
-            batch = batch.unionByName(current.read(quarters), allowMissingColumns=True)
-        current.rewrite(quarters, zone_days(batch))
+        periods = current.partitions_of(batch) if current.exists else []
+        if periods:
+            batch = batch.unionByName(current.read(periods), allowMissingColumns=True)
+        current.rewrite(periods, zone_days(batch))
 
     return batches.start(loads, checkpoint, merge, every)

@@ -11,7 +11,8 @@ WITH measured AS (
 )
 SELECT zone_id,
        row_number() OVER (PARTITION BY zone_id
-                          ORDER BY round(distance_km, 6) DESC, latitude, longitude)::INT AS far_rank,
+                          ORDER BY round(distance_km, 6) DESC, latitude, longitude)::INT
+           AS far_rank,
        latitude, longitude, distance_km,
        count(*) OVER (PARTITION BY zone_id) AS coordinate_count,
        avg(distance_km) OVER (PARTITION BY zone_id) AS mean_radius_km

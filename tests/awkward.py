@@ -175,10 +175,8 @@ def weather_daily(random: Random) -> list[tuple]:
     for zone, day_count in zip(ZONES + STRAY_ZONES, days_per_zone, strict=True):
         for day in random.sample(days, day_count):
             for load in random.sample(range(3), random.choice([1, 1, 2, 3])):
-                heat = [
-                    _mostly(random, random.randrange(400) / 10, None, -15.0, -10.0, 45.0, 50.0, 55.5)
-                    for _ in range(3)
-                ]
+                extremes = (None, -15.0, -10.0, 45.0, 50.0, 55.5)
+                heat = [_mostly(random, random.randrange(400) / 10, *extremes) for _ in range(3)]
                 rain = _mostly(random, random.randrange(300) / 10, None, -1.0, 20.0, 20.1)
                 rain = 0.0 if zone == ZONES[1] else rain
                 provider = _mostly(random, "archive", "Archive", odds=0.97)
@@ -211,7 +209,7 @@ def weather_responses(random: Random) -> list[tuple]:
         json.dumps({"daily": sound["daily"] | {"wind": [1]}}, indent=2) + "\n",
         json.dumps(daily_entry([])),
         json.dumps(daily_entry(["2018-02-30", "2018-1-1", None, 5, "2018-03-01"])),
-        *(json.dumps(daily_entry(["2018-01-05"], value)) for value in (None, "n/a", True, 45, 45.1)),
+        *(json.dumps(daily_entry(["2018-01-05"], odd)) for odd in (None, "n/a", True, 45, 45.1)),
         json.dumps({"hourly": hours}),
     ]
     rows = [
@@ -256,8 +254,8 @@ def sound_records(random: Random, feed: str, count: int = 4) -> list[list[str]]:
 
 
 def _spoiled(random: Random, records: list[list[str]]) -> list[list[str]]:
-    wrong = ["", "-1", "0", "6", "1.5", "12,50", " 1", "1e3", "NaN", "99999999999", "key0", "Boleto"]
-    wrong += ["2018-02-30 00:00:00", "2018-01-01", "2018-01-01 24:00:00", "180.5", "1\n"]
+    wrong = ["", "-1", "0", "6", "1.5", "12,50", " 1", "1e3", "NaN", "99999999999", "key0"]
+    wrong += ["Boleto", "2018-02-30 00:00:00", "2018-01-01", "2018-01-01 24:00:00", "180.5", "1\n"]
     header, *data = records
     data = [[_mostly(random, value, *wrong, odds=0.6) for value in record] for record in data]
     header = _mostly(random, header, ["Renamed", *header[1:]], odds=0.6)

@@ -1,14 +1,18 @@
-"""Proposed drivers, against a comparison of every attempt with every driver."""
+"""Proposed drivers, against a comparison of every attempt with every driver, and risk scores."""
 
 from collections import Counter
 from datetime import date
 
-from doorstep.dispatch import assignment, queries
-from tests.support import defined, frame, rows_of
+from doorstep.dispatch import assignment, queries, risk
+from doorstep.plans.models import Models
+from doorstep.staging.weather import heavy_rain_days
+from tests.awkward import ZONES
+from tests.support import assert_same_rows, defined, frame, rows_of
 
 
 def test_each_attempt_gets_an_eligible_driver_of_the_nearest_pool(spark, awkward_dir):
-    expected = {attempt: rest for attempt, *rest in rows_of(defined("driver_candidates", awkward_dir))}
+    candidates = rows_of(defined("driver_candidates", awkward_dir))
+    expected = {attempt: rest for attempt, *rest in candidates}
     proposed = rows_of(queries.driver_assignment(spark, awkward_dir))
     assert sorted(attempt for attempt, *_ in proposed) == sorted(expected)
     assert {tier for _, tier, _, _ in proposed} == set(assignment.TIERS)
@@ -32,3 +36,20 @@ def test_the_choice_is_even_and_does_not_depend_on_the_layout(spark):
     assert all(900 < load < 1100 for load in loads.values())
     again = assignment.assign(attempts.repartition(3), drivers.repartition(2), zones)
     assert sorted(rows_of(again)) == sorted(proposed)
+
+
+def test_a_zone_may_have_a_risk_of_its_own(spark, awkward_dir):
+    models = Models(spark, awkward_dir)
+    scores = risk.risk_scores(
+        models.zoned_orders,
+        heavy_rain_days(models.stage_weather),
+        models.holiday_seed,
+        models.commercial_event_seed,
+        risk.RiskWeights(),
+        zone_risks=frame(spark, [(ZONES[0], 0.3)], "zone_id string, zone_risk double"),
+    )
+    expected = [
+        (order, zone, *factors, min(score + 0.2, 0.85) if zone == ZONES[0] else score)
+        for order, zone, *factors, score in rows_of(defined("delivery_risk_scores", awkward_dir))
+    ]
+    assert_same_rows(scores, expected)

@@ -29,7 +29,8 @@ def test_files_land_whole_or_not_at_all(spark, request, tmp_path, data):
     for feed in FEEDS:
         assert_same_rows(area.table("shop", feed).read(), expected.landed[feed])
     assert_same_rows(area.quarantine("export_failures").read(), expected.failures)
-    lacking = [row for row in rows_of(defined("feed_completeness", data_dir)) if "present" not in row]
+    feeds = rows_of(defined("feed_completeness", data_dir))
+    lacking = [row for row in feeds if "present" not in row]
     assert_same_rows(area.quarantine("missing_feeds").read(), lacking)
     assert_same_rows(
         area.ledger.runs().select("table_name", "run_status", "row_count"),

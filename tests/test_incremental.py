@@ -45,9 +45,9 @@ def test_orders_merge_in_parts_without_rewriting_closed_ones(warehouse, awkward_
 
 
 def test_a_merge_differs_from_a_full_build_only_in_masked_deliveries(awkward_dir):
-    full = {row["order_id"]: row for row in defined("fact_order_lifecycle", awkward_dir).to_pylist()}
+    full = defined("fact_order_lifecycle", awkward_dir).to_pylist()
     merged = defined("order_fact_merge", awkward_dir).drop_columns("merge_action").to_pylist()
-    differing = [row for row in merged if row != full[row["order_id"]]]
+    differing = [row for row in merged if row not in full]
     assert differing
     assert all(row["is_masked"] and row["delivered_date_key"] for row in differing)
 

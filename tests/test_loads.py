@@ -63,8 +63,8 @@ def test_the_ledger_folds_itself_when_appends_pile_up(spark, tmp_path, monkeypat
 
 def test_a_roster_is_split_into_landed_cached_and_quarantined_rows(spark, tmp_path):
     area = LandingArea(spark, tmp_path)
-    rosters = roster(spark, "car", "truck").union(roster(spark, "van", "van", "van", day="2017-12-01"))
-    loads.ingest_roster(rosters, area)
+    older = roster(spark, "van", "van", "van", day="2017-12-01")
+    loads.ingest_roster(roster(spark, "car", "truck").union(older), area)
     landed = area.table("fleet", "drivers").read()
     assert rows_of(landed.select("driver_id", "vehicle_type")) == [("d0", "car")]
     assert_same_rows(area.cache("drivers").read(), landed)

@@ -33,7 +33,8 @@ def test_lookup_keeps_unmatched_rows_and_never_matches_nulls(spark):
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
-    rows = spark.range(60_000, numPartitions=6).selectExpr("IF(id % 3 = 0, 0, id) key", "hash(id) v")
+    ids = spark.range(60_000, numPartitions=6)
+    rows = ids.selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS v")
     totals = rows.groupBy("key").count()
     with configured(spark, TINY_SKEW_LIMITS):
         plain, split = (
@@ -46,7 +47,8 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
 
 
 def test_latest_row_is_taken_whole(spark):
-    rows = frame(spark, [("a", 1, 1.0), ("a", 2, None), ("a", 2, None)], "k string, t int, v double")
+    loads = [("a", 1, 1.0), ("a", 2, None), ("a", 2, None)]
+    rows = frame(spark, loads, "k string, t int, v double")
     assert rows_of(picks.latest_rows(rows, ["k"], "t")) == [("a", None, 2)]
 
 
@@ -59,10 +61,8 @@ def test_most_frequent_weighs_rows_and_breaks_ties_by_code_point(spark):
 @pytest.mark.parametrize("max_window_rows", [10, 10_000])
 def test_numbering_is_the_same_with_and_without_slicing(spark, max_window_rows):
     random = Random(1)
-    rows = [
-        (random.choice([25, random.randrange(50)]), random.randrange(3), n, random.choice([n, None]))
-        for n in range(600)
-    ]
+    groups = [random.choice([25, random.randrange(50)]) for _ in range(600)]
+    rows = [(key, random.randrange(3), n, random.choice([n, None])) for n, key in enumerate(groups)]
     expected = []
     for _, members in groupby(sorted(rows), key=lambda row: row[0]):
         members = list(members)

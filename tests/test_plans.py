@@ -7,7 +7,10 @@ from tests.support import configured, physical_plan
 
 JOBS = catalog.entry_points()
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == "doorstep.reports.queries"]
-WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}
+WHOLE_PLANS = {
+    "spark.sql.maxMetadataStringLength": "2000",
+    "spark.sql.debug.maxToStringFields": "200",
+}
 
 
 @pytest.fixture

@@ -22,7 +22,8 @@ SPLIT = at("2018-05-20")
 def test_held_out_quality(spark, sample_dir, tmp_path, job, name, least_area, rate_tolerance):
     scored = rows_of(job(spark, sample_dir, str(tmp_path)))
     assert all(0 <= probability <= 1 for _, _, probability in scored)
-    hits, misses = (np.array([p for _, label, p in scored if label is kind]) for kind in (True, False))
+    hits = np.array([probability for _, label, probability in scored if label is True])
+    misses = np.array([probability for _, label, probability in scored if label is False])
     area = (np.sign(hits[:, None] - misses).mean() + 1) / 2
     labelled = np.concatenate([hits, misses])
     assert area >= least_area

@@ -92,7 +92,8 @@ def test_a_lost_day_and_a_second_current_version_fail_the_coverage(warehouse):
     calendar = warehouse.settings.calendar
     short = drivers.calendar_coverage(versions, days.where("date_key <> 20180101"), calendar)
     assert short.where("NOT passed").count() == days.where("date_key = 20180101").count() > 0
-    doubled = drivers.calendar_coverage(versions.withColumn("is_current", F.lit(True)), days, calendar)
+    all_current = versions.withColumn("is_current", F.lit(True))
+    doubled = drivers.calendar_coverage(all_current, days, calendar)
     assert rows_of(doubled.where("version_number > 1").select("passed").distinct()) == [(False,)]
 
 

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from doorstep import errors
 from doorstep.ingestion.round_trip import cache_and_compare, compare
+from doorstep.settings import Period
 from doorstep.sources import raw
 from doorstep.sources.scratch import new_folder
 from doorstep.sources.tables import Partitioning, Table
@@ -54,8 +55,10 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
 
 
 def test_a_batch_is_appended_once(spark, tmp_path):
-    written = [Table(spark, str(tmp_path)).append_once(spark.range(1), "w", n) for n in (0, 0, 1, 0)]
-    assert written == [1, 0, 1, 0]
+    def append(batch: int) -> int:
+        return Table(spark, str(tmp_path)).append_once(spark.range(1), "writer", batch)
+
+    assert [append(batch) for batch in (0, 0, 1, 0)] == [1, 0, 1, 0]
 
 
 def test_an_upsert_leaves_other_partitions_untouched(spark, tmp_path):
@@ -68,6 +71,22 @@ def test_an_upsert_leaves_other_partitions_untouched(spark, tmp_path):
     assert table.folders(["odd"]) == odd_folders
 
 
+def test_partial_writes_follow_the_stored_partitioning_and_compaction_keeps_notes(spark, tmp_path):
+    Table(spark, str(tmp_path), partitioning=BY_PARITY).replace(spark.range(2))
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(2, 4), notes={"batch": 1})
+    assert (len(table.folders()), table.compact(), len(table.folders())) == (4, 4, 2)
+    assert_same_rows(table.read(["odd"]), [(1,), (3,)])
+    assert table.notes == {"batch": 1}
+
+
+def test_periods_are_named_for_their_first_day(spark, tmp_path):
+    rows = frame(spark, [(at("2018-05-17 23:59"),)], "moment timestamp_ntz")
+    layouts = [Partitioning.by_period("moment", period) for period in Period]
+    names = [Table(spark, str(tmp_path), partitioning=by).partitions_of(rows) for by in layouts]
+    assert names == [["2018-05-17"], ["2018-05-14"], ["2018-05-01"], ["2018-04-01"]]
+
+
 def test_an_empty_table_has_its_columns_and_a_missing_one_is_an_error(spark, tmp_path):
     table = Table(spark, str(tmp_path), partitioning=BY_PARITY)
     with pytest.raises(errors.MissingTableError):
@@ -79,8 +98,8 @@ def test_an_empty_table_has_its_columns_and_a_missing_one_is_an_error(spark, tmp
 
 def test_csv_gives_back_every_value(spark, tmp_path):
     texts = [None, "", " ", " a ", "a\nb", "a\r\nb", "\r", '"', '""', "a\\", '\\"', "#x", "\\N"]
-    texts += ["null", "a\0b", "﻿x", "é😀", ",", "\t", "\n\n", "x" * 100_000]
-    rows = [(text, 0.1 + 0.2, date(9999, 12, 31), at("2017-10-15 00:30:00.000001")) for text in texts]
+    texts += ["null", "a\0b", "\ufeffx", "é😀", ",", "\t", "\n\n", "x" * 100_000]
+    rows = [(text, 0.1 + 0.2, date.max, at("2017-10-15 00:30:00.000001")) for text in texts]
     rows += [(None, None, None, None), ("", 1e-300, date(1500, 1, 1), at("0001-01-01"))]
     original = frame(spark, rows, "text string, number double, day date, moment timestamp_ntz")
     cache = Table(spark, str(tmp_path), file_format="csv")
@@ -102,9 +121,10 @@ def test_missing_and_extra_columns_are_both_named(spark):
 
 
 def test_exports_can_be_read_from_real_files(spark, tmp_path):
-    (tmp_path / "drop_12").mkdir()
-    (tmp_path / "drop_12" / "sellers.csv").write_bytes(b"seller_id\n1\n")
-    files = raw.read_export_folder(spark, str(tmp_path))
+    drop = tmp_path / "exports" / "drop_12"
+    drop.mkdir(parents=True)
+    (drop / "sellers.csv").write_bytes(b"seller_id\n1\n")
+    files = raw.read_exports(spark, str(tmp_path))
     assert files.dtypes == frame(spark, [], "source_files").dtypes
     assert rows_of(files)[0][:4] == ("drop_12/sellers.csv", 12, "sellers", b"seller_id\n1\n")
 

@@ -1,9 +1,11 @@
 """The full build: what it stores, and what happens when it is stopped, repeated or set up anew."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 
+from doorstep.ingestion.queries import ingestion_run
 from doorstep.plans import queries
 from doorstep.plans.warehouse import LAYERS, MART_KEYS, open_models
 from doorstep.quality.queries import star_schema_integrity
@@ -11,6 +13,7 @@ from doorstep.quality.suite import BUILD_CHECKS
 from doorstep.reports.queries import monthly_order_trend
 from doorstep.settings import DateRange
 from doorstep.sources.raw import SCHEMAS
+from tests import export_model
 from tests.support import (
     Stop,
     assert_same_rows,
@@ -48,7 +51,8 @@ def test_every_key_in_a_fact_has_its_row(spark, warehouse_dir):
 
 
 def test_the_schema_report_describes_the_stored_marts(spark, warehouse_dir):
-    report = {name: rest for name, *rest in rows_of(queries.mart_schema_report(spark, warehouse_dir))}
+    described = rows_of(queries.mart_schema_report(spark, warehouse_dir))
+    report = {name: rest for name, *rest in described}
     assert set(report) == set(MART_KEYS)
     reasons = "failed_reason_id (string), category (string), failed_reason_key (string)"
     assert report["dim_failed_reason"] == [3, reasons]
@@ -84,3 +88,22 @@ def test_empty_sources_give_empty_marts(spark, tmp_path):
     counts = dict.fromkeys(MART_KEYS, 0) | {"dim_date": 1096, "dim_failed_reason": 9}
     summary = queries.warehouse_build(spark, data_dir)
     assert_same_rows(summary, [(name, count, count) for name, count in counts.items()])
+
+
+def test_a_warehouse_can_be_built_on_what_ingestion_landed(spark, awkward_dir, tmp_path):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    landed_rows = {row[1]: row[2] for row in rows_of(ingestion_run(spark, awkward_dir, landing))}
+    queries.warehouse_build(spark, awkward_dir, target, landing=landing)
+    built, exported = open_models(spark, target), export_model.work_out(awkward_dir).landed
+
+    in_drop_order = sorted(exported["orders"], key=lambda order: order[0])
+    latest = {order_id: (order_id, *rest) for _, order_id, *rest in in_drop_order}
+    assert len(latest) < len(in_drop_order)
+    assert_same_rows(built.stage_orders, latest.values())
+    assert built.fact_order_lifecycle.count() == len(latest)
+    items = Counter((order_id, drop) for drop, order_id, *_ in exported["order_items"])
+    item_counts = {order_id: count for (order_id, _), count in sorted(items.items())}
+    assert_same_rows(built.order_item_totals.select("order_id", "item_count"), item_counts.items())
+    assert built.fact_delivery_attempts.count() == landed_rows["delivery_attempts"]
+    assert built.dim_driver.count() == landed_rows["drivers"]
+    assert landed_rows["weather_daily"] == built.raw("weather_daily").count()

@@ -35,7 +35,8 @@ def test_points_outside_the_service_area_are_reported(spark, awkward_dir, caplog
 
 
 def test_a_zip_map_may_name_unknown_zones_but_not_two_for_one_zip(spark):
-    zones, schema = frame(spark, [("a",)], "zone_id string"), "zip_code_prefix string, zone_id string"
+    zones = frame(spark, [("a",)], "zone_id string")
+    schema = "zip_code_prefix string, zone_id string"
     assert grid.check_zip_map(frame(spark, [("1", "a"), ("2", "b")], schema), zones) == 1
     with pytest.raises(DataQualityError, match="several entries for 1 zip"):
         grid.check_zip_map(frame(spark, [("1", "a"), ("1", "b")], schema), zones)
@@ -86,7 +87,8 @@ def test_points_lie_near_their_centre_and_centres_in_their_own_hexagon(spark):
 
 def test_hexagon_zones_and_their_zip_map_follow_the_points(spark, awkward_dir, tmp_path):
     served = [row for row in defined("stage_points", awkward_dir).to_pylist() if row["is_served"]]
-    ids, centres = hexagons_of(spark, np.array([[p["latitude"], p["longitude"]] for p in served]), 5)
+    coordinates = np.array([[point["latitude"], point["longitude"]] for point in served])
+    ids, centres = hexagons_of(spark, coordinates, 5)
     points = [point | {"zone_id": zone_id} for point, zone_id in zip(served, ids, strict=True)]
 
     def commonest(wanted: str, key: str, value: str) -> str:
@@ -131,8 +133,8 @@ def test_cluster_zones_describe_their_centres_and_fit_well(spark, sample_dir):
     for cluster, _, _, *measures in found:
         members, centre = points[owners == cluster], centres[cluster]
         radii = kilometres(members, centre)
-        inertia = ((members - centre) ** 2).sum()
-        assert measures == pytest.approx([len(members), inertia, radii.mean(), radii.max()], abs=1e-6)
+        expected = [len(members), ((members - centre) ** 2).sum(), radii.mean(), radii.max()]
+        assert measures == pytest.approx(expected, abs=1e-6)
         assert np.linalg.norm(members.mean(axis=0) - centre) < 0.01
     assert sum(row[4] for row in found) < 1.2 * best_plain_kmeans(points, 20, runs=10)
 
