@@ -11,8 +11,13 @@ WITH cells AS (
     SELECT 'delivery_attempts', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM delivery_attempts)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+), columns AS (
+    SELECT table_name, column_name
+    FROM information_schema.columns
+    WHERE table_name IN ('weather_daily', 'driver_rosters', 'delivery_attempts')
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-       count(DISTINCT cell) AS distinct_count, 0::BIGINT AS changed_rows
-FROM cells
+SELECT table_name, column_name, count(cells.column_name) AS row_count,
+       row_count - count(cell) AS null_count, count(DISTINCT cell) AS distinct_count,
+       0::BIGINT AS changed_rows
+FROM columns LEFT JOIN cells USING (table_name, column_name)
 GROUP BY table_name, column_name

@@ -65,14 +65,14 @@ def with_order_flags(attempts: DataFrame, totals: DataFrame | None = None) -> Da
 
 
 def with_driver_version(
-    attempts: DataFrame, versions: DataFrame, *columns: str, how: str = "left"
+    rows: DataFrame, versions: DataFrame, *columns: str, day: str = ATTEMPT_DATE, how: str = "left"
 ) -> DataFrame:
-    """Add ``columns`` of the version of each attempt's driver that covers the attempt's day."""
+    """Add ``columns`` of the version of each row's driver that covers its ``day``."""
     ranges = versions.selectExpr(
         "driver_id", "row_effective_date AS covers_from", "row_end_date AS covers_to", *columns
     )
-    covers = f"{ATTEMPT_DATE} >= covers_from AND {ATTEMPT_DATE} <= covers_to"
-    matched = lookup(attempts, ranges, "driver_id", where=covers, how=how)
+    covers = f"{day} >= covers_from AND {day} <= covers_to"
+    matched = lookup(rows, ranges, "driver_id", where=covers, how=how)
     return matched.drop("covers_from", "covers_to")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from doorstep.functions.dates import clipped, each_day
 from doorstep.functions.keys import date_key, surrogate_key
 from doorstep.functions.sql import literal, named
-from doorstep.marts.attempts import ATTEMPT_COUNTS, ATTEMPT_DATE
+from doorstep.marts.attempts import ATTEMPT_COUNTS, ATTEMPT_DATE, with_driver_version
 from doorstep.settings import DateRange
 from doorstep.zones.grid import with_zone
 
@@ -86,10 +86,16 @@ def dimension(driver_versions: DataFrame, dim_zone: DataFrame) -> DataFrame:
     )
 
 
-def attempt_days(attempts: DataFrame, calendar: DateRange) -> DataFrame:
-    """Each driver's attempts and zones per calendar ``day`` on which they made any."""
-    counted = attempts.where(f"driver_id IS NOT NULL AND {calendar.contains('attempt_timestamp')}")
-    return counted.groupBy("driver_id", *named(day=ATTEMPT_DATE)).agg(*named(**_DAY_COUNTS))
+def days_covered(calendar: DateRange) -> str:
+    """The SQL for the number of calendar days that a version covers."""
+    first, last = clipped("row_effective_date", "row_end_date", calendar)
+    return f"bigint(greatest(datediff({last}, {first}) + 1, 0))"
+
+
+def work_days(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRange) -> DataFrame:
+    """The counts of the daily fact's active days, for jobs that have no use for the idle ones."""
+    days = _attempts_per_day(attempts, calendar)
+    return with_driver_version(days, driver_versions, "version_number", day="day", how="inner")
 
 
 def daily_fact(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRange) -> DataFrame:
@@ -99,7 +105,7 @@ def daily_fact(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRa
     (which the calendar bounds), so they never pass through a shuffle.
     """
     diaries = (
-        attempt_days(attempts, calendar)
+        _attempts_per_day(attempts, calendar)
         .groupBy("driver_id")
         .agg(*named(diary=f"collect_list(struct(day, {', '.join(_DAY_COUNTS)}))"))
     )
@@ -123,3 +129,8 @@ def daily_fact(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRa
         "try_divide(successful_attempts, total_attempts) AS success_rate",
         "total_attempts > 0 AS is_active_day",
     )
+
+
+def _attempts_per_day(attempts: DataFrame, calendar: DateRange) -> DataFrame:
+    counted = attempts.where(f"driver_id IS NOT NULL AND {calendar.contains('attempt_timestamp')}")
+    return counted.groupBy("driver_id", *named(day=ATTEMPT_DATE)).agg(*named(**_DAY_COUNTS))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.demand import impact, special_days
 from doorstep.ingestion.landed import LANDED_TABLES, read_landed
 from doorstep.marts import attempts, dimensions, drivers, orders
+from doorstep.operators.joins import lookup
 from doorstep.session import run_together
 from doorstep.settings import DEFAULT_SETTINGS, Settings
 from doorstep.sources.raw import read_table
@@ -15,12 +16,13 @@ from doorstep.sources.scratch import materialize
 from doorstep.staging import fleet, shop, weather
 from doorstep.zones import grid
 
-# Many jobs need only some columns of a model, and get them from a cheaper plan with fewer lookups.
+# Many jobs need only a part of a model, and get that from a cheaper plan with fewer steps.
 # Once the whole model is stored, it serves them instead.
 _STANDS_IN_FOR = {
     "order_lifecycle": ("order_outcomes", "zoned_orders"),
     "fact_order_lifecycle": ("order_fact_core",),
     "fact_delivery_attempts": ("flagged_attempts",),
+    "fact_driver_daily": ("driver_work_days",),
     "dim_weather": ("rated_weather",),
     "dim_driver": ("driver_versions",),
 }
@@ -193,6 +195,10 @@ class Models:
     def driver_versions(self) -> DataFrame:
         return drivers.versions(self.driver_history)
 
+    @cached_property
+    def driver_work_days(self) -> DataFrame:
+        return drivers.work_days(self.stage_attempts, self.driver_versions, self.settings.calendar)
+
     # Marts
 
     @cached_property
@@ -235,7 +241,14 @@ class Models:
     def bridge_order_failed_reason(self) -> DataFrame:
         return attempts.failed_reason_bridge(self.stage_attempts)
 
-    # Fact rows for a part of the input, as incremental loads need them
+    # Models of a part of the input, as drill-downs and incremental loads need them
+
+    def rated_weather_of(self, zones: DataFrame) -> DataFrame:
+        """The rated weather of some zones. Other zones' rows are dropped before any work."""
+        is_stored = "rated_weather" in self._computed
+        rows = self.rated_weather if is_stored else self.raw("weather_daily")
+        wanted = lookup(rows, zones.select("zone_id").distinct(), "zone_id", how="left_semi")
+        return wanted if is_stored else dimensions.rate_weather(weather.zone_days(wanted))
 
     def order_fact_of(self, staged: DataFrame, cutoff: datetime | None = None) -> DataFrame:
         """The fact rows of some staged orders, as they stand or as they stood at a cutoff."""

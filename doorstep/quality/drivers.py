@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from doorstep.errors import DataQualityError
-from doorstep.functions.dates import clipped
 from doorstep.functions.sql import literal, named, stacked
 from doorstep.marts.attempts import SUCCEEDED
-from doorstep.marts.drivers import END_OF_TIME, IN_VERSION_ORDER
+from doorstep.marts.drivers import END_OF_TIME, IN_VERSION_ORDER, days_covered
 from doorstep.operators.frames import union_all
 from doorstep.operators.intervals import overlapping_pairs
 from doorstep.settings import DateRange
@@ -54,7 +53,7 @@ def calendar_coverage(
     compared = expected.join(found, ["driver_id", "version_number"], "left").selectExpr(
         "driver_id",
         "version_number",
-        f"{_days_covered(calendar)} AS expected_days",
+        f"{days_covered(calendar)} AS expected_days",
         "coalesce(days, 0) AS actual_days",
         "coalesce(active, 0) AS active_days",
         "current_versions",
@@ -91,7 +90,7 @@ def reconciliation(
             driver_day_attempts="sum(total_attempts)",
             driver_day_successes="sum(successful_attempts)",
         ),
-        measured(versions, "source", driver_day_rows=f"sum({_days_covered(calendar)})"),
+        measured(versions, "source", driver_day_rows=f"sum({days_covered(calendar)})"),
         measured(
             attempt_fact.where("driver_key IS NOT NULL"),
             "source",
@@ -104,8 +103,3 @@ def reconciliation(
     return compared.selectExpr(
         "*", "fact_value - source_value AS difference", "fact_value = source_value AS passed"
     )
-
-
-def _days_covered(calendar: DateRange) -> str:
-    first, last = clipped("row_effective_date", "row_end_date", calendar)
-    return f"bigint(greatest(datediff({last}, {first}) + 1, 0))"

@@ -6,19 +6,22 @@ from doorstep.functions.dates import month_label
 from doorstep.functions.measures import share
 from doorstep.functions.sql import literal, named
 from doorstep.marts.attempts import ATTEMPT_DATE, FAILED, SUCCEEDED, with_driver_version
+from doorstep.marts.drivers import days_covered
 from doorstep.operators.joins import lookup
 from doorstep.settings import DateRange
-from doorstep.staging.weather import with_weather
+from doorstep.staging.weather import WeatherOfZones, with_weather
 from doorstep.zones.grid import with_zone
 
 _POOLED_SUCCESS_RATE = "try_divide(sum(successful_attempts), sum(total_attempts))"
 
 
-def kpi_summary(driver_days: DataFrame) -> DataFrame:
-    """The fleet's success rate and the share of driver versions that ever worked, in one row."""
-    per_version = driver_days.groupBy("driver_id", "version_number").agg(
+def kpi_summary(driver_days: DataFrame, versions: DataFrame, calendar: DateRange) -> DataFrame:
+    """The fleet's success rate, and the share of versions in the calendar that ever worked."""
+    keys = ["driver_id", "version_number"]
+    worked = driver_days.groupBy(*keys).agg(
         *named(total_attempts="sum(total_attempts)", successful_attempts="sum(successful_attempts)")
     )
+    per_version = versions.where(f"{days_covered(calendar)} > 0").join(worked, keys, "left")
     return per_version.agg(
         *named(
             driver_success_rate=_POOLED_SUCCESS_RATE,
@@ -32,7 +35,7 @@ def kpi_summary(driver_days: DataFrame) -> DataFrame:
 def worst(driver_days: DataFrame, min_attempts: int, top: int) -> DataFrame:
     """The busy drivers with the lowest success rate, over all their versions."""
     return (
-        driver_days.where("is_active_day")
+        driver_days.where("total_attempts > 0")
         .groupBy("driver_id")
         .agg(
             *named(
@@ -52,7 +55,7 @@ def drilldown(
     attempts: DataFrame,
     versions: DataFrame,
     dim_zone: DataFrame,
-    rated_weather: DataFrame,
+    rated_weather_of: WeatherOfZones,
     calendar: DateRange,
 ) -> DataFrame:
     """One driver's attempts by day and zone, as far as they match every dimension."""
@@ -65,7 +68,7 @@ def drilldown(
         "failure_rate": share(FAILED),
     }
     days = covered.groupBy("zone_id", *named(attempt_date=ATTEMPT_DATE)).agg(*named(**measures))
-    rated = with_weather(days, rated_weather, "attempt_date", "severity", how="inner")
+    rated = with_weather(days, rated_weather_of(own), "attempt_date", "severity", how="inner")
     labelled = with_zone(rated, dim_zone, "zone_label", how="inner")
     return labelled.selectExpr("attempt_date", "zone_label", "severity", *measures)
 

@@ -67,10 +67,11 @@ def zone_weather_drilldown(
 ) -> DataFrame:
     """Split one zone's late deliveries by the weather; by default those of the worst zone."""
     models = open_models(spark, source)
-    calendar = models.settings.calendar
-    return weather.zone_drilldown(
-        models.zoned_orders, models.rated_weather, models.dim_zone, calendar, zone_label
-    )
+    candidates, rated = models.dim_zone, models.rated_weather
+    if zone_label is not None:
+        candidates = candidates.where(candidates.zone_label == zone_label)
+        rated = models.rated_weather_of(candidates)
+    return weather.zone_drilldown(models.zoned_orders, rated, candidates, models.settings.calendar)
 
 
 def zone_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -115,14 +116,17 @@ def approx_zone_month_reach(spark: SparkSession, source: str) -> DataFrame:
 
 def driver_kpi_summary(spark: SparkSession, source: str) -> DataFrame:
     """Report the fleet's pooled success rate and the share of driver versions that ever worked."""
-    return drivers.kpi_summary(open_models(spark, source).fact_driver_daily)
+    models = open_models(spark, source)
+    return drivers.kpi_summary(
+        models.driver_work_days, models.driver_versions, models.settings.calendar
+    )
 
 
 def worst_drivers(
     spark: SparkSession, source: str, min_attempts: int = 101, top: int = 20
 ) -> DataFrame:
     """Find the busy drivers with the lowest success rate, and their zones per working day."""
-    return drivers.worst(open_models(spark, source).fact_driver_daily, min_attempts, top)
+    return drivers.worst(open_models(spark, source).driver_work_days, min_attempts, top)
 
 
 def driver_drilldown(spark: SparkSession, source: str, driver_id: str = "DRV0126") -> DataFrame:
@@ -133,7 +137,7 @@ def driver_drilldown(spark: SparkSession, source: str, driver_id: str = "DRV0126
         models.stage_attempts,
         models.driver_versions,
         models.dim_zone,
-        models.rated_weather,
+        models.rated_weather_of,
         models.settings.calendar,
     )
 
@@ -181,4 +185,4 @@ def approx_weather_thresholds(spark: SparkSession, source: str) -> DataFrame:
 def zone_temperature_pivot(spark: SparkSession, source: str, zone_count: int = 3) -> DataFrame:
     """Lay the densest zones' top temperatures side by side, to see that weather reached them."""
     models = open_models(spark, source)
-    return weather.temperature_pivot(models.stage_weather, models.zone_centroids, zone_count)
+    return weather.temperature_pivot(models.raw("weather_daily"), models.zone_centroids, zone_count)

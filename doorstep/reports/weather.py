@@ -9,7 +9,7 @@ from doorstep.marts.attempts import FAILED
 from doorstep.reports.attempts import FIRST_ATTEMPT_MEASURES
 from doorstep.reports.orders import BREACH_MEASURES
 from doorstep.settings import DateRange
-from doorstep.staging.weather import with_weather
+from doorstep.staging.weather import with_weather, zone_days
 from doorstep.zones.grid import with_zone
 
 SEVERITY_DISPLAY_ORDER = ("High", "Medium", "Low", "Unknown")
@@ -66,15 +66,9 @@ def worst_first_attempts(
 
 
 def zone_drilldown(
-    orders: DataFrame,
-    rated: DataFrame,
-    dim_zone: DataFrame,
-    calendar: DateRange,
-    zone_label: str | None = None,
+    orders: DataFrame, rated: DataFrame, dim_zone: DataFrame, calendar: DateRange
 ) -> DataFrame:
-    """One zone's late deliveries by severity; by default the zone that has the most of them."""
-    if zone_label is not None:
-        dim_zone = dim_zone.where(F.col("zone_label") == zone_label)
+    """Late deliveries by severity, in that one of the given zones which has the most."""
     delivered = with_zone(
         orders.where(calendar.contains("delivered_at")), dim_zone, "zone_label", how="inner"
     )
@@ -106,13 +100,14 @@ def approx_thresholds(weather: DataFrame) -> DataFrame:
     )
 
 
-def temperature_pivot(weather: DataFrame, zones: DataFrame, zone_count: int) -> DataFrame:
-    """Daily top temperatures of the densest zones that have weather, side by side."""
-    covered = zones.join(weather.select("zone_id").distinct(), "zone_id", "left_semi")
+def temperature_pivot(loads: DataFrame, zones: DataFrame, zone_count: int) -> DataFrame:
+    """Daily top temperatures of the densest zones with landed weather, side by side."""
+    covered = zones.join(loads.select("zone_id").distinct(), "zone_id", "left_semi")
     densest = covered.orderBy(F.desc("point_count"), "zone_id").limit(zone_count)
     in_order = "sort_array(collect_list(struct(-point_count, zone_id))).zone_id"
     places = densest.selectExpr(f"{in_order} AS ids").selectExpr("ids", "explode(ids) AS zone_id")
-    readings = weather.where("temp_max_c IS NOT NULL").join(F.broadcast(places), "zone_id")
+    days = zone_days(with_zone(loads, densest, how="left_semi"))
+    readings = with_zone(days.where("temp_max_c IS NOT NULL"), places, "ids")
     ids = {f"zone_{index + 1}": f"get(ids, {index})" for index in range(zone_count)}
     return readings.groupBy("weather_date").agg(
         *named(

@@ -1,5 +1,7 @@
 """Daily weather per zone, without the repeats that resumed loads leave."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from doorstep.domain import HEAVY_RAIN_MM, WEATHER_READINGS
@@ -9,6 +11,9 @@ from doorstep.operators.picks import latest_rows
 
 ZONE_DAY = ("zone_id", "weather_date")
 
+# Gives the weather of just the zones in a frame, for reports that look at only a few.
+WeatherOfZones = Callable[[DataFrame], DataFrame]
+
 
 def zone_days(loads: DataFrame) -> DataFrame:
     """The latest load of each zone-day, whole: its nulls aren't filled from older loads."""
@@ -26,5 +31,6 @@ def with_weather(
     rows: DataFrame, weather: DataFrame, moment: str, *columns: str, how: str = "left"
 ) -> DataFrame:
     """Add ``columns`` of the weather in each row's ``zone_id`` on the day of ``moment``."""
-    wanted = weather.selectExpr(*ZONE_DAY, *columns)
+    # Weather compresses so well that its file size would get millions of rows broadcast.
+    wanted = weather.selectExpr(*ZONE_DAY, *columns).hint("merge")
     return lookup(rows, wanted, "zone_id", weather_date=f"date({moment})", how=how)

@@ -46,6 +46,14 @@ def test_job_matches_its_definition(request, results, name, source, raw_tables):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("source", ["sample_dir", "warehouse_dir"])
+def test_naming_the_worst_zone_gives_the_default_drill_down(request, spark, sample_dir, source):
+    expected = defined("zone_weather_drilldown", sample_dir)
+    label = expected["zone_label"][0].as_py()
+    folder = request.getfixturevalue(source)
+    assert_same_rows(JOBS["zone_weather_drilldown"](spark, folder, label), expected)
+
+
 def test_definitions_have_names_of_their_own():
     files = catalog.definition_files()
     package = next(iter(files.values())).parents[2]

@@ -35,7 +35,9 @@ def test_the_clean_window_reaches_the_scan_of_the_orders_alone(plan_of):
 
 
 def test_a_drill_down_reads_only_its_own_attempts_and_roster_rows(plan_of):
-    assert plan_of("driver_drilldown").count("EqualTo(driver_id,DRV0126)") == 2
+    scans = [line for line in plan_of("driver_drilldown").splitlines() if "FileScan" in line]
+    with_drivers = [scan for scan in scans if "driver_id" in scan]
+    assert with_drivers and all("EqualTo(driver_id,DRV0126)" in scan for scan in with_drivers)
 
 
 def test_tables_that_grow_are_never_broadcast_unmeasured(plan_of):
