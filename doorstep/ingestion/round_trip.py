@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import literal, named
+from doorstep.operators.frames import spread
 from doorstep.sources.tables import Table
 
 CACHED_TABLES = ("weather_daily", "driver_rosters", "delivery_attempts")
@@ -10,7 +11,7 @@ CACHED_TABLES = ("weather_daily", "driver_rosters", "delivery_attempts")
 
 def cache_and_compare(name: str, rows: DataFrame, cache: Table) -> DataFrame:
     """Replace a cache with the rows, read it back, and profile each column of what came back."""
-    cache.replace(rows)
+    cache.replace(spread(rows))
     return compare(name, rows, cache.read())
 
 

@@ -101,7 +101,7 @@ def work_days(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRan
 def daily_fact(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRange) -> DataFrame:
     """One row for every calendar day that a driver version covers, idle days included.
 
-    Most of these days are idle. They are made last, from each driver's list of working days
+    Most of these days are idle. Their rows are made last, from each driver's list of working days
     (which the calendar bounds), so they never pass through a shuffle.
     """
     diaries = (
@@ -110,7 +110,7 @@ def daily_fact(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRa
         .agg(*named(diary=f"collect_list(struct(day, {', '.join(_DAY_COUNTS)}))"))
     )
     first, last = clipped("row_effective_date", "row_end_date", calendar)
-    spans = driver_versions.join(diaries, "driver_id", "left").selectExpr(
+    spans = driver_versions.join(diaries.hint("merge"), "driver_id", "left").selectExpr(
         "driver_id",
         "version_number",
         "driver_key",
@@ -120,7 +120,10 @@ def daily_fact(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRa
     )
     zeros = ", ".join(f"0L AS {name}" for name in _DAY_COUNTS)
     idle = f"transform(array_except(days, worked.day), day -> struct(day AS day, {zeros}))"
-    return spans.selectExpr("*", f"inline(concat(worked, {idle}))").selectExpr(
+    # A version becomes hundreds of rows. Its list of dates is as large as that work, so dealing the
+    # versions out by size gives even tasks.
+    balanced = spans.hint("rebalance", "driver_key")
+    return balanced.selectExpr("*", f"inline(concat(worked, {idle}))").selectExpr(
         "driver_id",
         f"{date_key('day', calendar)} AS date_key",
         "version_number",

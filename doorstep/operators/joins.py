@@ -31,9 +31,10 @@ def lookup(
     """
     matches = {key: key for key in keys} | derived_keys
     hidden = {key: f"_table_{key}" for key in matches}
-    leading = next(iter(matches))
+    types = dict(table.dtypes)
+    alike = [f"try_cast({expression} AS {types[key]})" for key, expression in matches.items()]
     conditions = [
-        f"xxhash64(string({matches[leading]})) = xxhash64(string({hidden[leading]}))",
+        f"xxhash64({', '.join(alike)}) = xxhash64({', '.join(hidden.values())})",
         *(f"{expression} = {hidden[key]}" for key, expression in matches.items()),
     ]
     if where:

@@ -13,7 +13,7 @@ _DIALECT = {
 }
 
 # A file that may hold quoted line breaks can't be split among tasks, so each is kept small.
-_MAX_RECORDS_PER_FILE = 1_000_000
+_MAX_RECORDS_PER_FILE = 250_000
 
 
 def write_options() -> dict[str, str]:

@@ -1,9 +1,13 @@
 """Properties of physical plans that decide whether a job still works on a thousand executors."""
 
+from collections import Counter
+
 import pytest
 
 from doorstep import catalog
-from tests.support import configured, physical_plan
+from doorstep.marts.drivers import daily_fact
+from doorstep.plans.warehouse import open_models
+from tests.support import configured, physical_plan, rows_of
 
 JOBS = catalog.entry_points()
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == "doorstep.reports.queries"]
@@ -44,6 +48,15 @@ def test_tables_that_grow_are_never_broadcast_unmeasured(plan_of):
     assert "Broadcast" not in plan_of("order_lifecycle_as_of")
 
 
+def test_a_small_dimension_does_not_leave_all_driver_days_to_one_task(spark, warehouse_dir):
+    built = open_models(spark, warehouse_dir)
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k"}
+    with configured(spark, small_tasks):
+        days = daily_fact(built.stage_attempts, built.dim_driver, built.settings.calendar)
+        sizes = Counter(rows_of(days.selectExpr("spark_partition_id()")))
+    assert max(sizes.values()) < sizes.total() / 2
+
+
 def test_the_farthest_points_are_thinned_before_their_shuffle(plan_of):
     assert "2, Partial" in plan_of("zone_radius")
 
