@@ -39,6 +39,13 @@ class ModelTest(ABC):
     def offenders(self, models: Catalog) -> DataFrame:
         """One row for each failure."""
 
+    def failures(self, models: Catalog) -> DataFrame:
+        """A single row with the number of ``failures``."""
+        return self.offenders(models).selectExpr("count(*) AS failures")
+
+    def _rows_with_values(self, models: Catalog) -> DataFrame:
+        return models[self.model].where(f"({self.where}) AND {self.column} IS NOT NULL")
+
 
 @dataclass(frozen=True)
 class Unique(ModelTest):
@@ -48,7 +55,7 @@ class Unique(ModelTest):
     together_with: tuple[str, ...] = ()
 
     def offenders(self, models: Catalog) -> DataFrame:
-        rows = models[self.model].where(f"({self.where}) AND {self.column} IS NOT NULL")
+        rows = self._rows_with_values(models)
         return rows.groupBy(self.column, *self.together_with).count().where("count > 1")
 
 
@@ -61,7 +68,15 @@ class Relationship(ModelTest):
     parent_column: str
 
     def offenders(self, models: Catalog) -> DataFrame:
-        rows = models[self.model].where(f"({self.where}) AND {self.column} IS NOT NULL")
+        return self._without_parent(self._rows_with_values(models), models)
+
+    def failures(self, models: Catalog) -> DataFrame:
+        # A key repeats over many rows, so it is counted first and looked up once.
+        per_value = self._rows_with_values(models).groupBy(self.column).count()
+        orphans = self._without_parent(per_value, models)
+        return orphans.selectExpr("coalesce(sum(count), 0) AS failures")
+
+    def _without_parent(self, rows: DataFrame, models: Catalog) -> DataFrame:
         known = models[self.parent].selectExpr(f"{self.parent_column} AS {self.column}")
         return lookup(rows, known, self.column, how="left_anti")
 
@@ -139,7 +154,7 @@ def report(tests: Iterable[ModelTest], models: Catalog) -> DataFrame:
         if isinstance(test, RowTest):
             row_tests[test.model].append(_result(test, f"count_if({test.is_offender})"))
         else:
-            results.append(_as_rows(test.offenders(models), [_result(test, "count(*)")]))
+            results.append(_as_rows(test.failures(models), [_result(test, "failures")]))
     results += [_as_rows(models[model], counts) for model, counts in row_tests.items()]
     return union_all(results)
 
