@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from doorstep.errors import DoorstepError
 from doorstep.functions.sql import literal, named
 
-# The task functions travel with the job, so executors don't need this package installed.
+# The task functions travel with the job, so executors don't need this package installed. They
+# must therefore use nothing from its other modules.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_SUMMARY_CELLS = 4096
@@ -37,12 +38,6 @@ class Clustering:
     means: np.ndarray
     inertias: np.ndarray
 
-    def nearest(self) -> str:
-        """The SQL for the index of the centre nearest to ``x`` and ``y``, the first on ties."""
-        gaps = [(f"(x - {literal(x)})", f"(y - {literal(y)})") for x, y in self.centres]
-        distances = f"array({', '.join(f'{dx} * {dx} + {dy} * {dy}' for dx, dy in gaps)})"
-        return f"int(array_position({distances}, array_min({distances}))) - 1"
-
 
 def fit(
     points: DataFrame, ks: Collection[int], *, tolerance: float, restarts: int, seed: int = 0
@@ -75,6 +70,13 @@ def fit(
     raise DoorstepError(f"k-means didn't settle in {_MAX_PASSES} passes for k in {list(moving)}")
 
 
+def nearest_centre(found: Clustering) -> str:
+    """The SQL for the index of the centre nearest to ``x`` and ``y``, the first on ties."""
+    gaps = [(f"(x - {literal(x)})", f"(y - {literal(y)})") for x, y in found.centres]
+    distances = f"array({', '.join(f'{dx} * {dx} + {dy} * {dy}' for dx, dy in gaps)})"
+    return f"int(array_position({distances}, array_min({distances}))) - 1"
+
+
 def silhouettes(points: DataFrame, clusterings: Mapping[int, Clustering]) -> DataFrame:
     """The mean ``silhouette`` of all points for each ``k``, under squared Euclidean distance.
 

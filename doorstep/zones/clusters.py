@@ -32,7 +32,8 @@ def cluster_zones(points: DataFrame, k: int) -> DataFrame:
     k = min(k, count)
     found = kmeans.fit(coordinates, [k], tolerance=_TOLERANCE_DEGREES, restarts=10)[k]
     latitudes, longitudes = (array_of(axis) for axis in found.centres.T.tolist())
-    members = coordinates.selectExpr("*", f"{found.nearest()} AS cluster_id").selectExpr(
+    assigned = coordinates.selectExpr("*", f"{kmeans.nearest_centre(found)} AS cluster_id")
+    members = assigned.selectExpr(
         "*", f"{latitudes}[cluster_id] AS center_lat", f"{longitudes}[cluster_id] AS center_lng"
     )
     radius = great_circle_km("x", "y", "center_lat", "center_lng")

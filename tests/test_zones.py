@@ -1,10 +1,13 @@
 """Zone seeds and their guards, the hexagonal grid, and k-means against brute force."""
 
 import logging
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from doorstep.errors import DataQualityError
 from doorstep.plans.warehouse import Warehouse
@@ -169,3 +172,18 @@ def test_the_sweep_agrees_with_silhouettes_from_all_pairs(spark):
 
 def test_a_sweep_over_too_few_points_is_empty(spark):
     assert clusters.sweep(frame(spark, [(1.0, 1.0), (2.0, 2.0)], POINTS)).isEmpty()
+
+
+def test_clustering_tasks_load_where_the_package_is_not_installed(spark, monkeypatch):
+    points = frame(spark, [(float(n), 0.0) for n in range(7)], POINTS)
+    run_tasks, shipped = type(points).mapInArrow, []
+
+    def record(rows, task, schema):
+        shipped.append(task)
+        return run_tasks(rows, task, schema)
+
+    monkeypatch.setattr(type(points), "mapInArrow", record)
+    clusters.sweep(points)
+    assert len({task.func for task in shipped}) == 2
+    load = "import pickle, sys; sys.modules['doorstep'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
