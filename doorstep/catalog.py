@@ -41,17 +41,18 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def definition_files() -> dict[str, Path]:
-    """All SQL definitions by name, including those of intermediate results."""
-    return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+def definition_files(*more_roots: Path) -> dict[str, Path]:
+    """The SQL definitions by name, of this library and of any packages laid out like it."""
+    roots = (Path(__file__).parent, *more_roots)
+    return {path.stem: path for root in roots for path in sorted(root.glob("*/sql/*.sql"))}
 
 
-def definition(name: str) -> str:
+def definition(name: str, *more_roots: Path) -> str:
     """One statement over the raw tables that gives the rows of ``name``.
 
     A definition can build on others, which it names in a ``-- uses:`` line.
     """
-    files, ordered = definition_files(), {}
+    files, ordered = definition_files(*more_roots), {}
 
     def add(part: str) -> None:
         text = files[part].read_text(encoding="utf-8")

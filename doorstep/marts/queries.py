@@ -8,10 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.marts.orders import LIFECYCLE_COLUMNS
-from doorstep.plans import build, replay
+from doorstep.plans import updates
 from doorstep.plans.models import Models
 from doorstep.plans.warehouse import Warehouse
 
+DEFAULT_CUTOFF = datetime(2018, 6, 1)
+
 
 def order_item_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Roll order items up to exact price, freight and item totals per order."""
@@ -26,7 +28,7 @@ def order_lifecycle(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def driver_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the rosters into the stored type 2 history of drivers."""
-    return build.update_driver_history(Warehouse(spark, data_dir, target))
+    return updates.update_driver_history(Warehouse(spark, data_dir, target))
 
 
 def dim_date(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -81,38 +83,20 @@ def bridge_order_failed_reason(
 
 
 def order_lifecycle_as_of(
-    spark: SparkSession, data_dir: str, cutoff: datetime = replay.DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Rebuild the order fact as of a cutoff, hiding later handovers and deliveries."""
     models = Models(spark, data_dir)
     return models.order_fact_of(models.stage_orders, cutoff)
 
 
-def order_fact_merge(
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None = None,
-    cutoff: datetime = replay.DEFAULT_CUTOFF,
-) -> DataFrame:
-    """Update the stored order fact: refresh open orders, insert new ones, keep closed ones.
-
-    A target without a fact first gets the one that a build at ``cutoff`` would have left.
-    """
-    warehouse = Warehouse(spark, data_dir, target)
-    replay.start_order_fact(warehouse, cutoff)
-    return build.update_order_fact(warehouse)
+def order_fact_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Update the stored order fact: refresh open orders, insert new ones, keep closed ones."""
+    return updates.update_order_fact(Warehouse(spark, data_dir, target))
 
 
 def attempt_fact_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None = None,
-    cutoff: datetime = replay.DEFAULT_CUTOFF,
+    spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Add unseen attempts to the stored fact, and correct the flags of orders that gained some.
-
-    A target without a fact first gets the one that a build at ``cutoff`` would have left.
-    """
-    warehouse = Warehouse(spark, data_dir, target)
-    replay.start_attempt_fact(warehouse, cutoff)
-    return build.update_attempt_fact(warehouse)
+    """Add unseen attempts to the stored fact, and correct the flags of orders that gained some."""
+    return updates.update_attempt_fact(Warehouse(spark, data_dir, target))

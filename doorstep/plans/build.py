@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.sql import literal
-from doorstep.marts import incremental
 from doorstep.operators.frames import constant_rows, observed, union_all
 from doorstep.plans import seeds
+from doorstep.plans.updates import update_attempt_fact, update_driver_history, update_order_fact
 from doorstep.plans.warehouse import MART_KEYS, Warehouse, open_models
 from doorstep.quality.suite import BUILD_CHECKS, Check
 from doorstep.session import run_together
@@ -82,29 +82,6 @@ def open_or_build_marts(spark: SparkSession, source: str) -> Warehouse:
     return warehouse
 
 
-def update_driver_history(warehouse: Warehouse) -> DataFrame:
-    """Merge the new rosters into the stored driver history, and return that history."""
-    table = warehouse.table("driver_history")
-    incremental.merge_rosters(table, warehouse.stage_rosters)
-    return warehouse.use("driver_history", table.read())
-
-
-def update_order_fact(warehouse: Warehouse) -> DataFrame:
-    """Merge the orders into the stored fact, and return it with each row's ``merge_action``."""
-    table = warehouse.table("fact_order_lifecycle")
-    actions = incremental.merge_orders(table, warehouse.stage_orders, warehouse.order_fact_of)
-    stored = warehouse.use("fact_order_lifecycle", table.read())
-    return stored.join(actions, "order_id", "left").fillna({"merge_action": "kept"})
-
-
-def update_attempt_fact(warehouse: Warehouse) -> DataFrame:
-    """Add unseen attempts to the stored fact, and return it with each row's ``load_action``."""
-    table = warehouse.table("fact_delivery_attempts")
-    actions = incremental.add_attempts(table, warehouse.stage_attempts, warehouse.attempt_fact_of)
-    stored = warehouse.use("fact_delivery_attempts", table.read())
-    return stored.join(actions, "attempt_id", "left").fillna({"load_action": "kept"})
-
-
 def mart_counts(warehouse: Warehouse) -> DataFrame:
     """The rows and distinct keys of each stored mart. A difference means that rows multiplied."""
     return union_all(

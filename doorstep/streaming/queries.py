@@ -4,11 +4,9 @@ Tables and checkpoints lie below ``target``, or in a new working folder. A later
 target reads only the files that have arrived since. A batch rewrites each ``period`` it touches.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.plans import replay
+from doorstep.plans import updates
 from doorstep.plans.warehouse import Warehouse
 from doorstep.settings import Period
 from doorstep.sources.raw import stream_table
@@ -53,21 +51,9 @@ def stream_order_fact_merge(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    cutoff: datetime = replay.DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Keep the order fact of a warehouse current from a stream of order records.
-
-    A target without a fact first gets the one that a build at ``cutoff`` would have left.
-    """
-    warehouse = Warehouse(spark, data_dir, target)
-    warehouse.keep("zip_zone_map", "order_item_totals", "stage_weather")
-    replay.start_order_fact(warehouse, cutoff)
-    fact = warehouse.table("fact_order_lifecycle")
-    orders = stream_table(spark, data_dir, "shop_orders", files_per_batch)
-    checkpoint = f"{_stream_folder(spark, warehouse.target, 'order_fact')}/checkpoint"
-    merging = deliveries.merge_order_fact(orders, fact, warehouse.order_fact_of, checkpoint)
-    merging.awaitTermination()
-    return fact.read()
+    """Keep the order fact of a warehouse current from a stream of order records."""
+    return updates.stream_order_fact(Warehouse(spark, data_dir, target), files_per_batch)
 
 
 def stream_driver_daily_attempts(

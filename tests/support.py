@@ -71,13 +71,13 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
-def defined(name: str, data_dir: str) -> pa.Table:
+def defined(name: str, data_dir: str, *more_roots: Path) -> pa.Table:
     """The rows that a SQL definition gives on the raw tables in a folder."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return pa.table(database.sql(definition(name)))
+        return pa.table(database.sql(definition(name, *more_roots)))
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -2,8 +2,8 @@
 
 import pytest
 
-from doorstep.marts import incremental
-from doorstep.plans import build, replay
+from doorstep.marts import incremental, queries
+from doorstep.plans import updates
 from doorstep.plans.warehouse import Warehouse
 from tests.support import Stop, assert_same_rows, defined, rows_of, stopped_before_publishing
 
@@ -30,26 +30,41 @@ def test_history_grows_roster_by_roster_despite_replays_and_a_stop(warehouse, aw
 
 
 def test_orders_merge_in_parts_without_rewriting_closed_ones(warehouse, awkward_dir):
-    replay.start_order_fact(warehouse, replay.DEFAULT_CUTOFF)
     fact = warehouse.table("fact_order_lifecycle")
+    earlier = queries.order_lifecycle_as_of(warehouse.spark, awkward_dir)
+    fact.replace(earlier.where("order_id < 'o8'"))
     first_load, closed = fact.folders(), fact.folders(["closed"])
     with stopped_before_publishing("fact_order_lifecycle"), pytest.raises(Stop):
-        build.update_order_fact(warehouse)
+        updates.update_order_fact(warehouse)
     assert warehouse.table("fact_order_lifecycle").folders() == first_load
 
     for part in ("order_id < 'o5'", "order_id >= 'o3'"):
         incremental.merge_orders(fact, warehouse.stage_orders.where(part), warehouse.order_fact_of)
-    merged = defined("order_fact_merge", awkward_dir).drop_columns("merge_action")
-    assert_same_rows(fact.read(), merged)
+    kept = {
+        row["order_id"]: row
+        for row in defined("order_lifecycle_as_of", awkward_dir).to_pylist()
+        if row["order_id"] < "o8" and row["delivered_date_key"]
+    }
+    full = defined("fact_order_lifecycle", awkward_dir).to_pylist()
+    assert any(row["is_masked"] for row in kept.values())
+    assert_same_rows(fact.read(), [kept.get(row["order_id"], row).values() for row in full])
     assert set(closed) < set(fact.folders())
 
 
-def test_a_merge_differs_from_a_full_build_only_in_masked_deliveries(awkward_dir):
-    full = defined("fact_order_lifecycle", awkward_dir).to_pylist()
-    merged = defined("order_fact_merge", awkward_dir).drop_columns("merge_action").to_pylist()
-    differing = [row for row in merged if row not in full]
-    assert differing
-    assert all(row["is_masked"] and row["delivered_date_key"] for row in differing)
+@pytest.mark.parametrize(
+    ("job", "full_build", "second_actions"),
+    [
+        (queries.order_fact_merge, "fact_order_lifecycle", {"updated", "kept"}),
+        (queries.attempt_fact_incremental, "fact_delivery_attempts", {"kept"}),
+    ],
+)
+def test_the_first_run_builds_in_full_and_a_second_changes_no_value(
+    spark, awkward_dir, tmp_path, job, full_build, second_actions
+):
+    for actions in ({"inserted"}, second_actions):
+        rows = rows_of(job(spark, awkward_dir, tmp_path))
+        assert {row[-1] for row in rows} == actions
+        assert_same_rows([row[:-1] for row in rows], defined(full_build, awkward_dir))
 
 
 def test_attempts_load_in_any_order_and_a_repeat_changes_nothing(warehouse, awkward_dir):

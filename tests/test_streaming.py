@@ -50,15 +50,19 @@ def test_failed_responses_are_set_aside_with_their_verdict(spark, awkward_dir, t
     assert_same_rows(rejected.select("response_id", "verdict"), failed)
 
 
-def test_orders_may_arrive_in_several_batches_and_more_than_once(spark, awkward_dir, tmp_path):
-    orders = TABLES["shop_orders"]
+def test_orders_advance_with_their_records_and_stay_closed(spark, awkward_dir, tmp_path):
+    final = TABLES["shop_orders"]
+    created = [(*order[:2], "created", order[3], None, None, None, order[7]) for order in final]
     static = {name: rows for name, rows in TABLES.items() if name != "shop_orders"}
     data_dir, target = write_tables(tmp_path, **static), str(tmp_path / "target")
-    deliver(tmp_path, "shop_orders", orders[::2], orders[1::2])
+    deliver(tmp_path, "shop_orders", created[::3], created[1::3])
     queries.stream_order_fact_merge(spark, data_dir, target, files_per_batch=1)
-    deliver(tmp_path, "shop_orders", orders[::3], orders[::3])
+    deliver(tmp_path, "shop_orders", final, final[::3])
+    queries.stream_order_fact_merge(spark, data_dir, target)
+    stale = [old for old, new in zip(created, final, strict=True) if new[2] == "canceled"]
+    deliver(tmp_path, "shop_orders", stale)
     result = queries.stream_order_fact_merge(spark, data_dir, target)
-    assert_same_rows(result, defined("stream_order_fact_merge", awkward_dir))
+    assert_same_rows(result, defined("fact_order_lifecycle", awkward_dir))
 
 
 def test_of_several_records_of_an_order_the_furthest_stands(spark):
