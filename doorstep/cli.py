@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from enum import EnumType
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -16,6 +17,7 @@ from doorstep.settings import DateRange
 log = logging.getLogger(__name__)
 
 _READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, DateRange: DateRange.parse}
+_SHOW_DEFAULT = "default: %(default)s"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -49,7 +51,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("folder", metavar=folder.name.upper())
         for setting in settings:
             flag = "--" + setting.name.replace("_", "-")
-            command.add_argument(flag, default=setting.default, **_how_to_read(setting.annotation))
+            reading = _how_to_read(setting.annotation)
+            command.add_argument(flag, default=setting.default, help=_SHOW_DEFAULT, **reading)
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=40, help="rows to print otherwise")
         command.add_argument("--local-cores", type=int, help="run on this machine, sized for it")
@@ -61,6 +64,8 @@ def _how_to_read(annotation: Any) -> dict[str, Any]:
     if annotation is bool:
         return {"action": "store_true"}
     container, inner = get_origin(annotation), get_args(annotation)
+    if isinstance(annotation, EnumType):
+        return {"type": annotation, "choices": list(annotation)}
     if container is None:
         return {"type": _READERS.get(annotation, annotation)}
     if container is UnionType:

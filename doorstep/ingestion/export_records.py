@@ -73,7 +73,10 @@ class ParsedExports:
         Args:
             strict: Raise ``DataQualityError`` if there is any failure.
         """
-        failures = _field_failures(self._rows).unionByName(_repeated_values(self._rows))
+        failures = _field_failures(self._rows)
+        keyed = [feed for feed, fields in self._fields.items() if any(f.unique for f in fields)]
+        if keyed:
+            failures = failures.unionByName(_repeated_values(self._table.read(keyed)))
         if strict and (counts := failures.groupBy("column_name", "check_name").count().collect()):
             found = "; ".join(f"{column} {check} ({n})" for column, check, n in sorted(counts))
             raise DataQualityError(f"The exports break their declared schemas: {found}")
@@ -102,8 +105,9 @@ class ParsedExports:
 
     def loaded_rows(self, feed: str, outcomes: DataFrame) -> DataFrame:
         """The records of a feed's loaded files in their declared types, with their ``drop_id``."""
-        loaded = outcomes.where(f"feed = {literal(feed)} AND outcome = 'loaded'")
-        records = lookup(self._table.read([feed]), loaded, "file_path", how="left_semi")
+        # Refused files are usually few enough to broadcast, which spares the records a shuffle.
+        refused = outcomes.where(f"feed = {literal(feed)} AND outcome <> 'loaded'")
+        records = lookup(self._table.read([feed]), refused, "file_path", how="left_anti")
         return records.selectExpr(
             "drop_id",
             *(

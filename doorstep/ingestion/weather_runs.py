@@ -54,6 +54,8 @@ def land_next_runs(responses: DataFrame, area: LandingArea, max_runs: int | None
     A run with any invalid row is refused whole, and its failures are quarantined. The runs of a
     slice are written to the checkpoint before work on them begins. After a stop the same slice is
     done again, and each table skips it if it has it already, so no run is lost or doubled.
+
+    A run is handled once, so it must be complete when it first appears among the responses.
     """
     if max_runs is not None and max_runs < 1:
         raise ValueError(f"max_runs must be at least 1, not {max_runs}")

@@ -13,7 +13,7 @@ from doorstep.functions.sql import literal, one_of
 from doorstep.marts import attempts as attempt_mart
 from doorstep.marts import drivers
 from doorstep.operators.frames import union_all
-from doorstep.operators.joins import lookup
+from doorstep.operators.joins import lookup, narrow
 from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import OPEN, Partitioning, Table
 
@@ -53,7 +53,8 @@ def merge_orders(fact: Table, orders: DataFrame, to_fact_rows: ToFactRows) -> Da
         fact.replace(to_fact_rows(orders))
         return orders.selectExpr("order_id", "'inserted' AS merge_action")
     stored = fact.read().selectExpr("order_id", f"{ORDER_IS_OPEN} AS was_open")
-    due = orders.join(stored, "order_id", "left").where("was_open IS NOT FALSE")
+    offered = orders.join(narrow(stored, "order_id", orders), "order_id", "left")
+    due = materialize(offered.where("was_open IS NOT FALSE"), "orders")
     not_offered = fact.read([OPEN]).join(orders, "order_id", "left_anti")
     fact.rewrite([OPEN], to_fact_rows(due.drop("was_open")).unionByName(not_offered))
     return due.selectExpr("order_id", "IF(was_open, 'updated', 'inserted') AS merge_action")
@@ -73,7 +74,7 @@ def add_attempts(fact: Table, attempts: DataFrame, to_fact_rows: ToFactRows) ->
         fact.replace(to_fact_rows(attempt_mart.with_order_flags(attempts)))
         return attempts.selectExpr("attempt_id", "'inserted' AS load_action")
     stored = fact.read().drop(*attempt_mart.ORDER_FLAGS)
-    unseen = attempts.join(stored, "attempt_id", "left_anti")
+    unseen = attempts.join(narrow(stored, "attempt_id", attempts), "attempt_id", "left_anti")
     siblings = lookup(stored, unseen.select("order_id").distinct(), "order_id", how="left_semi")
     grown_orders = attempt_mart.order_totals(union_all([unseen, siblings]))
     candidates = union_all(

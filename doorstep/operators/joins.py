@@ -1,8 +1,11 @@
-"""The many-to-one join, in a shape that adaptive execution can split when a key is hot."""
+"""Joins for sides of very unequal shape: a key that is hot, or a few rows against a huge table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 50 MB of ids.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -41,3 +44,23 @@ def lookup(
         conditions.append(f"({where})")
     joined = rows.join(table.withColumnsRenamed(hidden), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*hidden.values())
+
+
+def narrow(table: DataFrame, key: str, rows: DataFrame, value: str | None = None) -> DataFrame:
+    """Ready a large table for a join with what may be only a few ``rows``.
+
+    An outer or anti join can't broadcast the side it keeps, so even one row would have the whole
+    table shuffled. If the rows are counted to be few, their keys are broadcast and the table is
+    filtered as it is scanned. If not, it is returned as it is. The join gives the same result.
+
+    Args:
+        value: The expression on ``rows`` that ``key`` is joined to, if it has another name.
+    """
+    if not _has_many_files(table) or _has_many_files(rows) or rows.count() > MAX_BROADCAST_KEYS:
+        return table
+    wanted = rows.selectExpr(f"{value or key} AS {key}").distinct()
+    return table.join(F.broadcast(wanted), key, "left_semi")
+
+
+def _has_many_files(rows: DataFrame) -> bool:
+    return len(rows.inputFiles()) > rows.sparkSession.sparkContext.defaultParallelism

@@ -2,13 +2,14 @@
 
 from datetime import datetime
 from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.demand import impact, special_days
 from doorstep.ingestion.landed import LANDED_TABLES, read_landed
 from doorstep.marts import attempts, dimensions, drivers, orders
-from doorstep.operators.joins import lookup
+from doorstep.operators.joins import lookup, narrow
 from doorstep.session import run_together
 from doorstep.settings import DEFAULT_SETTINGS, Settings
 from doorstep.sources.raw import read_table
@@ -73,6 +74,15 @@ class Models:
         pending = [name for name in names if name not in self._computed]
         run_together(self.spark, *(partial(compute, name) for name in pending))
 
+    def with_one_point_scan(self) -> Self:
+        """Let zones and zip map share a scan of the coordinates, for jobs that need both."""
+        if "zone_centroids" not in self._computed:
+            # Spark reuses a shuffle only if both plans of it are equal. Were zips nullable, a join
+            # would push a null check into one of them. No real zip is empty.
+            points = self.located_points.fillna({"zip_code_prefix": ""})
+            self.located_points = grid.tally(points)
+        return self
+
     # Staging
 
     @cached_property
@@ -173,7 +183,13 @@ class Models:
 
     @cached_property
     def order_lifecycle(self) -> DataFrame:
-        return self._lifecycle_of(self.stage_orders, cutoff=None)
+        return orders.lifecycle(
+            orders.as_of(self.stage_orders, cutoff=None),
+            self.order_item_totals,
+            self.stage_customers,
+            self.zip_zone_map,
+            self.stage_weather,
+        )
 
     @cached_property
     def order_fact_core(self) -> DataFrame:
@@ -252,19 +268,17 @@ class Models:
 
     def order_fact_of(self, staged: DataFrame, cutoff: datetime | None = None) -> DataFrame:
         """The fact rows of some staged orders, as they stand or as they stood at a cutoff."""
-        return orders.fact(self._lifecycle_of(staged, cutoff), self.settings.calendar)
+        lifecycles = orders.lifecycle(
+            orders.as_of(staged, cutoff),
+            narrow(self.order_item_totals, "order_id", staged),
+            narrow(self.stage_customers, "customer_id", staged),
+            self.zip_zone_map,
+            narrow(self.stage_weather, "weather_date", staged, "date(delivered_at)"),
+        )
+        return orders.fact(lifecycles, self.settings.calendar)
 
     def attempt_fact_of(self, staged: DataFrame) -> DataFrame:
         """The fact rows of some staged attempts."""
         return attempts.with_keys(
             staged, self.dim_zone, self.stage_weather, self.driver_versions, self.settings.calendar
         )
-
-    def _lifecycle_of(self, staged: DataFrame, cutoff: datetime | None) -> DataFrame:
-        return orders.lifecycle(
-            orders.as_of(staged, cutoff),
-            self.order_item_totals,
-            self.stage_customers,
-            self.zip_zone_map,
-            self.stage_weather,
-        )

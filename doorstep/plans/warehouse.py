@@ -6,6 +6,7 @@ from doorstep.marts import incremental
 from doorstep.marts.attempts import ATTEMPT_DATE
 from doorstep.plans.models import Models
 from doorstep.settings import DEFAULT_SETTINGS, DateRange, Period, Settings
+from doorstep.sources.files import Folder
 from doorstep.sources.scratch import new_folder
 from doorstep.sources.tables import Partitioning, Table
 
@@ -98,8 +99,8 @@ class Warehouse(Models):
         """Store a finished build's summary, with what ``open_models`` needs to reopen it."""
         record = Table(self.spark, f"{self.target}/{_BUILD_RECORD}")
         notes = {
-            "data_dir": self.data_dir,
-            "landing": self.landing,
+            "data_dir": Folder(self.spark, self.data_dir).uri,
+            "landing": self.landing and Folder(self.spark, self.landing).uri,
             "period": self.settings.period,
             "calendar": str(self.settings.calendar),
             "clean_window": str(self.settings.clean_window),

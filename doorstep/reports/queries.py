@@ -28,7 +28,7 @@ def lifecycle_stage_durations(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_lead_time_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median and tail of the time to delivery, per state and month."""
-    models = open_models(spark, source)
+    models = open_models(spark, source).with_one_point_scan()
     return orders.lead_time_percentiles(models.zoned_orders, models.zone_centroids)
 
 
@@ -36,7 +36,7 @@ def zone_breach_ranking(
     spark: SparkSession, source: str, min_orders: int = 30, top: int = 20
 ) -> DataFrame:
     """Rank the zones with the highest share of late deliveries in the clean window."""
-    models = open_models(spark, source)
+    models = open_models(spark, source).with_one_point_scan()
     return orders.zone_breach_ranking(
         models.zoned_orders, models.zone_centroids, models.settings, min_orders, top
     )
@@ -46,7 +46,7 @@ def state_quarter_breaches(
     spark: SparkSession, source: str, min_orders: int = 101, top: int = 10
 ) -> DataFrame:
     """Find the combinations of state and quarter with the worst late-delivery rate."""
-    models = open_models(spark, source)
+    models = open_models(spark, source).with_one_point_scan()
     return orders.state_quarter_breaches(
         models.zoned_orders, models.zone_centroids, models.settings.clean_window, min_orders, top
     )
@@ -56,7 +56,7 @@ def zone_breach_hotspots(
     spark: SparkSession, source: str, min_orders: int = 51, top: int = 20
 ) -> DataFrame:
     """Find the zones with the most late deliveries, as the start of a drill-down."""
-    models = open_models(spark, source)
+    models = open_models(spark, source).with_one_point_scan()
     return orders.breach_hotspots(
         models.zoned_orders, models.dim_zone, models.settings.calendar, min_orders, top
     )
@@ -66,7 +66,7 @@ def zone_weather_drilldown(
     spark: SparkSession, source: str, zone_label: str | None = None
 ) -> DataFrame:
     """Split one zone's late deliveries by the weather; by default those of the worst zone."""
-    models = open_models(spark, source)
+    models = open_models(spark, source).with_one_point_scan()
     candidates, rated = models.dim_zone, models.rated_weather
     if zone_label is not None:
         candidates = candidates.where(candidates.zone_label == zone_label)
@@ -76,13 +76,13 @@ def zone_weather_drilldown(
 
 def zone_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile every active zone by order volume, attempt failures and driver workload."""
-    models = open_models(spark, source)
+    models = open_models(spark, source).with_one_point_scan()
     return zones.profile(models.zoned_orders, models.stage_attempts, models.dim_zone)
 
 
 def zone_driver_coverage(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
     """Compare orders with resident drivers and address density in the busiest staffed zones."""
-    models = open_models(spark, source)
+    models = open_models(spark, source).with_one_point_scan()
     return zones.driver_coverage(
         models.zoned_orders, models.stage_drivers, models.zone_centroids, top
     )

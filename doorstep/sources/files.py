@@ -9,9 +9,14 @@ class Folder:
     """A folder, reached through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path = str(path)
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The path in a form that means the same in any working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""

@@ -49,7 +49,7 @@ class Partitioning:
     @classmethod
     def by_period(cls, moment: str, period: Period) -> "Partitioning":
         """One partition for each period of a date or timestamp, named for its first day."""
-        return cls(f"string({Period(period).start(moment)})", gather=True)
+        return cls(f"coalesce(string({Period(period).start(moment)}), 'undated')", gather=True)
 
     @classmethod
     def open_or_closed(cls, is_open: str) -> "Partitioning":

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from doorstep.functions.sql import named
 from doorstep.marts.attempts import ATTEMPT_COUNTS, ATTEMPT_DATE
 from doorstep.marts.incremental import ToFactRows, merge_orders
-from doorstep.operators.joins import lookup
+from doorstep.operators.joins import lookup, narrow
 from doorstep.sources.tables import Table
 from doorstep.staging import shop
 from doorstep.streaming import batches
@@ -49,7 +49,8 @@ def count_driver_days(
             return
         # A copy has its original's date, so only these periods can hold the original.
         periods = seen.partitions_of(arrived)
-        seen.append(arrived.distinct().join(seen.read(periods), "attempt_id", "left_anti"))
+        known = narrow(seen.read(periods), "attempt_id", arrived)
+        seen.append(arrived.distinct().join(known, "attempt_id", "left_anti"))
         touched = arrived.select(*_DRIVER_DAY).distinct()
         affected = lookup(seen.read(periods), touched, *_DRIVER_DAY, how="left_semi")
         counts.upsert(_counted(affected), _DRIVER_DAY, periods)

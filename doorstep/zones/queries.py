@@ -27,7 +27,7 @@ def zip_zone_map(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def order_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every order in a zone through its customer's zip, and say why some can't be placed."""
-    models = Models(spark, data_dir)
+    models = Models(spark, data_dir).with_one_point_scan()
     return grid.order_zones(
         models.stage_orders, models.stage_customers, models.zip_zone_map, models.zone_centroids
     )

@@ -7,12 +7,13 @@ from short lists, so that collisions which are rare in real data happen many tim
 import csv
 import io
 import json
+from collections import namedtuple
 from datetime import date, datetime, timedelta
 from random import Random
 
 from doorstep.functions.geo import SERVICE_LATITUDES, SERVICE_LONGITUDES
 from doorstep.ingestion.feeds import DOUBLE, FEEDS, INT, TIMESTAMP, Field
-from tests.support import at
+from tests.support import arrow_table, at
 
 TOWNS = [(-23.5, -46.625), (-23.5, -46.5625), (-10.03, -50.03), (0.0, -60.0), (-0.01, -60.0)]
 ZONES = [f"g16_r{int(lat * 16 // 1) + 1440}_c{int(lng * 16 // 1) + 2880}" for lat, lng in TOWNS]
@@ -43,6 +44,7 @@ ORDER_COUNT = 1200
 
 
 def tables(seed: int = 7) -> dict[str, list[tuple]]:
+    """Every raw table as named tuples, in random order."""
     random = Random(seed)
     orders = shop_orders(random)
     made = {
@@ -59,7 +61,12 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "holiday_responses": holiday_responses(),
         "commercial_events": commercial_events(),
     }
-    return {name: random.sample(rows, len(rows)) for name, rows in made.items()}
+    return {name: _with_names(name, random.sample(rows, len(rows))) for name, rows in made.items()}
+
+
+def _with_names(table: str, rows: list[tuple]) -> list[tuple]:
+    record = namedtuple(table, arrow_table([], table).column_names)
+    return [record(*row) for row in rows]
 
 
 def _moment(random: Random) -> datetime:

@@ -59,7 +59,9 @@ def deliver(folder: Path, name: str, *files: Iterable[Sequence]) -> str:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     for rows in files:
-        pq.write_table(arrow_table(rows, name), table / f"{len(list(table.iterdir()))}.parquet")
+        # A running stream must never see a file that is still being written.
+        pq.write_table(arrow_table(rows, name), table / "_incoming")
+        (table / "_incoming").rename(table / f"{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

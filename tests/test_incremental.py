@@ -4,8 +4,19 @@ import pytest
 
 from doorstep.marts import incremental, queries
 from doorstep.plans import updates
+from doorstep.plans.models import Models
 from doorstep.plans.warehouse import Warehouse
-from tests.support import Stop, assert_same_rows, defined, rows_of, stopped_before_publishing
+from doorstep.sources.scratch import materialize
+from tests import awkward
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    defined,
+    deliver,
+    physical_plan,
+    rows_of,
+    stopped_before_publishing,
+)
 
 
 @pytest.fixture
@@ -67,6 +78,17 @@ def test_the_first_run_builds_in_full_and_a_second_changes_no_value(
         assert_same_rows([row[:-1] for row in rows], defined(full_build, awkward_dir))
 
 
+def test_a_few_orders_get_the_same_fact_rows_from_narrowed_tables(spark, awkward_dir, tmp_path):
+    files = spark.sparkContext.defaultParallelism + 1
+    for name, rows in awkward.tables().items():
+        deliver(tmp_path, name, *(rows[part::files] for part in range(files)))
+    models = Models(spark, tmp_path)
+    fact = models.order_fact_of(materialize(models.stage_orders.where("order_id < 'o12'"), "few"))
+    assert physical_plan(fact).count("LeftSemi") >= 3
+    full = rows_of(defined("fact_order_lifecycle", awkward_dir))
+    assert_same_rows(fact, [(order_id, *rest) for order_id, *rest in full if order_id < "o12"])
+
+
 def test_attempts_load_in_any_order_and_a_repeat_changes_nothing(warehouse, awkward_dir):
     warehouse.keep("zone_centroids", "driver_versions", "stage_weather")
     fact = warehouse.table("fact_delivery_attempts")

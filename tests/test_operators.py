@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from doorstep.operators import picks
+from doorstep.operators import joins, picks
 from doorstep.operators.frames import constant_rows, spread
 from doorstep.operators.intervals import overlapping_pairs
 from doorstep.operators.joins import lookup
@@ -46,6 +46,19 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
     assert "skew=true" not in physical_plan(plain)
 
 
+def test_a_table_is_narrowed_only_if_it_is_large_and_the_rows_are_few(spark, tmp_path, monkeypatch):
+    def stored(files: int):
+        spark.range(100, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
+        return spark.read.parquet(f"{tmp_path}/{files}")
+
+    small, large = stored(1), stored(spark.sparkContext.defaultParallelism + 1)
+    rows = spark.range(3)
+    assert_same_rows(joins.narrow(large, "id", rows, "id * 10"), [(0,), (10,), (20,)])
+    assert joins.narrow(small, "id", rows) is small
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
+    assert joins.narrow(large, "id", rows) is large
+
+
 def test_latest_row_is_taken_whole(spark):
     loads = [("a", 1, 1.0), ("a", 2, None), ("a", 2, None)]
     rows = frame(spark, loads, "k string, t int, v double")

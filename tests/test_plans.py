@@ -57,6 +57,14 @@ def test_a_small_dimension_does_not_leave_all_driver_days_to_one_task(spark, war
     assert max(sizes.values()) < sizes.total() / 2
 
 
+@pytest.mark.parametrize("name", ["zone_breach_hotspots", "zone_profile"])
+def test_zones_and_zip_map_come_from_one_scan(spark, sample_dir, name):
+    report = JOBS[name](spark, sample_dir)
+    report.collect()
+    final_plan = physical_plan(report).rpartition("== Initial Plan ==")[0]
+    assert "ReusedExchange [cell" in final_plan
+
+
 def test_the_farthest_points_are_thinned_before_their_shuffle(plan_of):
     assert "2, Partial" in plan_of("zone_radius")
 

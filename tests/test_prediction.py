@@ -35,28 +35,33 @@ def test_held_out_quality(spark, sample_dir, tmp_path, job, name, least_area, ra
 
 def test_what_happens_to_a_scored_order_changes_no_prediction(spark, awkward_dir, tmp_path):
     tables = awkward.tables()
-    tables["shop_orders"] = [
-        (*order[:2], "canceled", order[3], None, None, at("2017-01-01"), order[7])
-        if order[3] >= SPLIT
-        else order
-        for order in tables["shop_orders"]
-    ]
+    rewritten = {
+        "order_status": "canceled",
+        "order_approved_at": None,
+        "order_delivered_carrier_date": None,
+        "order_delivered_customer_date": at("2017-01-01"),
+    }
+    past = [order for order in tables["shop_orders"] if order.order_purchase_timestamp < SPLIT]
+    scored = [order for order in tables["shop_orders"] if order.order_purchase_timestamp >= SPLIT]
+    tables["shop_orders"] = past + [order._replace(**rewritten) for order in scored]
     real, altered = (
         queries.late_delivery_model(spark, data_dir, split=SPLIT).drop("is_breach")
         for data_dir in (awkward_dir, write_tables(tmp_path, **tables))
     )
-    assert real.count() == sum(order[3] >= SPLIT for order in tables["shop_orders"])
+    assert real.count() == len(scored)
     assert_same_rows(altered, real)
 
 
 def test_outcomes_and_later_attempts_change_no_prediction(spark, awkward_dir, tmp_path):
     tables = awkward.tables()
     feed = tables["delivery_attempts"]
-    past = [attempt for attempt in feed if attempt[5] < SPLIT]
+    past = [attempt for attempt in feed if attempt.attempt_timestamp < SPLIT]
     first_attempts = [
-        (*attempt[:6], "failed", "FR01", SPLIT)
+        attempt._replace(attempt_status="failed", failed_reason_id="FR01", synced_at=SPLIT)
         for attempt in feed
-        if attempt[5] >= SPLIT and attempt[4] == 1 and attempt[6] in ("success", "failed")
+        if attempt.attempt_timestamp >= SPLIT
+        and attempt.attempt_number == 1
+        and attempt.attempt_status in ("success", "failed")
     ]
     tables["delivery_attempts"] = past + first_attempts
     real, altered = (

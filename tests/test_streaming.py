@@ -3,9 +3,10 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from doorstep.sources.raw import stream_table
 from doorstep.sources.tables import Table
 from doorstep.staging import shop
-from doorstep.streaming import queries
+from doorstep.streaming import queries, weather
 from tests import awkward
 from tests.support import (
     assert_same_rows,
@@ -42,6 +43,21 @@ def test_a_stream_recovers_from_a_stop_within_a_batch(spark, tmp_path, job, sour
     assert job(spark, data_dir, target).inputFiles() == result.inputFiles()
 
 
+def test_a_stream_that_keeps_running_picks_up_new_files(spark, tmp_path):
+    rows = TABLES["weather_daily"]
+    data_dir = deliver(tmp_path, "weather_daily", rows[::2])
+    current = Table(spark, f"{tmp_path}/current")
+    loads = stream_table(spark, data_dir, "weather_daily", files_per_batch=1)
+    stream = weather.keep_current(loads, current, f"{tmp_path}/checkpoint", every="1 second")
+    try:
+        stream.processAllAvailable()
+        deliver(tmp_path, "weather_daily", rows[1::2])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(current.read(), defined("stage_weather", data_dir))
+
+
 def test_failed_responses_are_set_aside_with_their_verdict(spark, awkward_dir, tmp_path):
     queries.stream_weather_responses(spark, awkward_dir, str(tmp_path))
     rejected = Table(spark, f"{tmp_path}/streams/weather_responses/rejected").read()
@@ -52,14 +68,15 @@ def test_failed_responses_are_set_aside_with_their_verdict(spark, awkward_dir, t
 
 def test_orders_advance_with_their_records_and_stay_closed(spark, awkward_dir, tmp_path):
     final = TABLES["shop_orders"]
-    created = [(*order[:2], "created", order[3], None, None, None, order[7]) for order in final]
+    just_bought = {"order_status": "created", "order_delivered_customer_date": None}
+    created = [order._replace(**just_bought) for order in final]
     static = {name: rows for name, rows in TABLES.items() if name != "shop_orders"}
     data_dir, target = write_tables(tmp_path, **static), str(tmp_path / "target")
     deliver(tmp_path, "shop_orders", created[::3], created[1::3])
     queries.stream_order_fact_merge(spark, data_dir, target, files_per_batch=1)
     deliver(tmp_path, "shop_orders", final, final[::3])
     queries.stream_order_fact_merge(spark, data_dir, target)
-    stale = [old for old, new in zip(created, final, strict=True) if new[2] == "canceled"]
+    stale = [order._replace(**just_bought) for order in final if order.order_status == "canceled"]
     deliver(tmp_path, "shop_orders", stale)
     result = queries.stream_order_fact_merge(spark, data_dir, target)
     assert_same_rows(result, defined("fact_order_lifecycle", awkward_dir))
