@@ -1,5 +1,6 @@
 """The business vocabulary that all jobs share."""
 
+# The statuses that an order can have.
 ORDER_STATUSES = (
     "delivered",
     "shipped",
@@ -12,8 +13,10 @@ ORDER_STATUSES = (
 )
 # Orders in these statuses will never be delivered.
 CALLED_OFF_STATUSES = ("canceled", "unavailable")
+# The ways in which customers pay.
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card", "not_defined")
 
+# The allowed values in the fleet's feeds.
 VEHICLE_TYPES = ("motorcycle", "car", "van", "bicycle")
 DRIVER_STATUSES = ("active", "inactive")
 ATTEMPT_STATUSES = ("success", "failed")
@@ -43,7 +46,9 @@ SEVERE_DROP = "Tier_5_Severe_Drop"
 IMPACT_TIERS = (MEGA_BOOST, HIGH_BOOST, NEUTRAL, MILD_DROP, SEVERE_DROP)
 
 WEATHER_READINGS = ("temp_avg_c", "temp_min_c", "temp_max_c", "precipitation_mm")
+# The only source of weather that may be landed.
 WEATHER_PROVIDER = "archive"
+# A day with more rain than this counts as one of heavy rain.
 HEAVY_RAIN_MM = 20.0
 
 ZONE_ID_LENGTH = 15

@@ -29,5 +29,9 @@ class ConcurrentWriteError(DoorstepError):
     """Another writer changed the table after this one opened it."""
 
 
+class CheckpointMismatchError(DoorstepError):
+    """A job's checkpoint is behind its table, so it has been reset or belongs to another one."""
+
+
 class LoadInProgressError(DoorstepError):
     """The ledger shows a live load of a table that is about to be loaded."""

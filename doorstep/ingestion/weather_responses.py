@@ -20,6 +20,7 @@ SERIES = {
     },
     "hourly": {"temperature_c": "temperature_2m", "precipitation_mm": "precipitation"},
 }
+# The HTTP statuses after which asking again can help.
 RATE_LIMITED = 429
 RETRYABLE_STATUSES = (RATE_LIMITED, 500, 502, 503, 504)
 DELIVERY_PEAK_HOUR = 15

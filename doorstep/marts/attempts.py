@@ -56,7 +56,7 @@ def with_order_flags(attempts: DataFrame, totals: DataFrame | None = None) -> Da
     """Add whether each attempt has its order's highest number, and how many the order has.
 
     An aggregate that is joined back does this, since a window would put a whole order in one task.
-    If ``totals`` are given, only the attempts of those orders are kept.
+    Pass ``totals`` where a cheaper plan than that of ``attempts`` can give them.
     """
     totals = order_totals(attempts) if totals is None else totals
     return lookup(attempts, totals, "order_id", how="inner").selectExpr(

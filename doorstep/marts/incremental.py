@@ -74,16 +74,15 @@ def add_attempts(fact: Table, attempts: DataFrame, to_fact_rows: ToFactRows) ->
         fact.replace(to_fact_rows(attempt_mart.with_order_flags(attempts)))
         return attempts.selectExpr("attempt_id", "'inserted' AS load_action")
     stored = fact.read().drop(*attempt_mart.ORDER_FLAGS)
-    unseen = attempts.join(narrow(stored, "attempt_id", attempts), "attempt_id", "left_anti")
-    siblings = lookup(stored, unseen.select("order_id").distinct(), "order_id", how="left_semi")
-    grown_orders = attempt_mart.order_totals(union_all([unseen, siblings]))
-    candidates = union_all(
-        [
-            to_fact_rows(unseen).selectExpr("*", "'inserted' AS load_action"),
-            stored.selectExpr("*", "'updated' AS load_action"),
-        ]
-    )
-    changed = materialize(attempt_mart.with_order_flags(candidates, grown_orders), "attempts")
+    known = narrow(stored, "attempt_id", attempts)
+    unseen = materialize(attempts.join(known, "attempt_id", "left_anti"), "unseen_attempts")
+    grown = unseen.select("order_id").distinct()
+    siblings = lookup(narrow(stored, "order_id", unseen), grown, "order_id", how="left_semi")
+    inserted = to_fact_rows(unseen).selectExpr("*", "'inserted' AS load_action")
+    updated = siblings.selectExpr("*", "'updated' AS load_action")
+    totals = attempt_mart.order_totals(union_all([unseen, siblings]))
+    flagged = attempt_mart.with_order_flags(inserted.unionByName(updated), totals)
+    changed = materialize(flagged, "changed_attempts")
     outdated = fact.partitions_of(changed.where("load_action = 'updated'"))
     fact.upsert(changed.selectExpr(*attempt_mart.FACT_COLUMNS), ["attempt_id"], outdated)
     return changed.selectExpr("attempt_id", "load_action")

@@ -1,6 +1,7 @@
 """How the fleet and single drivers perform. Rates pool attempts; daily rates are never averaged."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doorstep.functions.dates import month_label
 from doorstep.functions.measures import share
@@ -58,7 +59,7 @@ def drilldown(
     rated_weather_of: WeatherOfZones,
     calendar: DateRange,
 ) -> DataFrame:
-    """One driver's attempts by day and zone, as far as they match every dimension."""
+    """One driver's attempts by day and zone, latest first, as far as they match every dimension."""
     is_theirs = f"driver_id = {literal(driver_id)}"
     own = attempts.where(f"{is_theirs} AND {calendar.contains('attempt_timestamp')}")
     covered = with_driver_version(own, versions.where(is_theirs), how="left_semi")
@@ -70,7 +71,8 @@ def drilldown(
     days = covered.groupBy("zone_id", *named(attempt_date=ATTEMPT_DATE)).agg(*named(**measures))
     rated = with_weather(days, rated_weather_of(own), "attempt_date", "severity", how="inner")
     labelled = with_zone(rated, dim_zone, "zone_label", how="inner")
-    return labelled.selectExpr("attempt_date", "zone_label", "severity", *measures)
+    report = labelled.selectExpr("attempt_date", "zone_label", "severity", *measures)
+    return report.orderBy(F.desc("attempt_date"), "zone_label")
 
 
 def daily_orders(feed: DataFrame, orders: DataFrame) -> DataFrame:
@@ -100,4 +102,4 @@ def hiring_trend(drivers: DataFrame) -> DataFrame:
     )
     return hires.selectExpr(
         "*", "sum(driver_count) OVER (PARTITION BY hire_month) AS month_driver_count"
-    )
+    ).orderBy("hire_month", "vehicle_type")

@@ -44,7 +44,7 @@ def monthly_trend(orders: DataFrame, settings: Settings) -> DataFrame:
     """The headline measures for each purchase month of the clean window."""
     bought = _bought_in(orders, settings.clean_window)
     per_month = bought.groupBy(*named(order_month=month_label("purchased_at")))
-    return per_month.agg(*named(**_headline_measures(settings.calendar)))
+    return per_month.agg(*named(**_headline_measures(settings.calendar))).orderBy("order_month")
 
 
 def stage_durations(orders: DataFrame) -> DataFrame:

@@ -81,12 +81,13 @@ def zone_drilldown(
     splits = f"collect_list(struct(severity, {', '.join(BREACH_MEASURES)}))"
     zones = groups.groupBy("zone_label").agg(*named(breaches="sum(total_breaches)", splits=splits))
     chosen = zones.orderBy(F.desc("breaches"), "zone_label").limit(1)
-    return chosen.selectExpr("zone_label", "inline(splits)").selectExpr(
+    report = chosen.selectExpr("zone_label", "inline(splits)").selectExpr(
         "severity",
         "zone_label",
         f"int(array_position({array_of(SEVERITY_DISPLAY_ORDER)}, severity)) AS severity_rank",
         *BREACH_MEASURES,
     )
+    return report.orderBy("severity_rank")
 
 
 def approx_thresholds(weather: DataFrame) -> DataFrame:
@@ -109,15 +110,11 @@ def temperature_pivot(loads: DataFrame, zones: DataFrame, zone_count: int) -> Da
     days = zone_days(with_zone(loads, densest, how="left_semi"))
     readings = with_zone(days.where("temp_max_c IS NOT NULL"), places, "ids")
     ids = {f"zone_{index + 1}": f"get(ids, {index})" for index in range(zone_count)}
-    return readings.groupBy("weather_date").agg(
-        *named(
-            **{f"{place}_id": f"max({zone})" for place, zone in ids.items()},
-            **{
-                f"{place}_temp_max_c": f"max(temp_max_c) FILTER (WHERE zone_id = {zone})"
-                for place, zone in ids.items()
-            },
-        )
-    )
+    columns = {f"{place}_id": f"max({zone})" for place, zone in ids.items()} | {
+        f"{place}_temp_max_c": f"max(temp_max_c) FILTER (WHERE zone_id = {zone})"
+        for place, zone in ids.items()
+    }
+    return readings.groupBy("weather_date").agg(*named(**columns)).orderBy("weather_date")
 
 
 def _with_severity(rows: DataFrame, rated: DataFrame, moment: str) -> DataFrame:

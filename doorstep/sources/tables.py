@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.errors import (
+    CheckpointMismatchError,
     ColumnMismatchError,
     ConcurrentWriteError,
     EmptyWriteError,
@@ -60,6 +61,7 @@ class Partitioning:
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
+    file_format: str = "parquet"
     schema: str = ""
     layout: Partitioning | None = None
     folders: Folders = field(default_factory=dict)
@@ -89,10 +91,9 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self._format = file_format
         self._wanted_layout = partitioning
         self._folder = Folder(spark, path)
-        self._version = _Version()
+        self._version = _Version(file_format=file_format)
         if latest := self._folder.last_name("_versions/*.json"):
             self._version = _Version.parse(self._folder.read_text(f"_versions/{latest}"))
 
@@ -152,10 +153,11 @@ class Table:
         return self.rewrite((), rows, notes=notes)
 
     def append_once(self, rows: DataFrame, writer: str, batch: int) -> int:
-        """Add one of a writer's ascending batches, unless the table has it already."""
-        if batch <= self.notes.get(writer, -1):
-            return 0
-        return self.append(rows, notes={writer: batch})
+        """Add one of a writer's ascending batches, unless it is a replay of the last one."""
+        last = self.notes.get(writer, -1)
+        if batch < last:
+            raise CheckpointMismatchError(f"{self.path} has batch {last}, but got batch {batch}")
+        return self.append(rows, notes={writer: batch}) if batch > last else 0
 
     def rewrite(
         self, partitions: Collection[str], rows: DataFrame, *, notes: Notes | None = None
@@ -186,6 +188,10 @@ class Table:
         """Publish notes without changing any row."""
         self._publish(notes={**self.notes, **notes})
 
+    @property
+    def _format(self) -> str:
+        return self._version.file_format
+
     @property
     def _layout(self) -> Partitioning | None:
         """The partitioning that partial writes must follow: the stored one, once there is one."""

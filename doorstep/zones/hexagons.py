@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doorstep.functions import hexagons
-from doorstep.zones.grid import IS_SERVED, Cells
+from doorstep.functions.sql import named
+from doorstep.zones.grid import IS_SERVED, Cells, with_zone
 
 # Hexagons of about 250 square kilometres.
 RESOLUTION = 5
@@ -33,6 +34,26 @@ def locate(points: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
     return tally(points.where(IS_SERVED), ["zip_code_prefix", "state"], resolution)
 
 
+def weather_spread(squares: DataFrame, weather: DataFrame, resolution: int) -> DataFrame:
+    """How far the weather of one day differs among the square zones whose middles share a hexagon.
+
+    One reading stands for a whole zone, so this is the error that larger zones would bring. Only
+    days on which at least two of the squares have weather count.
+    """
+    middles = squares.selectExpr("zone_id", "centroid_lat AS latitude", "centroid_lng AS longitude")
+    placed = with_zone(weather, tally(middles, ["zone_id"], resolution), "cell", how="inner")
+    gaps = {
+        gap: f"IF(count({reading}) > 1, max({reading}) - min({reading}), NULL)"
+        for gap, reading in (("temp_gap_c", "temp_max_c"), ("rain_gap_mm", "precipitation_mm"))
+    }
+    days = placed.groupBy("cell", "weather_date").agg(*named(squares="count(*)", **gaps))
+    summaries = {f"{how}_{gap}": f"{how}({gap})" for gap in gaps for how in ("mean", "max")}
+    per_cell = days.where("squares > 1").groupBy("cell")
+    return per_cell.agg(*named(day_count="count(*)", **summaries)).selectExpr(
+        f"{cells(resolution).zone_id} AS zone_id", "day_count", *summaries
+    )
+
+
 def _apply(rows: DataFrame, steps: hexagons.Steps) -> DataFrame:
     for step in steps:
         rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))

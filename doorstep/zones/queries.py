@@ -66,6 +66,14 @@ def hexagon_zip_map(
     return grid.zip_zone_map(located, hexagons.cells(resolution))
 
 
+def hexagon_weather_spread(
+    spark: SparkSession, data_dir: str, resolution: int = hexagons.RESOLUTION
+) -> DataFrame:
+    """Measure how far weather varies within each hexagon, to see if one reading would do."""
+    models = Models(spark, data_dir)
+    return hexagons.weather_spread(models.zone_centroids, models.stage_weather, resolution)
+
+
 def kmeans_zones(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Cluster the coordinates into candidate zones, and measure how wide they are."""
     return clusters.cluster_zones(Models(spark, data_dir).stage_points, k)

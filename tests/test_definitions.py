@@ -54,6 +54,23 @@ def test_naming_the_worst_zone_gives_the_default_drill_down(request, spark, samp
     assert_same_rows(JOBS["zone_weather_drilldown"](spark, folder, label), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "descending"),
+    [
+        ("monthly_order_trend", "order_month", False),
+        ("driver_hiring_trend", "hire_month", False),
+        ("driver_drilldown", "attempt_date", True),
+        ("zone_weather_drilldown", "severity_rank", False),
+        ("zone_temperature_pivot", "weather_date", False),
+    ],
+)
+def test_reports_that_are_read_in_sequence_come_in_order(
+    spark, warehouse_dir, name, column, descending
+):
+    values = [row[column] for row in JOBS[name](spark, warehouse_dir).collect()]
+    assert values == sorted(values, reverse=descending)
+
+
 def test_definitions_have_names_of_their_own():
     files = catalog.definition_files()
     package = next(iter(files.values())).parents[2]

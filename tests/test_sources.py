@@ -58,7 +58,9 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     def append(batch: int) -> int:
         return Table(spark, str(tmp_path)).append_once(spark.range(1), "writer", batch)
 
-    assert [append(batch) for batch in (0, 0, 1, 0)] == [1, 0, 1, 0]
+    assert [append(batch) for batch in (0, 0, 1, 1)] == [1, 0, 1, 0]
+    with pytest.raises(errors.CheckpointMismatchError):
+        append(0)
 
 
 def test_an_upsert_leaves_other_partitions_untouched(spark, tmp_path):
@@ -104,7 +106,7 @@ def test_csv_gives_back_every_value(spark, tmp_path):
     original = frame(spark, rows, "text string, number double, day date, moment timestamp_ntz")
     cache = Table(spark, str(tmp_path), file_format="csv")
     profile = cache_and_compare("odd", original, cache)
-    assert_same_rows(cache.read(), rows)
+    assert_same_rows(Table(spark, str(tmp_path)).read(), rows)
     assert ("odd", "text", len(rows), 2, len(texts) - 1, 0) in rows_of(profile)
 
 

@@ -3,7 +3,7 @@
 import logging
 import subprocess
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -111,6 +111,31 @@ def test_hexagon_zones_and_their_zip_map_follow_the_points(spark, awkward_dir, t
     assert_same_rows(queries.hexagon_zip_map(spark, awkward_dir), zip_map.items())
 
 
+def test_weather_spread_compares_the_squares_of_a_hexagon_day_by_day(spark, awkward_dir):
+    squares = rows_of(defined("zone_centroids", awkward_dir))
+    ids, _ = hexagons_of(spark, np.array([[lat, lng] for _, lat, lng, *_ in squares]), 2)
+    hexagon_of = dict(zip([square for square, *_ in squares], ids, strict=True))
+    days = defaultdict(lambda: defaultdict(list))
+    for row in defined("stage_weather", awkward_dir).to_pylist():
+        if row["zone_id"] in hexagon_of:
+            days[hexagon_of[row["zone_id"]]][row["weather_date"]].append(row)
+
+    def mean_and_max_gap(shared: list[list[dict]], reading: str) -> tuple[float, float]:
+        values = [[row[reading] for row in day if row[reading] is not None] for day in shared]
+        gaps = [max(day) - min(day) for day in values if len(day) > 1]
+        return sum(gaps) / len(gaps), max(gaps)
+
+    expected = [
+        (hexagon, len(shared))
+        + mean_and_max_gap(shared, "temp_max_c")
+        + mean_and_max_gap(shared, "precipitation_mm")
+        for hexagon, by_day in days.items()
+        if (shared := [rows for rows in by_day.values() if len(rows) > 1])
+    ]
+    assert expected
+    assert_same_rows(queries.hexagon_weather_spread(spark, awkward_dir, resolution=2), expected)
+
+
 def best_plain_kmeans(points: np.ndarray, k: int, runs: int) -> float:
     random, inertias = np.random.default_rng(1), []
     for _ in range(runs):
