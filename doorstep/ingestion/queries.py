@@ -3,6 +3,7 @@
 Those that write do so below ``target``, or in a new working folder.
 """
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -25,6 +26,8 @@ from doorstep.plans.models import Models
 from doorstep.session import run_together
 from doorstep.sources.raw import read_as_delivered, read_exports, read_table, read_table_or_empty
 
+log = logging.getLogger(__name__)
+
 # The moment at which the delivered history of loads ends.
 END_OF_LOAD_HISTORY = datetime(2019, 1, 1)
 
@@ -70,14 +73,19 @@ def ingest_weather_runs(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    runs_per_slice: int | None = None,
+    max_runs: int | None = None,
 ) -> DataFrame:
-    """Land every fetch run not yet handled, each whole or not at all; return the landed weather."""
+    """Land the fetch runs not yet handled, each whole or not at all; return the landed weather.
+
+    A scheduled job can limit its work with ``max_runs``. The next call goes on from there.
+    """
     area = LandingArea(spark, target)
     responses = read_table(spark, data_dir, "weather_responses")
-    work_remains = True
-    while work_remains:
-        work_remains = weather_runs.land_next_runs(responses, area, runs_per_slice)
+    work_remains = weather_runs.land_next_runs(responses, area, max_runs)
+    if work_remains and max_runs is None:
+        # That call only finished the slice in which an earlier one had stopped.
+        work_remains = weather_runs.land_next_runs(responses, area)
+    log.info("More fetch runs are waiting" if work_remains else "All fetch runs are handled")
     return weather_runs.landed_runs(area)
 
 

@@ -8,11 +8,13 @@ from doorstep.domain import (
     REASON_CATEGORIES,
     VEHICLE_TYPES,
 )
+from doorstep.errors import DoorstepError
 from doorstep.marts.orders import DATE_ROLES
 from doorstep.quality.model_tests import (
     AcceptedValues,
     Expression,
     InRange,
+    ModelTest,
     NotNull,
     Relationship,
     Unique,
@@ -99,3 +101,11 @@ STAR_SCHEMA_TESTS = (
     Relationship(BRIDGE, "failed_reason_key", "dim_failed_reason", "failed_reason_key"),
     InRange(BRIDGE, "weight", 0, 1),
 )
+
+
+def declared_test(name: str) -> ModelTest:
+    """The first declared test of that ``name``."""
+    for test in (*MODEL_TESTS, *STAGING_TESTS, *STAR_SCHEMA_TESTS):
+        if test.name == name:
+            return test
+    raise DoorstepError(f"No test {name!r} is declared; names look like {MODEL_TESTS[0].name!r}")

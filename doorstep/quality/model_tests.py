@@ -35,6 +35,11 @@ class ModelTest(ABC):
     where: str = "true"
     severity: Literal["error", "warn"] = "error"
 
+    @property
+    def name(self) -> str:
+        """The test as a report lists it, such as ``unique:dim_zone.zone_key``."""
+        return f"{self.kind}:{self.model}.{self.column}"
+
     @abstractmethod
     def offenders(self, models: Catalog) -> DataFrame:
         """One row for each failure."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.plans.build import open_or_build_marts
 from doorstep.plans.warehouse import open_models
 from doorstep.quality import attempts, drivers, model_tests, orders, suite
-from doorstep.quality.declarations import STAGING_TESTS, STAR_SCHEMA_TESTS
+from doorstep.quality.declarations import STAGING_TESTS, STAR_SCHEMA_TESTS, declared_test
 from doorstep.sources.scratch import materialize
 from doorstep.staging.weather import heavy_rain_days
 
@@ -29,6 +29,13 @@ def model_test_report(spark: SparkSession, source: str) -> DataFrame:
     return suite.declared_tests(models)
 
 
+def model_test_offenders(
+    spark: SparkSession, source: str, test: str = "relationships:fact_delivery_attempts.order_id"
+) -> DataFrame:
+    """List the rows that fail a declared test; by default the attempts of unknown orders."""
+    return declared_test(test).offenders(open_models(spark, source))
+
+
 def star_schema_integrity(spark: SparkSession, source: str) -> DataFrame:
     """Verify that every dimension key is unique and that every key in a fact has its row."""
     return model_tests.report(STAR_SCHEMA_TESTS, open_or_build_marts(spark, source))

@@ -97,6 +97,17 @@ def test_numbering_is_the_same_with_and_without_slicing(spark, max_window_rows):
     assert ("_slice" in physical_plan(numbered)) == (max_window_rows == 10)
 
 
+def test_sliced_numbering_survives_the_loss_of_all_shuffle_output(spark):
+    rows = spark.range(5000).selectExpr("id % 2 AS k", "id")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_rows(rows, ["k"], ["id"], max_window_rows=10)
+        numbered.collect()
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        recomputed = numbered.collect()
+    assert_same_rows(recomputed, [(n % 2, n, n // 2 + 1, 2500) for n in range(5000)])
+
+
 @pytest.mark.parametrize("bucket_width", [0.001, 5.0, 1e9])
 def test_exact_percentiles_do_not_depend_on_the_buckets(spark, bucket_width):
     random = Random(2)

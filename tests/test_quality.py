@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.errors import DataQualityError
+from doorstep.errors import DataQualityError, DoorstepError
 from doorstep.plans.warehouse import open_models
 from doorstep.quality import attempts, drivers, model_tests, orders, queries
 from tests.support import assert_same_rows, defined, frame, rows_of
@@ -59,6 +59,14 @@ def test_a_damaged_order_is_caught_by_the_right_rule(
     assert {rule for _, rule, *_ in rows_of(found)} == caught_by
 
 
+def test_offenders_are_asked_for_by_the_name_of_their_test(spark, warehouse, warehouse_dir):
+    test = "not_null:fact_delivery_attempts.driver_key"
+    expected = warehouse.fact_delivery_attempts.where("driver_key IS NULL")
+    assert_same_rows(queries.model_test_offenders(spark, warehouse_dir, test), expected)
+    with pytest.raises(DoorstepError, match="No test"):
+        queries.model_test_offenders(spark, warehouse_dir, "unique:nothing.id")
+
+
 def test_a_baseline_must_be_met_exactly(spark, warehouse_dir):
     unresolved = queries.order_fact_offenders(spark, warehouse_dir, "unresolved").count()
     for baseline in (unresolved - 1, unresolved, unresolved + 1):

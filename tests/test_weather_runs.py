@@ -8,10 +8,19 @@ import pytest
 from doorstep import errors
 from doorstep.ingestion import weather_rules
 from doorstep.ingestion.landing import LandingArea
+from doorstep.ingestion.queries import ingest_weather_runs
 from doorstep.ingestion.weather_runs import land_next_runs, landed_runs
 from doorstep.sources.tables import Table
 from tests.awkward import ZONES, daily_entry
-from tests.support import Stop, assert_same_rows, at, frame, rows_of, stopped_before_publishing
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    at,
+    defined,
+    frame,
+    rows_of,
+    stopped_before_publishing,
+)
 
 TOO_HOT = 60
 
@@ -58,6 +67,15 @@ def test_a_restart_neither_loses_nor_doubles_a_run(spark, tmp_path, stop):
     assert_same_rows(area.cache("fetched_weather").read(), landed_runs(area))
 
 
+def test_the_job_catches_up_after_a_limited_call_and_a_stopped_one(spark, awkward_dir, tmp_path):
+    expected = defined("ingest_weather_runs", awkward_dir)
+    first = ingest_weather_runs(spark, awkward_dir, tmp_path, max_runs=29)
+    assert 0 < first.count() < expected.num_rows
+    with stopped_before_publishing("cache/fetched_weather"), pytest.raises(Stop):
+        ingest_weather_runs(spark, awkward_dir, tmp_path, max_runs=1)
+    assert_same_rows(ingest_weather_runs(spark, awkward_dir, tmp_path), expected)
+
+
 def test_landed_weather_with_other_columns_is_refused(spark):
     with pytest.raises(errors.ColumnMismatchError):
         weather_rules.landed_failures(frame(spark, [], "weather_daily").drop("provider"))
