@@ -14,17 +14,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 PACKAGES = (
-    "ingestion",
+    "reports",
     "staging",
     "zones",
     "demand",
     "marts",
-    "plans",
-    "streaming",
-    "reports",
     "dispatch",
+    "ingestion",
+    "streaming",
     "prediction",
     "quality",
+    "plans",
 )
 
 _USES = "-- uses:"

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # About 50 MB of ids.
 MAX_BROADCAST_KEYS = 1_000_000
+# Narrowing pays only for a table with this many times the files of the rows it is joined to.
+FAR_LARGER = 16
 
 
 def lookup(
@@ -56,11 +58,8 @@ def narrow(table: DataFrame, key: str, rows: DataFrame, value: str | None = None
     Args:
         value: The expression on ``rows`` that ``key`` is joined to, if it has another name.
     """
-    if not _has_many_files(table) or _has_many_files(rows) or rows.count() > MAX_BROADCAST_KEYS:
+    is_far_larger = len(table.inputFiles()) > FAR_LARGER * max(len(rows.inputFiles()), 1)
+    if not is_far_larger or rows.count() > MAX_BROADCAST_KEYS:
         return table
     wanted = rows.selectExpr(f"{value or key} AS {key}").distinct()
     return table.join(F.broadcast(wanted), key, "left_semi")
-
-
-def _has_many_files(rows: DataFrame) -> bool:
-    return len(rows.inputFiles()) > rows.sparkSession.sparkContext.defaultParallelism

@@ -1,7 +1,7 @@
 """Entry points that train a model on the past of ``data_dir`` and score the rows after a split.
 
 The model, its scores and its held-out quality are stored below ``target``, or in a new working
-folder.
+folder. With ``reuse_model``, the model stored there scores the rows without being trained again.
 """
 
 from datetime import datetime
@@ -10,30 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.plans.models import Models
 from doorstep.prediction import attempt_failure, late_delivery
+from doorstep.prediction.risk_model import RiskModel
 from doorstep.sources.scratch import new_folder
 
 DEFAULT_SPLIT = datetime(2018, 5, 1)
 
 
 def late_delivery_model(
-    spark: SparkSession, data_dir: str, target: str | None = None, split: datetime = DEFAULT_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    split: datetime = DEFAULT_SPLIT,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Predict, at purchase, the risk that an order arrives after its estimated date."""
     models = Models(spark, data_dir)
-    training, held_out = late_delivery.examples(
-        models.zoned_orders, models.order_item_totals, split
-    )
-    target = target or new_folder(spark, "models")
-    return late_delivery.MODEL.train_and_test(training, held_out, target)
+    examples = late_delivery.examples(models.zoned_orders, models.order_item_totals, split)
+    return _train_and_score(late_delivery.MODEL, *examples, target, reuse_model)
 
 
 def attempt_failure_model(
-    spark: SparkSession, data_dir: str, target: str | None = None, split: datetime = DEFAULT_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    split: datetime = DEFAULT_SPLIT,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Predict the risk that an attempt fails from its zone, driver, time, weather and demand."""
     models = Models(spark, data_dir)
-    training, held_out = attempt_failure.examples(
+    examples = attempt_failure.examples(
         models.stage_attempts, models.stage_weather, models.holidays, models.campaign_days, split
     )
-    target = target or new_folder(spark, "models")
-    return attempt_failure.MODEL.train_and_test(training, held_out, target)
+    return _train_and_score(attempt_failure.MODEL, *examples, target, reuse_model)
+
+
+def _train_and_score(
+    model: RiskModel, training: DataFrame, held_out: DataFrame, target: str | None, reuse: bool
+) -> DataFrame:
+    folder = f"{target}/{model.name}" if target else new_folder(training.sparkSession, model.name)
+    if not reuse:
+        model.train(training, folder)
+    return model.evaluate(held_out, folder)

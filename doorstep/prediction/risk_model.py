@@ -14,6 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 
 from doorstep.errors import MissingTableError
+from doorstep.functions.measures import without_noise
 from doorstep.functions.sql import literal, named, stacked
 from doorstep.operators.frames import cached, constant_rows, observed
 from doorstep.operators.joins import lookup
@@ -33,6 +34,7 @@ class RiskModel:
     """What a model predicts, and from what.
 
     Attributes:
+        name: The name of the model's folder.
         key: The column that identifies a row.
         label: The boolean column to predict.
         probability: The name of the predicted column.
@@ -89,7 +91,9 @@ class RiskModel:
         inputs = self._with_inputs(rows, stored, current["mean"], leave_out_own=False)
         regression = GeneralizedLinearRegressionModel.load(f"{stored}/regression")
         scored = regression.transform(_as_vector(inputs))
-        return scored.selectExpr(*rows.columns, f"prediction AS {self.probability}")
+        # Tasks add up in varying order; six decimals keep that from showing between two fits.
+        probability = f"{without_noise('prediction')} AS {self.probability}"
+        return scored.selectExpr(*rows.columns, probability)
 
     def quality(self, scored: DataFrame) -> DataFrame:
         """The area under the ROC curve, and the predicted and true rate, of the labelled rows.
@@ -115,10 +119,9 @@ class RiskModel:
             "sum(hits) / sum(hits + misses) AS true_rate",
         )
 
-    def train_and_test(self, training: DataFrame, held_out: DataFrame, target: str) -> DataFrame:
-        """Store a new model, its scores for the held-out rows and its quality on them."""
-        spark, folder = training.sparkSession, f"{target}/{self.name}"
-        self.train(training, folder)
+    def evaluate(self, held_out: DataFrame, folder: str) -> DataFrame:
+        """Store the current model's scores for the held-out rows, and its quality on them."""
+        spark = held_out.sparkSession
         scores, quality = Table(spark, f"{folder}/scores"), Table(spark, f"{folder}/quality")
         scores.replace(self.score(held_out, folder).select(self.key, self.label, self.probability))
         quality.replace(self.quality(scores.read()))

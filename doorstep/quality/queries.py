@@ -24,7 +24,7 @@ def staging_test_report(spark: SparkSession, source: str) -> DataFrame:
 def model_test_report(spark: SparkSession, source: str) -> DataFrame:
     """Run the declared tests of uniqueness, nulls, values, relationships, rules and ranges."""
     models = open_models(spark, source)
-    models.keep("stage_weather", "driver_versions")
+    models.keep("zone_centroids", "zip_zone_map", "stage_weather", "driver_versions")
     models.keep("fact_delivery_attempts")
     return suite.declared_tests(models)
 

@@ -3,6 +3,7 @@
 import pytest
 
 from doorstep.marts import incremental, queries
+from doorstep.operators.joins import FAR_LARGER
 from doorstep.plans import updates
 from doorstep.plans.models import Models
 from doorstep.plans.warehouse import Warehouse
@@ -79,11 +80,12 @@ def test_the_first_run_builds_in_full_and_a_second_changes_no_value(
 
 
 def test_a_few_orders_get_the_same_fact_rows_from_narrowed_tables(spark, awkward_dir, tmp_path):
-    files = spark.sparkContext.defaultParallelism + 1
+    files = FAR_LARGER + 1
     for name, rows in awkward.tables().items():
         deliver(tmp_path, name, *(rows[part::files] for part in range(files)))
     models = Models(spark, tmp_path)
-    fact = models.order_fact_of(materialize(models.stage_orders.where("order_id < 'o12'"), "few"))
+    few = materialize(models.stage_orders.where("order_id < 'o12'").coalesce(1), "few")
+    fact = models.order_fact_of(few)
     assert physical_plan(fact).count("LeftSemi") >= 3
     full = rows_of(defined("fact_order_lifecycle", awkward_dir))
     assert_same_rows(fact, [(order_id, *rest) for order_id, *rest in full if order_id < "o12"])

@@ -1,10 +1,12 @@
 """The models must predict held-out rows well, from nothing that lies in those rows' future."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from doorstep.errors import MissingTableError
-from doorstep.prediction import late_delivery, queries
+from doorstep.prediction import queries
 from doorstep.sources.tables import Table
 from tests import awkward
 from tests.support import assert_same_rows, at, rows_of, write_tables
@@ -77,6 +79,9 @@ def test_without_training_rows_every_order_gets_even_odds(spark, awkward_dir):
     assert_same_rows(scored.select("late_probability"), [(0.5,)] * awkward.ORDER_COUNT)
 
 
-def test_scoring_needs_a_stored_model(spark, tmp_path):
+def test_a_stored_model_scores_again_without_training(spark, awkward_dir, tmp_path):
+    job = partial(queries.late_delivery_model, spark, awkward_dir, str(tmp_path))
     with pytest.raises(MissingTableError):
-        late_delivery.MODEL.score(spark.range(1), str(tmp_path))
+        job(reuse_model=True)
+    trained = set(rows_of(job(split=SPLIT)))
+    assert trained < set(rows_of(job(split=at("2000-01-01"), reuse_model=True)))

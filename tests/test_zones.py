@@ -69,8 +69,9 @@ def all_over_the_globe(count: int) -> np.ndarray:
     return np.column_stack([latitudes, random.uniform(-180, 180, count)])
 
 
-def test_a_hexagon_has_the_centre_that_the_public_grid_gives_it(spark):
-    _, centres = hexagons_of(spark, np.array([[37.3615593, -122.0553238]]), 5)
+def test_a_hexagon_has_a_lasting_id_and_the_centre_of_the_public_grid(spark):
+    ids, centres = hexagons_of(spark, np.array([[37.3615593, -122.0553238]]), 5)
+    assert ids == ["h5_a1a2818744e1"]
     assert centres[0] == pytest.approx([37.34579337536848, -121.97637597255124], abs=1e-9)
 
 
