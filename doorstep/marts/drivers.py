@@ -1,7 +1,7 @@
 """Driver history (type 2), the dimension made from it, and the driver-by-day fact.
 
-The windows here are per driver. They see at most one row per roster, because copies are removed
-first, so their size doesn't grow with the fleet or the feed.
+Each day of a driver is settled by itself first. A window over all of a driver's rows then sees at
+most two per date, however often that driver is listed.
 """
 
 from datetime import date
@@ -12,6 +12,8 @@ from doorstep.functions.dates import clipped, each_day
 from doorstep.functions.keys import date_key, surrogate_key
 from doorstep.functions.sql import literal, named
 from doorstep.marts.attempts import ATTEMPT_COUNTS, ATTEMPT_DATE, with_driver_version
+from doorstep.operators.frames import union_all
+from doorstep.operators.joins import lookup
 from doorstep.settings import DateRange
 from doorstep.zones.grid import with_zone
 
@@ -20,8 +22,7 @@ ATTRIBUTES = ("driver_name", "vehicle_type", "home_zone_id", "hire_date", "drive
 TRACKED_ATTRIBUTES = ("driver_status", "vehicle_type", "home_zone_id")
 END_OF_TIME = date(9999, 12, 31)
 
-IN_VERSION_ORDER = "OVER (PARTITION BY driver_id ORDER BY valid_from)"
-
+_IN_VERSION_ORDER = "OVER (PARTITION BY driver_id ORDER BY valid_from)"
 _DAY_COUNTS = ATTEMPT_COUNTS | {"zones_covered": "count(DISTINCT zone_id)"}
 
 
@@ -34,17 +35,13 @@ def history(rosters: DataFrame, open_versions: DataFrame | None = None) -> DataF
     """
     states = rosters.selectExpr("driver_id", "snapshot_at AS valid_from", *ATTRIBUTES)
     if open_versions is not None:
-        stored = open_versions.selectExpr(*states.columns, "valid_from AS stored_from")
-        states = (
-            stored.unionByName(states, allowMissingColumns=True)
-            .selectExpr("*", "max(stored_from) OVER (PARTITION BY driver_id) AS open_since")
-            .where("stored_from IS NOT NULL OR open_since IS NULL OR valid_from > open_since")
-        )
-    tracked = f"struct({', '.join(TRACKED_ATTRIBUTES)})"
-    compared = states.selectExpr("*", f"lag({tracked}) {IN_VERSION_ORDER} AS before")
-    return compared.where(f"before IS DISTINCT FROM {tracked}").selectExpr(
-        "driver_id", "valid_from", f"lead(valid_from) {IN_VERSION_ORDER} AS valid_to", *ATTRIBUTES
-    )
+        opened = open_versions.selectExpr("driver_id", "valid_from AS since")
+        newer = lookup(states, opened, "driver_id", where="valid_from <= since", how="left_anti")
+        states = newer.unionByName(open_versions.drop("valid_to"))
+    changes = _changes_within_days(states)
+    is_settled = "before IS NOT NULL AND valid_to IS NOT NULL"
+    pieces = [changes.where(is_settled), _linked_across_days(changes.where(f"NOT ({is_settled})"))]
+    return union_all(pieces).selectExpr("driver_id", "valid_from", "valid_to", *ATTRIBUTES)
 
 
 def versions(driver_history: DataFrame) -> DataFrame:
@@ -55,7 +52,7 @@ def versions(driver_history: DataFrame) -> DataFrame:
     drivers work before the first roster that lists them.
     """
     lasting = driver_history.where("valid_to IS NULL OR date(valid_to) > date(valid_from)")
-    numbered = lasting.selectExpr("*", f"row_number() {IN_VERSION_ORDER} AS version_number")
+    numbered = lasting.selectExpr("*", f"row_number() {_IN_VERSION_ORDER} AS version_number")
     return numbered.selectExpr(
         "driver_id",
         "version_number",
@@ -134,6 +131,36 @@ def daily_fact(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRa
     )
 
 
+def _changes_within_days(states: DataFrame) -> DataFrame:
+    """Each driver-day's first row, and its rows that differ from the one ``before``.
+
+    ``before`` is null for the day's first row, and ``valid_to`` for the last one that is kept.
+    """
+    in_day = "OVER (PARTITION BY driver_id, day ORDER BY valid_from)"
+    tracked = f"struct({', '.join(TRACKED_ATTRIBUTES)})"
+    return (
+        states.selectExpr("*", "date(valid_from) AS day", f"{tracked} AS tracked")
+        .selectExpr("*", f"lag(tracked) {in_day} AS before")
+        .where("before IS DISTINCT FROM tracked")
+        .selectExpr("*", f"lead(valid_from) {in_day} AS valid_to")
+    )
+
+
+def _linked_across_days(edges: DataFrame) -> DataFrame:
+    """Those of each day's first and last rows that open a version, each with its true end."""
+    opens = f"coalesce(before, lag(tracked) {_IN_VERSION_ORDER}) IS DISTINCT FROM tracked"
+    # A day's first row that changes nothing still knows when that day's first change comes.
+    next_change = """
+        min(IF(opens, valid_from, valid_to)) OVER (
+            PARTITION BY driver_id ORDER BY valid_from DESC
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return (
+        edges.selectExpr("*", f"{opens} AS opens")
+        .selectExpr("* EXCEPT (valid_to)", f"coalesce(valid_to, {next_change}) AS valid_to")
+        .where("opens")
+    )
+
+
 def _attempts_per_day(attempts: DataFrame, calendar: DateRange) -> DataFrame:
     counted = attempts.where(f"driver_id IS NOT NULL AND {calendar.contains('attempt_timestamp')}")
     return counted.groupBy("driver_id", *named(day=ATTEMPT_DATE)).agg(*named(**_DAY_COUNTS))

@@ -2,39 +2,39 @@
 
 from pyspark.sql import DataFrame
 
+from doorstep.functions.sql import named
 from doorstep.operators.joins import lookup
 
 
 def overlapping_pairs(ranges: DataFrame, key: str, label: str, start: str, end: str) -> DataFrame:
     """Every pair of one key's ranges that share a day, once. Both ends belong to a range.
 
-    In order of their starts, a range overlaps exactly those after it that begin by its end. A
-    sweep over all starts and ends finds the last of them, so the work follows the number of real
-    overlaps. A range that ends before it starts has no day.
+    Two ranges overlap exactly if one holds the day on which the other starts. So each range lists
+    the key's start days that it holds, and looks up the ranges that start on them. Only real
+    overlaps are ever formed, and a key's list has at most one element per date. A range that ends
+    before it starts has no day.
 
     Args:
-        key: The column whose ranges are compared. One task sorts all the ranges of a key.
+        key: The column whose ranges are compared.
         label: A column that tells the ranges of a key apart.
 
     Returns:
         ``key``, ``earlier_<label>``, ``later_<label>``, ``overlap_start`` and ``overlap_end``.
     """
-    ordered = ranges.where(f"{start} <= {end}").selectExpr(
+    spans = ranges.where(f"{start} <= {end}").selectExpr(key, label, start, end)
+    start_days = spans.groupBy(key).agg(*named(start_days=f"collect_set({start})"))
+    holders = lookup(spans, start_days, key, how="inner").selectExpr(
         key,
-        f"named_struct('label', {label}, 'start', {start}, 'end', {end}) AS span",
-        f"row_number() OVER (PARTITION BY {key} ORDER BY {start}, {label}) AS position",
+        f"struct({start}, {label}, {end}) AS holder",
+        f"explode(filter(start_days, day -> day >= {start} AND day <= {end})) AS shared_day",
     )
-    edges = ordered.selectExpr("*", "stack(2, span.start, true, span.end, false) AS (day, opens)")
-    swept = edges.selectExpr(
-        "*", f"int(count_if(opens) OVER (PARTITION BY {key} ORDER BY day)) AS started"
-    )
-    partners = swept.where("NOT opens AND started > position").selectExpr(
-        key, "span AS own", "explode(sequence(position + 1, started)) AS position"
-    )
-    return lookup(partners, ordered, key, "position", how="inner").selectExpr(
+    # Of two ranges that start together, each holds the other's start; the labels pick one.
+    comes_after = f"holder.{start} < shared_day OR holder.{label} < {label}"
+    pairs = lookup(holders, spans, key, where=comes_after, how="inner", **{start: "shared_day"})
+    return pairs.selectExpr(
         key,
-        f"least(own.label, span.label) AS earlier_{label}",
-        f"greatest(own.label, span.label) AS later_{label}",
-        "span.start AS overlap_start",
-        "least(own.end, span.end) AS overlap_end",
+        f"least(holder.{label}, {label}) AS earlier_{label}",
+        f"greatest(holder.{label}, {label}) AS later_{label}",
+        "shared_day AS overlap_start",
+        f"least(holder.{end}, {end}) AS overlap_end",
     )

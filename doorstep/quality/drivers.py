@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from doorstep.errors import DataQualityError
 from doorstep.functions.sql import literal, named, stacked
 from doorstep.marts.attempts import SUCCEEDED
-from doorstep.marts.drivers import END_OF_TIME, IN_VERSION_ORDER, days_covered
+from doorstep.marts.drivers import END_OF_TIME, days_covered
 from doorstep.operators.frames import union_all
 from doorstep.operators.intervals import overlapping_pairs
+from doorstep.operators.joins import lookup
 from doorstep.settings import DateRange
 
 
@@ -17,11 +18,11 @@ def history_overlaps(history: DataFrame) -> DataFrame:
     A version ends at the instant its successor starts, so read this way both claim that day, and a
     lookup by date would double its attempts. The driver dimension exists to prevent that.
     """
-    is_first = f"row_number() {IN_VERSION_ORDER} = 1"
-    ranges = history.selectExpr(
+    first_listed = history.groupBy("driver_id").agg(*named(first_listed="min(valid_from)"))
+    ranges = lookup(history, first_listed, "driver_id").selectExpr(
         "driver_id",
         "valid_from",
-        f"IF({is_first}, hire_date, date(valid_from)) AS first_day",
+        "IF(valid_from = first_listed, hire_date, date(valid_from)) AS first_day",
         f"coalesce(date(valid_to), {literal(END_OF_TIME)}) AS last_day",
     )
     return overlapping_pairs(ranges, "driver_id", "valid_from", "first_day", "last_day")

@@ -79,6 +79,7 @@ def attempt_assertion_failures(spark: SparkSession, source: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Reconcile the attempt and driver facts with their inputs."""
     models = open_models(spark, source)
+    models.keep("driver_versions", "stage_attempts")
     models.keep("fact_delivery_attempts", "fact_driver_daily")
     return suite.reconciliation(models)
 
@@ -86,6 +87,7 @@ def layer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def driver_version_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Find history versions that share a day by whole dates; fail if the dimension has any."""
     models = open_models(spark, source)
+    models.keep("driver_history")
     drivers.require_no_overlaps(models.driver_versions)
     return drivers.history_overlaps(models.driver_history)
 

@@ -1,5 +1,8 @@
 """Incremental updates must end where a full build ends, however the input is cut or repeated."""
 
+from datetime import date, timedelta
+from random import Random
+
 import pytest
 
 from doorstep.marts import incremental, queries
@@ -12,11 +15,13 @@ from tests import awkward
 from tests.support import (
     Stop,
     assert_same_rows,
+    at,
     defined,
     deliver,
     physical_plan,
     rows_of,
     stopped_before_publishing,
+    write_tables,
 )
 
 
@@ -41,6 +46,18 @@ def test_history_grows_roster_by_roster_despite_replays_and_a_stop(warehouse, aw
     assert_same_rows(stored, defined("driver_history", awkward_dir))
 
 
+def test_history_is_right_for_a_driver_who_is_listed_many_times_a_day(spark, tmp_path):
+    random = Random(6)
+    rosters = [
+        (driver, f"Name {hour}", random.choice(["car", "car", "van"]), "zone", date.min, "active")
+        + (at("2018-01-01") + timedelta(hours=hour),)
+        for driver, listings in (("busy", 400), ("rare", 60))
+        for hour in random.sample(range(24 * 60), listings)
+    ]
+    data_dir = write_tables(tmp_path, driver_rosters=rosters)
+    assert_same_rows(queries.driver_history(spark, data_dir), defined("driver_history", data_dir))
+
+
 def test_orders_merge_in_parts_without_rewriting_closed_ones(warehouse, awkward_dir):
     fact = warehouse.table("fact_order_lifecycle")
     earlier = queries.order_lifecycle_as_of(warehouse.spark, awkward_dir)
