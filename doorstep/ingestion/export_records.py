@@ -103,24 +103,26 @@ class ParsedExports:
             "IF(record_count IS NULL, NULL, coalesce(failures, 0)) AS failure_count",
         )
 
-    def loaded_rows(self, feed: str, outcomes: DataFrame) -> DataFrame:
-        """The records of a feed's loaded files in their declared types, with their ``drop_id``."""
+    def loaded_rows(self, feed: str, outcomes: DataFrame, **read_as: str) -> DataFrame:
+        """The records of a feed's loaded files in their declared types, with their ``drop_id``.
+
+        Args:
+            read_as: Other types for single columns, which are then read straight from the text.
+        """
         # Refused files are usually few enough to broadcast, which spares the records a shuffle.
         refused = outcomes.where(f"feed = {literal(feed)} AND outcome <> 'loaded'")
         records = lookup(self._table.read([feed]), refused, "file_path", how="left_anti")
+        types = {field.name: field.data_type for field in self._fields[feed]} | read_as
         return records.selectExpr(
             "drop_id",
-            *(
-                f"try_cast(cells[{index}] AS {field.data_type}) AS {field.name}"
-                for index, field in enumerate(self._fields[feed])
-            ),
+            *(f"try_cast(cells[{n}] AS {types[name]}) AS {name}" for n, name in enumerate(types)),
         )
 
 
-def read_feed(files: DataFrame, feed: str) -> DataFrame:
+def read_feed(files: DataFrame, feed: str, **read_as: str) -> DataFrame:
     """What ingestion would land for one feed, without parsing the other feeds or landing any."""
     parsed = ParsedExports(files, [feed])
-    return parsed.loaded_rows(feed, parsed.outcomes(parsed.failures()))
+    return parsed.loaded_rows(feed, parsed.outcomes(parsed.failures()), **read_as)
 
 
 def _split_records(audited: DataFrame, feeds: Collection[str]) -> DataFrame:

@@ -23,7 +23,7 @@ def lookup(
     ``rows`` over several tasks. But it splits only when both sides come straight from a shuffle
     and nothing downstream relies on the join's partitioning. A table that was just aggregated by
     the key, or a ``groupBy`` on the key afterwards, silently turns the split off. Joining on a
-    hash of the key as well gives the join a partitioning of its own, so the split always applies.
+    hash of the key as well gives the join a partitioning that no aggregation shares.
 
     Args:
         keys: Key columns that have the same name on both sides.

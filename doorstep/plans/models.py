@@ -181,6 +181,13 @@ class Models:
         placed = grid.place_orders(self.stage_orders, self.stage_customers, self.zip_zone_map)
         return orders.with_outcomes(placed)
 
+    @cached_property
+    def orders_per_zone(self) -> DataFrame:
+        if "zoned_orders" in self._computed:
+            placed = self.zoned_orders.where("zone_id IS NOT NULL")
+            return placed.groupBy("zone_id").count().toDF("zone_id", "order_count")
+        return grid.count_orders(self.stage_orders, self.stage_customers, self.zip_zone_map)
+
     @cached_property
     def order_lifecycle(self) -> DataFrame:
         return orders.lifecycle(

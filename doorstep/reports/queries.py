@@ -77,14 +77,14 @@ def zone_weather_drilldown(
 def zone_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile every active zone by order volume, attempt failures and driver workload."""
     models = open_models(spark, source).with_one_point_scan()
-    return zones.profile(models.zoned_orders, models.stage_attempts, models.dim_zone)
+    return zones.profile(models.orders_per_zone, models.stage_attempts, models.dim_zone)
 
 
 def zone_driver_coverage(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
     """Compare orders with resident drivers and address density in the busiest staffed zones."""
     models = open_models(spark, source).with_one_point_scan()
     return zones.driver_coverage(
-        models.zoned_orders, models.stage_drivers, models.zone_centroids, top
+        models.orders_per_zone, models.stage_drivers, models.zone_centroids, top
     )
 
 

@@ -1,4 +1,4 @@
-"""Demand, failures and staffing per zone."""
+"""Demand, failures and staffing per zone. ``demand`` is each zone's ``order_count``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from doorstep.marts.attempts import FAILED
 from doorstep.zones.grid import with_zone
 
 
-def profile(orders: DataFrame, attempts: DataFrame, dim_zone: DataFrame) -> DataFrame:
+def profile(demand: DataFrame, attempts: DataFrame, dim_zone: DataFrame) -> DataFrame:
     """Order volume, attempt failures and driver workload of every known zone that has any."""
     visits = attempts.groupBy("zone_id").agg(
         *named(
@@ -18,7 +18,7 @@ def profile(orders: DataFrame, attempts: DataFrame, dim_zone: DataFrame) -> Data
         )
     )
     counts = ["order_count", "total_attempts", "failed_attempts", "driver_count"]
-    active = _orders_per_zone(orders).join(visits, "zone_id", "full").fillna(0, counts)
+    active = demand.join(visits, "zone_id", "full").fillna(0, counts)
     return with_zone(active, dim_zone, "zone_label", how="inner").selectExpr(
         "zone_id",
         "zone_label",
@@ -28,10 +28,10 @@ def profile(orders: DataFrame, attempts: DataFrame, dim_zone: DataFrame) -> Data
     )
 
 
-def driver_coverage(orders: DataFrame, drivers: DataFrame, zones: DataFrame, top: int) -> DataFrame:
+def driver_coverage(demand: DataFrame, drivers: DataFrame, zones: DataFrame, top: int) -> DataFrame:
     """The busiest zones with resident drivers: orders per driver, and share of all addresses."""
     residents = drivers.groupBy(*named(zone_id="home_zone_id")).agg(*named(driver_count="count(*)"))
-    staffed = with_zone(_orders_per_zone(orders).join(residents, "zone_id"), zones, "point_count")
+    staffed = with_zone(demand.join(residents, "zone_id"), zones, "point_count")
     all_points = zones.selectExpr("sum(point_count)").scalar()
     return (
         staffed.selectExpr("*", "order_count / driver_count AS orders_per_driver")
@@ -40,8 +40,3 @@ def driver_coverage(orders: DataFrame, drivers: DataFrame, zones: DataFrame, top
         .orderBy(F.desc("order_count"), "zone_id")
         .limit(top)
     )
-
-
-def _orders_per_zone(orders: DataFrame) -> DataFrame:
-    placed = orders.where("zone_id IS NOT NULL")
-    return placed.groupBy("zone_id").agg(*named(order_count="count(*)"))

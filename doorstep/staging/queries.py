@@ -58,7 +58,7 @@ def stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read order payments from their valid CSV files, with exact amounts."""
-    return shop.payments(read_feed(read_exports(spark, data_dir), "payments"))
+    return read_feed(read_exports(spark, data_dir), "payments", payment_value=shop.MONEY)
 
 
 def stage_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,13 +74,6 @@ def geolocation(staged_points: DataFrame) -> DataFrame:
     return smallest_rows(staged_points, ["zip_code_prefix"], columns)
 
 
-def payments(landed: DataFrame) -> DataFrame:
-    """Payments of each drop, with amounts in whole cents."""
-    return landed.selectExpr(
-        "* EXCEPT (payment_value)", f"CAST(payment_value AS {MONEY}) AS payment_value"
-    )
-
-
 def categories(landed: DataFrame) -> DataFrame:
     """One English name for each category of a drop: the smallest, if its files disagree."""
     return landed.groupBy("drop_id", "product_category_name").agg(

@@ -103,6 +103,14 @@ def place_orders(orders: DataFrame, customers: DataFrame, zip_map: DataFrame) ->
     return lookup(lookup(orders, addresses, "customer_id"), zip_map, "zip_code_prefix")
 
 
+def count_orders(orders: DataFrame, customers: DataFrame, zip_map: DataFrame) -> DataFrame:
+    """The ``order_count`` of each zone. Counts, not orders, travel through the two lookups."""
+    per_customer = orders.groupBy("customer_id").agg(*named(order_count="count(*)"))
+    total = named(order_count="sum(order_count)")
+    per_zip = per_customer.join(customers, "customer_id").groupBy("zip_code_prefix").agg(*total)
+    return per_zip.join(zip_map, "zip_code_prefix").groupBy("zone_id").agg(*total)
+
+
 def order_zones(
     orders: DataFrame, customers: DataFrame, zip_map: DataFrame, zones: DataFrame
 ) -> DataFrame:

@@ -11,7 +11,8 @@ from doorstep.ingestion.feeds import FEEDS
 from doorstep.ingestion.landing import LandingArea
 from doorstep.staging import queries as staging
 from tests import export_model
-from tests.support import assert_same_rows, at, defined, frame, rows_of
+from tests.awkward import csv_file
+from tests.support import assert_same_rows, at, defined, frame, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +73,15 @@ def test_payments_are_in_cents_with_halves_going_up(spark, awkward_dir, expected
     assert_same_rows(staging.stage_payments(spark, awkward_dir), in_cents)
 
 
+def test_amounts_with_more_digits_than_a_double_holds_stay_exact(spark, tmp_path):
+    records = {feed: [[field.name for field in fields]] for feed, fields in FEEDS.items()}
+    amounts = {"1.00499999999999999999": "1.00", "1234567890123456.785": "1234567890123456.79"}
+    records["payments"] += [["o", "1", "boleto", "0", amount] for amount in amounts]
+    files = [(f"{feed}.csv", 1, feed, csv_file(records[feed]), at("2018-01-01")) for feed in FEEDS]
+    payments = staging.stage_payments(spark, write_tables(tmp_path, source_files=files))
+    assert {str(value) for *_, value in rows_of(payments)} == set(amounts.values())
+
+
 def test_sellers_get_their_zips_repaired(spark, awkward_dir, expected):
     repaired = [
         (drop, seller, zip_code and zip_code.strip(" ").removesuffix(".0").rjust(5, "0"), *rest)
