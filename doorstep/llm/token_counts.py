@@ -27,9 +27,12 @@ from doorstep.llm.lists import Lists
 from doorstep.llm.words import pieces, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# The usual split of byte-level BPE. White space is matched lazily, because the equivalent
-# "\s+(?!\S)" overflows the regex engine's stack on a run of a million spaces.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+?(?=\s\S|\z)|\s"
+# The usual split of byte-level BPE. Long white space is matched in blocks first, which changes no
+# token but keeps a run of millions of spaces from overflowing the regex engine's stack.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{256}(?=\s\s))*+\s+(?!\S)|\s+"
+)
 PARAGRAPH_END = r"\n+"
 
 _SPANS = "array<struct<name: string, start: bigint, end: bigint>>"
