@@ -102,7 +102,7 @@ def mixed_documents(mix: DataFrame) -> DataFrame:
         .withField("n_words", F.col("n_words"))
         .withField("progress", F.expr("(epoch * source_size + offset) / target"))
     )
-    return added.select(F.inline(F.array(document)))
+    return added.select(document.alias("document")).select("document.*")
 
 
 def _targets(totals: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
