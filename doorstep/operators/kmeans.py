@@ -1,239 +1,78 @@
-"""k-means on points in a plane, for several k at once.
+"""MLlib's k-means on points in a plane, restarted, and checked against the centres it returns."""
 
-MLlib fits one k at a time and makes dozens of passes for each. Here every pass over the points
-serves all k, and the centres start from a clustering of a small grid summary, which is already so
-close to the answer that a few passes finish it. All points take part in those passes, and the
-reported sizes and inertias belong to exactly the returned centres.
-"""
-
-import sys
-from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.errors import DoorstepError
 from doorstep.functions.sql import literal, named
+from doorstep.session import run_together
 
-# The task functions travel with the job, so executors don't need this package installed. They
-# must therefore use nothing from its other modules.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+Centres = list[list[float]]
 
-MAX_SUMMARY_CELLS = 4096
-_CELL_SIZES = tuple(4.0**power for power in range(1, -7, -1))
-_MAX_PASSES = 300
+_MAX_PASSES = 1000
+_MAX_TRIES = 5
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres in order of x, then y, each with the count, mean and inertia of its points."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    inertias: np.ndarray
+    """A model whose every centre has points, with their total squared distance from it."""
 
+    model: KMeansModel
+    centres: Centres
+    inertia: float
 
-def fit(
-    points: DataFrame, ks: Collection[int], *, tolerance: float, restarts: int, seed: int = 0
-) -> dict[int, Clustering]:
-    """Cluster stored, distinct points ``(x, y)`` for each k, none above the number of points.
+    def silhouette(self, points: DataFrame) -> float:
+        """The mean silhouette of all points under squared Euclidean distance."""
+        return ClusteringEvaluator().evaluate(self.model.transform(_with_features(points)))
 
-    Args:
-        tolerance: A clustering is done when each centre has points and lies this near their mean.
-        restarts: How many starts to try on the summary for each k; the best one goes on.
-    """
-    if not ks:
-        return {}
-    cells, weights = _summarize(points)
-    random = np.random.default_rng(seed)
-    moving = {k: _best_start(cells, weights, k, restarts, random) for k in sorted(ks)}
-    done = {}
-    for _ in range(_MAX_PASSES):
-        moving = {k: centres[np.lexsort(centres.T[::-1])] for k, centres in moving.items()}
-        for k, (found, farthest) in _measure(points, moving).items():
-            shift = np.linalg.norm(found.means - found.centres, axis=1).max()
-            if found.sizes.all() and shift <= tolerance:
-                done[k] = found
-                del moving[k]
-                continue
-            moving[k] = found.means
-            if not found.sizes.all():
-                moving[k][found.sizes.argmin()] = farthest
-        if not moving:
-            return dict(sorted(done.items()))
-    raise DoorstepError(f"k-means didn't settle in {_MAX_PASSES} passes for k in {list(moving)}")
-
-
-def nearest_centre(found: Clustering) -> str:
-    """The SQL for the index of the centre nearest to ``x`` and ``y``, the first on ties."""
-    gaps = [(f"(x - {literal(x)})", f"(y - {literal(y)})") for x, y in found.centres]
-    distances = f"array({', '.join(f'{dx} * {dx} + {dy} * {dy}' for dx, dy in gaps)})"
-    return f"int(array_position({distances}, array_min({distances}))) - 1"
 
+def fit(points: DataFrame, k: int, *, tolerance: float, restarts: int) -> Clustering:
+    """Cluster at least k stored, distinct points ``(x, y)``.
 
-def silhouettes(points: DataFrame, clusterings: Mapping[int, Clustering]) -> DataFrame:
-    """The mean ``silhouette`` of all points for each ``k``, under squared Euclidean distance.
+    Every restart draws its own start from all points, and the one with the least inertia stands.
 
-    The mean squared distance from a point to a cluster is its squared distance to the cluster's
-    mean plus the cluster's variance, so this is exact without forming any pair of points.
-    """
-    sums = points.mapInArrow(
-        partial(_silhouette_sums, clusterings), "k long, total double, points long"
-    )
-    return sums.groupBy("k").agg(*named(silhouette="sum(total) / sum(points)"))
-
-
-def _summarize(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and count of the points in each cell of the finest grid that has few enough."""
-
-    def cell(size: float) -> str:
-        return f"xxhash64(floor(x / {literal(size)}), floor(y / {literal(size)}))"
-
-    estimates = [f"hll_sketch_estimate(hll_sketch_agg({cell(size)}))" for size in _CELL_SIZES]
-    counts = zip(_CELL_SIZES, points.selectExpr(*estimates).first(), strict=True)
-    size = min((size for size, n in counts if n <= MAX_SUMMARY_CELLS), default=_CELL_SIZES[0])
-    cells = points.groupBy(F.expr(cell(size))).agg(*named(n="count(*)", x="avg(x)", y="avg(y)"))
-    # The summary only seeds the centres, so the limit can cost passes but never a point.
-    heaviest = cells.orderBy(F.desc("n"), "x", "y").limit(2 * MAX_SUMMARY_CELLS)
-    rows = np.array(heaviest.selectExpr("x", "y", "double(n)").collect())
-    x, y, weights = rows.T
-    return np.array([x, y]), weights
-
-
-def _best_start(
-    cells: np.ndarray, weights: np.ndarray, k: int, restarts: int, random: np.random.Generator
-) -> np.ndarray:
-    starts = [_settle(cells, weights, _spread(cells, weights, k, random)) for _ in range(restarts)]
-    return min(starts, key=lambda centres: weights @ _nearest(cells, centres)[1])
-
-
-def _spread(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++: of a few cells drawn by their cost, add the one that lowers it most."""
-    chosen, nearest = [], np.full(len(weights), np.inf)
-    while len(chosen) < k:
-        costs = weights * nearest if chosen and nearest.any() else weights
-        drawn = random.choice(cells.T, size=2 + int(np.log(k)), p=costs / costs.sum())
-        trials = np.minimum(nearest, [_squared_distances(cells, cell) for cell in drawn])
-        best = (trials @ weights).argmin()
-        chosen.append(drawn[best])
-        nearest = trials[best]
-    return np.array(chosen)
-
-
-def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration on the weighted summary, until no cell changes its centre."""
-    owners = None
-    for _ in range(_MAX_PASSES):
-        previous, (owners, _) = owners, _nearest(cells, centres)
-        if np.array_equal(previous, owners):
-            break
-        sums = _sums_by(owners, len(centres), [weights, *(cells * weights)])
-        used = sums[0] > 0
-        centres[used] = (sums[1:, used] / sums[0, used]).T
-    return centres
-
-
-def _measure(
-    points: DataFrame, centres_by_k: Mapping[int, np.ndarray]
-) -> dict[int, tuple[Clustering, np.ndarray]]:
-    """One pass over all points. Gives each k's clustering and the point that fits it worst."""
-    partial_sums = points.mapInArrow(
-        partial(_cluster_sums, dict(centres_by_k)),
-        """k long, cluster long, size double, dx double, dy double, inertia double,
-           far double, far_x double, far_y double""",
-    )
-    totals = partial_sums.groupBy("k", "cluster").agg(
-        *named(
-            sums="array(sum(size), sum(dx), sum(dy), sum(inertia))",
-            worst="max(array(far, far_x, far_y))",
-        )
-    )
-    rows = sorted(totals.collect())
-    measured = {}
-    for k, centres in centres_by_k.items():
-        sums = np.array([row.sums for row in rows if row.k == k])
-        means = centres + sums[:, 1:3] / np.maximum(sums[:, :1], 1)
-        _, *farthest = max(row.worst for row in rows if row.k == k)
-        measured[k] = Clustering(centres, sums[:, 0], means, sums[:, 3]), np.array(farthest)
-    return measured
-
-
-def _cluster_sums(
-    centres_by_k: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A task's sums for each cluster, and for each k its point farthest from any centre."""
-    sums = {k: np.zeros((4, k)) for k in centres_by_k}
-    worst = dict.fromkeys(centres_by_k, (-1.0, 0.0, 0.0))
-    for points in _coordinates(batches):
-        for k, centres in centres_by_k.items():
-            owners, distances = _nearest(points, centres)
-            offsets = points - centres.T[:, owners]
-            sums[k] += _sums_by(owners, k, [np.ones(len(owners)), *offsets, distances])
-            worst[k] = max(worst[k], (distances.max(), *points[:, distances.argmax()]))
-    for k in centres_by_k:
-        yield pa.record_batch(
-            [np.full(k, k), np.arange(k), *sums[k], *(np.full(k, value) for value in worst[k])],
-            names=["k", "cluster", "size", "dx", "dy", "inertia", "far", "far_x", "far_y"],
-        )
-
-
-def _silhouette_sums(
-    clusterings: Mapping[int, Clustering], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    totals, count = dict.fromkeys(clusterings, 0.0), 0
-    for points in _coordinates(batches):
-        count += points.shape[1]
-        for k, found in clusterings.items():
-            totals[k] += _silhouette_scores(points, found).sum()
-    for k, total in totals.items():
-        yield pa.record_batch({"k": [k], "total": [total], "points": [count]})
-
-
-def _silhouette_scores(points: np.ndarray, found: Clustering) -> np.ndarray:
-    owners, _ = _nearest(points, found.centres)
-    variances = found.inertias / found.sizes - ((found.means - found.centres) ** 2).sum(axis=1)
-    between = np.full(len(owners), np.inf)
-    for cluster, mean in enumerate(found.means):
-        to_cluster = _squared_distances(points, mean) + variances[cluster]
-        np.minimum(between, to_cluster, out=between, where=owners != cluster)
-    sizes = found.sizes[owners]
-    to_own = _squared_distances(points, found.means.T[:, owners]) + variances[owners]
-    within = to_own * sizes / np.maximum(sizes - 1, 1)
-    return np.where(sizes > 1, (between - within) / np.maximum(between, within), 0)
-
-
-def _coordinates(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Each batch as a row of x and a row of y."""
-    for batch in batches:
-        if batch.num_rows:
-            yield np.array([batch["x"].to_numpy(), batch["y"].to_numpy()])
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre and its squared distance to it.
-
-    Going centre by centre keeps the arrays in the processor's cache, which a matrix would not fit.
+    Args:
+        tolerance: How far a centre may lie from the mean of its points. A run that ends farther,
+            or with an empty cluster, doesn't count. If none counts, new ones run to a standstill.
     """
-    owners, least = np.zeros(points.shape[1], dtype=int), np.full(points.shape[1], np.inf)
-    for cluster, centre in enumerate(centres):
-        distances = _squared_distances(points, centre)
-        np.putmask(owners, distances < least, cluster)
-        np.minimum(least, distances, out=least)
-    return owners, least
-
-
-def _squared_distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    dx, dy = points[0] - centre[0], points[1] - centre[1]
-    return dx * dx + dy * dy
-
-
-def _sums_by(owners: np.ndarray, k: int, series: Sequence[np.ndarray]) -> np.ndarray:
-    return np.array([np.bincount(owners, values, minlength=k) for values in series])
+    features = _with_features(points)
+    for tries in range(_MAX_TRIES):
+        settings = {"tol": 0.0, "initSteps": 10} if tries else {"tol": tolerance / 4}
+        seeds = range(tries * restarts, (tries + 1) * restarts)
+        starts = (KMeans(k=k, seed=seed, maxIter=_MAX_PASSES, **settings) for seed in seeds)
+        runs = [partial(_run, start, features, tolerance) for start in starts]
+        if sound := list(filter(None, run_together(points.sparkSession, *runs))):
+            return min(sound, key=lambda clustering: clustering.inertia)
+    raise DoorstepError(f"k-means found no {k} settled clusters in {_MAX_TRIES * restarts} runs")
+
+
+def nearest_centre(centres: Centres) -> str:
+    """The SQL for the index of the centre nearest to ``x`` and ``y``, the first on ties."""
+    gaps = [(f"(x - {literal(x)})", f"(y - {literal(y)})") for x, y in centres]
+    squares = f"array({', '.join(f'{dx} * {dx} + {dy} * {dy}' for dx, dy in gaps)})"
+    return f"int(array_position({squares}, array_min({squares})) - 1)"
+
+
+def _with_features(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector(F.array("x", "y")))
+
+
+def _run(start: KMeans, points: DataFrame, tolerance: float) -> Clustering | None:
+    """MLlib's own cost is that of the centres before their last move, so it is measured anew."""
+    model = start.fit(points)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    moments = named(size="count(*)", x="avg(x)", y="avg(y)", variance="var_pop(x) + var_pop(y)")
+    clusters = model.transform(points).groupBy("prediction").agg(*moments).collect()
+    inertia = 0.0
+    for index, size, x, y, variance in sorted(clusters):
+        squared_shift = (x - centres[index][0]) ** 2 + (y - centres[index][1]) ** 2
+        if squared_shift > tolerance**2:
+            return None
+        inertia += size * (variance + squared_shift)
+    return Clustering(model, centres, inertia) if len(clusters) == start.getK() else None

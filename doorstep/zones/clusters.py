@@ -1,6 +1,7 @@
 """Candidate zones from k-means, to compare with the grid. Distances are Euclidean in degrees."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,10 +9,12 @@ from doorstep.functions.geo import great_circle_km
 from doorstep.functions.sql import array_of, named
 from doorstep.operators import kmeans
 from doorstep.operators.frames import constant_rows, observed
+from doorstep.session import run_together
 from doorstep.sources.scratch import materialize
 from doorstep.zones.grid import IS_SERVED
 
 SWEEP = tuple(range(5, 51, 5))
+RESTARTS = 3
 
 # About half a kilometre.
 _TOLERANCE_DEGREES = 0.005
@@ -21,18 +24,22 @@ _ZONE_SCHEMA = """
     mean_radius_km double, max_radius_km double"""
 _FIT_SCHEMA = """
     k int, coordinate_count bigint, center_lats array<double>, center_lngs array<double>,
-    inertia double"""
+    inertia double, silhouette double"""
 
 
-def cluster_zones(points: DataFrame, k: int) -> DataFrame:
+def cluster_zones(points: DataFrame, k: int, restarts: int = RESTARTS) -> DataFrame:
     """Up to k clusters of the distinct coordinates in the service area, and how wide each is."""
     coordinates, count = _distinct_coordinates(points.where(IS_SERVED))
     if count == 0:
         return constant_rows(points.sparkSession, [], _ZONE_SCHEMA)
     k = min(k, count)
-    found = kmeans.fit(coordinates, [k], tolerance=_TOLERANCE_DEGREES, restarts=10)[k]
-    latitudes, longitudes = (array_of(axis) for axis in found.centres.T.tolist())
-    assigned = coordinates.selectExpr("*", f"{kmeans.nearest_centre(found)} AS cluster_id")
+    if k == 1:
+        centres = [list(coordinates.selectExpr("avg(x)", "avg(y)").first())]
+    else:
+        found = kmeans.fit(coordinates, k, tolerance=_TOLERANCE_DEGREES, restarts=restarts)
+        centres = sorted(found.centres)
+    latitudes, longitudes = map(array_of, zip(*centres, strict=True))
+    assigned = coordinates.selectExpr("*", f"{kmeans.nearest_centre(centres)} AS cluster_id")
     members = assigned.selectExpr(
         "*", f"{latitudes}[cluster_id] AS center_lat", f"{longitudes}[cluster_id] AS center_lng"
     )
@@ -47,26 +54,27 @@ def cluster_zones(points: DataFrame, k: int) -> DataFrame:
     )
 
 
-def sweep(points: DataFrame, ks: Sequence[int] = SWEEP) -> DataFrame:
+def sweep(points: DataFrame, ks: Sequence[int] = SWEEP, restarts: int = RESTARTS) -> DataFrame:
     """Inertia and silhouette of all distinct coordinates, outliers included, for each k."""
     if min(ks) < 2:
         raise ValueError("A silhouette needs at least two clusters")
     coordinates, count = _distinct_coordinates(points)
-    possible = [k for k in ks if k < count]
-    found = kmeans.fit(coordinates, possible, tolerance=_TOLERANCE_DEGREES, restarts=2)
-    fits = [
-        {
+
+    def measure(k: int) -> dict:
+        found = kmeans.fit(coordinates, k, tolerance=_TOLERANCE_DEGREES, restarts=restarts)
+        latitudes, longitudes = zip(*found.centres, strict=True)
+        return {
             "k": k,
             "coordinate_count": count,
-            "center_lats": clustering.centres[:, 0].tolist(),
-            "center_lngs": clustering.centres[:, 1].tolist(),
-            "inertia": clustering.inertias.sum(),
+            "center_lats": latitudes,
+            "center_lngs": longitudes,
+            "inertia": found.inertia,
+            "silhouette": found.silhouette(coordinates),
         }
-        for k, clustering in found.items()
-    ]
-    scored = constant_rows(points.sparkSession, fits, _FIT_SCHEMA).join(
-        kmeans.silhouettes(coordinates, found), "k"
-    )
+
+    spark = points.sparkSession
+    fits = run_together(spark, *(partial(measure, k) for k in sorted(set(ks)) if k < count))
+    scored = constant_rows(spark, fits, _FIT_SCHEMA)
     return scored.selectExpr("*", "row_number() OVER (ORDER BY silhouette DESC, k) = 1 AS is_best")
 
 

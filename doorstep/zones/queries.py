@@ -74,13 +74,18 @@ def hexagon_weather_spread(
     return hexagons.weather_spread(models.zone_centroids, models.stage_weather, resolution)
 
 
-def kmeans_zones(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def kmeans_zones(
+    spark: SparkSession, data_dir: str, k: int = 20, restarts: int = clusters.RESTARTS
+) -> DataFrame:
     """Cluster the coordinates into candidate zones, and measure how wide they are."""
-    return clusters.cluster_zones(Models(spark, data_dir).stage_points, k)
+    return clusters.cluster_zones(Models(spark, data_dir).stage_points, k, restarts)
 
 
 def kmeans_k_sweep(
-    spark: SparkSession, data_dir: str, ks: Sequence[int] = clusters.SWEEP
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = clusters.SWEEP,
+    restarts: int = clusters.RESTARTS,
 ) -> DataFrame:
     """Compare cluster counts by inertia and silhouette, to choose a number of zones."""
-    return clusters.sweep(Models(spark, data_dir).stage_points, ks)
+    return clusters.sweep(Models(spark, data_dir).stage_points, ks, restarts)

@@ -1,13 +1,10 @@
 """Zone seeds and their guards, the hexagonal grid, and k-means against brute force."""
 
 import logging
-import subprocess
-import sys
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark import cloudpickle
 
 from doorstep.errors import DataQualityError
 from doorstep.plans.warehouse import Warehouse
@@ -178,9 +175,9 @@ def test_few_and_nearly_equal_points_each_get_a_cluster(spark, count):
 def test_the_sweep_agrees_with_silhouettes_from_all_pairs(spark):
     random = np.random.default_rng(2)
     towns = random.uniform(-30, 30, (5, 2))
-    points = np.vstack([towns.repeat(4, axis=0) + random.normal(0, 1, (20, 2)), [[80.0, 170.0]]])
+    points = np.vstack([towns.repeat(60, axis=0) + random.normal(0, 1, (300, 2)), [[80.0, 170.0]]])
     swept = clusters.sweep(frame(spark, points.tolist() * 2, POINTS)).collect()
-    assert sorted(row.k for row in swept) == [5, 10, 15, 20]
+    assert sorted(row.k for row in swept) == list(range(5, 51, 5))
     between = squared_distances(points, points)
     for row in swept:
         to_centres = squared_distances(points, np.column_stack([row.center_lats, row.center_lngs]))
@@ -190,6 +187,8 @@ def test_the_sweep_agrees_with_silhouettes_from_all_pairs(spark):
             within = distances[owners == own].sum() / max(mates, 1)
             apart = min(distances[owners == other].mean() for other in range(row.k) if other != own)
             scores.append((apart - within) / max(apart, within) if mates else 0)
+        means = np.array([points[owners == cluster].mean(axis=0) for cluster in range(row.k)])
+        assert np.hypot(*(means.T - [row.center_lats, row.center_lngs])).max() < 0.01
         assert row.coordinate_count == len(points)
         assert row.inertia == pytest.approx(to_centres.min(axis=1).sum())
         assert row.silhouette == pytest.approx(np.mean(scores))
@@ -198,18 +197,3 @@ def test_the_sweep_agrees_with_silhouettes_from_all_pairs(spark):
 
 def test_a_sweep_over_too_few_points_is_empty(spark):
     assert clusters.sweep(frame(spark, [(1.0, 1.0), (2.0, 2.0)], POINTS)).isEmpty()
-
-
-def test_clustering_tasks_load_where_the_package_is_not_installed(spark, monkeypatch):
-    points = frame(spark, [(float(n), 0.0) for n in range(7)], POINTS)
-    run_tasks, shipped = type(points).mapInArrow, []
-
-    def record(rows, task, schema):
-        shipped.append(task)
-        return run_tasks(rows, task, schema)
-
-    monkeypatch.setattr(type(points), "mapInArrow", record)
-    clusters.sweep(points)
-    assert len({task.func for task in shipped}) == 2
-    load = "import pickle, sys; sys.modules['doorstep'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
