@@ -25,7 +25,6 @@ log = logging.getLogger(__name__)
 # A level with this many training rows gets half of the effect that they show.
 _PRIOR_ROWS = 20
 _RIDGE = 1e-3
-_SCORE_BINS = 10_000
 _EFFECTS_SCHEMA = "factor string, level string, rows bigint, total double"
 
 
@@ -76,7 +75,7 @@ class RiskModel:
         )
         # Newton steps need a handful of passes over the rows, where gradient steps need dozens.
         regression = GeneralizedLinearRegression(
-            family="binomial", featuresCol="inputs", weightCol="weight", regParam=_RIDGE, tol=1e-2
+            family="binomial", featuresCol="inputs", weightCol="weight", regParam=_RIDGE
         )
         with cached(_as_vector(labelled.union(anchors))) as training:
             regression.fit(training).save(f"{folder}/{version}/regression")
@@ -98,11 +97,11 @@ class RiskModel:
     def quality(self, scored: DataFrame) -> DataFrame:
         """The area under the ROC curve, and the predicted and true rate, of the labelled rows.
 
-        Rows are counted in fixed probability bins, so no sort of all rows is needed.
+        The area is exact. Probabilities have six decimals, so at most a million counts are sorted.
         """
         bins = (
             scored.where(f"{self.label} IS NOT NULL")
-            .groupBy(*named(bin=f"floor({self.probability} * {_SCORE_BINS})"))
+            .groupBy(*named(bin=self.probability))
             .agg(
                 *named(
                     hits=f"double(count_if({self.label}))",
