@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.dates import each_day
-from doorstep.functions.parsing import json_document, parse_date
+from doorstep.functions.parsing import json_elements, parse_date, read_json
 from doorstep.functions.sql import evaluated_once, literal, named
 from doorstep.operators.picks import smallest_rows
 
 COUNTRY_CODE = "BR"
 
-# The part of the holiday service's answer that is used.
-_ANSWER_TYPE = "array<struct<date: string, localName: string, name: string, countryCode: string>>"
+# The part that is used of each element of the holiday service's answer.
+_ELEMENT_TYPE = "struct<date: string, localName: string, name: string, countryCode: string>"
 
 
 def holiday_entries(responses: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def holiday_entries(responses: DataFrame) -> DataFrame:
     An answer is usable if it has status 200 and a non-empty JSON array as its body. A year without
     one gives a single row with the problem ``no_usable_response``.
     """
-    elements = f"try_variant_get({json_document('body')}, '$', {literal(_ANSWER_TYPE)})"
+    elements = f"transform({json_elements('body')}, text -> {read_json('text', _ELEMENT_TYPE)})"
     parsed = responses.selectExpr("*", f"{evaluated_once(elements)} AS elements")
     latest = parsed.groupBy("holiday_year").agg(
         *named(

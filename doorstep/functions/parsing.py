@@ -14,6 +14,12 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"(?:\A\x{{FEFF}})?+(?!\r?\n|\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)"
 
+_JSON_OPTIONS = {
+    "allowSingleQuotes": False,
+    "allowNonNumericNumbers": False,
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), 2**31 - 1),
+}
+
 
 def _strict_cast(text: str, pattern: str, data_type: str) -> str:
     whole = literal(rf"\A{pattern}\z")
@@ -73,17 +79,22 @@ def csv_fields(record: str) -> str:
            split({record}, ','))"""
 
 
-def json_document(text: str) -> str:
-    """The text as a variant if it is exactly one JSON value without repeated keys, else null.
+def read_json(text: str, data_type: str) -> str:
+    """JSON text as a value of this type. A field of another type is null, and so may the rest be.
+
+    Of a repeated key the last value stands. No string, number or nesting is too large.
+    """
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _JSON_OPTIONS.items())
+    return f"from_json({text}, {literal(data_type)}, map({options}))"
+
+
+def json_elements(text: str) -> str:
+    """The text of each element if the text is exactly one JSON array, else null.
 
     Spark stops reading after the first value and ignores what follows. So the text is parsed as
     the first element of an array whose second is the text's hash, which is only found in its place
     if nothing else came between.
     """
-    sealed = f"try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')"
-    return f"""
-        transform(
-            array({sealed}),
-            pair -> IF(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text}),
-                       try_variant_get(pair, '$[0]', 'variant'),
-                       NULL))[0]"""
+    sealed = read_json(f"'[' || {text} || ',[' || xxhash64({text}) || ']]'", "array<array<string>>")
+    is_whole = f"get(pair, 1) = array(string(xxhash64({text})))"
+    return f"transform(array({sealed}), pair -> IF({is_whole}, pair[0], NULL))[0]"

@@ -7,7 +7,13 @@ holds parallel arrays: the times, and one series for each reading.
 from pyspark.sql import DataFrame
 
 from doorstep.domain import WEATHER_READINGS
-from doorstep.functions.parsing import json_document, parse_date, parse_minute, parse_number
+from doorstep.functions.parsing import (
+    json_elements,
+    parse_date,
+    parse_minute,
+    parse_number,
+    read_json,
+)
 from doorstep.functions.sql import array_of, evaluated_once, literal, named, one_of
 
 # The service's names for the series of each grain, by the column that each becomes.
@@ -25,22 +31,10 @@ RATE_LIMITED = 429
 RETRYABLE_STATUSES = (RATE_LIMITED, 500, 502, 503, 504)
 DELIVERY_PEAK_HOUR = 15
 
-# Grain name -> series name -> values. A level that has another JSON type reads as null.
-_ENTRY_TYPE = "map<string, map<string, array<string>>>"
-
 
 def check(responses: DataFrame) -> DataFrame:
-    """Parse each body once, adding its ``entries`` and a ``verdict``: ``ok`` or the first fault."""
-    lone_entry = f"try_variant_get(document, '$', '{_ENTRY_TYPE}')"
-    entries = f"""
-        coalesce(try_variant_get(document, '$', 'array<{_ENTRY_TYPE}>'),
-                 transform(array({lone_entry}),
-                           entry -> CASE WHEN size(entry) > 0 THEN array(entry)
-                                         WHEN size(entry) = 0 THEN array() END)[0])"""
-    document = f"IF(status_code = 200, {json_document('body')}, NULL)"
-    parsed = responses.selectExpr("*", f"{evaluated_once(document)} AS document").selectExpr(
-        "* EXCEPT (document)", f"{evaluated_once(entries)} AS entries"
-    )
+    """Parse each body, adding its ``entries`` and a ``verdict``: ``ok`` or the first fault."""
+    parsed = _with_entries(responses)
     names_by_grain = " ".join(
         f"WHEN {literal(grain)} THEN {array_of(names.values())}" for grain, names in SERIES.items()
     )
@@ -70,14 +64,19 @@ def audit(checked: DataFrame) -> DataFrame:
     )
 
 
-def days(checked: DataFrame) -> DataFrame:
-    """One row per zone and day of the sound daily responses. Readings aren't judged here."""
+def days(checked: DataFrame, *more: str) -> DataFrame:
+    """One row per zone and day of the sound daily responses. Readings aren't judged here.
+
+    Args:
+        more: Further columns, which may refer to the response's ``fetched_at``.
+    """
     return _positions(checked, "daily").selectExpr(
         "response_id",
         "fetch_run_id",
         "zone_id",
         f"{parse_date('time')} AS weather_date",
         *WEATHER_READINGS,
+        *more,
     )
 
 
@@ -132,10 +131,38 @@ def fetch_metrics(checked: DataFrame) -> DataFrame:
     )
 
 
+def _with_entries(responses: DataFrame) -> DataFrame:
+    """Add the ``entries`` of a well-formed body, each as grain name -> series name -> values.
+
+    A level that has another JSON type reads as null. The typed reader would pass over broken
+    syntax in the same way, so the syntax is checked first.
+    """
+    names = {grain: ["time", *series.values()] for grain, series in SERIES.items()}
+    types, maps = [], []
+    for grain, series in names.items():
+        types.append(f"{grain}: struct<{', '.join(f'{name}: array<string>' for name in series)}>")
+        by_name = ", ".join(f"'{name}', entry.{grain}.{name}" for name in series)
+        maps.append(f"'{grain}', IF(entry.{grain} IS NULL, NULL, map({by_name}))")
+    is_lone, is_blank = r"body RLIKE r'\A\s*\{'", r"body RLIKE r'\A\s*\{\s*\}'"
+    listed = f"IF(status_code = 200, IF({is_lone}, '[' || body || ']', body), NULL)"
+    typed = read_json("listed", f"array<struct<{', '.join(types)}>>")
+    entries = f"""
+        CASE WHEN members IS NULL OR {is_lone} AND members > 1 THEN NULL
+             WHEN {is_blank} THEN array()
+             ELSE coalesce(transform({typed}, entry -> map({", ".join(maps)})),
+                           array_repeat(NULL, members)) END"""
+    members = f"array_size({json_elements('listed')})"
+    return (
+        responses.selectExpr("*", f"{evaluated_once(listed)} AS listed")
+        .selectExpr("*", f"{evaluated_once(members)} AS members")
+        .selectExpr("* EXCEPT (listed, members)", f"{evaluated_once(entries)} AS entries")
+    )
+
+
 def _positions(checked: DataFrame, grain: str) -> DataFrame:
     """One row per zone and position in the time series of a grain's sound responses."""
     sound = checked.where(f"grain = {literal(grain)} AND verdict = 'ok'")
-    ids = ["response_id", "fetch_run_id"]
+    ids = ["response_id", "fetch_run_id", "fetched_at"]
     zones = sound.selectExpr(*ids, "inline(arrays_zip(zone_ids, entries)) AS (zone_id, entry)")
     series = {"time": "time"} | SERIES[grain]
     arrays = ", ".join(f"entry[{literal(grain)}][{literal(name)}]" for name in series.values())

@@ -106,16 +106,17 @@ def test_csv_splitting_undoes_the_standard_writer(spark):
     assert evaluate(spark, split, texts) == tables
 
 
-def test_json_must_be_one_complete_value(spark):
+def test_json_must_be_one_complete_array(spark):
     texts = ["[1]", ' {"a": 1}\n', "[1] x", "[1]]", "[1],0]", "{},{}", "[1", "['a']", "[1,]", ""]
+    texts += [' [{"a": 1, "a": 2}]\n', "[1],[2]", "[NaN]", "[01]", '[{"a": [tru]}]', "null", "[]"]
 
     def is_json(text: str) -> bool:
         try:
-            return json.loads(text) is not None
+            return isinstance(json.loads(text, parse_constant=int), list)
         except ValueError:
             return False
 
-    found = evaluate(spark, f"{parsing.json_document('value')} IS NOT NULL", texts)
+    found = evaluate(spark, f"{parsing.json_elements('value')} IS NOT NULL", texts)
     assert found == [is_json(text) for text in texts]
 
 
