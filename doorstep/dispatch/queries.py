@@ -3,22 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.dispatch import assignment, risk
+from doorstep.plans.models import Models
 from doorstep.plans.warehouse import open_models
+from doorstep.sources.scratch import new_folder
+from doorstep.sources.tables import Table
 from doorstep.staging.weather import heavy_rain_days
 
 
 def delivery_risk_scores(
-    spark: SparkSession, source: str, zone_risk: float = risk.RiskWeights.zone
+    spark: SparkSession,
+    source: str,
+    zone_risk: float = risk.RiskWeights.zone,
+    zone_risks: str | None = None,
 ) -> DataFrame:
-    """Score each delivered order's risk of failed attempts from lateness, rain and demand peaks."""
-    models = open_models(spark, source)
-    return risk.risk_scores(
-        models.zoned_orders,
-        heavy_rain_days(models.stage_weather),
-        models.holiday_seed,
-        models.commercial_event_seed,
-        risk.RiskWeights(zone=zone_risk),
-    )
+    """Score each delivered order's risk of failed attempts from lateness, rain and demand peaks.
+
+    ``zone_risks`` names a stored table or Parquet file of zone_id and zone_risk. Zones that it
+    lacks get ``zone_risk``.
+    """
+    risks = None
+    if zone_risks:
+        stored = Table(spark, str(zone_risks))
+        risks = stored.read() if stored.exists else spark.read.parquet(stored.path)
+    return _scores(open_models(spark, source), risk.RiskWeights(zone=zone_risk), risks)
+
+
+def zone_risk_calibration(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    base_risk: float = risk.RiskWeights.base,
+    max_zone_risk: float = 0.30,
+    default_zone_risk: float = risk.RiskWeights.zone,
+) -> DataFrame:
+    """Derive each zone's risk from its attempts, and score the delivered orders with it.
+
+    The tables ``zone_risks`` and ``risk_scores`` are stored below ``target``.
+    """
+    models, folder = open_models(spark, source), target or new_folder(spark, "dispatch")
+    weights = risk.RiskWeights(base=base_risk, zone=default_zone_risk)
+    risks, scores = (Table(spark, f"{folder}/{name}") for name in ("zone_risks", "risk_scores"))
+    attempts = models.attempt_columns("zone_id", "attempt_status")
+    risks.replace(risk.risks_of_zones(attempts, models.zone_centroids, weights, max_zone_risk))
+    scores.replace(_scores(models, weights, risks.read()))
+    return risk.with_mean_scores(risks.read(), scores.read())
 
 
 def driver_assignment(spark: SparkSession, source: str) -> DataFrame:
@@ -34,3 +62,14 @@ def driver_locality_mix(spark: SparkSession, source: str) -> DataFrame:
     return assignment.locality_mix(
         models.stage_attempts, models.stage_drivers, models.driver_versions, models.zone_centroids
     )
+
+
+def _scores(models: Models, weights: risk.RiskWeights, zone_risks: DataFrame | None) -> DataFrame:
+    return risk.risk_scores(
+        models.zoned_orders,
+        heavy_rain_days(models.stage_weather),
+        models.holiday_seed,
+        models.commercial_event_seed,
+        weights,
+        zone_risks,
+    )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.domain import HIGH_BOOST, MEGA_BOOST
-from doorstep.functions.sql import literal, mapped
+from doorstep.functions.measures import share
+from doorstep.functions.sql import literal, mapped, named
+from doorstep.marts.attempts import FAILED
 from doorstep.operators.joins import lookup
 from doorstep.staging.weather import with_weather
 
@@ -24,6 +26,30 @@ class RiskWeights:
     ceiling: float = 0.85
 
 
+def risks_of_zones(
+    attempts: DataFrame, zones: DataFrame, weights: RiskWeights, max_zone_risk: float
+) -> DataFrame:
+    """Each zone's failure rate above the base risk, or the default weight if it has no attempts."""
+    rates = attempts.groupBy("zone_id").agg(
+        *named(total_attempts="count(*)", failure_rate=share(FAILED))
+    )
+    excess = f"least(greatest(failure_rate - {literal(weights.base)}, 0), {literal(max_zone_risk)})"
+    return zones.join(rates, "zone_id", "left").selectExpr(
+        "zone_id",
+        "coalesce(total_attempts, 0) AS total_attempts",
+        "failure_rate",
+        f"IF(failure_rate IS NULL, {literal(weights.zone)}, {excess}) AS zone_risk",
+    )
+
+
+def with_mean_scores(zones: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add the number of each zone's scored orders, and their mean score."""
+    means = scores.groupBy("zone_id").agg(
+        *named(scored_orders="count(*)", mean_risk_score="avg(risk_score)")
+    )
+    return zones.join(means, "zone_id", "left").fillna({"scored_orders": 0})
+
+
 def risk_scores(
     orders: DataFrame,
     heavy_rain: DataFrame,
@@ -39,13 +65,17 @@ def risk_scores(
 
     Args:
         zone_risks: Rows of ``zone_id`` and ``zone_risk``, which replace the weight of those zones.
+            Of several for one zone, the greatest counts.
     """
     delivered = orders.where("is_successful AND zone_id IS NOT NULL")
     zone_risk = literal(weights.zone)
     if zone_risks is not None:
-        delivered = lookup(delivered, zone_risks, "zone_id")
+        greatest = zone_risks.groupBy("zone_id").agg(*named(zone_risk="max(double(zone_risk))"))
+        delivered = lookup(delivered, greatest, "zone_id")
         zone_risk = f"coalesce(zone_risk, {zone_risk})"
-    rows = with_weather(delivered, heavy_rain, "delivered_at", "true AS had_heavy_rain")
+    rows = with_weather(
+        delivered, heavy_rain, "delivered_at", "true AS had_heavy_rain", is_excerpt=True
+    )
     # Both seeds have one row per date, whatever the number of orders.
     for seed, day in ((holidays, "holiday_date"), (campaigns, "event_date")):
         rows = rows.join(F.broadcast(seed), F.expr(f"date(delivered_at) = {day}"), "left")

@@ -20,5 +20,14 @@ def weather_key(zone_id: str, moment: str) -> str:
 
 def date_key(moment: str, calendar: DateRange) -> str:
     """The day as the integer yyyyMMdd; null outside the calendar, so every key has its row."""
-    number = f"year({moment}) * 10000 + month({moment}) * 100 + day({moment})"
-    return f"IF({calendar.contains(moment)}, {number}, NULL)"
+    return f"IF({calendar.contains(moment)}, {day_number(moment)}, NULL)"
+
+
+def day_number(moment: str) -> str:
+    """The day of a date or timestamp as the integer yyyyMMdd."""
+    return f"(year({moment}) * 10000 + month({moment}) * 100 + day({moment}))"
+
+
+def date_of_key(key: str) -> str:
+    """The date that a date key stands for."""
+    return f"make_date(int({key} DIV 10000), int({key} DIV 100 % 100), {key} % 100)"

@@ -17,16 +17,21 @@ def require_csv_files(files: DataFrame) -> None:
 
 def audit(files: DataFrame) -> DataFrame:
     """Add each file's ``size_bytes`` and its ``verdict``: ``ok``, or the first thing wrong."""
-    first_line = r"substring_index(string(file_bytes), '\n', 1)"
+    if "file_bytes" in files.columns:
+        files = files.selectExpr(
+            "*",
+            "bigint(length(file_bytes)) AS size_bytes",
+            "is_valid_utf8(string(file_bytes)) AS is_utf8",
+            r"substring_index(string(file_bytes), '\n', 1) AS first_line",
+        )
     return files.selectExpr(
         "*",
-        "bigint(length(file_bytes)) AS size_bytes",
-        rf"""CASE WHEN file_bytes IS NULL THEN 'unreadable'
+        rf"""CASE WHEN size_bytes IS NULL THEN 'unreadable'
                   WHEN NOT {_IS_CSV} THEN 'bad_extension'
-                  WHEN length(file_bytes) = 0 THEN 'empty'
-                  WHEN NOT is_valid_utf8(string(file_bytes)) THEN 'bad_encoding'
-                  WHEN btrim({first_line}, ' \t\r') = '' THEN 'blank_header'
-                  ELSE 'ok' END AS verdict""",
+                  WHEN size_bytes = 0 THEN 'empty'
+                  WHEN NOT is_utf8 THEN 'bad_encoding'
+                  WHEN btrim(first_line, ' \t\r') <> '' THEN 'ok'
+                  ELSE 'blank_header' END AS verdict""",
     )
 
 

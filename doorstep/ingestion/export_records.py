@@ -1,8 +1,8 @@
 """Parsing and validating the records of the shop exports.
 
-Spark's CSV reader can't do this job: the files are values in a column, each has its own column
-order, and every bad field must be reported with its record number. So records are split with SQL
-expressions, and one general check applies the declared rules of all feeds in a single pass.
+Real files come from Spark's CSV reader. It can't read files that are values in a column, so those
+are split with SQL expressions. From there on both are rows of cells, and one general check applies
+the declared rules of all feeds in a single pass.
 """
 
 import json
@@ -19,7 +19,8 @@ from doorstep.functions.sql import evaluated_once, literal, named, one_of
 from doorstep.ingestion import export_files
 from doorstep.ingestion.feeds import DOUBLE, FEEDS, INT, TIMESTAMP, fields_of
 from doorstep.operators.joins import lookup
-from doorstep.sources.scratch import new_folder
+from doorstep.sources.exports import read_records
+from doorstep.sources.scratch import materialize, new_folder
 from doorstep.sources.tables import Partitioning, Table
 
 _FIELD_TYPE = """
@@ -46,6 +47,10 @@ _FAILED_CHECK = f"""
 
 _FILE_ROWS = "files"
 _RECORDS_PER_CHUNK = 1000
+_ABOUT_FILE = ("file_path", "drop_id", "feed", "verdict")
+_POSITIONS = f"""
+    IF(header IS NULL, NULL, transform({_FIELDS}, field -> int(array_position(header, field.name))))
+    AS positions"""
 
 
 class ParsedExports:
@@ -73,7 +78,7 @@ class ParsedExports:
         Args:
             strict: Raise ``DataQualityError`` if there is any failure.
         """
-        failures = _field_failures(self._rows)
+        failures = _flagged_cells(self._rows, _FAILED_CHECK)
         keyed = [feed for feed, fields in self._fields.items() if any(f.unique for f in fields)]
         if keyed:
             failures = failures.unionByName(_repeated_values(self._table.read(keyed)))
@@ -131,52 +136,61 @@ def _split_records(audited: DataFrame, feeds: Collection[str]) -> DataFrame:
     ``cells`` holds a record's fields in declared order. ``positions`` tells where each declared
     column stands in the file, from 1, and is 0 for a missing one.
     """
-    text = f"IF(verdict = 'ok' AND {one_of('feed', feeds)}, string(file_bytes), NULL)"
-    about_file = ["file_path", "drop_id", "feed", "verdict"]
-    texts = audited.selectExpr(*about_file, f"{evaluated_once(text)} AS text")
-    headed = texts.selectExpr("*", f"{evaluated_once(parsing.csv_header('text'))} AS header")
-    positions = f"transform({_FIELDS}, field -> int(array_position(header, field.name)))"
-    located = headed.selectExpr(
-        *about_file, "text", f"IF(header IS NULL, NULL, {positions}) AS positions"
+    is_parsed = f"verdict = 'ok' AND {one_of('feed', feeds)}"
+    split = _split_values if "file_bytes" in audited.columns else _split_real_files
+    return split(audited, is_parsed).selectExpr(
+        *_ABOUT_FILE,
+        "positions",
+        "record_number",
+        "transform(positions, position -> nullif(get(fields, position - 1), '')) AS cells",
     )
+
+
+def _split_values(audited: DataFrame, is_parsed: str) -> DataFrame:
+    text = f"IF({is_parsed}, string(file_bytes), NULL)"
+    texts = audited.selectExpr(*_ABOUT_FILE, f"{evaluated_once(text)} AS text")
+    headed = texts.selectExpr("*", f"{evaluated_once(parsing.csv_header('text'))} AS header")
     lines = f"coalesce({parsing.csv_records('text')}, array(''))"
-    records = located.selectExpr(
+    records = headed.selectExpr(*_ABOUT_FILE, "text", _POSITIONS).selectExpr(
         "* EXCEPT (text)", f"posexplode({lines}) AS (record_number, record)"
     )
     # Finding record ends is all that must happen in the task that holds the file. The rest of a
     # large file's work is spread in chunks.
     spread = records.repartition("file_path", F.expr(f"record_number DIV {_RECORDS_PER_CHUNK}"))
-    split = spread.selectExpr("*", f"{evaluated_once(parsing.csv_fields('record'))} AS fields")
-    return split.selectExpr(
-        "* EXCEPT (record, fields)",
-        "transform(positions, position -> nullif(get(fields, position - 1), '')) AS cells",
-    )
+    return spread.selectExpr("*", f"{evaluated_once(parsing.csv_fields('record'))} AS fields")
+
 
+def _split_real_files(audited: DataFrame, is_parsed: str) -> DataFrame:
+    records = materialize(read_records(audited.where(is_parsed)), "export_lines")
+    starts = records.groupBy("file_key").agg(*named(header_place="min(place)"))
+    header = f"IF({is_parsed}, {parsing.csv_header('first_line || chr(10)')}, NULL)"
+    headed = audited.selectExpr("*", f"{evaluated_once(header)} AS header")
+    files = headed.selectExpr(*_ABOUT_FILE, "file_key", _POSITIONS)
+    numbered = lookup(records, files.join(starts, "file_key"), "file_key").selectExpr(
+        "*", "place - header_place AS record_number"
+    )
+    file_rows = files.selectExpr("*", "0L AS record_number")
+    return numbered.where("record_number > 0").unionByName(file_rows, allowMissingColumns=True)
 
-def _cells(records: DataFrame) -> DataFrame:
-    """One row per record and declared field, with the field's ``value``."""
-    parsed = records.where("positions IS NOT NULL")
-    fields = parsed.selectExpr("*", f"posexplode({_FIELDS}) AS (index, field)")
-    return fields.selectExpr("*", "field.name AS column_name", "cells[index] AS value")
 
+def _flagged_cells(records: DataFrame, check: str) -> DataFrame:
+    """The cells for which a SQL expression on ``field``, ``index`` and ``value`` names a check.
 
-def _as_failures(cells: DataFrame, check: str) -> DataFrame:
-    return cells.selectExpr(
+    All cells are judged within their row, and only the flagged ones become rows themselves.
+    """
+    judged = f"""
+        transform({_FIELDS}, (field, index) -> transform(array(cells[index]), value ->
+            struct(field.name AS column_name, {check} AS check_name, value AS failure_value))[0])"""
+    return records.where("positions IS NOT NULL").selectExpr(
         "file_path",
         "bigint(record_number) AS record_number",
-        "column_name",
-        f"{check} AS check_name",
-        "value AS failure_value",
+        f"inline(filter({judged}, cell -> cell.check_name IS NOT NULL))",
     )
 
 
-def _field_failures(records: DataFrame) -> DataFrame:
-    return _as_failures(_cells(records), _FAILED_CHECK).where("check_name IS NOT NULL")
-
-
 def _repeated_values(records: DataFrame) -> DataFrame:
-    keys = _cells(records).where("field.unique AND record_number > 0 AND value IS NOT NULL")
-    suspects = _as_failures(keys, "'unique'")
+    is_key = "field.unique AND record_number > 0 AND value IS NOT NULL"
+    suspects = _flagged_cells(records, f"IF({is_key}, 'unique', NULL)")
     same_value = ["failure_value", "file_path", "column_name"]
     repeated = suspects.groupBy(*same_value).count().where("count > 1")
     return lookup(suspects, repeated, *same_value, how="left_semi")

@@ -7,8 +7,12 @@ stands.
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.sql import named
+from doorstep.ingestion.feeds import fields_of
 from doorstep.ingestion.landing import landing_table
+from doorstep.operators.frames import union_all
 from doorstep.operators.joins import lookup
+from doorstep.sources.files import Folder
+from doorstep.sources.raw import SCHEMAS, read_table_or_empty
 
 
 def _from_latest_drop(rows: DataFrame, key: str) -> DataFrame:
@@ -17,11 +21,6 @@ def _from_latest_drop(rows: DataFrame, key: str) -> DataFrame:
     return latest.selectExpr(key, "latest.*")
 
 
-def _items_of_latest_drop(items: DataFrame) -> DataFrame:
-    latest = items.groupBy("order_id").agg(*named(drop_id="max(drop_id)"))
-    return lookup(items, latest, "order_id", "drop_id", how="left_semi")
-
-
 def _as_rosters(drivers: DataFrame) -> DataFrame:
     return drivers.withColumnsRenamed({"driver_name": "full_name", "home_zone_id": "zone_id"})
 
@@ -29,7 +28,7 @@ def _as_rosters(drivers: DataFrame) -> DataFrame:
 # Each raw table that ingestion can supply: its source, its landing table and how to reshape that.
 LANDED_TABLES = {
     "shop_orders": ("shop", "orders", lambda rows: _from_latest_drop(rows, "order_id")),
-    "order_items": ("shop", "order_items", _items_of_latest_drop),
+    "order_items": ("shop", "order_items", lambda rows: rows),
     "shop_customers": ("shop", "customers", lambda rows: _from_latest_drop(rows, "customer_id")),
     "geo_points": ("shop", "geolocation", lambda rows: rows),
     "driver_rosters": ("fleet", "drivers", _as_rosters),
@@ -40,4 +39,37 @@ LANDED_TABLES = {
 def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """The raw table ``name``, from what ingestion has landed in the folder ``landing``."""
     source_name, table_name, reshape = LANDED_TABLES[name]
-    return reshape(landing_table(spark, landing, source_name, table_name).read()).drop("drop_id")
+    rows = _read(spark, landing, source_name, table_name, f"drop_id bigint, {SCHEMAS[name]}")
+    return reshape(rows).drop("drop_id")
+
+
+def read_landed_feed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    """Every landed record of a shop feed, with its ``drop_id``."""
+    columns = ", ".join(f"{field.name} {field.data_type}" for field in fields_of(feed))
+    return _read(spark, landing, "shop", feed, f"drop_id bigint, {columns}")
+
+
+def latest_order_items(spark: SparkSession, landing: str) -> DataFrame:
+    """Each order's items in the latest drop that has any, so that totals count none twice."""
+    items = read_landed_feed(spark, landing, "order_items")
+    latest = items.groupBy("order_id").agg(*named(drop_id="max(drop_id)"))
+    return lookup(items, latest, "order_id", "drop_id", how="left_semi")
+
+
+def read_weather(spark: SparkSession, data_dir: str, landing: str | None) -> DataFrame:
+    """All landed weather: the raw table, continued by the runs landed in the folder ``landing``.
+
+    Either part may be missing. The raw table is read where it lies rather than copied. Once runs
+    have been landed, its rows are those with a null ``fetch_run_id``.
+    """
+    delivered = read_table_or_empty(spark, data_dir, "weather_daily")
+    fetched = landing and landing_table(spark, landing, "weather", "weather_daily")
+    return union_all([delivered, fetched.read()]) if fetched and fetched.exists else delivered
+
+
+def _read(
+    spark: SparkSession, landing: str, source_name: str, table_name: str, schema: str
+) -> DataFrame:
+    """A table whose loads brought no rows is empty. One that was never loaded is an error."""
+    table = landing_table(spark, landing, source_name, table_name)
+    return table.read_or_empty(schema) if Folder(spark, table.path).has("data") else table.read()

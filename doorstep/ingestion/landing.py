@@ -10,13 +10,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.errors import EmptyWriteError
-from doorstep.ingestion.ledger import Ledger, utc_now
+from doorstep.ingestion.ledger import STALE_AFTER_MINUTES, Ledger, utc_now
 from doorstep.operators.frames import constant_rows
 from doorstep.operators.joins import lookup
 from doorstep.sources.files import Folder
 from doorstep.sources.raw import SCHEMAS
 from doorstep.sources.scratch import new_folder
-from doorstep.sources.tables import Table
+from doorstep.sources.tables import Notes, Table
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +37,20 @@ class LandingArea:
     """A target folder with landing tables, their CSV caches, rejected rows and the run ledger.
 
     Without a ``target`` it is a new working folder. An unusable target fails here, before any
-    source is read.
+    source is read. Another load that has run for ``lock_minutes`` is taken to have crashed, so set
+    that above the longest load.
     """
 
-    def __init__(self, spark: SparkSession, target: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str | None = None,
+        lock_minutes: float = STALE_AFTER_MINUTES,
+    ):
         self.spark = spark
         self.target = str(target or new_folder(spark, "landing"))
         Folder(spark, self.target).check_writable()
-        self.ledger = Ledger(spark, f"{self.target}/ledger")
+        self.ledger = Ledger(spark, f"{self.target}/ledger", lock_minutes)
 
     def table(self, source_name: str, table_name: str) -> Table:
         """A landing table."""
@@ -97,23 +103,32 @@ class Load:
         """The rows landed so far in each table."""
         return {name: self._ends.get(name, {}).get("row_count", 0) for name in self._run_ids}
 
-    def land(self, table_name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Write a landing table, all or nothing.
+    def kept_notes(self, table_name: str) -> Notes:
+        """The notes on the rows that this load leaves in a table. A full refresh leaves none."""
+        is_append = self._mode is LoadMode.APPEND
+        return self._area.table(self._source_name, table_name).notes if is_append else {}
+
+    def land(
+        self, table_name: str, rows: DataFrame, keys: Sequence[str] = (), notes: Notes | None = None
+    ) -> bool:
+        """Write a landing table and its notes, all or nothing, and tell whether that happened.
 
         A full refresh that brings no rows leaves the table as it is and counts as failed. An append
         skips rows whose ``keys`` have been landed before, so it is safe to repeat.
         """
         table = self._area.table(self._source_name, table_name)
         if self._mode is LoadMode.APPEND:
-            if table.exists:
+            if table.exists and keys:
                 rows = lookup(rows, table.read().select(*keys).distinct(), *keys, how="left_anti")
-            self.succeed(table_name, table.append(rows))
-            return
+            self.succeed(table_name, table.append(rows, notes=notes))
+            return True
         try:
-            self.succeed(table_name, table.replace(rows, allow_empty=False))
+            self.succeed(table_name, table.replace(rows, notes=notes, allow_empty=False))
         except EmptyWriteError as error:
             log.warning("%s", error)
             self._ends[table_name] = _failure(error)
+            return False
+        return True
 
     def succeed(self, table_name: str, row_count: int) -> None:
         """Note that a table has been written."""

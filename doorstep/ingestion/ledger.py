@@ -62,9 +62,10 @@ class Ledger:
     folded into their run on reading, and for good by the next ``upsert``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, lock_minutes: float = STALE_AFTER_MINUTES):
         self._spark = spark
         self._path = path
+        self._lock_minutes = lock_minutes
         self._one_thread_at_a_time = Lock()
 
     def runs(self) -> DataFrame:
@@ -85,7 +86,7 @@ class Ledger:
 
         def claim(table: Table) -> None:
             if table.exists:
-                _check_locks(table.read(), source_name, table_names)
+                _check_locks(table.read(), source_name, table_names, self._lock_minutes)
             table.append(_as_runs(messages))
 
         self._update(claim)
@@ -120,9 +121,11 @@ def _upsert(table: Table, messages: DataFrame) -> None:
     table.replace(_fold_runs(runs.unionByName(table.read()) if table.exists else runs))
 
 
-def _check_locks(stored: DataFrame, source_name: str, table_names: Collection[str]) -> None:
+def _check_locks(
+    stored: DataFrame, source_name: str, table_names: Collection[str], lock_minutes: float
+) -> None:
     wanted = f"source_name = {literal(source_name)} AND {one_of('table_name', table_names)}"
-    for run in lock_status(_fold_runs(stored.where(wanted)), utc_now()).collect():
+    for run in lock_status(_fold_runs(stored.where(wanted)), utc_now(), lock_minutes).collect():
         load = f"{source_name}.{run.table_name}, begun at {run.started_at} UTC"
         if run.lock_state == "locked":
             raise LoadInProgressError(f"The load of {load}, is still running")

@@ -4,21 +4,25 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from doorstep.ingestion import fleet
 from doorstep.ingestion.export_records import ParsedExports
 from doorstep.ingestion.feeds import FEEDS
+from doorstep.ingestion.landed import read_weather
 from doorstep.ingestion.landing import LandingArea, LoadMode
 from doorstep.operators.frames import constant_rows
 from doorstep.session import run_together
-from doorstep.sources.raw import read_as_delivered, read_exports, read_table_or_empty
+from doorstep.sources.exports import read_exports
+from doorstep.sources.raw import read_as_delivered
 from doorstep.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _SUMMARY_SCHEMA = "source_name string, table_name string, landed_rows bigint, zone_count bigint"
+_REPORTS = "outcome_reports"
 
 
 @dataclass(frozen=True)
@@ -35,8 +39,11 @@ def ingest_exports(
     """Land the valid files of all complete drops, one table per feed.
 
     All failed checks go to the quarantine table ``export_failures``, and the feeds that a drop
-    lacks to ``missing_feeds``. An append leaves out the drops that a table already has.
+    lacks to ``missing_feeds``. The outcomes of each run are stored, and a table notes with its rows
+    which of those reports it has followed. An append leaves out the files that they show as loaded,
+    so a file that was repaired since is landed, and no other twice.
     """
+    report = f"export_outcomes/{uuid4().hex}"
     with area.loading("shop", list(FEEDS), mode) as load:
         parsed = ParsedExports(files)
 
@@ -44,7 +51,9 @@ def ingest_exports(
             failures = area.quarantine("export_failures")
             if count := failures.replace(parsed.failures()):
                 log.warning("%d check(s) failed in the exports; see %s", count, failures.path)
-            return materialize(parsed.outcomes(failures.read()), "export_outcomes")
+            judged = parsed.outcomes(failures.read())
+            judged.write.parquet(area.checkpoint_path(report))
+            return area.spark.read.schema(judged.schema).parquet(area.checkpoint_path(report))
 
         def report_missing_feeds() -> None:
             missing = area.quarantine("missing_feeds")
@@ -54,7 +63,13 @@ def ingest_exports(
         outcomes, _ = run_together(area.spark, judge_files, report_missing_feeds)
 
         def land(feed: str) -> None:
-            load.land(feed, parsed.loaded_rows(feed, outcomes), keys=["drop_id"])
+            earlier, verdicts = load.kept_notes(feed).get(_REPORTS, []), outcomes
+            if earlier:
+                reports = area.spark.read.parquet(*map(area.checkpoint_path, earlier))
+                landed = reports.where("outcome = 'loaded'").replace("loaded", "landed", "outcome")
+                verdicts = outcomes.unionByName(landed)
+            rows = parsed.loaded_rows(feed, verdicts)
+            load.land(feed, rows, notes={_REPORTS: [*earlier, report]})
 
         run_together(area.spark, *(partial(land, feed) for feed in FEEDS))
     return Ingested(outcomes, load.row_counts)
@@ -89,7 +104,7 @@ def ingest_all(
     """
     spark = area.spark
     shop = ingest_exports(read_exports(spark, data_dir), area, shop_mode)
-    weather = read_table_or_empty(spark, data_dir, "weather_daily").selectExpr(
+    weather = read_weather(spark, data_dir, area.target).selectExpr(
         "'weather' AS source_name",
         "'weather_daily' AS table_name",
         "count(*) AS landed_rows",
@@ -116,10 +131,10 @@ def _ingest_checked(
         verdicts = materialize(checked, name)
         accepted = verdicts.where("is_accepted").drop(*fleet.VERDICT_COLUMNS)
         rejected = verdicts.where("NOT is_accepted").drop("is_accepted")
-        run_together(
-            area.spark,
-            lambda: area.quarantine(name).replace(rejected),
-            lambda: area.cache(name).replace(accepted),
-            lambda: load.land(name, accepted, keys),
-        )
+
+        def land_and_cache() -> None:
+            if load.land(name, accepted, keys):
+                area.cache(name).replace(accepted)
+
+        run_together(area.spark, lambda: area.quarantine(name).replace(rejected), land_and_cache)
     return Ingested(verdicts, load.row_counts)

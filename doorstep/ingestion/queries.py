@@ -1,9 +1,9 @@
 """Entry points that check or land the raw inputs in ``data_dir``.
 
-Those that write do so below ``target``, or in a new working folder.
+Those that write do so below ``target``, or in a new working folder. They refuse a table whose last
+load began less than ``lock_minutes`` ago and hasn't ended.
 """
 
-import logging
 from datetime import datetime
 from functools import partial
 
@@ -24,9 +24,8 @@ from doorstep.ingestion.landing import LandingArea, LoadMode
 from doorstep.operators.frames import spread, union_all
 from doorstep.plans.models import Models
 from doorstep.session import run_together
-from doorstep.sources.raw import read_as_delivered, read_exports, read_table, read_table_or_empty
-
-log = logging.getLogger(__name__)
+from doorstep.sources.exports import read_exports
+from doorstep.sources.raw import read_as_delivered, read_table
 
 # The moment at which the delivered history of loads ends.
 END_OF_LOAD_HISTORY = datetime(2019, 1, 1)
@@ -38,31 +37,44 @@ def ingestion_run(
     target: str | None = None,
     shop_mode: LoadMode = LoadMode.FULL_REFRESH,
     fleet_mode: LoadMode = LoadMode.FULL_REFRESH,
+    lock_minutes: float = ledger.STALE_AFTER_MINUTES,
 ) -> DataFrame:
     """Land shop exports, the driver roster and delivery attempts; sum up the landing tables."""
-    return loads.ingest_all(data_dir, LandingArea(spark, target), shop_mode, fleet_mode)
+    area = LandingArea(spark, target, lock_minutes)
+    return loads.ingest_all(data_dir, area, shop_mode, fleet_mode)
 
 
-def ingest_source_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_source_files(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    lock_minutes: float = ledger.STALE_AFTER_MINUTES,
+) -> DataFrame:
     """Check, parse, validate and land the nine CSV feeds; tell what became of each file."""
-    area = LandingArea(spark, target)
+    area = LandingArea(spark, target, lock_minutes)
     return loads.ingest_exports(read_exports(spark, data_dir), area).verdicts
 
 
 def ingest_driver_roster(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    lock_minutes: float = ledger.STALE_AFTER_MINUTES,
 ) -> DataFrame:
     """Validate, cache and land the newest roster; tell which rules each driver breaks."""
-    area = LandingArea(spark, target)
+    area = LandingArea(spark, target, lock_minutes)
     ingested = loads.ingest_roster(read_as_delivered(spark, data_dir, "driver_rosters"), area)
     return ingested.verdicts.drop("snapshot_at")
 
 
 def ingest_delivery_attempts(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    lock_minutes: float = ledger.STALE_AFTER_MINUTES,
 ) -> DataFrame:
     """Validate, cache and land the attempt feed; tell which rules each attempt breaks."""
-    area = LandingArea(spark, target)
+    area = LandingArea(spark, target, lock_minutes)
     ingested = loads.ingest_attempts(read_as_delivered(spark, data_dir, "delivery_attempts"), area)
     return ingested.verdicts.selectExpr(
         "attempt_id", "order_id", "attempt_number", "attempt_status", *VERDICT_COLUMNS
@@ -74,19 +86,16 @@ def ingest_weather_runs(
     data_dir: str,
     target: str | None = None,
     max_runs: int | None = None,
+    lock_minutes: float = ledger.STALE_AFTER_MINUTES,
 ) -> DataFrame:
     """Land the fetch runs not yet handled, each whole or not at all; return the landed weather.
 
     A scheduled job can limit its work with ``max_runs``. The next call goes on from there.
     """
-    area = LandingArea(spark, target)
+    area = LandingArea(spark, target, lock_minutes)
     responses = read_table(spark, data_dir, "weather_responses")
-    work_remains = weather_runs.land_next_runs(responses, area, max_runs)
-    if work_remains and max_runs is None:
-        # That call only finished the slice in which an earlier one had stopped.
-        work_remains = weather_runs.land_next_runs(responses, area)
-    log.info("More fetch runs are waiting" if work_remains else "All fetch runs are handled")
-    return weather_runs.landed_runs(area)
+    weather_runs.land_runs(responses, area, max_runs)
+    return weather_runs.landed_runs(area).drop("loaded_at")
 
 
 def raw_cache_round_trip(
@@ -151,10 +160,14 @@ def weather_fetch_plan(
     data_dir: str,
     zones_per_batch: int = weather_runs.ZONES_PER_BATCH,
     batches_per_run: int = weather_runs.BATCHES_PER_RUN,
+    weather_landing: str | None = None,
 ) -> DataFrame:
-    """Plan the rest of the weather fetch: zones not yet landed, in batches and scheduled runs."""
-    zones = Models(spark, data_dir).zone_centroids
-    landed = read_table_or_empty(spark, data_dir, "weather_daily")
+    """Plan the rest of the weather fetch: zones not yet landed, in batches and scheduled runs.
+
+    The runs landed in ``weather_landing``, the target of ``ingest_weather_runs``, count too.
+    """
+    models = Models(spark, data_dir, weather_landing=weather_landing)
+    zones, landed = models.zone_centroids, models.raw("weather_daily")
     return weather_runs.fetch_plan(zones, landed, zones_per_batch, batches_per_run)
 
 

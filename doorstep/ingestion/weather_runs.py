@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from doorstep.domain import WEATHER_PROVIDER
-from doorstep.functions.sql import literal
+from doorstep.functions.sql import literal, named
 from doorstep.ingestion import weather_responses, weather_rules
 from doorstep.ingestion.landing import LandingArea, LoadMode
 from doorstep.operators.frames import spread
@@ -24,7 +24,7 @@ BATCHES_PER_RUN = 8
 _SOURCE, _TABLE = "weather", "weather_daily"
 _LANDED_SCHEMA = """
     fetch_run_id bigint, zone_id string, weather_date date, temp_avg_c double, temp_min_c double,
-    temp_max_c double, precipitation_mm double, provider string"""
+    temp_max_c double, precipitation_mm double, provider string, loaded_at timestamp_ntz"""
 
 
 def fetch_plan(
@@ -48,6 +48,15 @@ def fetch_plan(
     )
 
 
+def land_runs(responses: DataFrame, area: LandingArea, max_runs: int | None = None) -> None:
+    """Land all fetch runs that are due, or up to ``max_runs``, and report whether more remain."""
+    work_remains = land_next_runs(responses, area, max_runs)
+    if work_remains and max_runs is None:
+        # That call only finished the slice in which an earlier one had stopped.
+        work_remains = land_next_runs(responses, area)
+    log.info("More fetch runs are waiting" if work_remains else "All fetch runs are handled")
+
+
 def land_next_runs(responses: DataFrame, area: LandingArea, max_runs: int | None = None) -> bool:
     """Land up to ``max_runs`` fetch runs that haven't been handled yet; tell whether more remain.
 
@@ -55,7 +64,7 @@ def land_next_runs(responses: DataFrame, area: LandingArea, max_runs: int | None
     slice are written to the checkpoint before work on them begins. After a stop the same slice is
     done again, and each table skips it if it has it already, so no run is lost or doubled.
 
-    A run is handled once, so it must be complete when it first appears among the responses.
+    A run that has gained responses since it was handled is judged anew, and its rows are replaced.
     """
     if max_runs is not None and max_runs < 1:
         raise ValueError(f"max_runs must be at least 1, not {max_runs}")
@@ -66,9 +75,11 @@ def land_next_runs(responses: DataFrame, area: LandingArea, max_runs: int | None
     if max_runs:
         wanted = wanted.orderBy("fetch_run_id").limit(max_runs)
     claimed = claims.append_once(wanted.selectExpr("*", f"{number} AS slice"), "claimed", number)
-    if claimed or is_resumed:
-        runs = claims.read().where(f"slice = {number}")
-        _land_slice(_responses_of(responses, runs), area, number)
+    runs = claims.read().where(f"slice = {number}")
+    if claimed or is_resumed and not runs.isEmpty():
+        redone = runs.where("is_redone")
+        is_redo = number > 1 and not redone.isEmpty()
+        _land_slice(_responses_of(responses, runs), area, number, redone if is_redo else None)
     claims.annotate({"finished": number})
     may_be_more = is_resumed or claimed == max_runs
     return may_be_more and not _unclaimed_runs(responses, claims).isEmpty()
@@ -80,8 +91,13 @@ def landed_runs(area: LandingArea) -> DataFrame:
 
 
 def _unclaimed_runs(responses: DataFrame, claims: Table) -> DataFrame:
-    runs = responses.selectExpr("fetch_run_id").distinct()
-    return lookup(runs, claims.read(), "fetch_run_id", how="left_anti") if claims.exists else runs
+    """The runs that have more ``responses`` than when they were last claimed, if they ever were."""
+    runs = responses.groupBy("fetch_run_id").agg(*named(responses="count(*)"))
+    if not claims.exists:
+        return runs.selectExpr("*", "false AS is_redone")
+    seen = claims.read().groupBy("fetch_run_id").agg(*named(seen="max(responses)"))
+    grown = lookup(runs, seen, "fetch_run_id").where("responses > coalesce(seen, 0)")
+    return grown.selectExpr(*runs.columns, "seen IS NOT NULL AS is_redone")
 
 
 def _responses_of(responses: DataFrame, runs: DataFrame) -> DataFrame:
@@ -91,20 +107,31 @@ def _responses_of(responses: DataFrame, runs: DataFrame) -> DataFrame:
     return lookup(spread(nearby), runs, "fetch_run_id", how="left_semi")
 
 
-def _land_slice(responses: DataFrame, area: LandingArea, number: int) -> None:
+def _land_slice(
+    responses: DataFrame, area: LandingArea, number: int, redone: DataFrame | None
+) -> None:
+    def add_once(table: Table, rows: DataFrame) -> int:
+        if redone is None or table.notes.get("slice", number) >= number:
+            return table.append_once(rows, "slice", number)
+        others = lookup(table.read(), redone, "fetch_run_id", how="left_anti")
+        table.replace(others.unionByName(rows), notes={"slice": number})
+        return rows.count()
+
     with area.loading(_SOURCE, [_TABLE], LoadMode.APPEND) as load:
-        fetched = weather_responses.days(weather_responses.check(responses)).selectExpr(
-            "* EXCEPT (response_id)", f"{literal(WEATHER_PROVIDER)} AS provider"
+        fetched = weather_responses.days(
+            weather_responses.check(responses),
+            f"{literal(WEATHER_PROVIDER)} AS provider",
+            "fetched_at AS loaded_at",
         )
-        days = materialize(fetched, "fetched_weather")
+        days = materialize(fetched.drop("response_id"), "fetched_weather")
         quarantine = area.quarantine(_TABLE)
-        if count := quarantine.append_once(weather_rules.run_failures(days), "slice", number):
+        if count := add_once(quarantine, weather_rules.run_failures(days)):
             log.warning("%d check(s) failed in the fetched weather; see %s", count, quarantine.path)
         refused = quarantine.read().selectExpr("fetch_run_id").distinct()
         accepted = lookup(days, refused, "fetch_run_id", how="left_anti")
         row_count, _ = run_together(
             area.spark,
-            lambda: area.table(_SOURCE, _TABLE).append_once(accepted, "slice", number),
-            lambda: area.cache("fetched_weather").append_once(accepted, "slice", number),
+            lambda: add_once(area.table(_SOURCE, _TABLE), accepted),
+            lambda: add_once(area.cache("fetched_weather"), accepted),
         )
         load.succeed(_TABLE, row_count)

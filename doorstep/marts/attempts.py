@@ -25,7 +25,7 @@ ATTEMPT_COUNTS = {
 # The columns that depend on the order's other attempts, and so change when it gains one.
 ORDER_FLAGS = ("is_final_attempt", "order_attempts")
 
-FACT_COLUMNS = (
+_OWN_COLUMNS = (
     "attempt_id",
     "order_id",
     "driver_id",
@@ -33,6 +33,9 @@ FACT_COLUMNS = (
     "attempt_number",
     "attempt_timestamp",
     "attempt_status",
+)
+FACT_COLUMNS = (
+    *_OWN_COLUMNS,
     "attempt_date_key",
     "zone_key",
     "weather_key",
@@ -83,23 +86,44 @@ def with_keys(
     versions: DataFrame,
     calendar: DateRange,
 ) -> DataFrame:
-    """Staged attempts as fact rows, with the order flags if they bring them.
+    """Staged attempts as fact rows, with the order flags and reason key if they bring them.
 
     A key is null where its dimension has no row; no attempt is dropped for that.
     """
+    if "failed_reason_key" not in attempts.columns:
+        reason_key = f"IF({HAS_KNOWN_REASON}, {surrogate_key('failed_reason_id')}, NULL)"
+        attempts = attempts.selectExpr("*", f"{reason_key} AS failed_reason_key")
     rows = with_weather(attempts, weather, "attempt_timestamp", "true AS has_weather")
     rows = with_driver_version(rows, versions, "driver_key", "version_number", "home_zone_id")
     rows = with_zone(rows, zones, "zone_key").selectExpr(
         "*",
         f"{date_key('attempt_timestamp', calendar)} AS attempt_date_key",
         f"IF(has_weather, {weather_key('zone_id', 'attempt_timestamp')}, NULL) AS weather_key",
-        f"IF({HAS_KNOWN_REASON}, {surrogate_key('failed_reason_id')}, NULL) AS failed_reason_key",
         "attempt_number = 1 AS is_first_attempt",
         "home_zone_id = zone_id AS is_home_zone_driver",
     )
     return rows.selectExpr(*(name for name in FACT_COLUMNS if name in rows.columns))
 
 
+def outdated(
+    fact: DataFrame, zones: DataFrame, weather: DataFrame, versions: DataFrame
+) -> DataFrame:
+    """The stored attempts that ``with_keys`` would now give other keys, without their old ones.
+
+    Zones and weather only grow, so just the attempts that lack such a key are looked up there.
+    """
+    keyless = fact.where("weather_key IS NULL OR zone_key IS NULL")
+    keyless = with_weather(keyless, weather, "attempt_timestamp", "true AS has_weather")
+    gaining = with_zone(keyless, zones, "true AS has_zone").where(
+        "weather_key IS NULL AND has_weather OR zone_key IS NULL AND has_zone"
+    )
+    moved = with_driver_version(fact, versions, "version_number AS due", "home_zone_id").where(
+        "NOT (version_number <=> due AND is_home_zone_driver <=> (home_zone_id = zone_id))"
+    )
+    kept = [*_OWN_COLUMNS, "failed_reason_key", *ORDER_FLAGS]
+    return gaining.select(*kept).union(moved.select(*kept)).distinct()
+
+
 def failed_reason_bridge(attempts: DataFrame) -> DataFrame:
     """One row per order and catalogued reason for which an attempt of it failed.
 

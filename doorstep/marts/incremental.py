@@ -1,50 +1,83 @@
 """Bringing stored tables up to date without rebuilding them.
 
-Each update is one write to a ``Table``. A stop leaves the old table, and an update that is run
-again changes no stored value.
+Each update is one write to a ``Table``. A stop leaves the old table, and an update that finds
+nothing to change doesn't write to it.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from doorstep.domain import CALLED_OFF_STATUSES
-from doorstep.functions.sql import literal, one_of
+from doorstep.functions.keys import date_of_key, day_number
+from doorstep.functions.sql import named, one_of
 from doorstep.marts import attempts as attempt_mart
 from doorstep.marts import drivers
-from doorstep.operators.frames import union_all
+from doorstep.operators.frames import observed, union_all
 from doorstep.operators.joins import lookup, narrow
+from doorstep.settings import Period
 from doorstep.sources.scratch import materialize
-from doorstep.sources.tables import OPEN, Partitioning, Table
+from doorstep.sources.tables import OPEN, UNDATED, Partitioning, Table
+
+log = logging.getLogger(__name__)
 
 ToFactRows = Callable[[DataFrame], DataFrame]
 
 ORDER_IS_OPEN = f"delivered_date_key IS NULL AND NOT {one_of('order_status', CALLED_OFF_STATUSES)}"
 
-# Closed orders and closed versions never change again, so updates only ever add to them.
-ORDER_PARTITIONS = Partitioning.open_or_closed(ORDER_IS_OPEN)
+# Closed versions change only if a roster comes late, so most updates just add to them.
 HISTORY_PARTITIONS = Partitioning.open_or_closed("valid_to IS NULL")
 
-_LATEST_ROSTER = "latest_roster"
+_ROSTER_BATCH = "roster_batch"
+
+
+def order_partitions(period: Period) -> Partitioning:
+    """By period of purchase, with the open orders apart, since closed ones never change again."""
+    by_purchase = Partitioning.by_period(date_of_key("purchase_date_key"), period)
+    return by_purchase.with_open_apart(ORDER_IS_OPEN)
 
 
 def merge_rosters(history: Table, rosters: DataFrame) -> None:
-    """Apply staged rosters to a driver history that is stored with ``HISTORY_PARTITIONS``.
+    """Apply staged rosters, in any order, to a history that is stored with ``HISTORY_PARTITIONS``.
 
-    Rosters older than the latest one applied are skipped, since history isn't rewritten.
+    Every roster row is first added to a journal beside the history. That tells which rows are new,
+    and lets the history of a driver with a late row be worked out again from all their rows.
     """
-    if applied := history.notes.get(_LATEST_ROSTER):
-        rosters = rosters.where(f"snapshot_at >= TIMESTAMP_NTZ {literal(applied)}")
-    (latest,) = rosters.selectExpr("string(max(snapshot_at))").first()
-    versions = drivers.history(rosters, history.read([OPEN]) if history.exists else None)
-    history.rewrite([OPEN], versions, notes={_LATEST_ROSTER: latest or applied})
+    journal = Table(history.spark, f"{history.path}_rosters")
+    latest, applied = _add_to_journal(journal, rosters), history.notes.get(_ROSTER_BATCH, 0)
+    if latest == applied:
+        return
+    rows, notes = journal.read(), {_ROSTER_BATCH: latest}
+    if not history.exists:
+        history.replace(drivers.history(rows), notes=notes)
+        return
+    is_pending = f"batch > {applied}"
+    goes_back = f"""
+        min(snapshot_at) FILTER (WHERE {is_pending})
+        < max(snapshot_at) FILTER (WHERE NOT {is_pending})"""
+    judged = rows.groupBy("driver_id").agg(*named(is_late=goes_back))
+    late, count = _store_counted(judged.where("is_late"), "late_drivers")
+
+    def of_others(table: DataFrame) -> DataFrame:
+        return lookup(table, late, "driver_id", how="left_anti") if count else table
+
+    versions = drivers.history(of_others(rows.where(is_pending)), of_others(history.read([OPEN])))
+    if not count:
+        history.rewrite([OPEN], versions, notes=notes)
+        return
+    log.warning("Late roster rows: the history of %d driver(s) is worked out anew", count)
+    redone = drivers.history(lookup(rows, late, "driver_id", how="left_semi"))
+    closed = of_others(history.read().where("valid_to IS NOT NULL"))
+    history.replace(union_all([versions, redone, closed]), notes=notes)
 
 
 def merge_orders(fact: Table, orders: DataFrame, to_fact_rows: ToFactRows) -> DataFrame:
-    """Upsert staged orders into an order fact that is stored with ``ORDER_PARTITIONS``.
+    """Upsert staged orders into an order fact that is stored with ``order_partitions``.
 
     Unseen orders are inserted and open ones replaced. Closed ones are left alone, and are dropped
-    before ``to_fact_rows`` does its lookups.
+    before ``to_fact_rows`` does its lookups. They are looked for only in the periods of purchase
+    of the given orders, so moving a closed order to another period takes a rebuild.
 
     Returns:
         The ``order_id`` and ``merge_action`` of the orders that were inserted or updated.
@@ -52,11 +85,21 @@ def merge_orders(fact: Table, orders: DataFrame, to_fact_rows: ToFactRows) -> Da
     if not fact.exists:
         fact.replace(to_fact_rows(orders))
         return orders.selectExpr("order_id", "'inserted' AS merge_action")
-    stored = fact.read().selectExpr("order_id", f"{ORDER_IS_OPEN} AS was_open")
+    as_if_closed = orders.selectExpr(
+        "*", f"{day_number('purchased_at')} AS purchase_date_key", "0 AS delivered_date_key"
+    )
+    open_partitions = [name for name in fact.partitions if name.endswith(OPEN)]
+    nearby = fact.read([*fact.partitions_of(as_if_closed), UNDATED, *open_partitions])
+    stored = nearby.selectExpr("order_id", f"{ORDER_IS_OPEN} AS was_open")
     offered = orders.join(narrow(stored, "order_id", orders), "order_id", "left")
-    due = materialize(offered.where("was_open IS NOT FALSE"), "orders")
-    not_offered = fact.read([OPEN]).join(orders, "order_id", "left_anti")
-    fact.rewrite([OPEN], to_fact_rows(due.drop("was_open")).unionByName(not_offered))
+    due, count = _store_counted(offered.where("was_open IS NOT FALSE"), "orders")
+    if count:
+        current = fact.read(open_partitions)
+        fresh = to_fact_rows(due.drop("was_open"))
+        changed, count = _store_counted(fresh.exceptAll(current), "changed_orders")
+        if count:
+            outdated = fact.partitions_of(current.join(changed, "order_id", "left_semi"))
+            fact.upsert(changed, ["order_id"], outdated)
     return due.selectExpr("order_id", "IF(was_open, 'updated', 'inserted') AS merge_action")
 
 
@@ -75,7 +118,9 @@ def add_attempts(fact: Table, attempts: DataFrame, to_fact_rows: ToFactRows) ->
         return attempts.selectExpr("attempt_id", "'inserted' AS load_action")
     stored = fact.read().drop(*attempt_mart.ORDER_FLAGS)
     known = narrow(stored, "attempt_id", attempts)
-    unseen = materialize(attempts.join(known, "attempt_id", "left_anti"), "unseen_attempts")
+    unseen, count = _store_counted(attempts.join(known, "attempt_id", "left_anti"), "attempts")
+    if not count:
+        return unseen.selectExpr("attempt_id", "'inserted' AS load_action")
     grown = unseen.select("order_id").distinct()
     siblings = lookup(narrow(stored, "order_id", unseen), grown, "order_id", how="left_semi")
     inserted = to_fact_rows(unseen).selectExpr("*", "'inserted' AS load_action")
@@ -86,3 +131,29 @@ def add_attempts(fact: Table, attempts: DataFrame, to_fact_rows: ToFactRows) ->
     outdated = fact.partitions_of(changed.where("load_action = 'updated'"))
     fact.upsert(changed.selectExpr(*attempt_mart.FACT_COLUMNS), ["attempt_id"], outdated)
     return changed.selectExpr("attempt_id", "load_action")
+
+
+def renew_attempt_keys(fact: Table, outdated: DataFrame, to_fact_rows: ToFactRows) -> None:
+    """Look up the keys of some stored attempts again, because their dimensions have changed."""
+    attempts, count = _store_counted(outdated, "outdated_attempts")
+    if count:
+        log.info("%d stored attempt(s) get new keys", count)
+        fact.upsert(to_fact_rows(attempts), ["attempt_id"], fact.partitions_of(attempts))
+
+
+def _add_to_journal(journal: Table, rosters: DataFrame) -> int:
+    """Append the rows that the journal lacks as one batch, and give the latest batch's number."""
+    latest = journal.notes.get(_ROSTER_BATCH, 0)
+    if latest:
+        unseen = lookup(rosters, journal.read(), "driver_id", "snapshot_at", how="left_anti")
+        rosters, count = _store_counted(unseen, "rosters")
+        if not count:
+            return latest
+    batch = latest + 1
+    journal.append_once(rosters.selectExpr("*", f"{batch} AS batch"), _ROSTER_BATCH, batch)
+    return batch
+
+
+def _store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    rows, seen = observed(rows, count="count(*)")
+    return materialize(rows, label), seen.get["count"]

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.marts.orders import LIFECYCLE_COLUMNS
 from doorstep.plans import updates
 from doorstep.plans.models import Models
-from doorstep.plans.warehouse import Warehouse
+from doorstep.plans.warehouse import Warehouse, open_for_update
+from doorstep.settings import DEFAULT_SETTINGS, Period
 
 DEFAULT_CUTOFF = datetime(2018, 6, 1)
 
@@ -90,13 +91,29 @@ def order_lifecycle_as_of(
     return models.order_fact_of(models.stage_orders, cutoff)
 
 
-def order_fact_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def order_fact_merge(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    period: Period = DEFAULT_SETTINGS.period,
+) -> DataFrame:
     """Update the stored order fact: refresh open orders, insert new ones, keep closed ones."""
-    return updates.update_order_fact(Warehouse(spark, data_dir, target))
+    return updates.update_order_fact(open_for_update(spark, data_dir, target, period))
 
 
 def attempt_fact_incremental(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    period: Period = DEFAULT_SETTINGS.period,
 ) -> DataFrame:
-    """Add unseen attempts to the stored fact, and correct the flags of orders that gained some."""
-    return updates.update_attempt_fact(Warehouse(spark, data_dir, target))
+    """Add unseen attempts to the stored fact, and correct the flags of orders that gained some.
+
+    In a built warehouse the keys come from its stored dimensions, until a refresh renews those.
+    """
+    warehouse = open_for_update(spark, data_dir, target, period)
+    dimensions = ("dim_zone", "stage_weather", "dim_driver")
+    is_built = all(warehouse.table(name).exists for name in dimensions)
+    if is_built:
+        warehouse.reuse(*dimensions)
+    return updates.update_attempt_fact(warehouse, renew_keys=not is_built)

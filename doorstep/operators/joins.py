@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # About 50 MB of ids.
 MAX_BROADCAST_KEYS = 1_000_000
-# Narrowing pays only for a table with this many times the files of the rows it is joined to.
-FAR_LARGER = 16
+# Narrowing pays only for a table with this many times the bytes of the rows it is joined to.
+FAR_LARGER = 4
 
 
 def lookup(
@@ -58,8 +58,14 @@ def narrow(table: DataFrame, key: str, rows: DataFrame, value: str | None = None
     Args:
         value: The expression on ``rows`` that ``key`` is joined to, if it has another name.
     """
-    is_far_larger = len(table.inputFiles()) > FAR_LARGER * max(len(rows.inputFiles()), 1)
+    is_far_larger = _input_bytes(table) > FAR_LARGER * _input_bytes(rows)
     if not is_far_larger or rows.count() > MAX_BROADCAST_KEYS:
         return table
     wanted = rows.selectExpr(f"{value or key} AS {key}").distinct()
     return table.join(F.broadcast(wanted), key, "left_semi")
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files that a plan reads, as Spark noted it when it listed them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from doorstep.functions.sql import named
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
-    """Each key's row with the greatest ``moment``. Rows that tie on it must be copies.
+def latest_rows(rows: DataFrame, keys: Sequence[str], moment: str, *then_by: str) -> DataFrame:
+    """Each key's row with the greatest ``moment`` and ``then_by``. Rows that tie must be copies.
 
     Columns are picked one by one, so those that the caller doesn't use are never read.
     """
     others = [name for name in rows.columns if name not in (*keys, moment)]
-    picks = {name: f"max_by({name}, {moment})" for name in others} | {moment: f"max({moment})"}
+    order = f"struct({moment}, {', '.join(then_by)})" if then_by else moment
+    picks = {name: f"max_by({name}, {order})" for name in others} | {moment: f"max({moment})"}
     return rows.groupBy(*keys).agg(*named(**picks))
 
 

@@ -1,11 +1,13 @@
 """The build of the whole star schema: seeds, history, intermediate tables, marts and checks."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.sql import literal
+from doorstep.marts.dimensions import weather_of_facts
 from doorstep.operators.frames import constant_rows, observed, union_all
 from doorstep.plans import seeds
 from doorstep.plans.updates import update_attempt_fact, update_driver_history, update_order_fact
@@ -46,13 +48,21 @@ def build_marts(warehouse: Warehouse, *, merge_facts: bool = False) -> None:
         return [partial(warehouse.store, name) for name in names]
 
     def zones() -> None:
-        seeds.store_zone_and_zip_seeds(warehouse)
+        seeds.ensure_zone_and_zip_seeds(warehouse)
         warehouse.store("dim_zone")
 
     def calendar() -> None:
         seeds.store_calendar_seeds(warehouse)
         warehouse.store("dim_date")
 
+    def merged_facts() -> None:
+        merges = (partial(update, warehouse) for update in (update_order_fact, update_attempt_fact))
+        run_together(spark, *merges)
+        warehouse.dim_weather_for_bi = weather_of_facts(
+            warehouse.dim_weather, warehouse.fact_order_lifecycle, warehouse.fact_delivery_attempts
+        )
+        warehouse.store("dim_weather_for_bi")
+
     def deliveries() -> None:
         run_together(
             spark,
@@ -64,14 +74,36 @@ def build_marts(warehouse: Warehouse, *, merge_facts: bool = False) -> None:
             spark,
             *store("order_lifecycle", "dim_weather", "dim_driver", "bridge_order_failed_reason"),
         )
-        facts = store("fact_order_lifecycle", "fact_delivery_attempts")
-        if merge_facts:
-            facts = [partial(update_order_fact, warehouse), partial(update_attempt_fact, warehouse)]
-        run_together(spark, *facts, *store("fact_driver_daily", "dim_weather_for_bi"))
+        rebuilt = store("fact_order_lifecycle", "fact_delivery_attempts", "dim_weather_for_bi")
+        facts = [merged_facts] if merge_facts else rebuilt
+        run_together(spark, *facts, *store("fact_driver_daily"))
 
     run_together(spark, deliveries, calendar, *store("dim_failed_reason"))
 
 
+def refresh_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Update all marts, or build those that are missing, and tell what each had and has now."""
+    stored = {name: warehouse.table(name).read_or_empty("nothing int") for name in MART_KEYS}
+    before = row_counts(stored).toDF("table_name", "rows_before")
+    build_warehouse(warehouse, merge_facts=True)
+    after = row_counts({name: warehouse[name] for name in MART_KEYS}, "weather", "driver")
+    return before.join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
+def row_counts(tables: Mapping[str, DataFrame], *dimensions: str) -> DataFrame:
+    """Each table's rows, and those with a key to each dimension; null if it has no such column."""
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        keyed = []
+        for dimension in dimensions:
+            keys = ", ".join(key for key in rows.columns if key.endswith(f"{dimension}_key"))
+            count = f"count(coalesce({keys}))" if keys else "bigint(NULL)"
+            keyed.append(f"{count} AS rows_with_{dimension}")
+        return rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count", *keyed)
+
+    return union_all(counted(name, rows) for name, rows in tables.items())
+
+
 def open_or_build_marts(spark: SparkSession, source: str) -> Warehouse:
     """The warehouse in ``source``; for raw tables, one that is built now in a working folder."""
     models = open_models(spark, source)

@@ -7,7 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.demand import impact, special_days
-from doorstep.ingestion.landed import LANDED_TABLES, read_landed
+from doorstep.errors import MissingTableError
+from doorstep.ingestion import landed
 from doorstep.marts import attempts, dimensions, drivers, orders
 from doorstep.operators.joins import lookup, narrow
 from doorstep.session import run_together
@@ -34,6 +35,7 @@ class Models:
 
     Nothing runs until a result is used, and a job reads only the raw tables that its models need.
     With ``landing``, the target of an ingestion run, shop and fleet data come from there instead.
+    Weather that was fetched and landed there, or in ``weather_landing``, continues the raw table.
     """
 
     def __init__(
@@ -42,11 +44,15 @@ class Models:
         data_dir: str,
         settings: Settings = DEFAULT_SETTINGS,
         landing: str | None = None,
+        weather_landing: str | None = None,
     ):
         self.spark = spark
         self.data_dir = str(data_dir)
         self.settings = settings
         self.landing = landing and str(landing)
+        self.weather_landing = str(weather_landing) if weather_landing else self.landing
+        # Staging models whose raw tables a job leaves alone, and so neither offers nor tests.
+        self.unread: set[str] = set()
         self._computed: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -54,10 +60,18 @@ class Models:
 
     def raw(self, name: str) -> DataFrame:
         """One of the raw tables."""
-        if self.landing and name in LANDED_TABLES:
-            return read_landed(self.spark, self.landing, name)
+        if name == "weather_daily":
+            return landed.read_weather(self.spark, self.data_dir, self.weather_landing)
+        if self.landing and name in landed.LANDED_TABLES:
+            return landed.read_landed(self.spark, self.landing, name)
         return read_table(self.spark, self.data_dir, name)
 
+    def landed_feed(self, feed: str) -> DataFrame:
+        """Every landed record of a shop feed."""
+        if not self.landing:
+            raise MissingTableError(f"The feed {feed} has no raw table; give a landing folder")
+        return landed.read_landed_feed(self.spark, self.landing, feed)
+
     def use(self, name: str, stored: DataFrame) -> DataFrame:
         """Let stored rows be the model ``name`` in all plans that are made from now on."""
         for served in (name, *_STANDS_IN_FOR.get(name, ())):
@@ -65,6 +79,10 @@ class Models:
             self._computed.add(served)
         return stored
 
+    def is_computed(self, name: str) -> bool:
+        """Whether stored rows serve as the model ``name``."""
+        return name in self._computed
+
     def keep(self, *names: str) -> None:
         """Compute models now, unless that has happened, because several steps will read them."""
 
@@ -121,6 +139,29 @@ class Models:
     def stage_weather(self) -> DataFrame:
         return weather.zone_days(self.raw("weather_daily"))
 
+    # Staging of the feeds that only a landing folder has
+
+    @cached_property
+    def stage_payments(self) -> DataFrame:
+        return shop.payments(self.landed_feed("payments"))
+
+    @cached_property
+    def stage_reviews(self) -> DataFrame:
+        return self.landed_feed("reviews")
+
+    @cached_property
+    def stage_sellers(self) -> DataFrame:
+        return shop.sellers(self.landed_feed("sellers"))
+
+    @cached_property
+    def stage_category_names(self) -> DataFrame:
+        return self.landed_feed("categories")
+
+    @cached_property
+    def stage_products(self) -> DataFrame:
+        categories = shop.categories(self.stage_category_names)
+        return shop.products(self.landed_feed("products"), categories)
+
     # Zone seeds
 
     @cached_property
@@ -170,6 +211,9 @@ class Models:
 
     @cached_property
     def order_item_totals(self) -> DataFrame:
+        if self.landing:
+            latest = landed.latest_order_items(self.spark, self.landing)
+            return orders.item_totals(shop.order_items(latest))
         return orders.item_totals(self.stage_order_items)
 
     @cached_property
@@ -190,13 +234,7 @@ class Models:
 
     @cached_property
     def order_lifecycle(self) -> DataFrame:
-        return orders.lifecycle(
-            orders.as_of(self.stage_orders, cutoff=None),
-            self.order_item_totals,
-            self.stage_customers,
-            self.zip_zone_map,
-            self.stage_weather,
-        )
+        return self.lifecycle_as_of(cutoff=None)
 
     @cached_property
     def order_fact_core(self) -> DataFrame:
@@ -208,7 +246,11 @@ class Models:
 
     @cached_property
     def rated_weather(self) -> DataFrame:
-        return dimensions.rate_weather(self.stage_weather)
+        if "stage_weather" in self._computed:
+            return dimensions.rate_weather(self.stage_weather)
+        # One shuffle by zone serves both the choice among loads and the rating.
+        by_zone = self.raw("weather_daily").repartition("zone_id")
+        return dimensions.rate_weather(weather.zone_days(by_zone))
 
     @cached_property
     def driver_history(self) -> DataFrame:
@@ -266,6 +308,22 @@ class Models:
 
     # Models of a part of the input, as drill-downs and incremental loads need them
 
+    def attempt_columns(self, *columns: str) -> DataFrame:
+        """Some columns of the staged attempts. Copies are removed without reading the others."""
+        if "stage_attempts" in self._computed:
+            return self.stage_attempts.select(*columns)
+        return self.raw("delivery_attempts").select("attempt_id", *columns).distinct()
+
+    def lifecycle_as_of(self, cutoff: datetime | None) -> DataFrame:
+        """The lifecycles of all orders, as they stand or as they stood at a cutoff."""
+        return orders.lifecycle(
+            orders.as_of(self.stage_orders, cutoff),
+            self.order_item_totals,
+            self.stage_customers,
+            self.zip_zone_map,
+            self.stage_weather,
+        )
+
     def rated_weather_of(self, zones: DataFrame) -> DataFrame:
         """The rated weather of some zones. Other zones' rows are dropped before any work."""
         is_stored = "rated_weather" in self._computed
@@ -286,6 +344,7 @@ class Models:
 
     def attempt_fact_of(self, staged: DataFrame) -> DataFrame:
         """The fact rows of some staged attempts."""
+        days = narrow(self.stage_weather, "weather_date", staged, attempts.ATTEMPT_DATE)
         return attempts.with_keys(
-            staged, self.dim_zone, self.stage_weather, self.driver_versions, self.settings.calendar
+            staged, self.dim_zone, days, self.driver_versions, self.settings.calendar
         )

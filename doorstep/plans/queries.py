@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.plans import build
-from doorstep.plans.warehouse import Warehouse
+from doorstep.ingestion.landing import LandingArea
+from doorstep.ingestion.ledger import STALE_AFTER_MINUTES
+from doorstep.plans import build, chains
+from doorstep.plans.warehouse import Warehouse, open_for_update
 from doorstep.settings import DEFAULT_SETTINGS, DateRange, Period, Settings
 
 
@@ -16,17 +18,54 @@ def warehouse_build(
     period: Period = DEFAULT_SETTINGS.period,
     landing: str | None = None,
     merge_facts: bool = False,
+    weather_landing: str | None = None,
 ) -> DataFrame:
     """Build, store and check the whole star schema; count each mart's rows and keys.
 
-    With ``landing``, shop and fleet data come from that target of an ingestion run. With
+    With ``landing``, shop and fleet data come from that target of an ingestion run. Fetched weather
+    that was landed there, or in ``weather_landing``, continues the raw weather table. With
     ``merge_facts``, the stored order and attempt facts are updated instead of replaced.
     """
     settings = Settings(calendar, clean_window, period)
-    warehouse = Warehouse(spark, data_dir, target, settings, landing)
+    warehouse = Warehouse(spark, data_dir, target, settings, landing, weather_landing)
     return build.build_warehouse(warehouse, merge_facts=merge_facts)
 
 
+def warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    period: Period = DEFAULT_SETTINGS.period,
+) -> DataFrame:
+    """Bring a warehouse up to date, or build it if the target is empty; tell how each mart grew.
+
+    An update keeps the stored zones, zips and settings. Closed orders stay as they are, while old
+    attempts get the keys of weather and rosters that came late.
+    """
+    return build.refresh_warehouse(open_for_update(spark, data_dir, target, period))
+
+
+def exports_to_marts(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    lock_minutes: float = STALE_AFTER_MINUTES,
+) -> DataFrame:
+    """Land exports, fleet feeds and fetched weather, and build the star schema on them."""
+    return chains.land_and_build(data_dir, LandingArea(spark, target, lock_minutes))
+
+
+def weather_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    max_runs: int | None = None,
+    lock_minutes: float = STALE_AFTER_MINUTES,
+) -> DataFrame:
+    """Land fetched weather, rate it anew and plan the next fetch; tell what each zone gained."""
+    return chains.backfill_weather(open_for_update(spark, data_dir, target), max_runs, lock_minutes)
+
+
 def mart_schema_report(spark: SparkSession, source: str) -> DataFrame:
     """List the columns and types that dashboards will find in each stored mart.
 

@@ -35,6 +35,12 @@ def store_zone_and_zip_seeds(warehouse: Warehouse) -> None:
     grid.check_zip_map(zip_map, zones)
 
 
+def ensure_zone_and_zip_seeds(warehouse: Warehouse) -> None:
+    """Write the zones and the zip map, unless the warehouse already works with stored ones."""
+    if not all(map(warehouse.is_computed, ("zone_centroids", "zip_zone_map"))):
+        store_zone_and_zip_seeds(warehouse)
+
+
 def store_hexagon_seeds(warehouse: Warehouse, resolution: int) -> DataFrame:
     """Write hexagonal zones and their zip map from one scan; return the zones with zip counts.
 

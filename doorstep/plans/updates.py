@@ -1,8 +1,11 @@
 """Updating one stored table of a warehouse from the raw tables as they are now."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from doorstep.marts import incremental
+from doorstep.marts import attempts, incremental, orders
+from doorstep.plans.seeds import ensure_zone_and_zip_seeds
 from doorstep.plans.warehouse import Warehouse
 from doorstep.sources.raw import stream_table
 from doorstep.streaming.batches import FILES_PER_BATCH
@@ -19,24 +22,39 @@ def update_driver_history(warehouse: Warehouse) -> DataFrame:
 def update_order_fact(warehouse: Warehouse) -> DataFrame:
     """Merge the orders into the stored fact, and return it with each row's ``merge_action``."""
     table = warehouse.table("fact_order_lifecycle")
-    actions = incremental.merge_orders(table, warehouse.stage_orders, warehouse.order_fact_of)
+    if warehouse.is_computed("order_lifecycle"):
+        with_keys = partial(orders.fact, calendar=warehouse.settings.calendar)
+        actions = incremental.merge_orders(table, warehouse.order_lifecycle, with_keys)
+    else:
+        ensure_zone_and_zip_seeds(warehouse)
+        actions = incremental.merge_orders(table, warehouse.stage_orders, warehouse.order_fact_of)
     stored = warehouse.use("fact_order_lifecycle", table.read())
     return stored.join(actions, "order_id", "left").fillna({"merge_action": "kept"})
 
 
 def stream_order_fact(warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge the order files not yet read into the stored fact, batch by batch, and return it."""
-    warehouse.keep("zip_zone_map", "order_item_totals", "stage_weather")
+    ensure_zone_and_zip_seeds(warehouse)
     table = warehouse.table("fact_order_lifecycle")
-    orders = stream_table(warehouse.spark, warehouse.data_dir, "shop_orders", files_per_batch)
+    records = stream_table(warehouse.spark, warehouse.data_dir, "shop_orders", files_per_batch)
     checkpoint = f"{warehouse.target}/streams/order_fact/checkpoint"
-    merge_order_fact(orders, table, warehouse.order_fact_of, checkpoint).awaitTermination()
+    merge_order_fact(records, table, warehouse.order_fact_of, checkpoint).awaitTermination()
     return warehouse.use("fact_order_lifecycle", table.read())
 
 
-def update_attempt_fact(warehouse: Warehouse) -> DataFrame:
-    """Add unseen attempts to the stored fact, and return it with each row's ``load_action``."""
+def update_attempt_fact(warehouse: Warehouse, *, renew_keys: bool = True) -> DataFrame:
+    """Add unseen attempts to the stored fact, and return it with each row's ``load_action``.
+
+    Args:
+        renew_keys: First bring the stored keys up to weather, zones and rosters that came since.
+    """
+    ensure_zone_and_zip_seeds(warehouse)
     table = warehouse.table("fact_delivery_attempts")
+    if renew_keys and table.exists:
+        outdated = attempts.outdated(
+            table.read(), warehouse.dim_zone, warehouse.stage_weather, warehouse.driver_versions
+        )
+        incremental.renew_attempt_keys(table, outdated, warehouse.attempt_fact_of)
     actions = incremental.add_attempts(table, warehouse.stage_attempts, warehouse.attempt_fact_of)
     stored = warehouse.use("fact_delivery_attempts", table.read())
     return stored.join(actions, "attempt_id", "left").fillna({"load_action": "kept"})

@@ -1,14 +1,21 @@
 """Models that have a place to be stored in."""
 
+from dataclasses import replace
+from functools import cached_property
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.functions.keys import date_of_key
+from doorstep.functions.sql import literal
 from doorstep.marts import incremental
 from doorstep.marts.attempts import ATTEMPT_DATE
 from doorstep.plans.models import Models
 from doorstep.settings import DEFAULT_SETTINGS, DateRange, Period, Settings
 from doorstep.sources.files import Folder
 from doorstep.sources.scratch import new_folder
-from doorstep.sources.tables import Partitioning, Table
+from doorstep.sources.tables import Notes, Partitioning, Table
+from doorstep.zones import grid
 
 STAGING_VIEWS = (
     "stage_orders",
@@ -19,6 +26,21 @@ STAGING_VIEWS = (
     "stage_attempts",
     "stage_weather",
 )
+# Offered only by a warehouse that is built on landed exports.
+FEED_VIEWS = (
+    "stage_payments",
+    "stage_reviews",
+    "stage_products",
+    "stage_sellers",
+    "stage_category_names",
+)
+
+# The date by whose period each fact is partitioned.
+FACT_DATES = {
+    "fact_order_lifecycle": date_of_key("purchase_date_key"),
+    "fact_delivery_attempts": ATTEMPT_DATE,
+    "fact_driver_daily": date_of_key("date_key"),
+}
 
 # Every mart with the columns that identify its rows.
 MART_KEYS = {
@@ -60,18 +82,44 @@ class Warehouse(Models):
         target: str | None = None,
         settings: Settings = DEFAULT_SETTINGS,
         landing: str | None = None,
+        weather_landing: str | None = None,
     ):
-        super().__init__(spark, data_dir, settings, landing)
+        super().__init__(spark, data_dir, settings, landing, weather_landing)
         self.target = str(target or new_folder(spark, "warehouse"))
+        self._zip_seed: Table | None = None
+
+    @cached_property
+    def zip_zone_map(self) -> DataFrame:
+        """People may edit a seed, so one that is reused is checked as it is read."""
+        if self._zip_seed is None:
+            return super().zip_zone_map
+        zip_map = self._zip_seed.read()
+        grid.check_zip_map(zip_map, self.zone_centroids)
+        return zip_map.distinct()
+
+    def reuse(self, *names: str) -> Self:
+        """Take those of these models that an earlier job has stored as they are."""
+        for name in names:
+            table = self.table(name)
+            if table.exists and name == "zip_zone_map":
+                self._zip_seed = table
+                self._computed.add(name)
+            elif table.exists:
+                self.use(name, table.read())
+        return self
 
     def table(self, name: str) -> Table:
         """Where a model is stored."""
         if name in LAYERS["seeds"]:
             return self.seed_table(name)
+        period = self.settings.period
+        driver_days = Partitioning.by_period(FACT_DATES["fact_driver_daily"], period)
         partitioning = {
             "driver_history": incremental.HISTORY_PARTITIONS,
-            "fact_order_lifecycle": incremental.ORDER_PARTITIONS,
-            "fact_delivery_attempts": Partitioning.by_period(ATTEMPT_DATE, self.settings.period),
+            "fact_order_lifecycle": incremental.order_partitions(period),
+            "fact_delivery_attempts": Partitioning.by_period(ATTEMPT_DATE, period),
+            # Its many idle days are made in even tasks, and needn't pass through a shuffle.
+            "fact_driver_daily": replace(driver_days, gather=False),
         }.get(name)
         path = f"{self.target}/{_LAYER_OF[name]}/{name}"
         return Table(self.spark, path, partitioning=partitioning)
@@ -90,17 +138,29 @@ class Warehouse(Models):
         table.replace(self[name])
         return self.use(name, table.read())
 
+    def fact_within(self, name: str, days: DateRange) -> DataFrame:
+        """A stored fact's rows of some days, by ``FACT_DATES``. Other periods aren't opened."""
+        first = self.settings.period.start(literal(days.first))
+        in_periods = f"period_start BETWEEN {first} AND {literal(days.last)}"
+        rows = self.table(name).read_with_period().where(in_periods).drop("period_start")
+        return rows.where(days.contains(FACT_DATES[name]))
+
     def create_views(self) -> None:
-        """Offer staging and all stored models to Spark SQL, as temporary views of the same name."""
-        for name in {*STAGING_VIEWS, *_LAYER_OF}:
+        """Offer staging and all stored models to Spark SQL, as temporary views of the same name.
+
+        Each fact has a second view, ``<name>_by_period``, with its partitions as ``period_start``.
+        """
+        staging = {*STAGING_VIEWS, *(FEED_VIEWS if self.landing else ())} - self.unread
+        for name in {*staging, *_LAYER_OF}:
             self[name].createOrReplaceTempView(name)
+        for name in FACT_DATES:
+            self.table(name).read_with_period().createOrReplaceTempView(f"{name}_by_period")
 
     def record_build(self, summary: DataFrame) -> DataFrame:
         """Store a finished build's summary, with what ``open_models`` needs to reopen it."""
         record = Table(self.spark, f"{self.target}/{_BUILD_RECORD}")
-        notes = {
-            "data_dir": Folder(self.spark, self.data_dir).uri,
-            "landing": self.landing and Folder(self.spark, self.landing).uri,
+        sources = {name: getattr(self, name) for name in ("data_dir", "landing", "weather_landing")}
+        notes = {name: path and Folder(self.spark, path).uri for name, path in sources.items()} | {
             "period": self.settings.period,
             "calendar": str(self.settings.calendar),
             "clean_window": str(self.settings.clean_window),
@@ -118,9 +178,30 @@ def open_models(spark: SparkSession, source: str) -> Models:
     notes = Table(spark, f"{source}/{_BUILD_RECORD}").notes
     if not notes:
         return Models(spark, source)
-    calendar, clean_window = (DateRange.parse(notes[name]) for name in ("calendar", "clean_window"))
-    settings = Settings(calendar, clean_window, Period(notes["period"]))
-    warehouse = Warehouse(spark, notes["data_dir"], source, settings, notes["landing"])
-    for name in _LAYER_OF:
-        warehouse.use(name, warehouse.table(name).read())
+    landings = notes["landing"], notes.get("weather_landing")
+    warehouse = Warehouse(spark, notes["data_dir"], source, _settings(notes), *landings)
+    return warehouse.reuse(*_LAYER_OF)
+
+
+def open_for_update(
+    spark: SparkSession, data_dir: str, target: str | None, period: Period = DEFAULT_SETTINGS.period
+) -> Warehouse:
+    """A target that may hold earlier results, to be brought up to the raw tables in ``data_dir``.
+
+    Stored zones and zips are reused, so the coordinates aren't read. If a build has finished there,
+    its settings and landing folders hold, and ``period`` is ignored. Fetched weather is otherwise
+    looked for in the target itself.
+    """
+    target = target or new_folder(spark, "warehouse")
+    notes = Table(spark, f"{target}/{_BUILD_RECORD}").notes
+    settings = _settings(notes) if notes else Settings(period=period)
+    landings = notes.get("landing"), notes.get("weather_landing") or target
+    warehouse = Warehouse(spark, data_dir, target, settings, *landings)
+    if warehouse.reuse("zone_centroids", "zip_zone_map").is_computed("zip_zone_map"):
+        warehouse.unread.add("stage_geolocation")
     return warehouse
+
+
+def _settings(notes: Notes) -> Settings:
+    calendar, clean_window = (DateRange.parse(notes[name]) for name in ("calendar", "clean_window"))
+    return Settings(calendar, clean_window, Period(notes["period"]))

@@ -5,6 +5,7 @@ from doorstep.domain import (
     DRIVER_STATUSES,
     IMPACT_TIERS,
     ORDER_STATUSES,
+    PAYMENT_TYPES,
     REASON_CATEGORIES,
     VEHICLE_TYPES,
 )
@@ -40,6 +41,28 @@ STAGING_TESTS = (
     Unique("stage_attempts", "attempt_id"),
     AcceptedValues("stage_attempts", "failed_reason_id", tuple(REASON_CATEGORIES)),
     Relationship("stage_attempts", "driver_id", "stage_drivers", "driver_id"),
+    NotNull("stage_customers", "customer_id"),
+    NotNull("stage_geolocation", "zip_code_prefix"),
+    Unique("stage_geolocation", "zip_code_prefix"),
+    NotNull("stage_weather", "zone_id"),
+    NotNull("stage_weather", "weather_date"),
+    Unique("stage_weather", "weather_date", together_with=("zone_id",)),
+)
+
+# The same for the feeds that only landed exports have. A key repeats where drops overlap.
+FEED_TESTS = (
+    NotNull("stage_payments", "order_id"),
+    AcceptedValues("stage_payments", "payment_type", PAYMENT_TYPES),
+    Relationship("stage_payments", "order_id", "stage_orders", "order_id", severity="warn"),
+    NotNull("stage_reviews", "review_id"),
+    NotNull("stage_reviews", "order_id"),
+    InRange("stage_reviews", "review_score", 1, 5),
+    NotNull("stage_products", "product_id"),
+    Unique("stage_products", "product_id"),
+    NotNull("stage_sellers", "seller_id"),
+    Unique("stage_sellers", "seller_id"),
+    NotNull("stage_category_names", "product_category_name"),
+    Unique("stage_category_names", "product_category_name"),
 )
 
 # These run with every build. Most of them show how much dirt the sources let through.
@@ -105,7 +128,7 @@ STAR_SCHEMA_TESTS = (
 
 def declared_test(name: str) -> ModelTest:
     """The first declared test of that ``name``."""
-    for test in (*MODEL_TESTS, *STAGING_TESTS, *STAR_SCHEMA_TESTS):
+    for test in (*MODEL_TESTS, *STAGING_TESTS, *FEED_TESTS, *STAR_SCHEMA_TESTS):
         if test.name == name:
             return test
     raise DoorstepError(f"No test {name!r} is declared; names look like {MODEL_TESTS[0].name!r}")

@@ -8,7 +8,7 @@ from typing import ClassVar, Literal, Protocol
 
 from pyspark.sql import DataFrame
 
-from doorstep.functions.sql import Value, literal, one_of
+from doorstep.functions.sql import Value, literal, named, one_of
 from doorstep.operators.frames import union_all
 from doorstep.operators.joins import lookup
 
@@ -44,10 +44,6 @@ class ModelTest(ABC):
     def offenders(self, models: Catalog) -> DataFrame:
         """One row for each failure."""
 
-    def failures(self, models: Catalog) -> DataFrame:
-        """A single row with the number of ``failures``."""
-        return self.offenders(models).selectExpr("count(*) AS failures")
-
     def _rows_with_values(self, models: Catalog) -> DataFrame:
         return models[self.model].where(f"({self.where}) AND {self.column} IS NOT NULL")
 
@@ -73,17 +69,8 @@ class Relationship(ModelTest):
     parent_column: str
 
     def offenders(self, models: Catalog) -> DataFrame:
-        return self._without_parent(self._rows_with_values(models), models)
-
-    def failures(self, models: Catalog) -> DataFrame:
-        # A key repeats over many rows, so it is counted first and looked up once.
-        per_value = self._rows_with_values(models).groupBy(self.column).count()
-        orphans = self._without_parent(per_value, models)
-        return orphans.selectExpr("coalesce(sum(count), 0) AS failures")
-
-    def _without_parent(self, rows: DataFrame, models: Catalog) -> DataFrame:
         known = models[self.parent].selectExpr(f"{self.parent_column} AS {self.column}")
-        return lookup(rows, known, self.column, how="left_anti")
+        return lookup(self._rows_with_values(models), known, self.column, how="left_anti")
 
 
 @dataclass(frozen=True)
@@ -154,14 +141,46 @@ class Expression(RowTest):
 
 def report(tests: Iterable[ModelTest], models: Catalog) -> DataFrame:
     """One row per test, with its ``failures`` and a ``test_status`` of pass, warn or error."""
-    results, row_tests = [], defaultdict(list)
+    key_tests, row_tests = [], defaultdict(list)
     for test in tests:
         if isinstance(test, RowTest):
             row_tests[test.model].append(_result(test, f"count_if({test.is_offender})"))
         else:
-            results.append(_as_rows(test.failures(models), [_result(test, "failures")]))
-    results += [_as_rows(models[model], counts) for model, counts in row_tests.items()]
-    return union_all(results)
+            key_tests.append(test)
+    results = [_as_rows(models[model], counts) for model, counts in row_tests.items()]
+    return union_all([*results, _key_results(key_tests, models)] if key_tests else results)
+
+
+def _key_results(tests: Sequence[Unique | Relationship], models: Catalog) -> DataFrame:
+    """All tests of keys share one scan of each model and one grouping by test and value.
+
+    Each task counts its own values first, so a key that repeats over many rows is shuffled once.
+    """
+    values, results = defaultdict(list), []
+    for number, test in enumerate(tests):
+        value, failures = f"string({test.column})", "orphans"
+        if isinstance(test, Relationship):
+            values[test.parent].append(f"{number}, string({test.parent_column}), true")
+        else:
+            failures = "repeats"
+            if test.together_with:
+                value = f"to_json(struct({test.column}, {', '.join(test.together_with)}))"
+        is_tested = f"({test.where}) AND {test.column} IS NOT NULL"
+        values[test.model].append(f"{number}, IF({is_tested}, {value}, NULL), false")
+        results.append(_result(test, f"coalesce(max(IF(test = {number}, {failures}, 0)), 0)"))
+    stacks = (
+        models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (test, value, is_parent)")
+        for model, own in values.items()
+    )
+    per_test = (
+        union_all(stacks)
+        .where("value IS NOT NULL")
+        .groupBy("test", "value")
+        .agg(*named(uses="count_if(NOT is_parent)", is_known="bool_or(is_parent)"))
+        .groupBy("test")
+        .agg(*named(repeats="count_if(uses > 1)", orphans="sum(IF(is_known, 0, uses))"))
+    )
+    return _as_rows(per_test, results)
 
 
 def _result(test: ModelTest, failures: str) -> str:

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.plans.build import open_or_build_marts
 from doorstep.plans.warehouse import open_models
-from doorstep.quality import attempts, drivers, model_tests, orders, suite
-from doorstep.quality.declarations import STAGING_TESTS, STAR_SCHEMA_TESTS, declared_test
+from doorstep.quality import attempts, drivers, orders, suite
+from doorstep.quality.declarations import declared_test
 from doorstep.sources.scratch import materialize
 from doorstep.staging.weather import heavy_rain_days
 
 
 def staging_test_report(spark: SparkSession, source: str) -> DataFrame:
     """Test the keys, value lists and links of the staged sources, before anything is built."""
-    return model_tests.report(STAGING_TESTS, open_models(spark, source))
+    return suite.staging_tests(open_models(spark, source))
 
 
 def model_test_report(spark: SparkSession, source: str) -> DataFrame:
@@ -38,7 +38,7 @@ def model_test_offenders(
 
 def star_schema_integrity(spark: SparkSession, source: str) -> DataFrame:
     """Verify that every dimension key is unique and that every key in a fact has its row."""
-    return model_tests.report(STAR_SCHEMA_TESTS, open_or_build_marts(spark, source))
+    return suite.star_schema_tests(open_or_build_marts(spark, source))
 
 
 def order_fact_assertions(

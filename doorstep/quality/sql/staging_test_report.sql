@@ -1,6 +1,25 @@
 -- The failures of each test of the staged sources.
 -- uses: stage_orders stage_order_items stage_customers stage_drivers stage_attempts
+-- uses: stage_geolocation stage_weather
 WITH results(test_kind, model_name, column_name, failures) AS (
+    SELECT 'not_null', 'stage_customers', 'customer_id', count(*)
+    FROM stage_customers WHERE customer_id IS NULL
+    UNION ALL
+    SELECT 'not_null', 'stage_geolocation', 'zip_code_prefix', count(*)
+    FROM stage_geolocation WHERE zip_code_prefix IS NULL
+    UNION ALL
+    SELECT 'unique', 'stage_geolocation', 'zip_code_prefix', count(*)
+    FROM (SELECT 1 FROM stage_geolocation GROUP BY zip_code_prefix HAVING count(*) > 1)
+    UNION ALL
+    SELECT 'not_null', 'stage_weather', 'zone_id', count(*)
+    FROM stage_weather WHERE zone_id IS NULL
+    UNION ALL
+    SELECT 'not_null', 'stage_weather', 'weather_date', count(*)
+    FROM stage_weather WHERE weather_date IS NULL
+    UNION ALL
+    SELECT 'unique', 'stage_weather', 'weather_date', count(*)
+    FROM (SELECT 1 FROM stage_weather GROUP BY zone_id, weather_date HAVING count(*) > 1)
+    UNION ALL
     SELECT 'unique', 'stage_orders', 'order_id', count(*)
     FROM (SELECT 1 FROM stage_orders GROUP BY order_id HAVING count(*) > 1)
     UNION ALL

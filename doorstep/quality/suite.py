@@ -7,7 +7,18 @@ from pyspark.sql import DataFrame
 
 from doorstep.plans.models import Models
 from doorstep.quality import attempts, drivers, model_tests, orders
-from doorstep.quality.declarations import MODEL_TESTS
+from doorstep.quality.declarations import FEED_TESTS, MODEL_TESTS, STAGING_TESTS, STAR_SCHEMA_TESTS
+
+
+def staging_tests(models: Models) -> DataFrame:
+    """The report of the tests of the staged sources, with all shop feeds if they were landed."""
+    tests = STAGING_TESTS + (FEED_TESTS if models.landing else ())
+    return model_tests.report([test for test in tests if test.model not in models.unread], models)
+
+
+def star_schema_tests(models: Models) -> DataFrame:
+    """The report of the tests of the keys between the marts."""
+    return model_tests.report(STAR_SCHEMA_TESTS, models)
 
 
 def declared_tests(models: Models) -> DataFrame:
@@ -59,6 +70,8 @@ class Check:
 
 
 BUILD_CHECKS = {
+    "staging_test_report": Check(staging_tests, "test_status <> 'pass'"),
+    "star_schema_integrity": Check(star_schema_tests, "test_status <> 'pass'"),
     "model_test_report": Check(declared_tests, "test_status <> 'pass'"),
     "order_fact_assertions": Check(order_assertions, "NOT passed"),
     "attempt_assertion_failures": Check(attempt_assertions),

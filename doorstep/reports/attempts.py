@@ -66,6 +66,26 @@ def reason_mix(bridge: DataFrame, reasons: DataFrame) -> DataFrame:
     return shares.selectExpr("*", "category_share - category_target AS category_deviation")
 
 
+def reason_impact(
+    bridge: DataFrame, orders: DataFrame, item_totals: DataFrame, reasons: DataFrame
+) -> DataFrame:
+    """Each reason's share of the known orders. The bridge's weights count no order twice."""
+    sums = {
+        "weighted_orders": "sum(weight)",
+        "weighted_late_orders": "sum(weight) FILTER (WHERE is_breach)",
+        "weighted_unsuccessful_orders": "sum(weight) FILTER (WHERE NOT is_successful)",
+        "weighted_price": "sum(weight * price)",
+    }
+    # The bridge has at most nine rows per order, so both joins can share one partitioning.
+    shares = bridge.join(orders, "order_id").join(
+        item_totals.selectExpr("order_id", "total_price AS price"), "order_id", "left"
+    )
+    per_reason = shares.groupBy("failed_reason_id").agg(*named(**sums))
+    return reasons.join(per_reason, "failed_reason_id", "left").selectExpr(
+        "failed_reason_id", "category", *(f"coalesce({name}, 0) AS {name}" for name in sums)
+    )
+
+
 def failure_patterns(bridge: DataFrame) -> DataFrame:
     """Orders with failures, by how many different reasons they had and how often one recurred."""
     per_order = bridge.groupBy("order_id").agg(

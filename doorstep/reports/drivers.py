@@ -69,7 +69,8 @@ def drilldown(
         "failure_rate": share(FAILED),
     }
     days = covered.groupBy("zone_id", *named(attempt_date=ATTEMPT_DATE)).agg(*named(**measures))
-    rated = with_weather(days, rated_weather_of(own), "attempt_date", "severity", how="inner")
+    weather = rated_weather_of(own)
+    rated = with_weather(days, weather, "attempt_date", "severity", how="inner", is_excerpt=True)
     labelled = with_zone(rated, dim_zone, "zone_label", how="inner")
     report = labelled.selectExpr("attempt_date", "zone_label", "severity", *measures)
     return report.orderBy(F.desc("attempt_date"), "zone_label")

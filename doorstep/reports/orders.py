@@ -74,6 +74,49 @@ def lead_time_percentiles(orders: DataFrame, zones: DataFrame) -> DataFrame:
     return groups.agg(*named(order_count="count(*)", **estimates))
 
 
+def backlog(orders: DataFrame, zones: DataFrame, calendar: DateRange) -> DataFrame:
+    """Each state's open orders on each day: from purchase to the day before delivery, if any.
+
+    An order isn't repeated for its days. It adds one to a count on the day it enters it, and takes
+    one away on the day it leaves; running sums over a state's days, which the calendar bounds,
+    then give the counts.
+    """
+    after_calendar = f"date_add({literal(calendar.last)}, 1)"
+    wanted = orders.where(f"{one_of('order_status', CALLED_OFF_STATUSES)} IS NOT TRUE")
+    spans = with_zone(wanted, zones, "dominant_state").selectExpr(
+        "coalesce(dominant_state, 'unmapped') AS state",
+        "unix_date(date(purchased_at)) AS bought",
+        f"greatest(date(purchased_at), {literal(calendar.first)}) AS opens",
+        f"least(date(delivered_at), {after_calendar}) AS closes",
+        "coalesce(date(handed_over_at), closes) AS leaves",
+        "coalesce(date(estimated_at), closes) AS falls_due",
+    )
+    changes = """
+        stack(4, opens, 1, bought, 0, 0,
+                 least(greatest(leaves, opens), closes), 0, 0, 1, 0,
+                 least(greatest(falls_due, opens), closes), 0, 0, 0, 1,
+                 closes, -1, -bought, -1, -1)"""
+    totals = ("open_orders", "purchase_days", "in_transit_orders", "overdue_orders")
+    by_day = "OVER (PARTITION BY state ORDER BY day)"
+    return (
+        spans.where("opens < closes AND bought IS NOT NULL")
+        .selectExpr("state", f"{changes} AS (day, {', '.join(totals)})")
+        .groupBy("state", "day")
+        .agg(*named(**{name: f"sum({name})" for name in totals}))
+        .selectExpr(
+            "state",
+            f"sequence(day, date_sub(lead(day) {by_day}, 1)) AS days",
+            *(f"sum({name}) {by_day} AS {name}" for name in totals),
+        )
+        .where("open_orders > 0")
+        .selectExpr("explode(days) AS report_date", "state", *totals)
+        .selectExpr(
+            "* EXCEPT (purchase_days)",
+            "(unix_date(report_date) * open_orders - purchase_days) / open_orders AS mean_age_days",
+        )
+    )
+
+
 def zone_breach_ranking(
     orders: DataFrame, zones: DataFrame, settings: Settings, min_orders: int, top: int
 ) -> DataFrame:

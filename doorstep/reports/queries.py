@@ -32,6 +32,12 @@ def approx_lead_time_percentiles(spark: SparkSession, source: str) -> DataFrame:
     return orders.lead_time_percentiles(models.zoned_orders, models.zone_centroids)
 
 
+def daily_order_backlog(spark: SparkSession, source: str) -> DataFrame:
+    """Count each state's open, travelling and overdue orders day by day, with their mean age."""
+    models = open_models(spark, source).with_one_point_scan()
+    return orders.backlog(models.zoned_orders, models.zone_centroids, models.settings.calendar)
+
+
 def zone_breach_ranking(
     spark: SparkSession, source: str, min_orders: int = 30, top: int = 20
 ) -> DataFrame:
@@ -67,11 +73,16 @@ def zone_weather_drilldown(
 ) -> DataFrame:
     """Split one zone's late deliveries by the weather; by default those of the worst zone."""
     models = open_models(spark, source).with_one_point_scan()
-    candidates, rated = models.dim_zone, models.rated_weather
+    candidates = models.dim_zone
     if zone_label is not None:
         candidates = candidates.where(candidates.zone_label == zone_label)
-        rated = models.rated_weather_of(candidates)
-    return weather.zone_drilldown(models.zoned_orders, rated, candidates, models.settings.calendar)
+    return weather.zone_drilldown(
+        models.zoned_orders,
+        models.stage_weather,
+        models.rated_weather,
+        candidates,
+        models.settings.calendar,
+    )
 
 
 def zone_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -90,12 +101,13 @@ def zone_driver_coverage(spark: SparkSession, source: str, top: int = 10) -> Dat
 
 def attempt_kpi_summary(spark: SparkSession, source: str) -> DataFrame:
     """Report attempt volume, first-attempt success, attempts per order and the failure rate."""
-    return attempts.kpi_summary(open_models(spark, source).stage_attempts)
+    columns = ("order_id", "attempt_number", "attempt_status")
+    return attempts.kpi_summary(open_models(spark, source).attempt_columns(*columns))
 
 
 def repeat_attempt_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Show how many attempts orders need, and what share needs more than one."""
-    return attempts.repeat_distribution(open_models(spark, source).stage_attempts)
+    return attempts.repeat_distribution(open_models(spark, source).attempt_columns("order_id"))
 
 
 def failed_reason_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -104,6 +116,17 @@ def failed_reason_mix(spark: SparkSession, source: str) -> DataFrame:
     return attempts.reason_mix(models.bridge_order_failed_reason, models.dim_failed_reason)
 
 
+def failed_reason_order_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Share out order value, late and undelivered orders among the reasons why attempts failed."""
+    models = open_models(spark, source)
+    return attempts.reason_impact(
+        models.bridge_order_failed_reason,
+        models.order_outcomes,
+        models.order_item_totals,
+        models.dim_failed_reason,
+    )
+
+
 def repeated_failure_patterns(spark: SparkSession, source: str) -> DataFrame:
     """Show whether troubled orders fail for many reasons or for the same one again and again."""
     return attempts.failure_patterns(open_models(spark, source).bridge_order_failed_reason)
@@ -162,9 +185,8 @@ def weather_delivery_impact(spark: SparkSession, source: str) -> DataFrame:
 def failures_by_weather_and_state(spark: SparkSession, source: str) -> DataFrame:
     """Show how often attempts fail by weather severity and state."""
     models = open_models(spark, source)
-    return weather.failures_by_state(
-        models.stage_attempts, models.rated_weather, models.zone_centroids
-    )
+    visits = models.attempt_columns("zone_id", "attempt_timestamp", "attempt_status")
+    return weather.failures_by_state(visits, models.rated_weather, models.zone_centroids)
 
 
 def worst_first_attempt_zones(

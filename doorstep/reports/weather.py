@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.measures import approx_percentiles, share
-from doorstep.functions.sql import array_of, named
-from doorstep.marts.attempts import FAILED
+from doorstep.functions.sql import array_of, literal, named
+from doorstep.marts.attempts import ATTEMPT_DATE, FAILED
 from doorstep.reports.attempts import FIRST_ATTEMPT_MEASURES
-from doorstep.reports.orders import BREACH_MEASURES
 from doorstep.settings import DateRange
-from doorstep.staging.weather import with_weather, zone_days
+from doorstep.sources.scratch import materialize
+from doorstep.staging.weather import ZONE_DAY, with_weather, zone_days
 from doorstep.zones.grid import with_zone
 
 SEVERITY_DISPLAY_ORDER = ("High", "Medium", "Low", "Unknown")
@@ -39,11 +39,13 @@ def delivery_impact(orders: DataFrame, attempts: DataFrame, rated: DataFrame) ->
 
 def failures_by_state(attempts: DataFrame, rated: DataFrame, zones: DataFrame) -> DataFrame:
     """The failure rate of attempts for each weather severity and state."""
-    visits = _with_severity(attempts, rated, "attempt_timestamp")
+    days = attempts.groupBy("zone_id", *named(day=ATTEMPT_DATE)).agg(
+        *named(attempts="count(*)", failures=f"count_if({FAILED})")
+    )
     return (
-        with_zone(visits, zones, "dominant_state", how="inner")
+        with_zone(_with_severity(days, rated, "day"), zones, "dominant_state", how="inner")
         .groupBy("severity", "dominant_state")
-        .agg(*named(total_attempts="count(*)", failure_rate=share(FAILED)))
+        .agg(*named(total_attempts="sum(attempts)", failure_rate="sum(failures) / sum(attempts)"))
     )
 
 
@@ -66,28 +68,36 @@ def worst_first_attempts(
 
 
 def zone_drilldown(
-    orders: DataFrame, rated: DataFrame, dim_zone: DataFrame, calendar: DateRange
+    orders: DataFrame,
+    weather: DataFrame,
+    rated: DataFrame,
+    dim_zone: DataFrame,
+    calendar: DateRange,
 ) -> DataFrame:
-    """Late deliveries by severity, in that one of the given zones which has the most."""
-    delivered = with_zone(
-        orders.where(calendar.contains("delivered_at")), dim_zone, "zone_label", how="inner"
-    )
-    groups = (
-        _with_severity(delivered, rated, "delivered_at")
-        .groupBy("zone_label", "severity")
-        .agg(*named(**BREACH_MEASURES))
-    )
-    # A zone's list has one element per severity.
-    splits = f"collect_list(struct(severity, {', '.join(BREACH_MEASURES)}))"
-    zones = groups.groupBy("zone_label").agg(*named(breaches="sum(total_breaches)", splits=splits))
-    chosen = zones.orderBy(F.desc("breaches"), "zone_label").limit(1)
-    report = chosen.selectExpr("zone_label", "inline(splits)").selectExpr(
+    """Late deliveries by severity, in that one of the given zones which has the most.
+
+    The zone is chosen now, by the mere keys of the staged ``weather``. Only its own is ``rated``.
+    """
+    counts = named(total_orders="count(*)", total_breaches="count_if(is_breach)")
+    sums = named(total_orders="sum(total_orders)", total_breaches="sum(total_breaches)")
+    delivered = orders.where(calendar.contains("delivered_at"))
+    days = delivered.groupBy("zone_id", *named(weather_date="date(delivered_at)")).agg(*counts)
+    covered = days.join(weather.select(*ZONE_DAY).hint("merge"), list(ZONE_DAY), "left_semi")
+    days = materialize(with_zone(covered, dim_zone, "zone_label", how="inner"), "delivery_days")
+    zones = days.groupBy("zone_id", "zone_label").agg(*sums)
+    worst = zones.orderBy(F.desc("total_breaches"), "zone_label").first()
+    is_chosen = f"zone_id = {literal(worst and worst.zone_id)}"
+    chosen = days.where(is_chosen).join(rated.where(is_chosen), list(ZONE_DAY))
+    groups = chosen.groupBy("severity", "zone_label").agg(*sums)
+    report = groups.selectExpr(
         "severity",
         "zone_label",
         f"int(array_position({array_of(SEVERITY_DISPLAY_ORDER)}, severity)) AS severity_rank",
-        *BREACH_MEASURES,
+        "total_orders",
+        "total_breaches",
+        "total_breaches / total_orders AS breach_rate",
     )
-    return report.orderBy("severity_rank")
+    return report.orderBy("severity_rank").limit(len(SEVERITY_DISPLAY_ORDER))
 
 
 def approx_thresholds(weather: DataFrame) -> DataFrame:

@@ -26,6 +26,12 @@ class Folder:
         """The sorted names that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern))]
 
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The size of each file that matches a glob pattern, by its percent-encoded URI."""
+        entries = self._files.globStatus(self._child(pattern))
+        files = (entry for entry in entries if entry.isFile())
+        return {file.getPath().toUri().toString(): file.getLen() for file in files}
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
         entries = self._files.globStatus(self._child(pattern))

@@ -80,21 +80,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
-
-
-def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop exports as ``source_files`` rows.
-
-    They are taken from real files named ``exports/drop_<id>/<feed>.csv`` if there is such a folder,
-    and else from the raw table.
-    """
-    if not Folder(spark, data_dir).has("exports"):
-        return read_table(spark, data_dir, "source_files")
-    files = spark.read.format("binaryFile").load(f"{data_dir}/exports/drop_[0-9]*/*")
-    return files.selectExpr(
-        "substring_index(path, '/', -2) AS file_path",
-        "bigint(regexp_extract(path, '/drop_([0-9]+)[^/]*/[^/]+$', 1)) AS drop_id",
-        "substring_index(substring_index(path, '/', -1), '.', 1) AS feed",
-        "content AS file_bytes",
-        "convert_timezone('UTC', modificationTime) AS modified_at",
-    )

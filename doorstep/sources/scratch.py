@@ -1,5 +1,6 @@
 """Working space on shared storage, which outlives the loss of any executor."""
 
+import logging
 import tempfile
 from functools import cache
 from uuid import uuid4
@@ -8,16 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.errors import DoorstepError
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of an unused folder below the one that ``spark.checkpoint.dir`` names."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    master = spark.conf.get("spark.master").partition("[")[0]
     if not shared:
-        if spark.conf.get("spark.master").partition("[")[0] != "local":
+        if master != "local":
             raise DoorstepError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _single_machine_folder()
+    elif shared.startswith("file:") and not master.startswith("local"):
+        _warn_of_local_path(shared)
     return f"{shared.rstrip('/')}/doorstep/{spark.conf.get('spark.app.id')}/{label}-{uuid4().hex}"
 
 
@@ -33,6 +39,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@cache
+def _warn_of_local_path(path: str) -> None:
+    log.warning("%s must be mounted on every machine, or jobs will lose rows", path)
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="doorstep-")

@@ -31,6 +31,8 @@ Notes = Mapping[str, Any]
 Folders = dict[str, list[str]]
 
 OPEN = "open"
+UNDATED = "undated"
+_WRITE_COLUMN = "write_id"
 _PARTITION_COLUMN = "part"
 _WHOLE_TABLE = "all"
 
@@ -50,13 +52,17 @@ class Partitioning:
     @classmethod
     def by_period(cls, moment: str, period: Period) -> "Partitioning":
         """One partition for each period of a date or timestamp, named for its first day."""
-        return cls(f"coalesce(string({Period(period).start(moment)}), 'undated')", gather=True)
+        return cls(f"coalesce(string({Period(period).start(moment)}), '{UNDATED}')", gather=True)
 
     @classmethod
     def open_or_closed(cls, is_open: str) -> "Partitioning":
         """The partition ``OPEN`` for rows that may still change, and one for all others."""
         return cls(f"IF({is_open}, {literal(OPEN)}, 'closed')")
 
+    def with_open_apart(self, is_open: str) -> "Partitioning":
+        """Beside each partition one whose name ends in ``OPEN``, for rows that may change."""
+        return replace(self, expression=f"{self.expression} || IF({is_open}, '_{OPEN}', '')")
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -107,6 +113,11 @@ class Table:
         """The latest value of every note."""
         return self._version.notes
 
+    @property
+    def partitions(self) -> list[str]:
+        """The names of the partitions that have rows."""
+        return list(self._version.folders)
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows. Other data folders are leftovers."""
         return [
@@ -126,6 +137,21 @@ class Table:
         options = csv_files.read_options() if self._format == "csv" else {}
         return self.spark.read.load(folders, self._format, self._version.schema, **options)
 
+    def read_with_period(self) -> DataFrame:
+        """The rows of a table that is partitioned by period, each with its ``period_start``.
+
+        That column comes from the folders' names, so Spark prunes partitions by any filter on it.
+        """
+        schema = f"{self._version.schema}, {_WRITE_COLUMN} string, {_PARTITION_COLUMN} string"
+        if folders := self.folders():
+            rows = self.spark.read.load(folders, self._format, schema, basePath=f"{self.path}/data")
+        else:
+            rows = constant_rows(self.spark, [], schema)
+        return rows.selectExpr(
+            f"* EXCEPT ({_WRITE_COLUMN}, {_PARTITION_COLUMN})",
+            f"try_cast(left({_PARTITION_COLUMN}, 10) AS DATE) AS period_start",
+        )
+
     def read_or_empty(self, schema: str) -> DataFrame:
         """The rows of a table that may never have been written."""
         return self.read() if self.exists else constant_rows(self.spark, [], schema)
@@ -199,7 +225,7 @@ class Table:
 
     def _write(self, rows: DataFrame, layout: Partitioning | None) -> tuple[Folders, int]:
         """Write the rows where no reader looks yet, and count them."""
-        folder = f"data/{uuid4().hex}"
+        folder = f"data/{_WRITE_COLUMN}={uuid4().hex}"
         options = csv_files.write_options() if self._format == "csv" else {}
         if layout:
             options["partitionBy"] = _PARTITION_COLUMN

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.domain import HEAVY_RAIN_MM
 from doorstep.ingestion.export_records import ParsedExports, read_feed
 from doorstep.plans.models import Models
-from doorstep.sources.raw import read_exports
+from doorstep.sources.exports import read_exports
 from doorstep.staging import shop, weather
 
 

@@ -51,6 +51,11 @@ def order_items(raw: DataFrame) -> DataFrame:
     )
 
 
+def payments(landed: DataFrame) -> DataFrame:
+    """Payments of each drop, with amounts in whole cents."""
+    return landed.withColumn("payment_value", landed["payment_value"].cast(MONEY))
+
+
 def customers(raw: DataFrame) -> DataFrame:
     """Customers with the leading zeros of their zips restored."""
     return raw.selectExpr("customer_id", "customer_unique_id", *_address("customer"))

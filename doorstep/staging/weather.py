@@ -16,9 +16,13 @@ WeatherOfZones = Callable[[DataFrame], DataFrame]
 
 
 def zone_days(loads: DataFrame) -> DataFrame:
-    """The latest load of each zone-day, whole: its nulls aren't filled from older loads."""
-    readings = loads.selectExpr(*ZONE_DAY, *WEATHER_READINGS, "loaded_at")
-    return latest_rows(readings, ZONE_DAY, "loaded_at")
+    """The latest load of each zone-day, whole: its nulls aren't filled from older loads.
+
+    Where loads have a ``fetch_run_id``, the greatest wins a tie in time, and null is the least.
+    """
+    run = ["fetch_run_id"] if "fetch_run_id" in loads.columns else []
+    readings = loads.selectExpr(*ZONE_DAY, *WEATHER_READINGS, "loaded_at", *run)
+    return latest_rows(readings, ZONE_DAY, "loaded_at", *run).drop(*run)
 
 
 def heavy_rain_days(weather: DataFrame, threshold_mm: float = HEAVY_RAIN_MM) -> DataFrame:
@@ -28,9 +32,20 @@ def heavy_rain_days(weather: DataFrame, threshold_mm: float = HEAVY_RAIN_MM) ->
 
 
 def with_weather(
-    rows: DataFrame, weather: DataFrame, moment: str, *columns: str, how: str = "left"
+    rows: DataFrame,
+    weather: DataFrame,
+    moment: str,
+    *columns: str,
+    how: str = "left",
+    is_excerpt: bool = False,
 ) -> DataFrame:
-    """Add ``columns`` of the weather in each row's ``zone_id`` on the day of ``moment``."""
-    # Weather compresses so well that its file size would get millions of rows broadcast.
-    wanted = weather.selectExpr(*ZONE_DAY, *columns).hint("merge")
+    """Add ``columns`` of the weather in each row's ``zone_id`` on the day of ``moment``.
+
+    Args:
+        is_excerpt: The weather is a small part of all, so Spark may broadcast it if it measures so.
+    """
+    wanted = weather.selectExpr(*ZONE_DAY, *columns)
+    if not is_excerpt:
+        # Weather compresses so well that its file size would get millions of rows broadcast.
+        wanted = wanted.hint("merge")
     return lookup(rows, wanted, "zone_id", weather_date=f"date({moment})", how=how)

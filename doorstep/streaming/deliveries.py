@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from doorstep.functions.sql import named
+from doorstep.functions.sql import named, one_of
 from doorstep.marts.attempts import ATTEMPT_COUNTS, ATTEMPT_DATE
 from doorstep.marts.incremental import ToFactRows, merge_orders
 from doorstep.operators.joins import lookup, narrow
@@ -47,12 +47,17 @@ def count_driver_days(
             seen.append(arrived.distinct())
             counts.replace(_counted(seen.read()))
             return
-        # A copy has its original's date, so only these periods can hold the original.
+        # A copy has its original's date, so only these days can hold the original.
         periods = seen.partitions_of(arrived)
-        known = narrow(seen.read(periods), "attempt_id", arrived)
+        if not periods:
+            return
+        (days,) = arrived.selectExpr("collect_set(attempt_date)").first()
+        on_those_days = f"attempt_date IS NULL OR {one_of('attempt_date', [None, *days])}"
+        known = narrow(seen.read(periods).where(on_those_days), "attempt_id", arrived)
         seen.append(arrived.distinct().join(known, "attempt_id", "left_anti"))
         touched = arrived.select(*_DRIVER_DAY).distinct()
-        affected = lookup(seen.read(periods), touched, *_DRIVER_DAY, how="left_semi")
+        nearby = seen.read(periods).where(on_those_days)
+        affected = lookup(nearby, touched, *_DRIVER_DAY, how="left_semi")
         counts.upsert(_counted(affected), _DRIVER_DAY, periods)
 
     return batches.start(attempts, checkpoint, update, every)

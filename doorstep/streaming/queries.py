@@ -1,7 +1,7 @@
 """Entry points that stream a raw table of ``data_dir`` until no unread file is left.
 
 Tables and checkpoints lie below ``target``, or in a new working folder. A later call with the same
-target reads only the files that have arrived since. A batch rewrites each ``period`` it touches.
+target reads only the files that have arrived since. A batch rewrites the partitions it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +35,11 @@ def stream_weather_dedupe(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    period: Period = Period.QUARTER,
+    zone_buckets: int = weather.ZONE_BUCKETS,
 ) -> DataFrame:
     """Keep one current row per zone-day while weather loads arrive with repeats and revisions."""
     folder = _stream_folder(spark, target, "current_weather")
-    by_date = Partitioning.by_period("weather_date", period)
-    current = Table(spark, f"{folder}/zone_days", partitioning=by_date)
+    current = Table(spark, f"{folder}/zone_days", partitioning=weather.by_zone(zone_buckets))
     loads = stream_table(spark, data_dir, "weather_daily", files_per_batch)
     weather.keep_current(loads, current, f"{folder}/checkpoint").awaitTermination()
     return current.read()
@@ -61,7 +60,7 @@ def stream_driver_daily_attempts(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    period: Period = Period.QUARTER,
+    period: Period = Period.MONTH,
 ) -> DataFrame:
     """Count each driver's attempts per day from the live feed, despite repeats and late rows."""
     folder = _stream_folder(spark, target, "driver_days")

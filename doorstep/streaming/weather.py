@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from doorstep.functions.sql import named
 from doorstep.ingestion import weather_responses
 from doorstep.operators.frames import cached, spread
-from doorstep.sources.tables import Table
+from doorstep.sources.tables import Partitioning, Table
 from doorstep.staging.weather import zone_days
 from doorstep.streaming import batches
 
+ZONE_BUCKETS = 64
+
 
 def land_responses(
     responses: DataFrame, landed: Table, rejected: Table, checkpoint: str, every: str | None = None
@@ -47,18 +49,23 @@ def landed_per_zone(landed: DataFrame) -> DataFrame:
     )
 
 
+def by_zone(buckets: int = ZONE_BUCKETS) -> Partitioning:
+    """Partitions by a hash of the zone. A load brings a few zones over a long span of days."""
+    return Partitioning(f"string(pmod(xxhash64(zone_id), {buckets}))", gather=True)
+
+
 def keep_current(
     loads: DataFrame, current: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each zone-day's latest load in ``current``, a table partitioned by date.
+    """Keep each zone-day's latest load in ``current``, a table partitioned ``by_zone``.
 
     Stored rows compete with arriving ones by load time, so the order of arrival doesn't matter.
     """
 
     def merge(batch: DataFrame, _number: int) -> None:
-        periods = current.partitions_of(batch) if current.exists else []
-        if periods:
-            batch = batch.unionByName(current.read(periods), allowMissingColumns=True)
-        current.rewrite(periods, zone_days(batch))
+        touched = current.partitions_of(batch) if current.exists else []
+        if touched:
+            batch = batch.unionByName(current.read(touched), allowMissingColumns=True)
+        current.rewrite(touched, zone_days(batch))
 
     return batches.start(loads, checkpoint, merge, every)

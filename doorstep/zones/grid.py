@@ -70,9 +70,9 @@ def with_zip_count(zones: DataFrame, zip_map: DataFrame) -> DataFrame:
 
 
 def check_zip_map(zip_map: DataFrame, zones: DataFrame) -> int:
-    """Refuse a map that would multiply orders; report and return its zips in unknown zones."""
+    """Refuse a map that gives a zip several zones; report and return its zips in unknown zones."""
     per_zip = (
-        with_zone(zip_map, zones, "true AS is_known")
+        with_zone(zip_map.distinct(), zones, "true AS is_known")
         .groupBy("zip_code_prefix")
         .agg(*named(entries="count(*)", known="count(is_known)"))
     )

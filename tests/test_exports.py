@@ -5,12 +5,14 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from doorstep import errors
-from doorstep.ingestion import export_files, queries
+from doorstep.ingestion import export_files, loads, queries
 from doorstep.ingestion.export_records import ParsedExports
 from doorstep.ingestion.feeds import FEEDS
-from doorstep.ingestion.landing import LandingArea
+from doorstep.ingestion.landing import LandingArea, LoadMode
+from doorstep.sources.exports import read_exports
+from doorstep.sources.scratch import materialize
 from doorstep.staging import queries as staging
-from tests import export_model
+from tests import awkward, export_model
 from tests.awkward import csv_file
 from tests.support import assert_same_rows, at, defined, frame, rows_of, write_tables
 
@@ -39,6 +41,45 @@ def test_files_land_whole_or_not_at_all(spark, request, tmp_path, data):
     )
 
 
+def test_real_files_give_what_the_same_bytes_in_a_table_give(spark, tmp_path):
+    numbered = enumerate(awkward.tables()["source_files"])
+    files = [
+        (f"drop_{drop} [{number}]%/{feed}.{path.partition('.')[2]}", drop, feed, content, moment)
+        for number, (path, drop, feed, content, moment) in numbered
+        if content is not None
+    ]
+    for path, _, _, content, _ in [*files, ("drop_0/_hidden.csv", 0, None, b"a", None)]:
+        (tmp_path / "exports" / path).parent.mkdir(parents=True)
+        (tmp_path / "exports" / path).write_bytes(content)
+    as_table = write_tables(tmp_path / "table", source_files=files)
+    audit = rows_of(defined("source_file_audit", as_table))
+    assert "empty" in [verdict for *_, verdict in audit]
+    hidden = ("drop_0/_hidden.csv", "_hidden", None, "unreadable")
+    assert_same_rows(queries.source_file_audit(spark, str(tmp_path)), [*audit, hidden])
+
+    expected = export_model.work_out(as_table)
+    parsed = ParsedExports(read_exports(spark, str(tmp_path)).where("feed <> '_hidden'"))
+    assert_same_rows(parsed.failures(), expected.failures)
+    outcomes = materialize(parsed.outcomes(parsed.failures()), "outcomes")
+    assert_same_rows(outcomes, expected.outcomes)
+    for feed in FEEDS:
+        assert_same_rows(parsed.loaded_rows(feed, outcomes), expected.landed[feed])
+    with pytest.raises(errors.DataQualityError, match="both"):
+        read_exports(spark, write_tables(tmp_path, source_files=[]))
+
+
+def test_an_append_lands_a_repaired_file_and_no_other_twice(spark, tmp_path):
+    area = LandingArea(spark, tmp_path)
+    headers = {feed: [field.name for field in fields] for feed, fields in FEEDS.items()}
+    for amount in ("broken", "2"):
+        files = [(f"{feed}.csv", feed, [header]) for feed, header in headers.items()]
+        for path, value in (("first.csv", "1"), ("second.csv", amount)):
+            files += [(path, "payments", [headers["payments"], ["o", "1", "boleto", "0", value]])]
+        rows = [(path, 1, feed, csv_file(lines), at("2018-01-01")) for path, feed, lines in files]
+        loads.ingest_exports(frame(spark, rows, "source_files"), area, LoadMode.APPEND)
+    assert sorted(row[-1] for row in rows_of(area.table("shop", "payments").read())) == [1, 2]
+
+
 def test_the_awkward_files_reach_every_outcome_and_check(expected):
     assert len({outcome for _, _, _, outcome, _, _ in expected.outcomes}) == 6
     assert len({check for _, _, _, check, _ in expected.failures}) == 7

@@ -46,6 +46,60 @@ def test_history_grows_roster_by_roster_despite_replays_and_a_stop(warehouse, aw
     assert_same_rows(stored, defined("driver_history", awkward_dir))
 
 
+def test_late_and_future_dated_rosters_give_the_history_of_a_fresh_build(spark, tmp_path):
+    rosters = awkward.tables()["driver_rosters"]
+    future = [rosters[0]._replace(snapshot_at=at("2031-01-01"), vehicle_type="rocket")]
+    late = set(sorted({row.snapshot_at for row in rosters})[1::2])
+    parts = [[row for row in rosters if (row.snapshot_at in late) == is_late] for is_late in (0, 1)]
+    for number, part in enumerate([parts[0] + future, parts[1]]):
+        data_dir = write_tables(tmp_path / str(number), driver_rosters=part)
+        history = queries.driver_history(spark, data_dir, tmp_path)
+    whole = write_tables(tmp_path / "whole", driver_rosters=rosters + future)
+    assert_same_rows(history, defined("driver_history", whole))
+    assert queries.driver_history(spark, whole, tmp_path).inputFiles() == history.inputFiles()
+
+
+def test_merges_label_each_row_and_need_no_coordinates_the_second_time(spark, tmp_path):
+    made, target = awkward.tables(), tmp_path / "target"
+    day, later = at("2018-01-05"), at("2018-05-05")
+
+    def order(order_id: str, status: str, delivered=None) -> tuple:
+        return order_id, "c", status, day, day, day, delivered, day
+
+    def attempt(attempt_id: str, order_id: str, number: int, moment=day) -> tuple:
+        return attempt_id, order_id, "d", awkward.ZONES[0], number, moment, "failed", "FR01", later
+
+    first = [order("done", "delivered", day), order("off", "canceled")]
+    first += [order(name, "shipped") for name in ("arrives", "waits", "absent")]
+    tried = [attempt("a1", "a", 1), attempt("b1", "b", 1)]
+    made |= {"shop_orders": first, "delivery_attempts": tried}
+    before = write_tables(tmp_path / "1", **made)
+    queries.order_fact_merge(spark, before, target)
+    queries.attempt_fact_incremental(spark, before, target)
+
+    del made["geo_points"]
+    made["shop_orders"] = [order(name, "shipped") for name in ("done", "off", "waits", "new")]
+    made["shop_orders"].append(order("arrives", "delivered", later))
+    made["delivery_attempts"] = [*tried, attempt("a2", "a", 2, later), attempt("c1", "c", 1)]
+    after = write_tables(tmp_path / "2", **made)
+    orders = queries.order_fact_merge(spark, after, target)
+    assert sorted(rows_of(orders.select("order_id", "order_status", "merge_action"))) == [
+        ("absent", "shipped", "kept"),
+        ("arrives", "delivered", "updated"),
+        ("done", "delivered", "kept"),
+        ("new", "shipped", "inserted"),
+        ("off", "canceled", "kept"),
+        ("waits", "shipped", "updated"),
+    ]
+    attempts = queries.attempt_fact_incremental(spark, after, target)
+    assert sorted(rows_of(attempts.select("attempt_id", "is_final_attempt", "load_action"))) == [
+        ("a1", False, "updated"),
+        ("a2", True, "inserted"),
+        ("b1", True, "kept"),
+        ("c1", True, "inserted"),
+    ]
+
+
 def test_history_is_right_for_a_driver_who_is_listed_many_times_a_day(spark, tmp_path):
     random = Random(6)
     rosters = [
@@ -62,7 +116,8 @@ def test_orders_merge_in_parts_without_rewriting_closed_ones(warehouse, awkward_
     fact = warehouse.table("fact_order_lifecycle")
     earlier = queries.order_lifecycle_as_of(warehouse.spark, awkward_dir)
     fact.replace(earlier.where("order_id < 'o8'"))
-    first_load, closed = fact.folders(), fact.folders(["closed"])
+    first_load = fact.folders()
+    closed = [folder for folder in first_load if not folder.endswith("open")]
     with stopped_before_publishing("fact_order_lifecycle"), pytest.raises(Stop):
         updates.update_order_fact(warehouse)
     assert warehouse.table("fact_order_lifecycle").folders() == first_load
@@ -94,10 +149,11 @@ def test_the_first_run_builds_in_full_and_a_second_changes_no_value(
         rows = rows_of(job(spark, awkward_dir, tmp_path))
         assert {row[-1] for row in rows} == actions
         assert_same_rows([row[:-1] for row in rows], defined(full_build, awkward_dir))
+    assert len(list((tmp_path / "marts" / full_build / "data").iterdir())) == 1
 
 
 def test_a_few_orders_get_the_same_fact_rows_from_narrowed_tables(spark, awkward_dir, tmp_path):
-    files = FAR_LARGER + 1
+    files = 8 * FAR_LARGER
     for name, rows in awkward.tables().items():
         deliver(tmp_path, name, *(rows[part::files] for part in range(files)))
     models = Models(spark, tmp_path)

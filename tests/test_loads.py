@@ -73,6 +73,7 @@ def test_a_roster_is_split_into_landed_cached_and_quarantined_rows(spark, tmp_pa
 
     loads.ingest_roster(roster(spark, "truck"), area)
     assert_same_rows(area.table("fleet", "drivers").read(), landed)
+    assert_same_rows(area.cache("drivers").read(), landed)
     assert run_history(area) == [("success", 1, None), ("failed", None, "EmptyWriteError")]
 
 
@@ -101,6 +102,13 @@ def test_a_stale_lock_is_passed_with_a_warning(spark, tmp_path, caplog):
     assert "never ended" in caplog.text
 
 
+def test_a_long_load_keeps_its_lock_for_as_long_as_is_set(spark, tmp_path):
+    area = LandingArea(spark, tmp_path, lock_minutes=600)
+    area.ledger.upsert(running_since(spark, minutes=500))
+    with pytest.raises(errors.LoadInProgressError):
+        loads.ingest_roster(roster(spark, "car"), area)
+
+
 def test_an_append_adds_only_what_is_new(spark, tmp_path):
     area = LandingArea(spark, tmp_path)
     for rows in (spark.range(3), spark.range(5)):

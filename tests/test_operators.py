@@ -51,8 +51,8 @@ def test_a_table_is_narrowed_only_if_it_is_large_and_the_rows_are_few(spark, tmp
         spark.range(100, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
         return spark.read.parquet(f"{tmp_path}/{files}")
 
-    small, large = stored(1), stored(joins.FAR_LARGER + 1)
-    rows = spark.range(3)
+    small, large = stored(1), stored(3 * joins.FAR_LARGER)
+    rows = small.where("id < 3")
     assert_same_rows(joins.narrow(large, "id", rows, "id * 10"), [(0,), (10,), (20,)])
     assert joins.narrow(small, "id", rows) is small
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)

@@ -1,13 +1,15 @@
 """Properties of physical plans that decide whether a job still works on a thousand executors."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from doorstep import catalog
 from doorstep.marts.drivers import daily_fact
-from doorstep.plans.warehouse import open_models
-from tests.support import configured, physical_plan, rows_of
+from doorstep.plans.warehouse import FACT_DATES, open_models
+from doorstep.settings import DateRange
+from tests.support import assert_same_rows, configured, physical_plan, rows_of
 
 JOBS = catalog.entry_points()
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == "doorstep.reports.queries"]
@@ -70,8 +72,28 @@ def test_the_farthest_points_are_thinned_before_their_shuffle(plan_of):
 
 
 @pytest.mark.parametrize("name", ["weather_response_days", "weather_fetch_metrics"])
-def test_a_response_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+def test_a_response_is_checked_once_and_parsed_once(plan_of, name):
+    assert plan_of(name).count("from_json") == 2
+
+
+@pytest.mark.parametrize("name", FACT_DATES)
+def test_a_stored_fact_is_pruned_by_date(spark, warehouse_dir, name):
+    built, days = open_models(spark, warehouse_dir), DateRange.parse("2018-02-10/2018-04-01")
+    rows = built.fact_within(name, days)
+    assert "PartitionFilters: [" in physical_plan(rows)
+    assert "PartitionFilters: []" not in physical_plan(rows)
+    assert_same_rows(rows, built[name].where(days.contains(FACT_DATES[name])))
+
+
+def test_attempts_are_counted_by_day_before_they_meet_the_weather(plan_of):
+    plan = plan_of("failures_by_weather_and_state")
+    assert re.search(r"SortMergeJoin.*HashAggregate\(keys=\[zone_id#\d+, _grouping", plan, re.S)
+    assert "driver_id" not in plan and "hashpartitioning(zone_id" in plan
+
+
+def test_the_weather_drill_down_rates_one_zone(plan_of):
+    scans = [line for line in plan_of("zone_weather_drilldown").splitlines() if "FileScan" in line]
+    assert scans and all("EqualTo(zone_id,g16_" in scan for scan in scans)
 
 
 def test_reports_on_a_warehouse_leave_the_raw_tables_alone(spark, warehouse_dir):

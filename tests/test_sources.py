@@ -122,15 +122,6 @@ def test_missing_and_extra_columns_are_both_named(spark):
         raw.require_columns(rows, "commercial_events")
 
 
-def test_exports_can_be_read_from_real_files(spark, tmp_path):
-    drop = tmp_path / "exports" / "drop_12"
-    drop.mkdir(parents=True)
-    (drop / "sellers.csv").write_bytes(b"seller_id\n1\n")
-    files = raw.read_exports(spark, str(tmp_path))
-    assert files.dtypes == frame(spark, [], "source_files").dtypes
-    assert rows_of(files)[0][:4] == ("drop_12/sellers.csv", 12, "sellers", b"seller_id\n1\n")
-
-
 def test_working_folders_are_on_shared_storage_unless_there_is_only_one_machine():
     def session(master: str, shared: str | None = None) -> SimpleNamespace:
         return SimpleNamespace(conf={"spark.master": master, "spark.checkpoint.dir": shared})

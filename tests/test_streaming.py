@@ -43,6 +43,16 @@ def test_a_stream_recovers_from_a_stop_within_a_batch(spark, tmp_path, job, sour
     assert job(spark, data_dir, target).inputFiles() == result.inputFiles()
 
 
+def test_a_batch_of_one_zone_rewrites_a_small_part_of_the_weather(spark, tmp_path):
+    row, target = TABLES["weather_daily"][0], str(tmp_path / "target")
+    first_load = [row._replace(zone_id=f"z{n}") for n in range(200)]
+    data_dir = deliver(tmp_path, "weather_daily", first_load)
+    before = set(queries.stream_weather_dedupe(spark, data_dir, target).inputFiles())
+    deliver(tmp_path, "weather_daily", [row._replace(zone_id="z7", loaded_at=at("2030-01-01"))])
+    after = set(queries.stream_weather_dedupe(spark, data_dir, target).inputFiles())
+    assert len(before) > 50 and len(before - after) == 1
+
+
 def test_a_stream_that_keeps_running_picks_up_new_files(spark, tmp_path):
     rows = TABLES["weather_daily"]
     data_dir = deliver(tmp_path, "weather_daily", rows[::2])

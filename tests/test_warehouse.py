@@ -1,22 +1,29 @@
 """The full build: what it stores, and what happens when it is stopped, repeated or set up anew."""
 
+import json
 from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from doorstep.ingestion.queries import ingestion_run
+from doorstep.errors import DataQualityError
+from doorstep.ingestion.queries import weather_fetch_plan
+from doorstep.operators.frames import constant_rows
 from doorstep.plans import queries
-from doorstep.plans.warehouse import LAYERS, MART_KEYS, open_models
+from doorstep.plans.warehouse import LAYERS, MART_KEYS, Warehouse, open_for_update, open_models
+from doorstep.quality import model_tests
+from doorstep.quality.declarations import FEED_TESTS, STAGING_TESTS, STAR_SCHEMA_TESTS
 from doorstep.quality.queries import star_schema_integrity
 from doorstep.quality.suite import BUILD_CHECKS
 from doorstep.reports.queries import monthly_order_trend
 from doorstep.settings import DateRange
 from doorstep.sources.raw import SCHEMAS
-from tests import export_model
+from tests import awkward, export_model
 from tests.support import (
     Stop,
     assert_same_rows,
+    at,
     defined,
     rows_of,
     stopped_before_publishing,
@@ -41,7 +48,10 @@ def test_stored_models_match_their_definitions(warehouse, sample_dir, name):
 
 @pytest.mark.parametrize("name", BUILD_CHECKS)
 def test_check_results_are_stored_with_the_build(warehouse, sample_dir, name):
-    expected = [] if name == "dim_driver_overlaps" else defined(name, sample_dir)
+    if name == "star_schema_integrity":
+        expected = [(test.kind, test.model, test.column, 0, "pass") for test in STAR_SCHEMA_TESTS]
+    else:
+        expected = [] if name == "dim_driver_overlaps" else defined(name, sample_dir)
     assert_same_rows(warehouse.check_results(name).read(), expected)
 
 
@@ -50,6 +60,71 @@ def test_every_key_in_a_fact_has_its_row(spark, warehouse_dir):
     assert set(rows_of(report.select("failures", "test_status"))) == {(0, "pass")}
 
 
+def test_every_star_schema_test_notices_its_own_damage(warehouse):
+    wrong = {
+        model_tests.NotNull: None,
+        model_tests.Relationship: -1,
+        model_tests.AcceptedValues: -1,
+        model_tests.InRange: -1,
+        model_tests.Expression: -1,
+    }
+    damaged = {}
+    for name in MART_KEYS:
+        mart, own = warehouse[name], [test for test in STAR_SCHEMA_TESTS if test.model == name]
+        sound = mart.where(" AND ".join(test.where for test in own)).first().asDict()
+        changes = [{test.column: wrong.get(type(test), sound[test.column])} for test in own]
+        schema = ", ".join(" ".join(column) for column in mart.dtypes)
+        rows = [sound | {"total_price": 0, "total_freight": 0} | change for change in changes]
+        damaged[name] = mart.union(constant_rows(warehouse.spark, rows, schema))
+    report = rows_of(model_tests.report(STAR_SCHEMA_TESTS, damaged))
+    assert [status for *_, status in report] == ["error"] * len(STAR_SCHEMA_TESTS)
+
+
+def test_an_edited_zip_seed_is_refused_on_reading_unless_rows_only_repeat(warehouse, tmp_path):
+    def read_back(zip_map):
+        edited = Warehouse(warehouse.spark, warehouse.data_dir, tmp_path)
+        edited.table("zone_centroids").replace(warehouse.zone_centroids)
+        edited.table("zip_zone_map").replace(zip_map)
+        return open_for_update(warehouse.spark, warehouse.data_dir, tmp_path).zip_zone_map
+
+    sound = warehouse.zip_zone_map
+    assert_same_rows(read_back(sound.union(sound)), sound)
+    with pytest.raises(DataQualityError, match="1 zip"):
+        read_back(sound.union(sound.limit(1).withColumn("zone_id", F.lit("elsewhere"))))
+
+
+def test_fetched_weather_and_late_rosters_reach_a_warehouse_built_without(spark, tmp_path):
+    made, target = awkward.tables(), str(tmp_path / "target")
+    del made["weather_daily"]
+    early = made | {"driver_rosters": made["driver_rosters"][::2]}
+    queries.warehouse_refresh(spark, write_tables(tmp_path / "early", **early), target)
+
+    zones, days = awkward.ZONES[:2], awkward.BUSY_DAYS
+    body = json.dumps([awkward.daily_entry(list(map(str, days)))] * 2)
+    made["weather_responses"] = [(1, 1, "daily", zones, 200, body, at("2018-11-01"))]
+    data_dir = write_tables(tmp_path / "late", **made)
+    pending = weather_fetch_plan(spark, data_dir, weather_landing=target).count()
+    gains = queries.weather_backfill(spark, data_dir, target).where("fetch_state = 'fetched'")
+    assert_same_rows(gains.select("zone_id", "days_after"), [(zone, len(days)) for zone in zones])
+    assert weather_fetch_plan(spark, data_dir, weather_landing=target).count() == pending - 2
+
+    without_points = {name: rows for name, rows in made.items() if name != "geo_points"}
+    latest_dir = write_tables(tmp_path / "latest", **without_points)
+    refreshed = queries.warehouse_refresh(spark, latest_dir, target)
+    summary = {row[0]: row[1:] for row in rows_of(refreshed)}
+    fetched = [(zone, day, *[20.5] * 4, "archive", None) for zone in zones for day in days]
+    whole, built = write_tables(tmp_path, **made, weather_daily=fetched), open_models(spark, target)
+    for name in ("fact_delivery_attempts", "dim_driver", "dim_weather", "fact_driver_daily"):
+        assert_same_rows(built[name], defined(name, whole))
+    attempts = defined("fact_delivery_attempts", whole)
+    weather_keys, driver_keys = (attempts[key].drop_null() for key in ("weather_key", "driver_key"))
+    counts = (len(attempts), len(attempts), len(weather_keys), len(driver_keys))
+    assert all(counts) and summary["fact_delivery_attempts"] == counts
+    assert summary["fact_order_lifecycle"][2:] == (0, None)
+    in_use = built.dim_weather_for_bi.select("weather_key")
+    assert_same_rows(in_use, [(key,) for key in weather_keys.unique().to_pylist()])
+
+
 def test_the_schema_report_describes_the_stored_marts(spark, warehouse_dir):
     described = rows_of(queries.mart_schema_report(spark, warehouse_dir))
     report = {name: rest for name, *rest in described}
@@ -91,9 +166,9 @@ def test_empty_sources_give_empty_marts(spark, tmp_path):
 
 
 def test_a_warehouse_can_be_built_on_what_ingestion_landed(spark, awkward_dir, tmp_path):
-    landing, target = str(tmp_path / "landing"), str(tmp_path / "warehouse")
-    landed_rows = {row[1]: row[2] for row in rows_of(ingestion_run(spark, awkward_dir, landing))}
-    queries.warehouse_build(spark, awkward_dir, target, landing=landing)
+    target = str(tmp_path)
+    summary = rows_of(queries.exports_to_marts(spark, awkward_dir, target))
+    counts = {name: rest for _, name, *rest in summary}
     built, exported = open_models(spark, target), export_model.work_out(awkward_dir).landed
 
     in_drop_order = sorted(exported["orders"], key=lambda order: order[0])
@@ -104,6 +179,18 @@ def test_a_warehouse_can_be_built_on_what_ingestion_landed(spark, awkward_dir, t
     items = Counter((order_id, drop) for drop, order_id, *_ in exported["order_items"])
     item_counts = {order_id: count for (order_id, _), count in sorted(items.items())}
     assert_same_rows(built.order_item_totals.select("order_id", "item_count"), item_counts.items())
-    assert built.fact_delivery_attempts.count() == landed_rows["delivery_attempts"]
-    assert built.dim_driver.count() == landed_rows["drivers"]
-    assert landed_rows["weather_daily"] == built.raw("weather_daily").count()
+    accepted = {
+        "dim_driver": "ingest_driver_roster",
+        "fact_delivery_attempts": "ingest_delivery_attempts",
+    }
+    for name, job in accepted.items():
+        assert counts[name][0] == sum(defined(job, awkward_dir)["is_accepted"].to_pylist())
+    assert len(summary) == 22
+    for feed in ("order_items", "payments", "reviews", "products", "sellers", "categories"):
+        assert counts[feed] == [len(exported[feed]), None, None]
+    weather = (defined(name, awkward_dir) for name in ("stage_weather", "ingest_weather_runs"))
+    days = {day for table in weather for day in rows_of(table.select(["zone_id", "weather_date"]))}
+    assert counts["weather_daily"][0] == counts["dim_weather"][2] == len(days)
+    assert spark.table("stage_payments").count() == len(exported["payments"])
+    tested = built.check_results("staging_test_report").read()
+    assert tested.count() == len(STAGING_TESTS + FEED_TESTS)

@@ -4,9 +4,10 @@ import json
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep import errors
-from doorstep.ingestion import weather_rules
+from doorstep.ingestion import weather_responses, weather_rules
 from doorstep.ingestion.landing import LandingArea
 from doorstep.ingestion.queries import ingest_weather_runs
 from doorstep.ingestion.weather_runs import land_next_runs, landed_runs
@@ -76,6 +77,31 @@ def test_the_job_catches_up_after_a_limited_call_and_a_stopped_one(spark, awkwar
     assert_same_rows(ingest_weather_runs(spark, awkward_dir, tmp_path), expected)
 
 
+def test_a_run_that_grows_ends_as_if_it_had_come_whole(spark, tmp_path):
+    area, first = LandingArea(spark, tmp_path), responses(spark, {1: 20, 2: 20, 3: 20})
+    rest = responses(spark, {1: 21, 2: TOO_HOT}).withColumn("zone_ids", F.lit(ZONES[1:2]))
+    land_next_runs(first, area)
+    with stopped_before_publishing("cache/fetched_weather"), pytest.raises(Stop):
+        land_next_runs(first.union(rest), area)
+    assert not land_next_runs(first.union(rest), area)
+    assert run_ids(landed_runs(area)) == [1, 1, 3]
+    assert_same_rows(area.cache("fetched_weather").read(), landed_runs(area))
+
+
+def test_repeated_keys_and_huge_values_do_not_make_a_body_bad(spark):
+    sound = json.dumps(daily_entry(["2018-01-01"]))
+    extras = ['"note":1,"note":2', '"daily":{}', f'"note":"{"x" * 20_000_100}"']
+    extras += [f'"note":{"9" * 2000}', f'"note":{"[" * 900}{"]" * 900}']
+    verdicts = {f"{{{extra},{sound[1:]}": "ok" for extra in extras} | {
+        f"{sound},{sound}": "bad_json",
+        sound.replace("20.5", "tru"): "bad_json",
+        json.dumps([sound]): "missing_key",
+    }
+    rows = [(n, 1, "daily", ZONES[:1], 200, body, None) for n, body in enumerate(verdicts)]
+    checked = weather_responses.check(frame(spark, rows, "weather_responses"))
+    assert_same_rows(checked.select("response_id", "verdict"), enumerate(verdicts.values()))
+
+
 def test_landed_weather_with_other_columns_is_refused(spark):
     with pytest.raises(errors.ColumnMismatchError):
         weather_rules.landed_failures(frame(spark, [], "weather_daily").drop("provider"))
