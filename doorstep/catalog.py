@@ -7,7 +7,7 @@ than scale, and the tests hold the Spark jobs to them.
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
 
@@ -30,9 +30,9 @@ PACKAGES = (
 _USES = "-- uses:"
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
+def entry_points(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """All entry points, package by package."""
-    modules = [import_module(f"doorstep.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"doorstep.{package}.queries") for package in packages]
     return {
         name: member
         for module in modules

@@ -9,7 +9,7 @@ from enum import EnumType
 from types import UnionType
 from typing import Any, get_args, get_origin
 
-from doorstep.catalog import entry_points
+from doorstep.catalog import PACKAGES, entry_points
 from doorstep.errors import DoorstepError
 from doorstep.session import build_session
 from doorstep.settings import DateRange
@@ -20,9 +20,9 @@ _READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, DateRang
 _SHOW_DEFAULT = "default: %(default)s"
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, show or write its result, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> int:
+    """Run one job of the packages, show or write its result, and return the exit status."""
+    options = vars(_parser(packages).parse_args(arguments))
     job, folder, output, shown, cores = (
         options.pop(name) for name in ("job", "folder", "output", "show", "local_cores")
     )
@@ -40,10 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="doorstep", description="Run a job of the warehouse.")
+def _parser(packages: Sequence[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="doorstep", description="Run a job on a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in entry_points().items():
+    for name, job in entry_points(packages).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
