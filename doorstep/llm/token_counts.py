@@ -17,13 +17,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.corpus import ids_and_texts
-from doorstep.llm.lists import Lists
 from doorstep.llm.words import pieces, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
