@@ -135,7 +135,9 @@ def _cut(
         return pa.table(kept | {"cell": cell, "is_visitor": is_visitor, "anchor": anchors})
 
     drawn = members.selectExpr(
-        *_CARRIED, f"ceil(load / {task.shingles}) AS parts", "xxhash64(region, set_key) AS lot"
+        *_CARRIED,
+        f"least(ceil(load / {task.shingles}), members) AS parts",
+        "xxhash64(region, set_key) AS lot",
     )
     candidates = (
         drawn.groupBy("region", "parts", *named(slot=f"pmod(lot, {PIVOT_CANDIDATES})"))
@@ -169,8 +171,8 @@ def _tiles(members: DataFrame, task: TaskSize) -> DataFrame:
         "set_key",
         "marks",
         f"load <= {task.shingles} AS fits",
-        f"IF(fits, 1, ceil((load - core_load) / {half})) AS blocks",
-        f"IF(fits, 0, ceil(core_load / {half})) AS core_blocks",
+        f"IF(fits, 1, least(ceil((load - core_load) / {half}), members)) AS blocks",
+        f"IF(fits, 0, least(ceil(core_load / {half}), members)) AS core_blocks",
         f"IF(fits OR anchor IS NULL, pmod({lot}, blocks), -1 - pmod({lot}, core_blocks)) AS block",
     )
     partners = "explode(sequence(IF(block < 0, 0, -core_blocks), blocks - 1)) AS partner"
