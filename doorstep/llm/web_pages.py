@@ -34,7 +34,7 @@ def host_of(url: str) -> str:
 def visible_lines(html: str) -> str:
     """The page without tags, scripts, styles and comments, and with a line break between blocks."""
     blocks_only = f"regexp_replace({html}, {literal(_UNSEEN)}, '')"
-    return f"regexp_replace({blocks_only}, {literal(_TAG_RUN)}, '\\n')"
+    return f"btrim(regexp_replace({blocks_only}, {literal(_TAG_RUN)}, '\\n'), '\\n')"
 
 
 def decode_entities(text: str) -> str:

@@ -51,7 +51,7 @@ def test_web_pages_lose_their_markup_and_what_their_host_repeats(spark, tmp_path
     schema = "page_id bigint, url string, html string"
     pq.write_table(arrow_table(rows, schema), tmp_path / "pages.parquet")
     found = queries.page_line_dedup(spark, str(tmp_path), min_pages=2)
-    texts = {key: (host, n, text and text.strip()) for key, host, _, n, text in rows_of(found)}
+    texts = {key: (host, n, text) for key, host, _, n, text in rows_of(found)}
     assert texts == {n: ("a.example", 2, f"Page {n}: 1 < 2 &lt;") for n in range(3)} | {
         3: (None, 0, "Home\nPage 3: 1 < 2 &lt;\n© Us"),
         None: (None, 0, None),
