@@ -58,6 +58,7 @@ def remove_boilerplate(
     """Take the lines that ``boilerplate_lines`` finds out of every page's ``text``.
 
     The other lines stay exactly as they are, and in order. A null text stays null and has no lines.
+    Other columns are kept, whatever they are called, and an empty table stays empty.
 
     Returns:
         For each input row ``page``, a struct of its columns with the text cleaned, and the

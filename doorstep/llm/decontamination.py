@@ -58,7 +58,8 @@ def find_contamination(
 
     Words are runs of ASCII letters and digits and of other characters than ASCII, in lower case,
     so punctuation, case and line breaks don't hide a copy. Null and empty texts match nothing.
-    Repeated rows of either table count once. Ids may be null or used twice.
+    Repeated rows of either table count once. Ids may be null or used twice, other columns are
+    ignored, and if either table is empty nothing is found.
 
     Args:
         benchmark: ``item_id`` and ``text``.

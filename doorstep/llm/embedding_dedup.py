@@ -42,7 +42,8 @@ class EmbeddingJoin:
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero or
     has a null or non-finite component. Vectors of different lengths aren't compared. Rows that
-    share an id count as different vectors, but are in one component. Other columns are ignored.
+    share an id count as different vectors, but are in one component. Other columns are ignored,
+    and an empty table gives empty results.
 
     Args:
         embeddings: ``vec_id``, ``embedding`` and ``label``.

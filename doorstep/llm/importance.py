@@ -83,7 +83,8 @@ def resample(
     """Draw the documents with the largest sums of log weight and Gumbel noise.
 
     The noise is a hash of id, text and seed, so reruns agree, and a null id is as good as any.
-    Repeated rows tie, and are all kept or all dropped; only that can make a sample too large.
+    Repeated rows tie, and are all kept or all dropped; only that can make a sample too large. A
+    null or empty text weighs 1. Other columns play no part, and an empty table gives empty results.
 
     Args:
         size: How many to draw. By default it is as many as the weights support: a document counts

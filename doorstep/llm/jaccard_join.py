@@ -29,7 +29,8 @@ class JaccardJoin:
 
     Words are runs without ASCII white space, with A to Z in lower case. A text of fewer words than
     a shingle is one shingle. A row links with nothing if it has no words, no text or no id. Rows
-    that are repeated or share an id count as documents of their own. Other columns are ignored.
+    that are repeated or share an id count as documents of their own. Other columns are ignored,
+    and an empty table gives empty results.
 
     Attributes:
         membership: For each input row its identity ``doc``, the ``size`` of its shingle set, and

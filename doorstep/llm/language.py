@@ -61,7 +61,8 @@ class LanguageModel:
         """The likeliest language of each ``text``, by the mean of its windows, weighted by length.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if the
-        model learned no language. A tie goes to the language that sorts first.
+        model learned no language. A tie goes to the language that sorts first. Other columns are
+        ignored. Repeated rows and null ids come out as they went in; an empty table stays empty.
 
         Returns:
             For each input row ``doc_id``, ``lang_pred`` and its probability, ``score``.

@@ -65,7 +65,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     Words are runs of ASCII letters and digits and of other characters than ASCII. A match that lies
     within a longer one is suppressed. Of two that overlap otherwise, the kind with the higher
     priority stands, and then the earlier rule. A null text is empty. Each input row is scanned by
-    itself, so repeated rows and null ids come out as they went in.
+    itself, so repeated rows and null ids come out as they went in, and an empty table stays empty.
+    Other columns are ignored.
 
     Returns:
         ``doc_id``, ``n_words``, ``matches``, ``detections`` (the matches that stand), ``labels``

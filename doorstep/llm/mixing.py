@@ -30,7 +30,8 @@ def mix_sources(
     A document's size is its number of runs without ASCII white space, or 0 for a null text. The
     words taken from a source are exactly its target, rounded; for that, one of its documents is
     taken in part. Null is a source like any other. Repeated rows are documents of their own. The
-    result depends on the seed, but not on the order or partitioning of the rows.
+    result depends on the seed, but not on the order or partitioning of the rows. An empty
+    table gives an empty mix.
 
     Args:
         docs: ``doc_id``, ``text``, ``source`` and any other columns.

@@ -104,6 +104,8 @@ class SuffixTree:
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every whole text. A null text is empty, and repeated rows are scored alike.
 
+        Ids may be null or used twice, other columns are ignored, and an empty table stays empty.
+
         Returns:
             For each input row ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
             ``mean_depth`` (of the states used), and the log10 probability of the text by the root

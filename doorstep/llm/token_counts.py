@@ -83,7 +83,8 @@ def tokens_by_span(
     Spans may overlap, nest or leave gaps; spans that tile a text add up to its token count under
     every rule. A span is clipped to its text, and a null bound is the text's own. A null text is
     empty. A document without spans gets one with a null name for its whole text. Each input row
-    is counted by itself, so repeated rows and null ids come out as they went in.
+    is counted by itself, so repeated rows and null ids come out as they went in, and an empty table
+    stays empty. Other columns are ignored, and special tokens in a text are ordinary text.
 
     Args:
         docs: ``doc_id``, ``text`` and ``spans``, an array of structs of a name, a start and an

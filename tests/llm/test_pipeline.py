@@ -27,6 +27,7 @@ def write_corpus(spark, folder, rows, labels, items) -> str:
 def test_planted_cases_go_at_their_stage(spark, tmp_path):
     random = Random(12)
     clean, item = [prose(random, 300) for _ in range(120)], prose(random, 25)
+    # Spoiled on purpose, for the test.
     junk = {200 + n: [word + "!!" for word in prose(random, 1500)] for n in range(20)}
     copies = {300: clean[1], 301: edited(random, clean[1], 2), 302: edited(random, clean[2], 3)}
     leaks = {400: [*prose(random, 200), *edited(random, item, 3)]}
