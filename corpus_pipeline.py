@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes all that the one before kept, and all but the last return the columns that they
-were given, whatever those are called. Null and empty texts are left to each operator's rule; none
-makes a stage fail, and an empty table stays empty. The stages are part of ``doorstep.llm``.
+were given, whatever those are called. Texts are read whole, however long they are, and an empty
+table stays empty. The stages are part of ``doorstep.llm``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,43 @@ from doorstep.sources.scratch import materialize
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that resampling toward the well-labelled ones draws."""
+    """Keep the documents that resampling toward the well-labelled ones draws.
+
+    A null or empty text weighs 1, and a null id does no harm. Repeated rows share their fate.
+    """
     return resample_like_labelled(docs, read_table(spark, data_dir, "labels")).sample
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out the lines that a source repeats. A document that has no other lines goes."""
+    """Take out the lines that a source repeats. A document that has no other lines goes.
+
+    Rows with a null or empty text or a null source pass unchanged. Each repeated row is a page.
+    """
     return without_boilerplate(docs, site="source")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies, the one with the smallest id."""
+    """Keep one document of each group of exact and near copies, the one with the smallest id.
+
+    Repeated rows are copies too. Rows without words or without an id all stay.
+    """
     return JaccardJoin(docs).survivors()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, word for word or edited."""
+    """Drop the documents that hold a benchmark item, word for word or edited.
+
+    Null and empty texts stay. Rows that share an id, or have none, are judged by their own text.
+    """
     return decontaminate(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight's share of the words."""
+    """Repeat or leave out documents until each source has its weight's share of the words.
+
+    Null is a source too, each repeated row counts, and texts without words are left out. The added
+    ``epoch``, ``n_words`` and ``progress`` replace columns of those names.
+    """
     return mixed_documents(mix_sources(docs, SOURCE_WEIGHTS))
 
 
