@@ -18,6 +18,7 @@ from doorstep.functions import parsing
 from doorstep.functions.sql import evaluated_once, literal, named, one_of
 from doorstep.ingestion import export_files
 from doorstep.ingestion.feeds import DOUBLE, FEEDS, INT, TIMESTAMP, fields_of
+from doorstep.operators.frames import spread
 from doorstep.operators.joins import lookup
 from doorstep.sources.exports import read_records
 from doorstep.sources.scratch import materialize, new_folder
@@ -46,6 +47,7 @@ _FAILED_CHECK = f"""
     END"""
 
 _FILE_ROWS = "files"
+_LARGE_FILE_BYTES = 1 << 20
 _RECORDS_PER_CHUNK = 1000
 _ABOUT_FILE = ("file_path", "drop_id", "feed", "verdict")
 _POSITIONS = f"""
@@ -147,17 +149,22 @@ def _split_records(audited: DataFrame, feeds: Collection[str]) -> DataFrame:
 
 
 def _split_values(audited: DataFrame, is_parsed: str) -> DataFrame:
-    text = f"IF({is_parsed}, string(file_bytes), NULL)"
-    texts = audited.selectExpr(*_ABOUT_FILE, f"{evaluated_once(text)} AS text")
-    headed = texts.selectExpr("*", f"{evaluated_once(parsing.csv_header('text'))} AS header")
-    lines = f"coalesce({parsing.csv_records('text')}, array(''))"
-    records = headed.selectExpr(*_ABOUT_FILE, "text", _POSITIONS).selectExpr(
-        "* EXCEPT (text)", f"posexplode({lines}) AS (record_number, record)"
-    )
+    def records(files: DataFrame) -> DataFrame:
+        text = f"IF({is_parsed}, string(file_bytes), NULL)"
+        texts = files.selectExpr(*_ABOUT_FILE, f"{evaluated_once(text)} AS text")
+        headed = texts.selectExpr("*", f"{evaluated_once(parsing.csv_header('text'))} AS header")
+        lines = f"coalesce({parsing.csv_records('text')}, array(''))"
+        return headed.selectExpr(*_ABOUT_FILE, "text", _POSITIONS).selectExpr(
+            "* EXCEPT (text)", f"posexplode({lines}) AS (record_number, record)"
+        )
+
+    is_large = f"size_bytes > {_LARGE_FILE_BYTES}"
+    small = records(spread(audited.where(f"({is_large}) IS NOT TRUE")))
     # Finding record ends is all that must happen in the task that holds the file. The rest of a
     # large file's work is spread in chunks.
-    spread = records.repartition("file_path", F.expr(f"record_number DIV {_RECORDS_PER_CHUNK}"))
-    return spread.selectExpr("*", f"{evaluated_once(parsing.csv_fields('record'))} AS fields")
+    chunk = F.expr(f"record_number DIV {_RECORDS_PER_CHUNK}")
+    both = small.union(records(audited.where(is_large)).repartition("file_path", chunk))
+    return both.selectExpr("*", f"{evaluated_once(parsing.csv_fields('record'))} AS fields")
 
 
 def _split_real_files(audited: DataFrame, is_parsed: str) -> DataFrame:

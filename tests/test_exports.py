@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from doorstep import errors
-from doorstep.ingestion import export_files, loads, queries
+from doorstep.ingestion import export_files, export_records, loads, queries
 from doorstep.ingestion.export_records import ParsedExports
 from doorstep.ingestion.feeds import FEEDS
 from doorstep.ingestion.landing import LandingArea, LoadMode
@@ -85,7 +85,8 @@ def test_the_awkward_files_reach_every_outcome_and_check(expected):
     assert len({check for _, _, _, check, _ in expected.failures}) == 7
 
 
-def test_all_failures_are_listed_or_raised(spark, awkward_dir, expected):
+def test_all_failures_are_listed_or_raised(spark, awkward_dir, expected, monkeypatch):
+    monkeypatch.setattr(export_records, "_LARGE_FILE_BYTES", 400)
     assert_same_rows(queries.source_schema_failures(spark, awkward_dir), expected.failures)
     with pytest.raises(errors.DataQualityError, match="missing_column.*type"):
         queries.source_schema_failures(spark, awkward_dir, strict=True)
