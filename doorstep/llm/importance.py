@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.sql import named
 from doorstep.llm.corpus import ids_and_texts
 from doorstep.llm.lists import Lists
 from doorstep.llm.words import WORDS_AND_SIGNS, hashed_words, ngrams, piece_bounds, pieces
+from doorstep.operators.frames import union_all
 from doorstep.operators.sequences import number_rows
 from doorstep.sources.scratch import materialize
 
@@ -68,7 +68,13 @@ def fit_importance_model(
             expects there. A bucket with little evidence thus weighs about 1, and with an empty
             target every document does.
     """
-    found, usual = (_bucket_counts(texts, buckets) for texts in (target, raw))
+    by_task = [
+        _bucket_counts(target, buckets).selectExpr("bucket", "n AS found", "0L AS usual"),
+        _bucket_counts(raw, buckets).selectExpr("bucket", "0L AS found", "n AS usual"),
+    ]
+    totals = union_all(by_task).groupBy("bucket").sum("found", "usual").toArrow()
+    bucket, *counts = (column.to_numpy() for column in totals.columns)
+    found, usual = (np.bincount(bucket, own, buckets) for own in counts)
     expected = usual * (found.sum() / max(usual.sum(), 1))
     return ImportanceModel(np.log((found + smoothing) / (expected + smoothing)))
 
@@ -114,23 +120,22 @@ def resample_like_labelled(
     """Resample toward the documents that ``labels`` marks as of good quality and not toxic.
 
     The sample is at least as large a share of the documents as good ones are of the labels. Null
-    labels say nothing, and of two labels for one id the worse counts. Without labels, all is kept.
+    labels say nothing, and one good label makes an id an example. Without labels, all is kept.
 
     Args:
         labels: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1.
         max_examples: The target model learns from at most this many ids, chosen by their hash.
             The raw model learns from every document.
     """
-    verdicts = labels.groupBy("doc_id").agg(*named(good="min(quality)", toxic="max(toxic)"))
     examples = (
-        verdicts.where("good = 1 AND nvl(toxic, 0) = 0")
+        labels.where("quality = 1 AND nvl(toxic, 0) = 0")
         .select("doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
     texts = ids_and_texts(docs)
     model = fit_importance_model(texts.join(F.broadcast(examples), "doc_id", "left_semi"), texts)
-    good_share = verdicts.selectExpr("nvl(avg(good), 1)").first()[0]
+    good_share = labels.selectExpr("nvl(avg(quality), 1)").first()[0]
     return resample(docs, model, min_share=good_share, seed=seed)
 
 
@@ -143,7 +148,7 @@ def _features(texts: pa.Array, buckets: int) -> list[Lists]:
     return [Lists(grams.values % buckets, grams.offsets) for grams in (words, ngrams(words, 2))]
 
 
-def _bucket_counts(texts: DataFrame, buckets: int) -> np.ndarray:
+def _bucket_counts(texts: DataFrame, buckets: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for piece in pieces(batches):
@@ -152,9 +157,7 @@ def _bucket_counts(texts: DataFrame, buckets: int) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "n": counts[used]})
 
-    by_task = texts.select("text").mapInArrow(count, "bucket bigint, n bigint")
-    totals = by_task.groupBy("bucket").agg(*named(n="sum(n)")).toArrow()
-    return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
+    return texts.select("text").mapInArrow(count, "bucket bigint, n bigint")
 
 
 def _noise(docs: DataFrame, seed: int) -> Column:
