@@ -66,6 +66,7 @@ def remove_boilerplate(
     """
     by_slot = (
         boilerplate_lines(pages, site, max_ratio, min_pages)
+        .repartition("site")
         .groupBy("site", *named(slot=f"pmod(line_hash, {_SLOTS})"))
         .agg(*named(hashes="collect_list(line_hash)"))
     )
