@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import named
+from doorstep.llm.corpus import broadcast_if_small
 from doorstep.operators.joins import lookup
 from doorstep.sources.scratch import materialize
 
@@ -34,10 +35,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while True:
         dealt = forest.repartition(max(math.ceil(count / links_per_task), 1), "node")
         forest = materialize(dealt.mapInArrow(_stars_of_task, _LINK), "forest")
-        count, unsettled = _progress(forest)
+        nodes = materialize(_roles(forest), "nodes")
+        is_unsettled = "parents > 0 AND links > 1"
+        count, unsettled = nodes.selectExpr("sum(parents)", f"count_if({is_unsettled})").first()
         if not unsettled:
             return forest.toDF("node", "component")
-        above = forest.groupBy("node").agg(*named(above="min(parent)")).toDF("parent", "above")
+        above = broadcast_if_small(nodes.where(is_unsettled).selectExpr("id AS parent", "above"))
         forest = lookup(forest, above, "parent").selectExpr("node", "nvl(above, parent) AS parent")
 
 
@@ -71,8 +74,7 @@ def _stars_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _stars(pa.Table.from_batches(held))
 
 
-def _progress(forest: DataFrame) -> tuple[int, int]:
-    """The number of links, and of nodes that have two parents, or a parent and a child."""
-    roles = forest.selectExpr("stack(2, node, 1, parent, 0) AS (id, is_child)")
-    nodes = roles.groupBy("id").agg(*named(parents="sum(is_child)", links="count(*)"))
-    return nodes.selectExpr("nvl(sum(parents), 0)", "count_if(parents > 0 AND links > 1)").first()
+def _roles(forest: DataFrame) -> DataFrame:
+    """Each node's numbers of ``links`` and of ``parents``, and the smallest one, ``above``."""
+    ends = forest.selectExpr("stack(2, node, parent, parent, NULL) AS (id, up)")
+    return ends.groupBy("id").agg(*named(links="count(*)", parents="count(up)", above="min(up)"))

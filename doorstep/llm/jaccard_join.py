@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import named
 from doorstep.llm.components import connected_components, smallest_connected
-from doorstep.llm.corpus import DOC_TYPE, identity, only, without
+from doorstep.llm.corpus import DOC_TYPE, broadcast_if_small, identity, only, without
 from doorstep.llm.lists import Lists
 from doorstep.llm.set_regions import TaskSize, cut_to_size, first_regions
 from doorstep.llm.voronoi import close_pairs, overlaps
@@ -46,8 +46,10 @@ class JaccardJoin:
         self.membership = materialize(_shingled(docs, words, 0.0).drop("shingles"), "membership")
         self._classes = materialize(self._classify(words), "classes")
         hopeful = self._classes.where("NOT is_lonely")
-        sets = _shingled(only(docs, hopeful), words, 1.0).drop("doc").dropDuplicates(["set_key"])
-        self._sets = materialize(sets, "sets")
+        self._sets = materialize(_shingled(only(docs, hopeful), words, 1.0).drop("doc"), "sets")
+        # Only a repeated row brings its set twice, so most inputs are spared this shuffle.
+        if self._sets.count() > hopeful.count():
+            self._sets = materialize(self._sets.dropDuplicates(["set_key"]), "sets")
 
     def pairs(self) -> DataFrame:
         """Every link between different shingle sets, once. ``membership`` lists their copies.
@@ -124,7 +126,8 @@ class JaccardJoin:
         """What a function makes of every tile, and the members of the regions' cores."""
         members = first_regions(self._sets, self._percent)
         tiles, cores = cut_to_size(members, self._sets, self._percent, core_percent, self._task)
-        copies = self._classes.where("NOT is_lonely").select("set_key", "copies")
+        hopeful = self._classes.where("NOT is_lonely")
+        copies = broadcast_if_small(hopeful.select("set_key", "copies"))
         filled = lookup(lookup(tiles, copies, "set_key"), self._sets, "set_key", how="inner")
         joined = filled.groupBy("tile").applyInArrow(join_tile, schema)
         return joined, lookup(cores, copies, "set_key")
@@ -163,9 +166,9 @@ class JaccardJoin:
         of_set = named(doc="min(doc)", links="sum(links)", component="nvl(min(component), set_key)")
         sets = union_all(facts).groupBy("set_key").agg(*of_set)
         sets = materialize(sets.where("links > 0"), "linked-sets")
-        firsts = sets.groupBy("component").agg(*named(first="min(doc)"))
-        labelled = lookup(sets.drop("doc"), firsts, "component")
-        return lookup(self.membership, labelled, "set_key").selectExpr(
+        firsts = materialize(sets.groupBy("component").agg(*named(first="min(doc)")), "firsts")
+        labelled = lookup(self.membership, broadcast_if_small(sets.drop("doc")), "set_key")
+        return lookup(labelled, broadcast_if_small(firsts), "component").selectExpr(
             *self.membership.columns, "nvl(first, doc) AS first", "nvl(links, 0) AS n_links"
         )
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import named
+from doorstep.llm.corpus import broadcast_if_small
 from doorstep.llm.lists import Lists
 from doorstep.llm.voronoi import PIVOT_CANDIDATES, overlaps, spread_pivots, voronoi_regions
 from doorstep.operators.frames import union_all
@@ -69,7 +70,7 @@ def first_regions(sets: DataFrame, percent: int) -> DataFrame:
         .agg(*named(pivots="collect_set(pivot)"))
     )
     elected = materialize(elected, "pivots")
-    heirs = elected.selectExpr("set_key AS pivot", "array_min(pivots) AS heir")
+    heirs = broadcast_if_small(elected.selectExpr("set_key AS pivot", "array_min(pivots) AS heir"))
     return (
         lookup(elected.selectExpr("set_key", "size", "explode(pivots) AS pivot"), heirs, "pivot")
         .groupBy("set_key", "size")
@@ -104,10 +105,10 @@ def cut_to_size(
             core_load=f"sum(IF(anchor IS NULL, 0, {task.load}))",
             before="max(load_before)",
         )
-        loads = members.groupBy("region").agg(*measures).where("members > 1")
-        measured = lookup(members, loads, "region", how="inner")
+        loads = materialize(members.groupBy("region").agg(*measures).where("members > 1"), "loads")
+        measured = lookup(members, broadcast_if_small(loads), "region", how="inner")
         finished.append(measured.where(f"NOT ({worth_cutting})"))
-        if not loads.where(worth_cutting).count():
+        if loads.where(worth_cutting).isEmpty():
             return _tiles(union_all(finished), task), union_all(cores)
         members = _cut(measured.where(worth_cutting), sets, percent, core_percent, task)
 
