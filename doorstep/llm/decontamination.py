@@ -18,6 +18,7 @@ from doorstep.llm.alignment import MATCH, best_alignment
 from doorstep.llm.corpus import DOC_TYPE, broadcast_if_small, identity, without
 from doorstep.llm.lists import Lists
 from doorstep.llm.words import LETTERS_AND_DIGITS, hashed_words, ngrams, pieces
+from doorstep.operators.frames import union_all
 from doorstep.operators.joins import lookup
 from doorstep.sources.scratch import materialize
 
@@ -184,11 +185,8 @@ def _hits(texts: DataFrame, bloom_filter: np.ndarray, seed_words: int) -> DataFr
 
 def _seeds(grams: DataFrame, hits: DataFrame, max_spread: int) -> DataFrame:
     """The rare n-grams of each item, which are at least half of them, and their number."""
-    holders = grams.groupBy("gram").agg(*named(holders="count(DISTINCT item)"))
-    settings = hits.groupBy("gram").agg(*named(settings="count(DISTINCT setting)"))
-    spreads = holders.join(settings, "gram", "left").selectExpr(
-        "gram", "holders * nvl(settings, 0) AS spread"
-    )
+    uses = union_all([grams.select("gram", "item"), hits.select("gram", "setting")]).distinct()
+    spreads = uses.groupBy("gram").agg(*named(spread="count(item) * count(setting)"))
     return (
         lookup(grams, spreads, "gram")
         .selectExpr("*", "median(spread) OVER (PARTITION BY item) AS usual")
