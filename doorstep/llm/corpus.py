@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 DOC_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 MAX_BROADCAST_BYTES = 32 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have text go to Python a few megabytes at a time, unless the session sets its own size.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
