@@ -8,7 +8,7 @@ table stays empty. The stages are part of ``doorstep.llm``.
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.llm.boilerplate import without_boilerplate
-from doorstep.llm.corpus import read_table
+from doorstep.llm.corpus import read_table, use_small_batches
 from doorstep.llm.decontamination import decontaminate
 from doorstep.llm.importance import resample_like_labelled
 from doorstep.llm.jaccard_join import JaccardJoin
@@ -22,6 +22,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     A null or empty text weighs 1, and a null id does no harm. Repeated rows share their fate.
     """
+    use_small_batches(spark)
     return resample_like_labelled(docs, read_table(spark, data_dir, "labels")).sample
 
 
@@ -38,6 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Repeated rows are copies too. Rows without words or without an id all stay.
     """
+    use_small_batches(spark)
     return JaccardJoin(docs).survivors()
 
 
@@ -46,6 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null and empty texts stay. Rows that share an id, or have none, are judged by their own text.
     """
+    use_small_batches(spark)
     return decontaminate(docs, read_table(spark, data_dir, "benchmark"))
 
 
