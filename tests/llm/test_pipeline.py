@@ -55,3 +55,4 @@ def test_planted_cases_go_at_their_stage(spark, tmp_path):
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mix = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert mix.isEmpty() and {"doc_id", "text", "epoch", "progress"} <= set(mix.columns)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "4m"
