@@ -43,7 +43,7 @@ def fit(points: DataFrame, k: int, *, tolerance: float, restarts: int) -> Cluste
     """
     features = _with_features(points)
     for tries in range(_MAX_TRIES):
-        settings = {"tol": 0.0, "initSteps": 10} if tries else {"tol": tolerance / 4}
+        settings = {"tol": 0.0, "initSteps": 10} if tries else {"tol": tolerance / 2}
         seeds = range(tries * restarts, (tries + 1) * restarts)
         starts = (KMeans(k=k, seed=seed, maxIter=_MAX_PASSES, **settings) for seed in seeds)
         runs = [partial(_run, start, features, tolerance) for start in starts]

@@ -16,8 +16,8 @@ from doorstep.zones.grid import IS_SERVED
 SWEEP = tuple(range(5, 51, 5))
 RESTARTS = 3
 
-# About half a kilometre.
-_TOLERANCE_DEGREES = 0.005
+# About a kilometre.
+_TOLERANCE_DEGREES = 0.009
 
 _ZONE_SCHEMA = """
     cluster_id int, center_lat double, center_lng double, coordinate_count bigint, inertia double,
