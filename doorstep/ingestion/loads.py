@@ -69,7 +69,9 @@ def ingest_exports(
                 landed = reports.where("outcome = 'loaded'").replace("loaded", "landed", "outcome")
                 verdicts = outcomes.unionByName(landed)
             rows = parsed.loaded_rows(feed, verdicts)
-            load.land(feed, rows, notes={_REPORTS: [*earlier, report]})
+            # Of a table without such notes, only the drops that it holds are known.
+            keys = [] if earlier else ["drop_id"]
+            load.land(feed, rows, keys, notes={_REPORTS: [*earlier, report]})
 
         run_together(area.spark, *(partial(land, feed) for feed in FEEDS))
     return Ingested(outcomes, load.row_counts)
