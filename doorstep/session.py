@@ -14,8 +14,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build compiles far more than the default of 100 classes, and uses many of them again.
     "spark.sql.codegen.cache.maxEntries": "5000",
-    # A task that writes to no more partitions than this needn't sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 
