@@ -3,6 +3,10 @@
 Target and raw text are each modelled as a bag of hashed unigrams and bigrams. A document's weight
 is its probability under the target model over that under the raw model. Adding Gumbel noise to the
 log weights and taking the top k draws k documents by weight, without replacement.
+
+In a single bag, a few abusive words can't outweigh pages of good prose. So the raw model may be a
+mixture, whose second part is good prose with such words strewn in. A document that this part
+explains far better than the target does gets a small weight, however well it is written.
 """
 
 import math
@@ -14,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.functions.sql import named
 from doorstep.llm.corpus import ids_and_texts
 from doorstep.llm.lists import Lists
 from doorstep.llm.words import WORDS_AND_SIGNS, hashed_words, ngrams, piece_bounds, pieces
@@ -23,26 +28,69 @@ from doorstep.sources.scratch import materialize
 
 # The hash that stands for "the token before, again", so that all stuttering looks alike.
 _DITTO = 1
+# Words come in documents, so n documents fix a frequency only to about one part in the root of n.
+_STANDARD_ERRORS = 3.0
+# How thickly a text may be strewn with telltale words, against the examples. Copies among the
+# examples make their own rare words look telltale, and so overstate the usual dose.
+_DOSES = (1.0, 0.25)
+_NOT_TOXIC = "nvl(toxic, 0) = 0"
+
+
+@dataclass(frozen=True)
+class ToxicPart:
+    """The part of raw text that reads like the target, except for some telltale words.
+
+    Attributes:
+        share: Its share of the documents, above 0 and below 1.
+        log_ratios: For each hash bucket of words, the log of its probability in this part over
+            that in harmless text. There is a row for each dose, and all doses are equally likely.
+    """
+
+    share: float
+    log_ratios: np.ndarray
+
+    def log_ratio(self, words: Lists) -> np.ndarray:
+        """The log of each text's probability in this part over that as harmless text."""
+        by_dose = [_total(words, row) for row in self.log_ratios]
+        return np.logaddexp.reduce(by_dose) - math.log(len(by_dose))
 
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each hash bucket, the log of its target probability over its raw probability."""
+    """The target and raw models, as their ratio.
+
+    Attributes:
+        log_ratios: For each hash bucket, the log of its probability in the target over that in
+            the whole corpus.
+        toxic: The second part of the raw model, if it has one.
+    """
 
     log_ratios: np.ndarray
+    toxic: ToxicPart | None = None
+
+    def assess(self, text: Column) -> Column:
+        """A struct of a whole text's ``log_weight`` and ``toxicity``. Without words, both are 0.
 
-    def log_weight(self, text: Column) -> Column:
-        """The log importance weight of a whole text. It is 0 for a null or empty one."""
+        The toxicity is the probability that the text is of the toxic part rather than harmless.
+        """
 
-        @F.arrow_udf("double")
-        def weigh(texts: pa.Array) -> pa.Array:
-            weights = np.zeros(len(texts))
+        @F.arrow_udf("struct<log_weight: double, toxicity: double>")
+        def assess(texts: pa.Array) -> pa.Array:
+            found = np.zeros((2, len(texts)))
             for rows in piece_bounds(texts):
-                for features in _features(texts[rows], len(self.log_ratios)):
-                    weights[rows] += features.sums(self.log_ratios[features.values])
-            return pa.array(weights)
+                words = _words(texts[rows])
+                found[:, rows] = np.where(words.sizes > 0, self._assess(words), 0)
+            return pa.StructArray.from_arrays(list(found), ["log_weight", "toxicity"])
 
-        return weigh(text)
+        return assess(text)
+
+    def _assess(self, words: Lists) -> tuple[np.ndarray, np.ndarray]:
+        over_corpus = sum(_total(grams, self.log_ratios) for grams in _features(words))
+        if self.toxic is None:
+            return over_corpus, np.zeros(len(words))
+        prior = math.log1p(-self.toxic.share)
+        toxic = math.log(self.toxic.share) + self.toxic.log_ratio(words)
+        return -np.logaddexp(prior - over_corpus, toxic), np.exp(toxic - np.logaddexp(prior, toxic))
 
 
 @dataclass(frozen=True)
@@ -50,7 +98,8 @@ class Resampling:
     """The outcome of a draw.
 
     Attributes:
-        decisions: ``doc_id``, ``log_weight``, ``sample_key`` and ``kept``, for every input row.
+        decisions: For every input row ``doc_id``, ``log_weight``, ``toxicity``, ``sample_key``
+            and ``kept``.
         sample: The kept rows, with the columns of the input. They are found without a shuffle.
     """
 
@@ -59,7 +108,12 @@ class Resampling:
 
 
 def fit_importance_model(
-    target: DataFrame, raw: DataFrame, buckets: int = 1 << 14, smoothing: float = 20.0
+    target: DataFrame,
+    raw: DataFrame,
+    buckets: int = 1 << 14,
+    smoothing: float = 20.0,
+    tolerance: float = 0.0,
+    toxic: ToxicPart | None = None,
 ) -> ImportanceModel:
     """Count the n-grams of all ``text`` of both tables. Only the bucket totals are collected.
 
@@ -67,16 +121,56 @@ def fit_importance_model(
         smoothing: Added to a bucket's count in the target, and to the count that the raw model
             expects there. A bucket with little evidence thus weighs about 1, and with an empty
             target every document does.
+        tolerance: So much of each log ratio is put down to chance and taken off. A small target
+            has another mix of languages and topics than the corpus, and that says nothing.
+        toxic: A second part for the raw model, from ``fit_toxic_part``.
     """
     by_task = [
         _bucket_counts(target, buckets).selectExpr("bucket", "n AS found", "0L AS usual"),
         _bucket_counts(raw, buckets).selectExpr("bucket", "0L AS found", "n AS usual"),
     ]
-    totals = union_all(by_task).groupBy("bucket").sum("found", "usual").toArrow()
-    bucket, *counts = (column.to_numpy() for column in totals.columns)
-    found, usual = (np.bincount(bucket, own, buckets) for own in counts)
+    found, usual = _bucket_totals(union_all(by_task), buckets)
     expected = usual * (found.sum() / max(usual.sum(), 1))
-    return ImportanceModel(np.log((found + smoothing) / (expected + smoothing)))
+    log_ratios = np.log((found + smoothing) / (expected + smoothing))
+    log_ratios -= log_ratios.clip(-tolerance, tolerance)
+    target_total = np.average(np.exp(log_ratios), weights=usual + smoothing)
+    return ImportanceModel(log_ratios - math.log(target_total), toxic)
+
+
+def fit_toxic_part(
+    labelled: DataFrame, buckets: int = 1 << 18, min_ratio: float = 20.0, min_texts: int = 5
+) -> ToxicPart | None:
+    """Learn the telltale words from ``text`` and a boolean ``is_toxic``, or None if there are none.
+
+    A text counts once for each of its words, so that no long one can set the frequencies. Rows with
+    a null label are skipped. Only the bucket totals are collected.
+
+    Args:
+        buckets: Far more than for n-grams, to keep telltale words apart from common ones.
+        min_ratio: A telltale word is this many times as frequent in toxic texts as in the others,
+            and stands in at least ``min_texts`` of them. All other words keep their proportions.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((buckets, 2), np.int64)
+        for piece in pieces(batches):
+            words = _words(piece["text"])
+            uses = np.unique(words.owners() * buckets + words.values % buckets)
+            np.add.at(counts, (uses % buckets, piece["label"].to_numpy()[uses // buckets]), 1)
+        used = np.flatnonzero(counts.any(axis=1))
+        yield pa.record_batch([used, *counts[used].T], names=["bucket", "harmless", "toxic"])
+
+    examples = labelled.selectExpr("text", "int(is_toxic) AS label").where("label IS NOT NULL")
+    by_task = examples.mapInArrow(count, "bucket bigint, harmless bigint, toxic bigint")
+    harmless, toxic = _bucket_totals(by_task, buckets)
+    found, usual = toxic / (toxic.sum() + 1), (harmless + 0.5) / (harmless.sum() + 1)
+    telltale = (toxic >= min_texts) & (found >= min_ratio * usual)
+    if not (telltale.any() and harmless.any()):
+        return None
+    others = (1 - found[telltale].sum()) / (1 - usual[telltale].sum())
+    ratios = np.where(telltale, found / usual, others)
+    share = examples.selectExpr("avg(label)").first()[0]
+    return ToxicPart(share, np.log1p(np.outer(_DOSES, ratios - 1)))
 
 
 def resample(
@@ -95,22 +189,22 @@ def resample(
     Args:
         size: How many to draw. By default it is as many as the weights support: a document counts
             as one if it is at least as likely in the target as in raw text, and else by its weight.
-        min_share: The default size is at least this share of the documents.
+        min_share: The default size is at least this share of the documents that aren't toxic.
     """
     texts = ids_and_texts(docs)
-    weights = texts.select(
-        "doc_id", model.log_weight(texts["text"]).alias("log_weight"), _noise(texts, seed)
-    )
+    found = texts.select("doc_id", model.assess(texts["text"]).alias("found"), _noise(texts, seed))
     keys = materialize(
-        weights.selectExpr("doc_id", "log_weight", "log_weight + noise AS sample_key"), "weights"
+        found.selectExpr("doc_id", "found.*", "found.log_weight + noise AS sample_key"), "weights"
     )
-    count, supported = keys.selectExpr("count(*)", "nvl(sum(exp(least(log_weight, 0))), 0)").first()
+    count, harmless, supported = keys.selectExpr(
+        "count(*)", "count_if(toxicity < 0.5)", "nvl(sum(exp(least(log_weight, 0))), 0)"
+    ).first()
     if size is None:
-        size = round(max(supported, min_share * count))
+        size = round(max(supported, min_share * harmless))
     cut = _kth_largest_key(keys, min(size, count))
     return Resampling(
         decisions=keys.withColumn("kept", F.col("sample_key") >= cut),
-        sample=docs.where(model.log_weight(docs["text"]) + _noise(docs, seed) >= cut),
+        sample=docs.where(model.assess(docs["text"])["log_weight"] + _noise(docs, seed) >= cut),
     )
 
 
@@ -119,47 +213,65 @@ def resample_like_labelled(
 ) -> Resampling:
     """Resample toward the documents that ``labels`` marks as of good quality and not toxic.
 
-    The sample is at least as large a share of the documents as good ones are of the labels. Null
-    labels say nothing, and one good label makes an id an example. Without labels, all is kept.
+    Toxic ones aside, the sample is at least as large a share of the documents as good ones are of
+    the labels. Null labels say nothing. One good label makes an id an example of the target, and
+    one toxic label an example of toxic text. Without labels, all is kept.
 
     Args:
         labels: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1.
-        max_examples: The target model learns from at most this many ids, chosen by their hash.
-            The raw model learns from every document.
+        max_examples: The target model and the toxic part each learn from at most this many labels,
+            chosen by the hash of their ids. The model of the corpus learns from every document.
     """
-    examples = (
-        labels.where("quality = 1 AND nvl(toxic, 0) = 0")
-        .select("doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+
+    def examples(condition: str) -> DataFrame:
+        chosen = labels.where(condition).select("doc_id", "toxic")
+        return chosen.orderBy(F.xxhash64("doc_id"), "doc_id", F.desc("toxic")).limit(max_examples)
+
     texts = ids_and_texts(docs)
-    model = fit_importance_model(texts.join(F.broadcast(examples), "doc_id", "left_semi"), texts)
-    good_share = labels.selectExpr("nvl(avg(quality), 1)").first()[0]
+    judged = examples("toxic IS NOT NULL").groupBy("doc_id").agg(*named(is_toxic="any(toxic = 1)"))
+    toxic = fit_toxic_part(texts.join(F.broadcast(judged), "doc_id"))
+    good = F.broadcast(examples(f"quality = 1 AND {_NOT_TOXIC}"))
+    target = texts.join(good, "doc_id", "left_semi")
+    tolerance = _STANDARD_ERRORS / math.sqrt(max(target.count(), 1))
+    model = fit_importance_model(target, texts, tolerance=tolerance, toxic=toxic)
+    good_share = labels.where(_NOT_TOXIC).selectExpr("nvl(avg(quality), 1)").first()[0]
     return resample(docs, model, min_share=good_share, seed=seed)
 
 
-def _features(texts: pa.Array, buckets: int) -> list[Lists]:
-    """The buckets of each text's unigrams, and those of its bigrams."""
+def _words(texts: pa.Array) -> Lists:
     words = hashed_words(texts, WORDS_AND_SIGNS)
     repeats = np.diff(words.values, prepend=0) == 0
     repeats[words.offsets[:-1][words.sizes > 0]] = False
-    words = Lists(np.where(repeats, _DITTO, words.values), words.offsets)
-    return [Lists(grams.values % buckets, grams.offsets) for grams in (words, ngrams(words, 2))]
+    return Lists(np.where(repeats, _DITTO, words.values), words.offsets)
+
+
+def _features(words: Lists) -> tuple[Lists, Lists]:
+    return words, ngrams(words, 2)
+
+
+def _total(grams: Lists, by_bucket: np.ndarray) -> np.ndarray:
+    return grams.sums(by_bucket[grams.values % len(by_bucket)])
 
 
 def _bucket_counts(texts: DataFrame, buckets: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for piece in pieces(batches):
-            for features in _features(piece["text"], buckets):
-                counts += np.bincount(features.values, minlength=buckets)
+            for grams in _features(_words(piece["text"])):
+                counts += np.bincount(grams.values % buckets, minlength=buckets)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "n": counts[used]})
 
     return texts.select("text").mapInArrow(count, "bucket bigint, n bigint")
 
 
+def _bucket_totals(by_task: DataFrame, buckets: int) -> list[np.ndarray]:
+    """For each column after ``bucket``, an array of its sums by bucket."""
+    totals = by_task.groupBy("bucket").sum(*by_task.columns[1:]).toArrow()
+    bucket, *counts = (column.to_numpy() for column in totals.columns)
+    return [np.bincount(bucket, own, buckets) for own in counts]
+
+
 def _noise(docs: DataFrame, seed: int) -> Column:
     bits = F.xxhash64(F.lit(seed), docs["doc_id"].cast("bigint"), docs["text"])
     uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52

@@ -1,32 +1,81 @@
 """Importance resampling: what the weights separate, and that the draw follows them."""
 
 import math
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
 
 from doorstep.llm.corpus import read_table
-from doorstep.llm.importance import fit_importance_model, resample, resample_like_labelled
+from doorstep.llm.importance import (
+    fit_importance_model,
+    fit_toxic_part,
+    resample,
+    resample_like_labelled,
+)
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import assert_same_rows, frame, rows_of
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
 
-def test_documents_with_held_out_labels_are_judged_right(spark, sample_dir):
-    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+def held_out_shares_kept(spark, data_dir: str) -> dict[str, float]:
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     decisions = resample_like_labelled(docs, labels.where("doc_id % 2 = 0")).decisions
     held_out = decisions.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(rows_of(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")))
-    assert kept[1] > 0.97 and kept[0] < 0.2
+    kind = "CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END AS kind"
+    return dict(rows_of(held_out.selectExpr(kind, "int(kept)").groupBy("kind").avg("kept")))
+
+
+def test_documents_with_held_out_labels_are_judged_right(spark, sample_dir):
+    kept = held_out_shares_kept(spark, sample_dir)
+    assert kept["clean"] > 0.97 and kept["junk"] < 0.2
+
+
+def test_a_few_hundred_toxic_examples_are_enough_to_drop_most_others(spark, sample_dir):
+    kept = held_out_shares_kept(spark, str(Path(sample_dir).with_name("sf0.1")))
+    assert kept["clean"] > 0.99 and kept["junk"] < 0.05 and kept["toxic"] < 0.2
+
+
+def test_a_few_telltale_words_outweigh_good_prose_of_any_length(spark):
+    random, rows, labels = Random(3), [], []
+    for doc_id in range(300):
+        words, is_toxic = prose(random, random.choice([40, 400, 4000])), doc_id % 5 == 0
+        # Invented words stand for the abuse.
+        words += random.choices(["grrk", "pfft", "blargh"], k=is_toxic * (2 + len(words) // 100))
+        rows.append((doc_id, " ".join(random.sample(words, len(words)))))
+        labels.append((doc_id, 1, int(is_toxic)))
+    drawn = resample_like_labelled(documents(spark, rows), frame(spark, labels[:150], LABELS))
+    verdicts = drawn.decisions.selectExpr("doc_id", "toxicity > 0.5", "kept")
+    assert_same_rows(verdicts, [(doc_id, bool(toxic), not toxic) for doc_id, _, toxic in labels])
+    assert_same_rows(drawn.sample.select("doc_id"), [(n,) for n, _, toxic in labels if not toxic])
+
+
+@pytest.mark.parametrize("labels", [[], [None], [True], [False], [True, False]])
+def test_there_is_no_toxic_part_unless_words_tell_the_labels_apart(spark, labels):
+    rows = [(text, label) for label in labels for text in ("the same words", "", None)] * 5
+    assert fit_toxic_part(frame(spark, rows, "text string, is_toxic boolean")) is None
+
+
+def test_a_mixture_weighs_as_computed_by_hand_and_texts_without_words_as_one(spark):
+    examples = [("grrk", True), ("a few plain words", False)] * 20
+    toxic = fit_toxic_part(frame(spark, examples, "text string, is_toxic boolean"))
+    docs = documents(spark, [(1, "grrk"), *odd_rows()])
+    decisions = resample(docs, fit_importance_model(docs, docs, toxic=toxic)).decisions
+    found = {doc_id: (weight, toxicity) for doc_id, weight, toxicity, *_ in rows_of(decisions)}
+    assert toxic.share == 0.5 and np.isfinite(list(found.values())).all()
+    assert found[9000] == found[9001] == found[9002] == (0, 0)
+    full_dose = (20 / 21) / (0.5 / 81)
+    odds = (full_dose + 0.25 * full_dose + 0.75) / 2
+    assert found[1] == pytest.approx((-math.log(0.5 + 0.5 * odds), odds / (1 + odds)))
 
 
 def test_weights_are_likelihood_ratios_and_the_draw_follows_them(spark):
     raw = documents(spark, [(n, "good" if n % 2 else "poor") for n in range(20_000)])
     target = documents(spark, [(n, "Good" if n % 4 else "poor") for n in range(400)])
     drawn = resample(raw, fit_importance_model(target, raw, smoothing=1e-9), size=800)
-    decisions = np.array(rows_of(drawn.decisions))
+    decisions = np.array(rows_of(drawn.decisions.drop("toxicity")))
     is_good = decisions[:, 0] % 2 == 1
     assert decisions[:, 1] == pytest.approx(np.where(is_good, math.log(1.5), math.log(0.5)))
     top = decisions[np.argsort(-decisions[:, 2])[:800]]
