@@ -18,7 +18,7 @@ from doorstep.sources.scratch import materialize
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that resampling toward the well-labelled ones draws.
+    """Keep what resampling toward the well-labelled documents draws. Junk and toxic text go.
 
     A null or empty text weighs 1, and a null id does no harm. Repeated rows share their fate.
     """
