@@ -1,7 +1,7 @@
 """Driver history (type 2), the dimension made from it, and the driver-by-day fact.
 
-Each day of a driver is settled by itself first. A window over all of a driver's rows then sees at
-most two per date, however often that driver is listed.
+Each minute of a driver is settled by itself first, so even a flood of rows for one driver and day
+spreads over tasks. A window over all of a driver's rows then sees at most two per minute.
 """
 
 from datetime import date
@@ -38,9 +38,9 @@ def history(rosters: DataFrame, open_versions: DataFrame | None = None) -> DataF
         opened = open_versions.selectExpr("driver_id", "valid_from AS since")
         newer = lookup(states, opened, "driver_id", where="valid_from <= since", how="left_anti")
         states = newer.unionByName(open_versions.drop("valid_to"))
-    changes = _changes_within_days(states)
+    changes = _changes_within_minutes(states)
     is_settled = "before IS NOT NULL AND valid_to IS NOT NULL"
-    pieces = [changes.where(is_settled), _linked_across_days(changes.where(f"NOT ({is_settled})"))]
+    pieces = [changes.where(is_settled), _linked_edges(changes.where(f"NOT ({is_settled})"))]
     return union_all(pieces).selectExpr("driver_id", "valid_from", "valid_to", *ATTRIBUTES)
 
 
@@ -131,25 +131,27 @@ def daily_fact(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRa
     )
 
 
-def _changes_within_days(states: DataFrame) -> DataFrame:
-    """Each driver-day's first row, and its rows that differ from the one ``before``.
+def _changes_within_minutes(states: DataFrame) -> DataFrame:
+    """A driver's first row of each minute, and the minute's rows that differ from the one before.
 
-    ``before`` is null for the day's first row, and ``valid_to`` for the last one that is kept.
+    ``before`` is null for the minute's first row, and ``valid_to`` for the last one that is kept.
     """
-    in_day = "OVER (PARTITION BY driver_id, day ORDER BY valid_from)"
+    in_minute = "OVER (PARTITION BY driver_id, minute ORDER BY valid_from)"
+    # Truncating the timestamp would go through the session's time zone, whose clocks may skip.
+    minute = "struct(date(valid_from), hour(valid_from), minute(valid_from))"
     tracked = f"struct({', '.join(TRACKED_ATTRIBUTES)})"
     return (
-        states.selectExpr("*", "date(valid_from) AS day", f"{tracked} AS tracked")
-        .selectExpr("*", f"lag(tracked) {in_day} AS before")
+        states.selectExpr("*", f"{minute} AS minute", f"{tracked} AS tracked")
+        .selectExpr("*", f"lag(tracked) {in_minute} AS before")
         .where("before IS DISTINCT FROM tracked")
-        .selectExpr("*", f"lead(valid_from) {in_day} AS valid_to")
+        .selectExpr("*", f"lead(valid_from) {in_minute} AS valid_to")
     )
 
 
-def _linked_across_days(edges: DataFrame) -> DataFrame:
-    """Those of each day's first and last rows that open a version, each with its true end."""
+def _linked_edges(edges: DataFrame) -> DataFrame:
+    """Those of each minute's first and last rows that open a version, each with its true end."""
     opens = f"coalesce(before, lag(tracked) {_IN_VERSION_ORDER}) IS DISTINCT FROM tracked"
-    # A day's first row that changes nothing still knows when that day's first change comes.
+    # A minute's first row that changes nothing still knows when that minute's first change comes.
     next_change = """
         min(IF(opens, valid_from, valid_to)) OVER (
             PARTITION BY driver_id ORDER BY valid_from DESC

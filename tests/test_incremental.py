@@ -1,5 +1,6 @@
 """Incremental updates must end where a full build ends, however the input is cut or repeated."""
 
+from collections import Counter
 from datetime import date, timedelta
 from random import Random
 
@@ -16,6 +17,7 @@ from tests.support import (
     Stop,
     assert_same_rows,
     at,
+    configured,
     defined,
     deliver,
     physical_plan,
@@ -112,6 +114,22 @@ def test_history_is_right_for_a_driver_who_is_listed_many_times_a_day(spark, tmp
     assert_same_rows(queries.driver_history(spark, data_dir), defined("driver_history", data_dir))
 
 
+def test_a_flood_of_rows_for_one_driver_and_day_is_shared_among_tasks(spark, tmp_path):
+    random = Random(7)
+    # The session's time zone skips the first hour of this day.
+    rosters = [
+        ("busy", "Name", random.choice(["car"] * 9 + ["van"]), "zone", date.min, "active")
+        + (at("2017-10-15") + timedelta(seconds=second),)
+        for second in random.sample(range(3 * 3600), 4000)
+    ]
+    data_dir = write_tables(tmp_path, driver_rosters=rosters)
+    history = Models(spark, data_dir).driver_history
+    assert_same_rows(history, defined("driver_history", data_dir))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = Counter(rows_of(history.selectExpr("spark_partition_id()")))
+    assert max(sizes.values()) < sizes.total() / 2
+
+
 def test_orders_merge_in_parts_without_rewriting_closed_ones(warehouse, awkward_dir):
     fact = warehouse.table("fact_order_lifecycle")
     earlier = queries.order_lifecycle_as_of(warehouse.spark, awkward_dir)
