@@ -4,15 +4,15 @@ The root predicts a word from its frequency alone. Every other state is a contex
 into the past than its parent, and stays only if it predicts significantly differently. A token is
 scored in the longest state that is a suffix of the words before it.
 
-Spark counts n-grams one length at a time, over all training text. An n-gram can be frequent only if
-its two shorter parts are, so tasks drop the others before the shuffle. The frequent ones number at
-most ``1 / min_share`` per length, and travel with the tasks. The vocabulary has no such bound and
-stays a table: tasks carry its commonest words, and the others are looked up by a join.
+Spark counts n-grams one length at a time, over all training text, and tests their contexts. An
+n-gram can be frequent only if its two shorter parts are, so tasks drop most others before the
+shuffle, by a Bloom filter. The tree has no bound on its size and stays a table: tasks carry its
+commonest words and n-grams, and the others are looked up by a join.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,17 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import literal, named
+from doorstep.llm.bloom import BloomFilter
 from doorstep.llm.corpus import ids_and_texts
 from doorstep.llm.lists import Lists
 from doorstep.llm.words import hashed_words, pieces
+from doorstep.operators.frames import union_all
 from doorstep.operators.joins import lookup
 from doorstep.sources.scratch import materialize
 
 # The hash that stands for the end of a text. It is also the context of a text's first word.
-_END = 0
+_END = 0x6A09E667F3BCC908
 # Added to each token's count at the root.
 _ROOT_SMOOTHING = 0.5
 _VALUES_COUNTED_AT_ONCE = 4_000_000
+_TERMS = ("known", "base", "gain", "depth")
 
 
 @dataclass(frozen=True)
@@ -39,67 +42,58 @@ class TreeSettings:
 
     Attributes:
         max_depth: The most words in a context.
-        min_share: A context has its own estimate for a next word if the two together make up this
-            share of the training tokens, and occur at least ``min_count`` times. All other words
-            divide the rest of its probability in the proportions that its parent gives them.
+        min_count: A context has its own estimate for a next word if the two occur together this
+            often, however large the corpus. All other words divide the rest of its probability in
+            the proportions that its parent gives them.
         smoothing: A context's counts are mixed with this many tokens drawn from its parent.
         significance: The level of the G-test by which a context must differ from its parent.
-        carried_words: How many of the commonest words tasks carry, if fewer are frequent. No
+        carried_words: The most words that tasks carry, and the most n-grams of each length. No
             result depends on it.
+        max_filter_bytes: The size that a Bloom filter stops growing at. No result depends on it.
     """
 
     max_depth: int = 3
-    min_share: float = 2e-6
     min_count: int = 8
     smoothing: float = 8.0
     significance: float = 1e-6
     carried_words: int = 500_000
+    max_filter_bytes: int = 8 << 20
 
 
 @dataclass(frozen=True)
-class _Level:
-    """The frequent pairs of a context of one length and its next word.
+class _Carried:
+    """The commonest rows of a tree's table, and a filter for the hashes of the others."""
 
-    Arrays by pair or context have a last, neutral entry, which the index -1 of a miss selects.
-
-    Attributes:
-        pairs: Each as the context's index in the level above, times 2**32, plus the word's index.
-        counts: How often each pair occurs.
-        shorter: For each pair, the index of the pair without its first word in the level above.
-        probabilities: Of each pair's word, given its context.
-        pair_gains: The log10 of that probability over the parent's.
-        other_gains: The same, by context, for any word that has no pair with it.
-        is_state: By context, whether it is in the tree.
-    """
-
-    pairs: pd.Index
-    counts: np.ndarray
-    shorter: np.ndarray
-    probabilities: np.ndarray
-    pair_gains: np.ndarray | None = None
-    other_gains: np.ndarray | None = None
-    is_state: np.ndarray | None = None
+    values: pd.Index
+    terms: dict[str, np.ndarray]
+    others: BloomFilter
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted tree. Tokens are runs without ASCII white space, in ASCII lower case, and one end.
 
+    Each step from a state to a longer one multiplies a token's probability. So a text's log
+    probability is a sum over its n-grams, and it doesn't matter where each one is looked up.
+
     Attributes:
         tokens: The number of training tokens.
         root_total: The same, with the root's smoothing, which has one share for all unseen words.
-        levels: The carried words, by hash, and then the contexts of each length.
-        rare_words: ``value`` (a hash) and ``n`` for the words that aren't carried.
+        grams: ``value`` (a hash), ``length`` and ``n`` of every word, state, and pair of a state
+            and a frequent next word. Each occurrence adds to its text ``known`` (1 for a word),
+            ``base`` (a word's log10 probability over an unseen one's), ``gain`` (the tree's over
+            the root's) and ``depth`` (1 for a state).
     """
 
     tokens: int
     root_total: float
-    levels: list[_Level]
-    rare_words: DataFrame
+    grams: DataFrame
+    settings: TreeSettings
 
     def states_by_depth(self) -> list[int]:
         """How many contexts of one word, two words and so on passed into the tree."""
-        return [int(level.is_state.sum()) for level in self.levels[1:]]
+        states = dict(self.grams.where("depth > 0").groupBy("length").count().collect())
+        return [states.get(length, 0) for length in range(1, self.settings.max_depth + 1)]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every whole text. A null text is empty, and repeated rows are scored alike.
@@ -111,54 +105,57 @@ class SuffixTree:
             ``mean_depth`` (of the states used), and the log10 probability of the text by the root
             alone, ``base_score``, and by the tree, ``score``.
         """
-        levels, root_total = self.levels, self.root_total
+        carried, max_depth = _carry(self.grams, self.settings), self.settings.max_depth
         walked = ids_and_texts(docs).mapInArrow(
-            lambda batches: (_walk(piece, levels, root_total) for piece in pieces(batches)),
-            "doc_id bigint, n_tokens bigint, mean_depth double, base double, gain double, "
-            "others array<bigint>",
+            lambda batches: (_walk(piece, carried, max_depth) for piece in pieces(batches)),
+            "doc_id bigint, n_tokens bigint, others array<bigint>, "
+            + ", ".join(f"{term} double" for term in _TERMS),
         )
         numbered = walked.selectExpr("*", "monotonically_increasing_id() AS row")
         walked = materialize(numbered, "walks")
-        # Tasks scored the words that they don't carry as unseen. This corrects the rare ones.
         others = walked.selectExpr("row", "explode(others) AS value")
-        correction = f"sum(log10(1 + n / {literal(_ROOT_SMOOTHING)}))"
-        corrections = (
-            lookup(others, self.rare_words, "value", how="inner")
+        joined = (
+            lookup(others, self.grams.select("value", *_TERMS), "value", how="inner")
             .groupBy("row")
-            .agg(*named(n_rare="count(*)", correction=correction))
+            .agg(*named(**{f"joined_{term}": f"sum({term})" for term in _TERMS}))
         )
-        sums = walked.selectExpr("* EXCEPT (others)", "size(others) AS n_others")
-        return sums.join(corrections, "row", "left").selectExpr(
+        sums = walked.drop("others").join(joined, "row", "left")
+        totals = (f"{term} + nvl(joined_{term}, 0) AS {term}" for term in _TERMS)
+        unseen = literal(math.log10(_ROOT_SMOOTHING / self.root_total))
+        return sums.selectExpr("doc_id", "n_tokens", *totals).selectExpr(
             "doc_id",
             "n_tokens",
-            "n_tokens - n_others + nvl(n_rare, 0) AS n_known",
-            "mean_depth",
-            "base + nvl(correction, 0) AS base_score",
-            "base + nvl(correction, 0) + gain AS score",
+            "bigint(known) AS n_known",
+            "depth / n_tokens AS mean_depth",
+            f"n_tokens * {unseen} + base AS base_score",
+            f"n_tokens * {unseen} + base + gain AS score",
         )
 
 
 def fit_suffix_tree(training: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Learn from all ``text`` of a table. Without rows, every token gets the probability 1."""
-    texts = training.select("text")
-    vocabulary = materialize(_count(texts, lambda tokens: tokens.values), "vocabulary")
-    classes = vocabulary.groupBy(*named(least="shiftleft(1L, length(bin(n)) - 1)"))
-    classes = sorted(classes.agg(*named(words="count(*)", tokens="sum(n)")).collect(), reverse=True)
-    tokens = sum(row.tokens for row in classes)
-    root_total = tokens + _ROOT_SMOOTHING * (sum(row.words for row in classes) + 1)
-
-    frequent = max(settings.min_count, math.ceil(settings.min_share * tokens))
-    fitting = np.cumsum([row.words for row in classes]) <= settings.carried_words
-    carried = min([frequent, *(row.least for row in classes[: fitting.sum()])])
-    words, counts = _collect(vocabulary, carried)
-    levels = [_Level(words, counts, np.zeros_like(counts), (counts + _ROOT_SMOOTHING) / root_total)]
-
-    while len(levels) <= settings.max_depth:
-        pairs, counts = _collect(_count(texts, _candidates(list(levels), frequent)), frequent)
-        if pairs.empty:
-            break
-        levels.append(_grow(levels, pairs, counts, settings))
-    return SuffixTree(tokens, root_total, _with_parents(levels), vocabulary.where(f"n < {carried}"))
+    texts, is_frequent = training.select("text"), f"n >= {settings.min_count}"
+    vocabulary = materialize(_count(texts, []).selectExpr("word AS value", "n"), "vocabulary")
+    words, tokens = vocabulary.selectExpr("count(*)", "nvl(sum(n), 0)").first()
+    root_total, added = tokens + _ROOT_SMOOTHING * (words + 1), literal(_ROOT_SMOOTHING)
+
+    above = vocabulary.where(is_frequent).selectExpr(
+        "*", "0L AS shorter", f"(n + {added}) / {literal(root_total)} AS probability"
+    )
+    levels, filters = [], []
+    for _ in range(settings.max_depth):
+        filters = [*filters, BloomFilter.of(above, "value", settings.max_filter_bytes)]
+        pairs = materialize(_count(texts, filters).where(is_frequent), "pairs")
+        above = materialize(_smooth(pairs, above, settings.smoothing), "level")
+        levels.append(above)
+
+    root = _grams(vocabulary, "value", 1, "n", known="1", base=f"log10(1 + n / {added})")
+    grams = (
+        union_all([root, *_branches(levels, settings)])
+        .groupBy("value")
+        .agg(*named(length="min(length)", n="max(n)", **{term: f"sum({term})" for term in _TERMS}))
+    )
+    return SuffixTree(tokens, root_total, materialize(grams, "tree"), settings)
 
 
 def _tokens(texts: pa.Array) -> Lists:
@@ -166,134 +163,155 @@ def _tokens(texts: pa.Array) -> Lists:
     return Lists.of_sizes(np.insert(words.values, words.offsets[1:], _END), words.sizes + 1)
 
 
-def _count(texts: DataFrame, values_of: Callable[[Lists], np.ndarray]) -> DataFrame:
-    """How often each ``value`` that a function derives from tokens occurs, as ``n``."""
+def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The cyclic polynomial hash of a context and one more word. The empty context's hash is 0."""
+    return (context << 1 | context >> 63 & 1) ^ word
+
+
+def _pair_sql(context: str, word: str) -> str:
+    return f"(shiftleft({context}, 1) | shiftrightunsigned({context}, 63)) ^ {word}"
+
+
+def _descend(tokens: Lists, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From the root down: each token's context, and whether that lies within its text."""
+    position = np.arange(len(tokens.values)) - np.repeat(tokens.offsets[:-1], tokens.sizes)
+    contexts = np.zeros_like(tokens.values)
+    for depth in range(max_depth + 1):
+        yield contexts, position >= depth - 1
+        contexts = np.roll(_pair(contexts, tokens.values), 1)
+
+
+def _candidates(tokens: Lists, filters: list[BloomFilter]) -> np.ndarray:
+    """The contexts and words of the next level's pairs whose shorter parts may all be frequent."""
+    *shorter, (contexts, possible) = _descend(tokens, len(filters))
+    frequent = np.ones(len(contexts), bool)
+    for (before, _), level in zip(shorter, filters, strict=True):
+        at = np.flatnonzero(frequent)
+        frequent[at] = level.passes(_pair(before[at], tokens.values[at]))
+        frequent &= np.roll(frequent, 1)
+    at = np.flatnonzero(possible & frequent)
+    return np.stack([contexts[at], tokens.values[at]])
+
+
+def _count(texts: DataFrame, filters: list[BloomFilter]) -> DataFrame:
+    """How often each candidate ``word`` follows a ``context`` of one word per filter, as ``n``."""
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch({"value": values, "n": counts})
+        contexts, words = np.concatenate(held, axis=1)
+        pairs = _pair(contexts, words)
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        firsts = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+        at, counts = order[firsts], np.diff(firsts, append=len(pairs))
+        return pa.record_batch({"context": contexts[at], "word": words[at], "n": counts})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for piece in pieces(batches):
-            held.append(values_of(_tokens(piece["text"])))
-            size += len(held[-1])
+            held.append(_candidates(_tokens(piece["text"]), filters))
+            size += held[-1].size
             if size >= _VALUES_COUNTED_AT_ONCE:
                 yield counted(held)
                 held, size = [], 0
         if held:
             yield counted(held)
 
-    by_task = texts.mapInArrow(count, "value bigint, n bigint")
-    return by_task.groupBy("value").agg(*named(n="sum(n)"))
-
+    by_task = texts.mapInArrow(count, "context bigint, word bigint, n bigint")
+    return by_task.groupBy("context", "word").agg(*named(n="sum(n)"))
 
-def _collect(counts: DataFrame, least: int) -> tuple[pd.Index, np.ndarray]:
-    table = counts.where(f"n >= {least}").toArrow().sort_by("value")
-    return pd.Index(table["value"].to_numpy()), table["n"].to_numpy()
 
+def _smooth(pairs: DataFrame, above: DataFrame, smoothing: float) -> DataFrame:
+    """Give each pair its word's ``probability``, and the ``prior`` that its context's parent has.
 
-def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (context << 32) + word
-
-
-def _contexts(tokens: Lists, ending_here: np.ndarray, depth: int) -> np.ndarray:
-    """For each token, the index of the ``depth`` tokens before it. No context leaves its text."""
-    contexts = np.roll(ending_here, 1)
-    if depth > 1:
-        contexts[tokens.offsets[:-1]] = -1
-    return contexts
-
-
-def _descend(tokens: Lists, words: np.ndarray, levels: list[_Level]) -> Iterator[tuple]:
-    """For each level below the root: the level, and each token's context and pair in it, or -1."""
-    pairs = words
-    for depth, level in enumerate(levels[1:], 1):
-        contexts = _contexts(tokens, pairs, depth)
-        possible = np.flatnonzero((contexts >= 0) & (pairs >= 0))
-        pairs = np.full(len(words), -1)
-        pairs[possible] = level.pairs.get_indexer(_pair(contexts[possible], words[possible]))
-        yield level, contexts, pairs
-
-
-def _candidates(levels: list[_Level], frequent: int) -> Callable[[Lists], np.ndarray]:
-    """A function that lists the pairs of the next level whose two shorter parts are frequent."""
-    is_frequent = np.append(levels[0].counts >= frequent, False)
-
-    def candidates(tokens: Lists) -> np.ndarray:
-        words = levels[0].pairs.get_indexer(tokens.values)
-        longest = words = np.where(is_frequent[words], words, -1)
-        for _, _, pairs in _descend(tokens, words, levels):
-            longest = pairs
-        contexts = _contexts(tokens, longest, len(levels))
-        return _pair(contexts, words)[(contexts >= 0) & (longest >= 0)]
-
-    return candidates
-
-
-def _grow(
-    levels: list[_Level], pairs: pd.Index, counts: np.ndarray, settings: TreeSettings
-) -> _Level:
-    """Smooth the next-word counts of the contexts of one length, and test each context."""
-    above = levels[-1]
-    context, word = np.divmod(pairs.to_numpy(), 1 << 32)
-    is_first = len(levels) == 1
-    shorter = word if is_first else above.pairs.get_indexer(_pair(above.shorter[context], word))
-
-    def by_context(terms: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, terms, len(above.counts))
+    ``seen`` is the context's count, and ``shorter`` the hash of the pair without its first word.
+    """
+    contexts = above.selectExpr("value AS context", "n AS seen", "shorter AS parent")
+    priors = above.selectExpr("value AS shorter", "probability AS prior")
+    linked = lookup(pairs, contexts, "context", how="inner").selectExpr(
+        "* EXCEPT (word)",
+        f"{_pair_sql('context', 'word')} AS value",
+        f"{_pair_sql('parent', 'word')} AS shorter",
+    )
+    weight = literal(float(smoothing))
+    return lookup(linked, priors, "shorter", how="inner").selectExpr(
+        "*", f"(n + {weight} * prior) / (seen + {weight}) AS probability"
+    )
 
-    seen, prior, weight = above.counts, above.probabilities[shorter], settings.smoothing
-    probabilities = (counts + weight * prior) / (seen[context] + weight)
-    other_counts, other_prior = seen - by_context(counts), np.maximum(1 - by_context(prior), 1e-15)
-    other_ratios = (other_counts / other_prior + weight) / (seen + weight)
 
+def _test(level: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Whether each context ``differs`` from its parent, and the gain of words without a pair."""
+    sums = level.groupBy("context", "parent", "seen").agg(
+        *named(
+            other_count="seen - sum(n)",
+            other_prior="greatest(1 - sum(prior), 1e-15)",
+            divergence="sum(n * ln(n / (seen * prior)))",
+            freedom="count(*)",
+        )
+    )
+    weight, surprise = literal(float(settings.smoothing)), literal(-math.log(settings.significance))
     # Twice the context's count times its Kullback-Leibler divergence from its parent is chi-squared
     # if the two are alike. The limit is the tail bound of Laurent and Massart (2000).
-    divergence = by_context(counts * np.log(counts / (seen[context] * prior)))
-    divergence += other_counts * np.log(np.maximum(other_counts, 1) / (seen * other_prior))
-    freedom, surprise = by_context(None), -math.log(settings.significance)
-    limit = freedom + 2 * np.sqrt(freedom * surprise) + 2 * surprise
-    return _Level(
-        pairs,
-        counts,
-        shorter,
-        probabilities,
-        pair_gains=np.append(np.log10(probabilities / prior), 0),
-        other_gains=np.append(np.log10(other_ratios), 0),
-        is_state=np.append(2 * divergence > limit, False),
+    divergence = "divergence + other_count * ln(greatest(other_count, 1) / (seen * other_prior))"
+    limit = f"freedom + 2 * sqrt(freedom * {surprise}) + 2 * {surprise}"
+    return sums.selectExpr(
+        "context",
+        "parent",
+        "seen",
+        f"log10((other_count / other_prior + {weight}) / (seen + {weight})) AS other_gain",
+        f"2 * ({divergence}) > {limit} AS differs",
     )
 
 
-def _with_parents(levels: list[_Level]) -> list[_Level]:
-    """Add the suffixes of every state, even those that failed their own test."""
-    levels = list(levels)
-    for depth in range(len(levels) - 2, 0, -1):
-        is_state = levels[depth].is_state.copy()
-        is_state[levels[depth].shorter[levels[depth + 1].is_state[:-1]]] = True
-        levels[depth] = replace(levels[depth], is_state=is_state)
-    return levels
+def _branches(levels: list[DataFrame], settings: TreeSettings) -> Iterator[DataFrame]:
+    """The rows for states and their pairs. A state's suffixes stay, whatever their test says."""
+    states = None
+    for depth, level in reversed(list(enumerate(levels, 1))):
+        contexts, stays = _test(level, settings), "differs"
+        if states is not None:
+            parents = states.selectExpr("parent AS context", "true AS is_parent").distinct()
+            contexts, stays = contexts.join(parents, "context", "left"), "differs OR is_parent"
+        states = materialize(contexts.where(stays), "states")
+        yield _grams(states, "context", depth, "seen", gain="other_gain", depth="1")
+        pairs = lookup(level, states.select("context", "other_gain"), "context", how="inner")
+        yield _grams(pairs, "value", depth + 1, "n", gain="log10(probability / prior) - other_gain")
+
+
+def _grams(rows: DataFrame, value: str, length: int, n: str, **terms: str) -> DataFrame:
+    columns = {term: f"double({terms.get(term, 0)})" for term in _TERMS}
+    return rows.select(*named(value=value, length=str(length), n=n, **columns))
+
+
+def _carry(grams: DataFrame, settings: TreeSettings) -> _Carried:
+    """Collect the commonest rows of each length, by whole powers of two of their counts."""
+    classes = grams.groupBy("length", *named(least="shiftleft(1L, length(bin(n)) - 1)")).count()
+    totals, bounds = {}, {}
+    for length, least, count in sorted(classes.collect(), reverse=True):
+        totals[length] = totals.get(length, 0) + count
+        if totals[length] <= settings.carried_words:
+            bounds[length] = f"length = {length} AND n >= {least}"
+    is_carried = " OR ".join(bounds.values()) or "false"
+    columns = ("value", "tinyint(known) AS known", "base", "gain", "tinyint(depth) AS depth")
+    table = grams.where(is_carried).selectExpr(*columns).toArrow()
+    return _Carried(
+        pd.Index(table["value"].to_numpy()),
+        {term: table[term].to_numpy() for term in _TERMS},
+        BloomFilter.of(grams.where(f"NOT ({is_carried})"), "value", settings.max_filter_bytes),
+    )
 
 
-def _walk(piece: pa.RecordBatch, levels: list[_Level], root_total: float) -> pa.RecordBatch:
-    """Take each token from the root to its longest state. Each step multiplies its probability."""
+def _walk(piece: pa.RecordBatch, carried: _Carried, max_depth: int) -> pa.RecordBatch:
+    """Add up each text's carried n-grams, and list the ``others`` that the tree may have."""
     tokens = _tokens(piece["text"])
-    words = levels[0].pairs.get_indexer(tokens.values)
-    probabilities = np.full(len(words), _ROOT_SMOOTHING / root_total)
-    probabilities[words >= 0] = levels[0].probabilities[words[words >= 0]]
-    gains, depths = np.zeros(len(words)), np.zeros(len(words))
-    for level, contexts, pairs in _descend(tokens, words, levels):
-        at = np.flatnonzero(level.is_state[contexts])
-        own, other = level.pair_gains[pairs[at]], level.other_gains[contexts[at]]
-        gains[at] += np.where(pairs[at] >= 0, own, other)
-        depths[at] += 1
+    contexts, possible = (np.stack(part, 1) for part in zip(*_descend(tokens, max_depth)))
+    values = _pair(contexts, tokens.values[:, None]).ravel()
+    grams = Lists(values, tokens.offsets * (max_depth + 1)).where(possible.ravel())
+    rows = carried.values.get_indexer(grams.values)
+    found, missing = Lists(rows, grams.offsets).where(rows >= 0), grams.where(rows < 0)
     return pa.record_batch(
         {
             "doc_id": piece["doc_id"],
             "n_tokens": tokens.sizes,
-            "mean_depth": tokens.sums(depths) / tokens.sizes,
-            "base": tokens.sums(np.log10(probabilities)),
-            "gain": tokens.sums(gains),
-            "others": tokens.where(words < 0).to_arrow(),
+            "others": missing.where(carried.others.passes(missing.values)).to_arrow(),
+            **{term: found.sums(carried.terms[term][found.values]) for term in _TERMS},
         }
     )

@@ -62,14 +62,17 @@ class PlainTree:
         return g > len(own) + 2 * math.sqrt(len(own) * surprise) + 2 * surprise
 
 
-def test_scores_are_those_of_the_plain_tree_even_with_most_words_left_to_the_join(spark):
+@pytest.mark.parametrize("filter_bytes", [8, 1 << 20])
+def test_scores_are_those_of_the_plain_tree_even_with_most_words_left_to_the_join(
+    spark, filter_bytes
+):
     random = Random(8)
     phrases = ["a x y b", "c x y d", "New York", "ba ko"]
     texts = [
         " ".join(random.choice([*phrases, *prose(random, 4)]) for _ in range(random.randint(0, 20)))
         for _ in range(400)
     ]
-    settings = TreeSettings(min_count=4, carried_words=10)
+    settings = TreeSettings(min_count=4, carried_words=10, max_filter_bytes=filter_bytes)
     tree = fit_suffix_tree(documents(spark, enumerate([None, *texts[:300]])), settings)
     plain = PlainTree([None, *texts[:300]], settings)
     depths = Counter(map(len, plain.states))
@@ -90,6 +93,15 @@ def test_scores_are_those_of_the_plain_tree_even_with_most_words_left_to_the_joi
     assert_same_rows(tree.score(documents(spark, rows)), expected)
 
 
+def test_a_context_seen_eight_times_is_a_state_among_millions_of_tokens(spark):
+    filler = spark.range(500).selectExpr("repeat('ba ko ', 5000) AS text")
+    rare = documents(spark, [(n, "mi tu re sa") for n in range(8)])
+    tree = fit_suffix_tree(filler.union(rare.select("text")), TreeSettings(carried_words=2))
+    scored = tree.score(documents(spark, [(1, "mi tu")])).first()
+    assert tree.tokens > 5_000_000
+    assert scored.mean_depth >= 1 and scored.score - scored.base_score > 5
+
+
 def test_a_tree_can_learn_from_nothing_and_score_nothing(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert rows_of(tree.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0.0, 0.0, 0.0)]
