@@ -16,6 +16,9 @@ from doorstep.llm.mixing import mix_sources, mixed_documents
 from doorstep.llm.queries import SOURCE_WEIGHTS
 from doorstep.sources.scratch import materialize
 
+# A source is many sites, so each of its repeated lines is on a smaller share of its texts.
+SOURCE_LINE_RATIO = 0.005
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep what resampling toward the well-labelled documents draws. Junk and toxic text go.
@@ -29,9 +32,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out the lines that a source repeats. A document that has no other lines goes.
 
-    Rows with a null or empty text or a null source pass unchanged. Each repeated row is a page.
+    Rows with a null or empty text or a null source pass unchanged. Copies of a text count once in
+    their source, so that they reach the next stage, which keeps one.
     """
-    return without_boilerplate(docs, site="source")
+    return without_boilerplate(docs, "source", SOURCE_LINE_RATIO, count_copies=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

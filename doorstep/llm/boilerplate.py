@@ -23,7 +23,11 @@ _LINE_HASH = "xxhash64(trim(replace(line, '\\r')))"
 
 
 def boilerplate_lines(
-    pages: DataFrame, site: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: str,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """The lines that stand on more than ``max_ratio`` of their site's pages.
 
@@ -34,15 +38,22 @@ def boilerplate_lines(
     Args:
         site: The column that holds a page's host, or whatever else stands for its site.
         min_pages: A line on fewer pages is never boilerplate. This protects small sites.
+        count_copies: If false, the rows of a site that have the same text are one page together.
+            Then no text turns into boilerplate by being copied.
 
     Returns:
         ``site``, ``line_hash``, ``pages`` (that have the line) and ``site_pages``.
     """
     texts = pages.select(F.col(site).alias("site"), "text").where("site IS NOT NULL")
     hashes = f"array_distinct(transform({_LINES}, line -> {_LINE_HASH}))"
+    lines = texts.selectExpr("site", f"explode({hashes}) AS line_hash")
+    if not count_copies:
+        hashed = texts.selectExpr("site", "xxhash64(text) AS text_hash", f"{hashes} AS hashes")
+        # A plain explode would have Catalyst hash every line again, to filter out empty lists.
+        lines = hashed.distinct().selectExpr("site", "explode_outer(hashes) AS line_hash")
+        texts = hashed.drop("hashes").distinct()
     repeated = (
-        texts.selectExpr("site", f"explode({hashes}) AS line_hash")
-        .where("line_hash != xxhash64('')")
+        lines.where("line_hash != xxhash64('')")
         .groupBy("site", "line_hash")
         .agg(*named(pages="count(*)"))
         .where(f"pages >= {min_pages}")
@@ -53,7 +64,11 @@ def boilerplate_lines(
 
 
 def remove_boilerplate(
-    pages: DataFrame, site: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: str,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Take the lines that ``boilerplate_lines`` finds out of every page's ``text``.
 
@@ -65,7 +80,7 @@ def remove_boilerplate(
         numbers ``n_lines`` and ``n_dropped``.
     """
     by_slot = (
-        boilerplate_lines(pages, site, max_ratio, min_pages)
+        boilerplate_lines(pages, site, max_ratio, min_pages, count_copies)
         .repartition("site")
         .groupBy("site", *named(slot=f"pmod(line_hash, {_SLOTS})"))
         .agg(*named(hashes="collect_list(line_hash)"))
@@ -95,10 +110,14 @@ def remove_boilerplate(
 
 
 def without_boilerplate(
-    pages: DataFrame, site: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: str,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """The cleaned pages, with the input's columns. A page that was nothing but boilerplate goes."""
-    cleaned = remove_boilerplate(pages, site, max_ratio, min_pages)
+    cleaned = remove_boilerplate(pages, site, max_ratio, min_pages, count_copies)
     stays = r"n_dropped = 0 OR page.text RLIKE r'\S'"
     # As a filter, the condition would have Catalyst clean every page a second time.
     return cleaned.selectExpr(f"inline(IF({stays}, array(page), NULL))")

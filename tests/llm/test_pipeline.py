@@ -52,6 +52,17 @@ def test_planted_cases_go_at_their_stage(spark, tmp_path):
     assert abs(after - before) <= 2
 
 
+def test_a_line_on_few_texts_goes_and_a_much_copied_text_keeps_one_copy(spark):
+    random = Random(13)
+    texts = [" ".join(prose(random, 30)) for _ in range(401)]
+    rows = [(n, text + FOOTER * (n < 6)) for n, text in enumerate(texts)]
+    rows += [(500 + n, texts[-1]) for n in range(1000)]
+    cleaned = corpus_pipeline.drop_boilerplate(spark, documents(spark, rows), "")
+    assert dict(rows_of(cleaned.select("doc_id", "text"))) == dict(rows) | dict(enumerate(texts))
+    kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, "")
+    assert sorted(rows_of(kept.select("doc_id", "text"))) == list(enumerate(texts))
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mix = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert mix.isEmpty() and {"doc_id", "text", "epoch", "progress"} <= set(mix.columns)
