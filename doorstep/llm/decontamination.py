@@ -3,10 +3,13 @@
 Short n-grams that are rare serve as seeds: a join on them finds the passages that may hold an item,
 and only those are aligned with it. The corpus is never shuffled as n-grams, because tasks carry a
 Bloom filter of the benchmark's. Neither table needs to fit in memory.
+
+A seed may skip words, in the item and in the text, so a copy needs no intact run to be found.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import named
 from doorstep.llm.alignment import MATCH, best_alignment
+from doorstep.llm.bloom import BloomFilter
 from doorstep.llm.corpus import DOC_TYPE, broadcast_if_small, identity, without
 from doorstep.llm.lists import Lists
 from doorstep.llm.words import LETTERS_AND_DIGITS, hashed_words, ngrams, pieces
@@ -22,10 +26,11 @@ from doorstep.operators.frames import union_all
 from doorstep.operators.joins import lookup
 from doorstep.sources.scratch import materialize
 
-# The bits of an n-gram's hash that choose its three bits within one word of the Bloom filter.
-_BIT_SHIFTS = (40, 46, 52)
 _COPY = {"item_id": "int64", "score": "double", "first_word": "int64", "last_word": "int64"}
 
+# How many words a seed spans, and which of them it skips.
+_Shape = tuple[int, tuple[int, ...]]
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -35,7 +40,11 @@ class MatchSettings:
         min_score: The alignment's score, over that of the item with itself. A kept word earns 2,
             and a changed, added or missing one costs 1, so 0.5 allows a third to be changed.
         min_words: The score must also be that of this many kept words, or of the whole item.
+        enough_words: The score of this many kept words makes a copy, whatever ``min_score`` and
+            the item's length, so a passage from a long item is one too.
         seed_words: The length of a seed. Shorter items match nothing.
+        max_skips: The most words that a seed skips in all. With three edits within every three
+            kept words a score stays near a quarter, so 2 reaches all that 0.5 accepts.
         min_seeds: A document is aligned with an item if they share this many seeds, or all.
         max_spread: An n-gram's spread is the number of items that have it, times the number of
             different pairs of words that it stands between in the corpus. It is rare if that is
@@ -46,7 +55,9 @@ class MatchSettings:
 
     min_score: float = 0.5
     min_words: int = 8
+    enough_words: int = 13
     seed_words: int = 3
+    max_skips: int = 2
     min_seeds: int = 2
     max_spread: int = 32
     max_filter_bytes: int = 16 << 20
@@ -69,11 +80,13 @@ def find_contamination(
         The document's identity ``doc``, ``item_id``, ``score`` (up to 1), and ``first_word`` and
         ``last_word`` of the copy, counted from 0.
     """
-    items = materialize(_items(benchmark, settings.seed_words), "items")
-    grams = items.selectExpr("item", "posexplode(grams) AS (item_position, gram)")
+    shapes = _shapes(settings)
+    items = materialize(_items(benchmark, shapes), "items")
+    by_shape = items.selectExpr("item", "posexplode(grams) AS (shape, grams)")
+    grams = by_shape.selectExpr("item", "shape", "posexplode(grams) AS (item_position, gram)")
     texts = docs.select(identity(docs), "text")
-    bloom_filter = _bloom_filter(grams, settings.max_filter_bytes)
-    hits = materialize(_hits(texts, bloom_filter, settings.seed_words), "hits")
+    bloom_filter = BloomFilter.of(grams, "gram", settings.max_filter_bytes)
+    hits = materialize(_hits(texts, bloom_filter, shapes), "hits")
 
     seeded = (
         lookup(hits, _seeds(grams, hits, settings.max_spread), "gram", how="inner")
@@ -133,63 +146,67 @@ def _words(texts: pa.Array) -> Lists:
     return hashed_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
 
 
-def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
+def _shapes(settings: MatchSettings) -> list[_Shape]:
+    return [
+        (settings.seed_words + skips, skipped)
+        for skips in range(settings.max_skips + 1)
+        for skipped in combinations(range(1, settings.seed_words + skips - 1), skips)
+    ]
+
+
+def _items(benchmark: DataFrame, shapes: list[_Shape]) -> DataFrame:
+    """Each item's ``words``, and as ``grams`` a list of n-grams for each shape."""
+    names = [f"grams_{n}" for n in range(len(shapes))]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             words = _words(piece["text"])
-            columns = {"words": words.to_arrow(), "grams": ngrams(words, seed_words).to_arrow()}
+            grams = (ngrams(words, *shape).to_arrow() for shape in shapes)
+            columns = {"words": words.to_arrow()} | dict(zip(names, grams, strict=True))
             yield pa.record_batch({"item": piece["item"], "item_id": piece["item_id"]} | columns)
 
     rows = benchmark.selectExpr("bigint(item_id) AS item_id", "text").distinct()
-    return rows.selectExpr("*", "xxhash64(item_id, text) AS item").mapInArrow(
-        cut, "item bigint, item_id bigint, words array<bigint>, grams array<bigint>"
+    lists = ", ".join(f"{name} array<bigint>" for name in ["words", *names])
+    return (
+        rows.selectExpr("*", "xxhash64(item_id, text) AS item")
+        .mapInArrow(cut, f"item bigint, item_id bigint, {lists}")
+        .selectExpr("item", "item_id", "words", f"array({', '.join(names)}) AS grams")
     )
 
 
-def _bloom_filter(grams: DataFrame, max_bytes: int) -> np.ndarray:
-    slots = 1 << (min(8 * grams.count() + 1, max_bytes // 8).bit_length() - 1)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {by}) & 63))" for by in _BIT_SHIFTS)
-    used = grams.groupBy(*named(slot=f"gram & {slots - 1}")).agg(*named(bits=f"bit_or({bits})"))
-    used, words = used.toArrow(), np.zeros(slots, np.int64)
-    words[used["slot"].to_numpy()] = used["bits"].to_numpy()
-    return words
-
-
-def _hits(texts: DataFrame, bloom_filter: np.ndarray, seed_words: int) -> DataFrame:
+def _hits(texts: DataFrame, bloom_filter: BloomFilter, shapes: list[_Shape]) -> DataFrame:
     """The places of the n-grams that pass the filter, each with a hash of the words around it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             words = _words(piece["text"])
-            grams = ngrams(words, seed_words)
-            slots = bloom_filter[grams.values & (len(bloom_filter) - 1)]
-            at = np.flatnonzero(slots)
-            for shift in _BIT_SHIFTS:
-                at = at[slots[at] >> (grams.values[at] >> shift & 63) & 1 == 1]
-            doc = np.searchsorted(grams.offsets, at, side="right") - 1
-            position = at - grams.offsets[doc]
-            first = words.offsets[doc] + position
-            before = words.values[first - 1] * (position > 0)
-            after = words.values.take(first + seed_words, mode="clip")
-            yield pa.record_batch(
-                {
-                    "doc": piece["doc"].take(doc),
-                    "position": position,
-                    "gram": grams.values[at],
-                    "setting": 3 * before + after * (at + 1 < grams.offsets[doc + 1]),
-                }
-            )
+            for span, skipped in shapes:
+                grams = ngrams(words, span, skipped)
+                at = np.flatnonzero(bloom_filter.passes(grams.values))
+                doc = np.searchsorted(grams.offsets, at, side="right") - 1
+                position = at - grams.offsets[doc]
+                first = words.offsets[doc] + position
+                before = words.values[first - 1] * (position > 0)
+                after = words.values.take(first + span, mode="clip")
+                yield pa.record_batch(
+                    {
+                        "doc": piece["doc"].take(doc),
+                        "position": position,
+                        "gram": grams.values[at],
+                        "setting": 3 * before + after * (at + 1 < grams.offsets[doc + 1]),
+                    }
+                )
 
     return texts.mapInArrow(scan, f"doc {DOC_TYPE}, position bigint, gram bigint, setting bigint")
 
 
 def _seeds(grams: DataFrame, hits: DataFrame, max_spread: int) -> DataFrame:
-    """The rare n-grams of each item, which are at least half of them, and their number."""
+    """The rare n-grams of each item, which are at least half of each shape, and their number."""
     uses = union_all([grams.select("gram", "item"), hits.select("gram", "setting")]).distinct()
     spreads = uses.groupBy("gram").agg(*named(spread="count(item) * count(setting)"))
     return (
         lookup(grams, spreads, "gram")
-        .selectExpr("*", "median(spread) OVER (PARTITION BY item) AS usual")
+        .selectExpr("*", "median(spread) OVER (PARTITION BY item, shape) AS usual")
         .where(f"spread <= greatest({max_spread}, 4 * usual)")
         .selectExpr(*grams.columns, "count(*) OVER (PARTITION BY item) AS item_seeds")
     )
@@ -202,7 +219,8 @@ def _align(piece: pa.RecordBatch, settings: MatchSettings) -> pa.RecordBatch:
             item = np.array(suspect["words"])
             score, start, end = _best_copy(item, words[row], np.sort(suspect["starts"]))
             perfect = MATCH * len(item)
-            if score >= max(settings.min_score * perfect, min(MATCH * settings.min_words, perfect)):
+            needed = max(settings.min_score * perfect, min(MATCH * settings.min_words, perfect))
+            if score >= min(needed, MATCH * settings.enough_words):
                 rows.append(row)
                 found.append((suspect["item_id"], score / perfect, start, end - 1))
     copies = pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_COPY)))

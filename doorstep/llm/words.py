@@ -3,7 +3,7 @@
 The hashes depend on nothing but the text, so they agree between tasks, retries and runs.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -56,13 +56,17 @@ def hashed_words(texts: pa.Array, classes: bytes = BETWEEN_SPACES) -> Lists:
     return Lists(hashes, np.searchsorted(starts, encoded.offsets))
 
 
-def ngrams(words: Lists, length: int) -> Lists:
-    """Each run of ``length`` words, in order. A list of fewer words has none."""
+def ngrams(words: Lists, length: int, skipped: Container[int] = ()) -> Lists:
+    """Each run of ``length`` words, in order, less the ``skipped`` places.
+
+    A list of fewer words has none.
+    """
     count = max(len(words.values) - length + 1, 0)
     hashes = np.zeros(count, np.int64)
     for step in range(length):
-        hashes *= _ODD
-        hashes += words.values[step : step + count]
+        if step not in skipped:
+            hashes *= _ODD
+            hashes += words.values[step : step + count]
     sizes, starts = np.maximum(words.sizes - length + 1, 0), words.offsets[:-1]
     return Lists.of_sizes(scramble(hashes[ranges(starts, starts + sizes)]), sizes)
 

@@ -60,9 +60,35 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(spark, filter_bytes):
     matching = MatchSettings(max_filter_bytes=filter_bytes)
     found = find_contamination(documents(spark, enumerate(texts)), benchmark, matching)
     assert 30 < len(expected) < 80
+    expected += [(n, k, s) for (n, k), s in scores.items() if 13 / len(items[k]) <= s < 0.5]
     assert_same_rows(found.select("doc.doc_id", "item_id", "score"), expected)
 
 
+def test_a_passage_of_thirteen_words_is_a_copy_however_long_its_item(spark):
+    random, item = Random(14), [f"w{n}" for n in range(400)]
+    rows = [(n, " ".join([*prose(random, 7), *item[100 : 100 + n]])) for n in (12, 13, 25, 150)]
+    docs, benchmark = documents(spark, rows), frame(spark, [(1, " ".join(item))], BENCHMARK)
+    expected = [(n, True, 1, 1, n / 400, 7, n + 6) for n in (13, 25, 150)]
+    clean = (12, False, 0, None, 0.0, None, None)
+    assert_same_rows(flag_contamination(docs, benchmark), [clean, *expected])
+
+
+def test_copies_without_three_intact_words_in_a_row_are_found(spark):
+    item = [f"w{n}" for n in range(20)]
+    # Made up for the test: every third word changed or left out, and words put in between.
+    copies = [
+        ["x" if n % 3 == 2 else word for n, word in enumerate(item)],
+        [word for n, word in enumerate(item) if n % 3 != 2],
+        " x ".join(item).split(),
+        " ".join(word + " x x" * (n % 2) for n, word in enumerate(item)).split(),
+    ]
+    expected = [(n, plain_score(item, copy) / 40) for n, copy in enumerate(copies)]
+    assert all(score >= 0.5 for _, score in expected)
+    docs = documents(spark, enumerate(map(" ".join, copies)))
+    found = find_contamination(docs, frame(spark, [(1, " ".join(item))], BENCHMARK))
+    assert_same_rows(found.select("doc.doc_id", "score"), expected)
+
+
 def test_a_widespread_leak_is_flagged_among_odd_rows_and_odd_items(spark):
     random = Random(11)
     leak = "Ünder which bridge did the old ferry stop at noon"
