@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from doorstep.functions.sql import literal, named
 
+# Sorting or grouping this many rows of a few columns takes about 100 MB.
+ROWS_PER_TASK = 500_000
+
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows as part of the plan. Unlike ``createDataFrame``, this needs no Python worker."""
@@ -33,6 +36,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks that keeps all cores busy and gives none over ``ROWS_PER_TASK`` rows.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that rows will take.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-row_count // ROWS_PER_TASK))
+
+
 def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     """Have the next action on the rows take these aggregate measures on its way."""
     observation = Observation()

@@ -1,57 +1,108 @@
-"""MLlib's k-means on points in a plane, restarted, and checked against the centres it returns."""
+"""K-means on points in a plane: started by MLlib, then settled and measured on all points.
 
+A run takes up to hundreds of steps. MLlib takes them on the weighted cells of a fine grid, which
+sum up all points. The last few steps read the points themselves, and all runs share each of those
+passes. So the grid affects where a run starts, but not how closely it ends or what is measured.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.errors import DoorstepError
 from doorstep.functions.sql import literal, named
+from doorstep.operators.frames import tasks_for
 from doorstep.session import run_together
+from doorstep.sources.scratch import materialize
+
+# Tasks get this module's code with them, so executors needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Centres = list[list[float]]
 
+MAX_CELLS = 30_000
+
 _MAX_PASSES = 1000
 _MAX_TRIES = 5
+# How many cells may lie side by side. The coarsest grid has fewer than ``MAX_CELLS`` in all.
+_GRIDS = [2**power for power in range(7, 21)]
+_CELLS_PER_STRIP = 8
+_MOMENTS = ("size", "dx", "dy", "squares")
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """A model whose every centre has points, with their total squared distance from it."""
+    """Centres that all have points, with the points' total squared distance from them.
+
+    The arrays give each cluster's number of points, their mean, and their variance around it.
+    """
 
-    model: KMeansModel
     centres: Centres
     inertia: float
-
-    def silhouette(self, points: DataFrame) -> float:
-        """The mean silhouette of all points under squared Euclidean distance."""
-        return ClusteringEvaluator().evaluate(self.model.transform(_with_features(points)))
+    sizes: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
 
 
-def fit(points: DataFrame, k: int, *, tolerance: float, restarts: int) -> Clustering:
-    """Cluster at least k stored, distinct points ``(x, y)``.
+def fit(
+    points: DataFrame, ks: Sequence[int], *, tolerance: float, restarts: int
+) -> list[Clustering]:
+    """Cluster stored, distinct points ``(x, y)`` once for each k, which mustn't exceed their count.
 
-    Every restart draws its own start from all points, and the one with the least inertia stands.
+    Every restart draws its own start, and the one with the least inertia on all points stands.
 
     Args:
         tolerance: How far a centre may lie from the mean of its points. A run that ends farther,
             or with an empty cluster, doesn't count. If none counts, new ones run to a standstill.
     """
-    features = _with_features(points)
+    if not ks:
+        return []
+    points, cells = _gridded(points, max(ks))
+    features = cells.withColumn("features", array_to_vector(F.array("x", "y")))
+    best: dict[int, Clustering] = {}
     for tries in range(_MAX_TRIES):
         settings = {"tol": 0.0, "initSteps": 10} if tries else {"tol": tolerance / 2}
-        seeds = range(tries * restarts, (tries + 1) * restarts)
-        starts = (KMeans(k=k, seed=seed, maxIter=_MAX_PASSES, **settings) for seed in seeds)
-        runs = [partial(_run, start, features, tolerance) for start in starts]
-        if sound := list(filter(None, run_together(points.sparkSession, *runs))):
-            return min(sound, key=lambda clustering: clustering.inertia)
+        runs = [
+            KMeans(k=k, seed=seed, maxIter=_MAX_PASSES, weightCol="weight", **settings)
+            for k in ks
+            if k not in best
+            for seed in range(tries * restarts, (tries + 1) * restarts)
+        ]
+        models = run_together(points.sparkSession, *(partial(run.fit, features) for run in runs))
+        starts = [np.array(model.clusterCenters()) for model in models]
+        whole = [start for start, run in zip(starts, runs, strict=True) if len(start) == run.getK()]
+        for found in sorted(_settle(points, whole, tolerance), key=lambda found: found.inertia):
+            best.setdefault(len(found.centres), found)
+        if best.keys() == set(ks):
+            return [best[k] for k in ks]
+    k = min(set(ks) - best.keys())
     raise DoorstepError(f"k-means found no {k} settled clusters in {_MAX_TRIES * restarts} runs")
 
 
+def silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> list[float]:
+    """Each clustering's mean silhouette of all points under squared Euclidean distance."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(clusterings))
+        for block in _blocks(batches):
+            totals += [_silhouettes(block, clustering).sum() for clustering in clusterings]
+        yield pa.record_batch({"run": np.arange(len(totals)), "total": totals})
+
+    totals = dict(
+        points.mapInArrow(add_up, "run bigint, total double").groupBy("run").sum("total").collect()
+    )
+    return [totals[run] / int(found.sizes.sum()) for run, found in enumerate(clusterings)]
+
+
 def nearest_centre(centres: Centres) -> str:
     """The SQL for the index of the centre nearest to ``x`` and ``y``, the first on ties."""
     gaps = [(f"(x - {literal(x)})", f"(y - {literal(y)})") for x, y in centres]
@@ -59,20 +110,114 @@ def nearest_centre(centres: Centres) -> str:
     return f"int(array_position({squares}, array_min({squares})) - 1)"
 
 
-def _with_features(points: DataFrame) -> DataFrame:
-    return points.withColumn("features", array_to_vector(F.array("x", "y")))
+def _gridded(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The points with neighbours stored together, and the mean and ``weight`` of each grid cell.
 
-
-def _run(start: KMeans, points: DataFrame, tolerance: float) -> Clustering | None:
-    """MLlib's own cost is that of the centres before their last move, so it is measured anew."""
-    model = start.fit(points)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    moments = named(size="count(*)", x="avg(x)", y="avg(y)", variance="var_pop(x) + var_pop(y)")
-    clusters = model.transform(points).groupBy("prediction").agg(*moments).collect()
-    inertia = 0.0
-    for index, size, x, y, variance in sorted(clusters):
-        squared_shift = (x - centres[index][0]) ** 2 + (y - centres[index][1]) ** 2
-        if squared_shift > tolerance**2:
-            return None
-        inertia += size * (variance + squared_shift)
-    return Clustering(model, centres, inertia) if len(clusters) == start.getK() else None
+    Points that are few, or that no grid parts into k cells, are their own cells.
+    """
+    count, extent = points.selectExpr(
+        "count(*)", "greatest(max(x) - min(x), max(y) - min(y))"
+    ).first()
+    singly = points, points.selectExpr("*", "1D AS weight")
+    if count <= MAX_CELLS:
+        return singly
+
+    def cell(side: float) -> list[str]:
+        return [f"rint({axis} / {literal(side)}) + 0D" for axis in "xy"]
+
+    sides = [extent / across for across in _GRIDS]
+    filled = points.selectExpr(
+        *(f"approx_count_distinct(xxhash64({', '.join(cell(side))}))" for side in sides)
+    ).first()
+    side = min(side for side, cells in zip(sides, filled, strict=True) if cells <= MAX_CELLS)
+    cells = points.groupBy(*map(F.expr, cell(side))).agg(
+        *named(x="avg(x)", y="avg(y)", size="count(*)")
+    )
+    # MLlib draws its starts without regard to weights, so a full cell is listed in several parts.
+    parts = f"int(ceil(size / {count} * {MAX_CELLS}))"
+    weighted = cells.selectExpr(
+        "x", "y", f"explode(array_repeat(size / {parts}, {parts})) AS weight"
+    )
+    weighted = materialize(weighted.orderBy("x", "y"), "cells")
+    if weighted.distinct().count() < k:
+        return singly
+    along_strips = F.expr(cell(side * _CELLS_PER_STRIP)[0]), "y", "x"
+    ranges = points.repartitionByRange(tasks_for(points.sparkSession, count), *along_strips)
+    return materialize(ranges.sortWithinPartitions(*along_strips), "points"), weighted
+
+
+def _settle(points: DataFrame, runs: list[np.ndarray], tolerance: float) -> Iterator[Clustering]:
+    """Move each run's centres to the means of their points, until none is off by ``tolerance``."""
+    for _ in range(_MAX_PASSES):
+        if not runs:
+            return
+        unsettled = []
+        for centres, moments in zip(runs, _moments(points, runs), strict=True):
+            sizes, squares = moments[:, 0], moments[:, 3]
+            if not sizes.all():
+                continue
+            shifts = moments[:, 1:3] / sizes[:, None]
+            means, squared_shifts = centres + shifts, (shifts**2).sum(axis=1)
+            if squared_shifts.max() > tolerance**2:
+                unsettled.append(means)
+            else:
+                variances = np.maximum(squares / sizes - squared_shifts, 0)
+                yield Clustering(centres.tolist(), float(squares.sum()), sizes, means, variances)
+        runs = unsettled
+
+
+def _moments(points: DataFrame, runs: list[np.ndarray]) -> list[np.ndarray]:
+    """Per run and centre: its number of points, their summed offsets and their squared distance."""
+    ends = np.cumsum([len(centres) for centres in runs])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(_MOMENTS), ends[-1]))
+        for block in _blocks(batches):
+            for centres, of_run in zip(runs, np.split(totals, ends[:-1], axis=1), strict=True):
+                for index, members in _members(block, centres):
+                    offsets = members - centres[index, :, None]
+                    of_run[:, index] += members.shape[1], *offsets.sum(axis=1), (offsets**2).sum()
+        yield pa.record_batch([np.arange(ends[-1]), *totals], ["centre", *_MOMENTS])
+
+    schema = ", ".join(["centre bigint", *(f"{name} double" for name in _MOMENTS)])
+    sums = points.mapInArrow(add_up, schema).groupBy("centre").sum(*_MOMENTS).collect()
+    return np.split(np.array(sorted(sums))[:, 1:], ends[:-1])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Each batch as a row of x and a row of y."""
+    return (np.stack([batch[axis].to_numpy() for axis in "xy"]) for batch in batches if len(batch))
+
+
+def _squared_distances(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (block[0] - centres[:, :1]) ** 2 + (block[1] - centres[:, 1:]) ** 2
+
+
+def _members(block: np.ndarray, centres: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The index of each centre that may have points in the block, with those points.
+
+    A centre has none if all of the block's bounding box is nearer to another.
+    """
+    below, above = block.min(axis=1) - centres, centres - block.max(axis=1)
+    least = (np.maximum(below, above).clip(0) ** 2).sum(axis=1)
+    most = (np.minimum(below, above) ** 2).sum(axis=1)
+    near = np.flatnonzero(least <= most.min())
+    if len(near) == 1:
+        yield near[0], block
+        return
+    owners = _squared_distances(block, centres[near]).argmin(axis=0)
+    for place in np.flatnonzero(np.bincount(owners)):
+        yield near[place], block.compress(owners == place, axis=1)
+
+
+def _silhouettes(block: np.ndarray, clustering: Clustering) -> np.ndarray:
+    """A point's mean squared distance to a cluster is that to its mean, plus its variance."""
+    scores = [np.zeros(0)]
+    for index, members in _members(block, np.array(clustering.centres)):
+        if (size := clustering.sizes[index]) > 1:
+            gaps = _squared_distances(members, clustering.means) + clustering.variances[:, None]
+            within = gaps[index] * size / (size - 1)
+            gaps[index] = np.inf
+            apart = gaps.min(axis=0)
+            scores.append((apart - within) / np.maximum(apart, within))
+    return np.concatenate(scores)

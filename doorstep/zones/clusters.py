@@ -1,7 +1,6 @@
 """Candidate zones from k-means, to compare with the grid. Distances are Euclidean in degrees."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +8,6 @@ from doorstep.functions.geo import great_circle_km
 from doorstep.functions.sql import array_of, named
 from doorstep.operators import kmeans
 from doorstep.operators.frames import constant_rows, observed
-from doorstep.session import run_together
 from doorstep.sources.scratch import materialize
 from doorstep.zones.grid import IS_SERVED
 
@@ -36,7 +34,7 @@ def cluster_zones(points: DataFrame, k: int, restarts: int = RESTARTS) -> DataFr
     if k == 1:
         centres = [list(coordinates.selectExpr("avg(x)", "avg(y)").first())]
     else:
-        found = kmeans.fit(coordinates, k, tolerance=_TOLERANCE_DEGREES, restarts=restarts)
+        [found] = kmeans.fit(coordinates, [k], tolerance=_TOLERANCE_DEGREES, restarts=restarts)
         centres = sorted(found.centres)
     latitudes, longitudes = map(array_of, zip(*centres, strict=True))
     assigned = coordinates.selectExpr("*", f"{kmeans.nearest_centre(centres)} AS cluster_id")
@@ -59,22 +57,20 @@ def sweep(points: DataFrame, ks: Sequence[int] = SWEEP, restarts: int = RESTARTS
     if min(ks) < 2:
         raise ValueError("A silhouette needs at least two clusters")
     coordinates, count = _distinct_coordinates(points)
-
-    def measure(k: int) -> dict:
-        found = kmeans.fit(coordinates, k, tolerance=_TOLERANCE_DEGREES, restarts=restarts)
-        latitudes, longitudes = zip(*found.centres, strict=True)
-        return {
-            "k": k,
+    ks = [k for k in sorted(set(ks)) if k < count]
+    fitted = kmeans.fit(coordinates, ks, tolerance=_TOLERANCE_DEGREES, restarts=restarts)
+    fits = [
+        {
+            "k": len(found.centres),
             "coordinate_count": count,
-            "center_lats": latitudes,
-            "center_lngs": longitudes,
+            "center_lats": [latitude for latitude, _ in found.centres],
+            "center_lngs": [longitude for _, longitude in found.centres],
             "inertia": found.inertia,
-            "silhouette": found.silhouette(coordinates),
+            "silhouette": silhouette,
         }
-
-    spark = points.sparkSession
-    fits = run_together(spark, *(partial(measure, k) for k in sorted(set(ks)) if k < count))
-    scored = constant_rows(spark, fits, _FIT_SCHEMA)
+        for found, silhouette in zip(fitted, kmeans.silhouettes(coordinates, fitted), strict=True)
+    ]
+    scored = constant_rows(points.sparkSession, fits, _FIT_SCHEMA)
     return scored.selectExpr("*", "row_number() OVER (ORDER BY silhouette DESC, k) = 1 AS is_best")
 
 
