@@ -1,8 +1,11 @@
 """K-means on points in a plane: started by MLlib, then settled and measured on all points.
 
 A run takes up to hundreds of steps. MLlib takes them on the weighted cells of a fine grid, which
-sum up all points. The last few steps read the points themselves, and all runs share each of those
-passes. So the grid affects where a run starts, but not how closely it ends or what is measured.
+sum up all points. The last steps are exact, and all runs share each of those passes. So the grid
+affects where a run starts, but not how closely it ends or what is measured.
+
+For the exact steps, neighbouring points are stored as tiles. A tile that lies wholly in one cluster
+counts by its sums, so only the points along the borders between clusters are compared one by one.
 """
 
 import sys
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from doorstep.errors import DoorstepError
 from doorstep.functions.sql import literal, named
-from doorstep.operators.frames import tasks_for
+from doorstep.operators.frames import ROWS_PER_TASK, tasks_for
 from doorstep.session import run_together
 from doorstep.sources.scratch import materialize
 
@@ -37,6 +40,9 @@ _MAX_TRIES = 5
 _GRIDS = [2**power for power in range(7, 21)]
 _CELLS_PER_STRIP = 8
 _MOMENTS = ("size", "dx", "dy", "squares")
+_TILE_POINTS = 128
+# The mean of a tile's points, their summed squared distance from it, and their greatest distance.
+_TILE_SCHEMA = "x double, y double, size bigint, squares double, radius double, points binary"
 
 
 @dataclass(frozen=True)
@@ -67,6 +73,7 @@ def fit(
     if not ks:
         return []
     points, cells = _gridded(points, max(ks))
+    tiles = _tiled(points)
     features = cells.withColumn("features", array_to_vector(F.array("x", "y")))
     best: dict[int, Clustering] = {}
     for tries in range(_MAX_TRIES):
@@ -80,7 +87,7 @@ def fit(
         models = run_together(points.sparkSession, *(partial(run.fit, features) for run in runs))
         starts = [np.array(model.clusterCenters()) for model in models]
         whole = [start for start, run in zip(starts, runs, strict=True) if len(start) == run.getK()]
-        for found in sorted(_settle(points, whole, tolerance), key=lambda found: found.inertia):
+        for found in sorted(_settle(tiles, whole, tolerance), key=lambda found: found.inertia):
             best.setdefault(len(found.centres), found)
         if best.keys() == set(ks):
             return [best[k] for k in ks]
@@ -111,7 +118,7 @@ def nearest_centre(centres: Centres) -> str:
 
 
 def _gridded(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """The points with neighbours stored together, and the mean and ``weight`` of each grid cell.
+    """The points with neighbours in one task, and the mean and ``weight`` of each grid cell.
 
     Points that are few, or that no grid parts into k cells, are their own cells.
     """
@@ -142,17 +149,65 @@ def _gridded(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     if weighted.distinct().count() < k:
         return singly
     along_strips = F.expr(cell(side * _CELLS_PER_STRIP)[0]), "y", "x"
-    ranges = points.repartitionByRange(tasks_for(points.sparkSession, count), *along_strips)
-    return materialize(ranges.sortWithinPartitions(*along_strips), "points"), weighted
+    return points.repartitionByRange(tasks_for(points.sparkSession, count), *along_strips), weighted
+
+
+def _tiled(points: DataFrame) -> DataFrame:
+    """Store each task's points as tiles of close neighbours."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for block in _blocks(batches):
+            held.append(block)
+            size += block.shape[1]
+            if size >= 2 * ROWS_PER_TASK:
+                yield _tiles(np.hstack(held))
+                held, size = [], 0
+        if held:
+            yield _tiles(np.hstack(held))
+
+    return materialize(points.mapInArrow(pack, _TILE_SCHEMA), "tiles")
+
+
+def _tiles(block: np.ndarray) -> pa.RecordBatch:
+    """The rows of ``_TILE_SCHEMA``. The last tile is filled up with points that don't count."""
+    ordered = np.hstack(list(_halved(block)))
+    filled = np.pad(ordered, [(0, 0), (0, -block.shape[1] % _TILE_POINTS)], "edge")
+    points = filled.reshape(2, -1, _TILE_POINTS)
+    is_real = np.arange(filled.shape[1]).reshape(-1, _TILE_POINTS) < block.shape[1]
+    means = points.mean(axis=2, where=is_real)
+    squares = ((points - means[:, :, None]) ** 2).sum(axis=0) * is_real
+    return pa.record_batch(
+        {
+            "x": means[0],
+            "y": means[1],
+            "size": is_real.sum(axis=1),
+            "squares": squares.sum(axis=1),
+            "radius": np.sqrt(squares.max(axis=1)),
+            "points": [tile.tobytes() for tile in points.swapaxes(0, 1)],
+        }
+    )
 
 
-def _settle(points: DataFrame, runs: list[np.ndarray], tolerance: float) -> Iterator[Clustering]:
+def _halved(block: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut the points across their longer side, again and again, into whole tiles and one rest."""
+    tiles = -(-block.shape[1] // _TILE_POINTS)
+    if tiles == 1:
+        yield block
+        return
+    half = tiles // 2 * _TILE_POINTS
+    order = block[np.ptp(block, axis=1).argmax()].argpartition(half)
+    yield from _halved(block.take(order[:half], axis=1))
+    yield from _halved(block.take(order[half:], axis=1))
+
+
+def _settle(tiles: DataFrame, runs: list[np.ndarray], tolerance: float) -> Iterator[Clustering]:
     """Move each run's centres to the means of their points, until none is off by ``tolerance``."""
     for _ in range(_MAX_PASSES):
         if not runs:
             return
         unsettled = []
-        for centres, moments in zip(runs, _moments(points, runs), strict=True):
+        for centres, moments in zip(runs, _moments(tiles, runs), strict=True):
             sizes, squares = moments[:, 0], moments[:, 3]
             if not sizes.all():
                 continue
@@ -166,24 +221,65 @@ def _settle(points: DataFrame, runs: list[np.ndarray], tolerance: float) -> Iter
         runs = unsettled
 
 
-def _moments(points: DataFrame, runs: list[np.ndarray]) -> list[np.ndarray]:
+def _moments(tiles: DataFrame, runs: list[np.ndarray]) -> list[np.ndarray]:
     """Per run and centre: its number of points, their summed offsets and their squared distance."""
     ends = np.cumsum([len(centres) for centres in runs])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(_MOMENTS), ends[-1]))
-        for block in _blocks(batches):
-            for centres, of_run in zip(runs, np.split(totals, ends[:-1], axis=1), strict=True):
-                for index, members in _members(block, centres):
-                    offsets = members - centres[index, :, None]
-                    of_run[:, index] += members.shape[1], *offsets.sum(axis=1), (offsets**2).sum()
+        for batch in batches:
+            totals += np.hstack(list(_tile_moments(batch, runs)))
         yield pa.record_batch([np.arange(ends[-1]), *totals], ["centre", *_MOMENTS])
 
     schema = ", ".join(["centre bigint", *(f"{name} double" for name in _MOMENTS)])
-    sums = points.mapInArrow(add_up, schema).groupBy("centre").sum(*_MOMENTS).collect()
+    sums = tiles.mapInArrow(add_up, schema).groupBy("centre").sum(*_MOMENTS).collect()
     return np.split(np.array(sorted(sums))[:, 1:], ends[:-1])
 
 
+def _tile_moments(tiles: pa.RecordBatch, runs: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Each run's ``_MOMENTS`` by centre. Only tiles that several centres may share are opened."""
+    means = np.stack([tiles[axis].to_numpy() for axis in "xy"])
+    sizes, squares, radii = (tiles[name].to_numpy() for name in ("size", "squares", "radius"))
+    packed = b"".join(tiles["points"].to_numpy(zero_copy_only=False))
+    points = np.frombuffer(packed).reshape(-1, 2, _TILE_POINTS)
+    for centres in runs:
+        gaps = np.sqrt(_squared_distances(means, centres))
+        # The margin keeps rounding from hiding a tie.
+        near = gaps <= (gaps.min(axis=0) + 2 * radii) * (1 + 1e-9)
+        whole = near.sum(axis=0) == 1
+        owners = near.argmax(axis=0)[whole]
+        totals = _totals(centres, owners, means[:, whole], sizes[whole], squares[whole])
+        opened, is_real = points[~whole], np.arange(_TILE_POINTS) < sizes[~whole, None]
+        owners = _owners(opened, centres, near[:, ~whole])[is_real]
+        loose = np.stack([opened[:, axis][is_real] for axis in range(2)])
+        yield totals + _totals(centres, owners, loose, np.ones(len(owners)), np.zeros(len(owners)))
+
+
+def _owners(tiles: np.ndarray, centres: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Each point's nearest centre of those that are ``near`` its tile, the first on ties."""
+    least = np.full((len(tiles), _TILE_POINTS), np.inf)
+    owners = np.zeros(least.shape, np.intp)
+    for index in np.flatnonzero(near.any(axis=1)):
+        at, (x, y) = np.flatnonzero(near[index]), centres[index]
+        squares = (tiles[at, 0] - x) ** 2 + (tiles[at, 1] - y) ** 2
+        owners[at] = np.where(squares < least[at], index, owners[at])
+        least[at] = np.minimum(squares, least[at])
+    return owners
+
+
+def _totals(
+    centres: np.ndarray,
+    owners: np.ndarray,
+    means: np.ndarray,
+    sizes: np.ndarray,
+    squares: np.ndarray,
+) -> np.ndarray:
+    """The ``_MOMENTS`` by centre of groups of points, each given by its own mean and squares."""
+    dx, dy = means - centres.T.take(owners, axis=1)
+    moments = sizes, sizes * dx, sizes * dy, squares + sizes * (dx**2 + dy**2)
+    return np.stack([np.bincount(owners, moment, len(centres)) for moment in moments])
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Each batch as a row of x and a row of y."""
     return (np.stack([batch[axis].to_numpy() for axis in "xy"]) for batch in batches if len(batch))
