@@ -44,6 +44,11 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-row_count // ROWS_PER_TASK))
 
 
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are cheap to count by their keys, into ``tasks_for`` that many rows."""
+    return rows.repartition(tasks_for(rows.sparkSession, rows.count()), *keys)
+
+
 def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     """Have the next action on the rows take these aggregate measures on its way."""
     observation = Observation()

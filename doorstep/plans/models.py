@@ -10,6 +10,7 @@ from doorstep.demand import impact, special_days
 from doorstep.errors import MissingTableError
 from doorstep.ingestion import landed
 from doorstep.marts import attempts, dimensions, drivers, orders
+from doorstep.operators.frames import dealt_by
 from doorstep.operators.joins import lookup, narrow
 from doorstep.session import run_together
 from doorstep.settings import DEFAULT_SETTINGS, Settings
@@ -247,9 +248,9 @@ class Models:
     @cached_property
     def rated_weather(self) -> DataFrame:
         if "stage_weather" in self._computed:
-            return dimensions.rate_weather(self.stage_weather)
+            return dimensions.rate_weather(dealt_by(self.stage_weather, "zone_id"))
         # One shuffle by zone serves both the choice among loads and the rating.
-        by_zone = self.raw("weather_daily").repartition("zone_id")
+        by_zone = dealt_by(self.raw("weather_daily"), "zone_id")
         return dimensions.rate_weather(weather.zone_days(by_zone))
 
     @cached_property
