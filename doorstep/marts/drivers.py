@@ -12,7 +12,7 @@ from doorstep.functions.dates import clipped, each_day
 from doorstep.functions.keys import date_key, surrogate_key
 from doorstep.functions.sql import literal, named
 from doorstep.marts.attempts import ATTEMPT_COUNTS, ATTEMPT_DATE, with_driver_version
-from doorstep.operators.frames import union_all
+from doorstep.operators.frames import tasks_for, union_all
 from doorstep.operators.joins import lookup
 from doorstep.settings import DateRange
 from doorstep.zones.grid import with_zone
@@ -99,15 +99,20 @@ def daily_fact(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRa
     """One row for every calendar day that a driver version covers, idle days included.
 
     Most of these days are idle. Their rows are made last, from each driver's list of working days
-    (which the calendar bounds), so they never pass through a shuffle.
+    (which the calendar bounds), so they never pass through a shuffle. A version becomes hundreds
+    of rows, so the drivers are dealt out to as many tasks as those rows need.
     """
+    (row_count,) = driver_versions.selectExpr(f"sum({days_covered(calendar)})").first()
+    tasks = tasks_for(driver_versions.sparkSession, row_count or 0)
     diaries = (
         _attempts_per_day(attempts, calendar)
+        .repartition(tasks, "driver_id")
         .groupBy("driver_id")
         .agg(*named(diary=f"collect_list(struct(day, {', '.join(_DAY_COUNTS)}))"))
     )
     first, last = clipped("row_effective_date", "row_end_date", calendar)
-    spans = driver_versions.join(diaries.hint("merge"), "driver_id", "left").selectExpr(
+    dealt = driver_versions.repartition(tasks, "driver_id")
+    spans = dealt.join(diaries.hint("merge"), "driver_id", "left").selectExpr(
         "driver_id",
         "version_number",
         "driver_key",
@@ -117,10 +122,7 @@ def daily_fact(attempts: DataFrame, driver_versions: DataFrame, calendar: DateRa
     )
     zeros = ", ".join(f"0L AS {name}" for name in _DAY_COUNTS)
     idle = f"transform(array_except(days, worked.day), day -> struct(day AS day, {zeros}))"
-    # A version becomes hundreds of rows. Its list of dates is as large as that work, so dealing the
-    # versions out by size gives even tasks.
-    balanced = spans.hint("rebalance", "driver_key")
-    return balanced.selectExpr("*", f"inline(concat(worked, {idle}))").selectExpr(
+    return spans.selectExpr("*", f"inline(concat(worked, {idle}))").selectExpr(
         "driver_id",
         f"{date_key('day', calendar)} AS date_key",
         "version_number",

@@ -73,7 +73,9 @@ def fact_delivery_attempts(
 
 def fact_driver_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the periodic driver fact: a row per driver and calendar day, idle days included."""
-    return Warehouse(spark, data_dir, target).store("fact_driver_daily")
+    warehouse = Warehouse(spark, data_dir, target)
+    warehouse.keep("driver_versions")
+    return warehouse.store("fact_driver_daily")
 
 
 def bridge_order_failed_reason(

@@ -38,3 +38,11 @@ def test_weather_is_rated_in_tasks_sized_by_rows(spark, weather_dir, small_tasks
     models.keep(*kept)
     sizes = rows_per_task(models.rated_weather)
     assert sizes.total() == 40_000 and max(sizes.values()) < 2500
+
+
+def test_driver_days_are_made_in_tasks_sized_by_rows(spark, tmp_path, small_tasks):
+    hired = date(2018, 9, 23)
+    rosters = [(f"d{n}", "x", "van", "z", hired, "active", at("2018-10-01")) for n in range(400)]
+    models = Models(spark, write_tables(tmp_path, driver_rosters=rosters, delivery_attempts=[]))
+    sizes = rows_per_task(models.fact_driver_daily)
+    assert sizes.total() == 40_000 and max(sizes.values()) < 2500
