@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from doorstep.functions.sql import Value, literal, named, one_of
 from doorstep.operators.frames import union_all
 from doorstep.operators.joins import lookup
+from doorstep.operators.key_sets import repeated_keys
 
 
 class Catalog(Protocol):
@@ -56,8 +57,8 @@ class Unique(ModelTest):
     together_with: tuple[str, ...] = ()
 
     def offenders(self, models: Catalog) -> DataFrame:
-        rows = self._rows_with_values(models)
-        return rows.groupBy(self.column, *self.together_with).count().where("count > 1")
+        repeated = repeated_keys(self._rows_with_values(models), [*self.together_with, self.column])
+        return repeated.select(self.column, *self.together_with, "count")
 
 
 @dataclass(frozen=True)
@@ -141,18 +142,20 @@ class Expression(RowTest):
 
 def report(tests: Iterable[ModelTest], models: Catalog) -> DataFrame:
     """One row per test, with its ``failures`` and a ``test_status`` of pass, warn or error."""
-    key_tests, row_tests = [], defaultdict(list)
+    results, key_tests, row_tests = [], [], defaultdict(list)
     for test in tests:
         if isinstance(test, RowTest):
             row_tests[test.model].append(_result(test, f"count_if({test.is_offender})"))
+        elif isinstance(test, Unique) and test.together_with:
+            results.append(_as_rows(test.offenders(models), [_result(test, "count(*)")]))
         else:
             key_tests.append(test)
-    results = [_as_rows(models[model], counts) for model, counts in row_tests.items()]
+    results += [_as_rows(models[model], counts) for model, counts in row_tests.items()]
     return union_all([*results, _key_results(key_tests, models)] if key_tests else results)
 
 
 def _key_results(tests: Sequence[Unique | Relationship], models: Catalog) -> DataFrame:
-    """All tests of keys share one scan of each model and one grouping by test and value.
+    """All tests of one-column keys share one scan of each model and one grouping by value.
 
     Each task counts its own values first, so a key that repeats over many rows is shuffled once.
     """
@@ -163,8 +166,6 @@ def _key_results(tests: Sequence[Unique | Relationship], models: Catalog) -> Dat
             values[test.parent].append(f"{number}, string({test.parent_column}), true")
         else:
             failures = "repeats"
-            if test.together_with:
-                value = f"to_json(struct({test.column}, {', '.join(test.together_with)}))"
         is_tested = f"({test.where}) AND {test.column} IS NOT NULL"
         values[test.model].append(f"{number}, IF({is_tested}, {value}, NULL), false")
         results.append(_result(test, f"coalesce(max(IF(test = {number}, {failures}, 0)), 0)"))

@@ -5,9 +5,10 @@ from datetime import date, timedelta
 
 import pytest
 
-from doorstep.operators import frames
+from doorstep.operators import frames, key_sets
 from doorstep.plans.models import Models
-from tests.support import at, rows_of, write_tables
+from doorstep.quality import model_tests
+from tests.support import assert_same_rows, at, frame, rows_of, write_tables
 
 DAYS = [date(2018, 1, 1) + timedelta(n) for n in range(100)]
 
@@ -32,6 +33,23 @@ def rows_per_task(rows) -> Counter:
     return Counter(row[0] for row in rows_of(rows.selectExpr("spark_partition_id()", "*")))
 
 
+def shuffled(rows, carrying: str = "") -> int:
+    """Run a plan, and count the rows of those shuffles whose columns mention ``carrying``."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        counts = name == "Exchange" and carrying in node.output().toString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @pytest.mark.parametrize("kept", [(), ("stage_weather",)])
 def test_weather_is_rated_in_tasks_sized_by_rows(spark, weather_dir, small_tasks, kept):
     models = Models(spark, weather_dir)
@@ -46,3 +64,23 @@ def test_driver_days_are_made_in_tasks_sized_by_rows(spark, tmp_path, small_task
     models = Models(spark, write_tables(tmp_path, driver_rosters=rosters, delivery_attempts=[]))
     sizes = rows_per_task(models.fact_driver_daily)
     assert sizes.total() == 40_000 and max(sizes.values()) < 2500
+
+
+def test_zone_days_are_tested_for_repeats_without_a_group_for_each(spark, weather_dir):
+    days = Models(spark, weather_dir).raw("weather_daily")
+    twice = days.where("zone_id = 'z7' AND day(weather_date) = 31")
+    test = model_tests.Unique("days", "weather_date", together_with=("zone_id",))
+    report = model_tests.report([test], {"days": days.union(twice)})
+    assert shuffled(report) < 2000
+    assert report.first().failures == 2
+
+
+@pytest.mark.parametrize("slots", [1, key_sets.SLOTS])
+@pytest.mark.parametrize("keys", [("name", "n"), ("n", "name")])
+def test_repeated_keys_are_exact_however_few_the_slots(spark, monkeypatch, slots, keys):
+    monkeypatch.setattr(key_sets, "SLOTS", slots)
+    pairs = [(name, n) for name in ("a", "b", None) for n in (-65, -1, 0, 63, 64, 1 << 40, None)]
+    rows = pairs + pairs[::2] + pairs[::3]
+    found = key_sets.repeated_keys(frame(spark, rows, "name string, n bigint"), keys)
+    expected = [(*key, count) for key, count in Counter(rows).items() if count > 1]
+    assert_same_rows(found.select("name", "n", "count"), expected)
