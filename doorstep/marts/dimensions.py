@@ -8,7 +8,9 @@ from doorstep.functions.dates import each_day, is_weekend
 from doorstep.functions.keys import date_key, surrogate_key, weather_key
 from doorstep.functions.measures import without_noise
 from doorstep.functions.sql import array_of, literal, stacked
+from doorstep.operators.key_sets import sift
 from doorstep.settings import DateRange, Settings
+from doorstep.sources.scratch import materialize
 from doorstep.staging.weather import ZONE_DAY
 from doorstep.zones.grid import with_zone
 
@@ -106,7 +108,9 @@ def weather_in_use(weather: DataFrame, orders: DataFrame, attempts: DataFrame) -
     """The zone-days with a delivery or an attempt: all the weather that a dashboard can reach."""
     deliveries = orders.selectExpr("zone_id", "date(delivered_at) AS weather_date")
     visits = attempts.selectExpr("zone_id", "date(attempt_timestamp) AS weather_date")
-    return weather.join(deliveries.union(visits).distinct(), list(ZONE_DAY), "left_semi")
+    days = materialize(deliveries.union(visits).distinct(), "zone_days")
+    # The days compress so well that their file size would get millions of rows broadcast.
+    return sift(weather, days, ZONE_DAY).join(days.hint("merge"), list(ZONE_DAY), "left_semi")
 
 
 def weather_of_facts(weather: DataFrame, orders: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.sql import named
 
-# About 30 MB if all are in use.
+# The most rows that are ever broadcast, each of two numbers.
 SLOTS = 1 << 20
 
 
@@ -29,6 +29,19 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return suspects.groupBy(*keys).count().where("count > 1")
 
 
+def sift(table: DataFrame, rows: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+    """The rows of ``table`` whose keys may occur in ``rows``, found without shuffling the table.
+
+    Args:
+        how: ``anti`` gives the other rows, whose keys are sure to match none.
+    """
+    types, (block, bit) = dict(table.dtypes), _hashed_place(table, keys)
+    slot = f"pmod({block}, {SLOTS})"
+    wanted = rows.selectExpr(*(f"try_cast({key} AS {types[key]}) AS {key}" for key in keys))
+    slots = wanted.groupBy(*named(_slot=slot)).agg(*named(_bits=f"bit_or({bit})"))
+    return table.join(F.broadcast(slots), F.expr(f"{slot} = _slot AND (_bits & {bit}) <> 0"), how)
+
+
 def block_and_bit(number: str) -> tuple[str, str]:
     """The SQL for an integer's block, and for its bit in that block."""
     return f"shiftright({number}, 6)", f"shiftleft(1L, int({number} & 63))"

@@ -5,10 +5,11 @@ from datetime import date, timedelta
 
 import pytest
 
+from doorstep.marts import dimensions
 from doorstep.operators import frames, key_sets
 from doorstep.plans.models import Models
 from doorstep.quality import model_tests
-from tests.support import assert_same_rows, at, frame, rows_of, write_tables
+from tests.support import assert_same_rows, at, configured, frame, rows_of, write_tables
 
 DAYS = [date(2018, 1, 1) + timedelta(n) for n in range(100)]
 
@@ -18,6 +19,12 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(frames, "ROWS_PER_TASK", 1000)
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def weather_dir(tmp_path_factory) -> str:
     """400 zones with 100 days each."""
@@ -84,3 +91,16 @@ def test_repeated_keys_are_exact_however_few_the_slots(spark, monkeypatch, slots
     found = key_sets.repeated_keys(frame(spark, rows, "name string, n bigint"), keys)
     expected = [(*key, count) for key, count in Counter(rows).items() if count > 1]
     assert_same_rows(found.select("name", "n", "count"), expected)
+
+
+@pytest.mark.parametrize("slots", [1, key_sets.SLOTS])
+def test_weather_that_no_fact_uses_is_not_shuffled(
+    spark, weather_dir, monkeypatch, no_automatic_broadcasts, slots
+):
+    monkeypatch.setattr(key_sets, "SLOTS", slots)
+    visits = [("z1", at("2018-01-05")), ("z2", at("2018-03-09")), (None, at("2018-01-05"))]
+    orders = frame(spark, [*visits, ("z3", None)], "zone_id string, delivered_at timestamp_ntz")
+    weather = Models(spark, weather_dir).raw("weather_daily")
+    used = dimensions.weather_in_use(weather, orders, orders.toDF("zone_id", "attempt_timestamp"))
+    assert shuffled(used, carrying="temp_avg_c") < 2000
+    assert_same_rows(used.select("zone_id", "temp_avg_c"), [("z1", 5.0), ("z2", 9.0)])
