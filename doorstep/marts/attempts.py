@@ -7,7 +7,7 @@ from doorstep.functions.keys import date_key, surrogate_key, weather_key
 from doorstep.functions.sql import named, one_of
 from doorstep.operators.joins import lookup
 from doorstep.settings import DateRange
-from doorstep.staging.weather import with_weather
+from doorstep.staging.weather import with_weather_flag
 from doorstep.zones.grid import with_zone
 
 ATTEMPT_DATE = "date(attempt_timestamp)"
@@ -93,7 +93,7 @@ def with_keys(
     if "failed_reason_key" not in attempts.columns:
         reason_key = f"IF({HAS_KNOWN_REASON}, {surrogate_key('failed_reason_id')}, NULL)"
         attempts = attempts.selectExpr("*", f"{reason_key} AS failed_reason_key")
-    rows = with_weather(attempts, weather, "attempt_timestamp", "true AS has_weather")
+    rows = with_weather_flag(attempts, weather, "attempt_timestamp")
     rows = with_driver_version(rows, versions, "driver_key", "version_number", "home_zone_id")
     rows = with_zone(rows, zones, "zone_key").selectExpr(
         "*",
@@ -113,7 +113,7 @@ def outdated(
     Zones and weather only grow, so just the attempts that lack such a key are looked up there.
     """
     keyless = fact.where("weather_key IS NULL OR zone_key IS NULL")
-    keyless = with_weather(keyless, weather, "attempt_timestamp", "true AS has_weather")
+    keyless = with_weather_flag(keyless, weather, "attempt_timestamp")
     gaining = with_zone(keyless, zones, "true AS has_zone").where(
         "weather_key IS NULL AND has_weather OR zone_key IS NULL AND has_zone"
     )

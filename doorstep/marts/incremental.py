@@ -16,6 +16,7 @@ from doorstep.marts import attempts as attempt_mart
 from doorstep.marts import drivers
 from doorstep.operators.frames import observed, union_all
 from doorstep.operators.joins import lookup, narrow
+from doorstep.operators.key_sets import sift
 from doorstep.settings import Period
 from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import OPEN, UNDATED, Partitioning, Table
@@ -122,14 +123,14 @@ def add_attempts(fact: Table, attempts: DataFrame, to_fact_rows: ToFactRows) ->
     if not count:
         return unseen.selectExpr("attempt_id", "'inserted' AS load_action")
     grown = unseen.select("order_id").distinct()
-    siblings = lookup(narrow(stored, "order_id", unseen), grown, "order_id", how="left_semi")
+    siblings = lookup(sift(stored, unseen, ["order_id"]), grown, "order_id", how="left_semi")
     inserted = to_fact_rows(unseen).selectExpr("*", "'inserted' AS load_action")
     updated = siblings.selectExpr("*", "'updated' AS load_action")
     totals = attempt_mart.order_totals(union_all([unseen, siblings]))
     flagged = attempt_mart.with_order_flags(inserted.unionByName(updated), totals)
     changed = materialize(flagged, "changed_attempts")
     outdated = fact.partitions_of(changed.where("load_action = 'updated'"))
-    fact.upsert(changed.selectExpr(*attempt_mart.FACT_COLUMNS), ["attempt_id"], outdated)
+    _replace_attempts(fact, changed, changed.selectExpr(*attempt_mart.FACT_COLUMNS), outdated)
     return changed.selectExpr("attempt_id", "load_action")
 
 
@@ -138,7 +139,14 @@ def renew_attempt_keys(fact: Table, outdated: DataFrame, to_fact_rows: ToFactRow
     attempts, count = _store_counted(outdated, "outdated_attempts")
     if count:
         log.info("%d stored attempt(s) get new keys", count)
-        fact.upsert(to_fact_rows(attempts), ["attempt_id"], fact.partitions_of(attempts))
+        _replace_attempts(fact, attempts, to_fact_rows(attempts), fact.partitions_of(attempts))
+
+
+def _replace_attempts(fact: Table, ids: DataFrame, rows: DataFrame, partitions: list[str]) -> None:
+    """Store the ``rows`` of some attempt ``ids``. Most rows that stay are copied, not shuffled."""
+    stored, key = fact.read(partitions), ["attempt_id"]
+    others = [sift(stored, ids, key, "anti"), sift(stored, ids, key).join(ids, key, "left_anti")]
+    fact.rewrite(partitions, rows.unionByName(union_all(others)) if partitions else rows)
 
 
 def _add_to_journal(journal: Table, rosters: DataFrame) -> int:

@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from doorstep.marts import attempts, incremental, orders
+from doorstep.operators.frames import union_all
+from doorstep.operators.key_sets import sift
 from doorstep.plans.seeds import ensure_zone_and_zip_seeds
 from doorstep.plans.warehouse import Warehouse
 from doorstep.sources.raw import stream_table
@@ -57,4 +59,6 @@ def update_attempt_fact(warehouse: Warehouse, *, renew_keys: bool = True) -> Dat
         incremental.renew_attempt_keys(table, outdated, warehouse.attempt_fact_of)
     actions = incremental.add_attempts(table, warehouse.stage_attempts, warehouse.attempt_fact_of)
     stored = warehouse.use("fact_delivery_attempts", table.read())
-    return stored.join(actions, "attempt_id", "left").fillna({"load_action": "kept"})
+    touched, others = (sift(stored, actions, ["attempt_id"], how) for how in ("semi", "anti"))
+    labelled = union_all([touched.join(actions, "attempt_id", "left"), others])
+    return labelled.fillna({"load_action": "kept"})

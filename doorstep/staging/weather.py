@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from doorstep.domain import HEAVY_RAIN_MM, WEATHER_READINGS
-from doorstep.functions.sql import literal
+from doorstep.functions.sql import literal, named
 from doorstep.operators.joins import lookup
+from doorstep.operators.key_sets import block_and_bit
 from doorstep.operators.picks import latest_rows
 
 ZONE_DAY = ("zone_id", "weather_date")
@@ -49,3 +50,16 @@ def with_weather(
         # Weather compresses so well that its file size would get millions of rows broadcast.
         wanted = wanted.hint("merge")
     return lookup(rows, wanted, "zone_id", weather_date=f"date({moment})", how=how)
+
+
+def with_weather_flag(rows: DataFrame, weather: DataFrame, moment: str) -> DataFrame:
+    """Add whether each row's ``zone_id`` ``has_weather`` on the day of ``moment``.
+
+    A zone's days go into the join as bits, 64 to a row.
+    """
+    block, bit = block_and_bit("unix_date(weather_date)")
+    known = weather.groupBy("zone_id", *named(block=block)).agg(*named(_days=f"bit_or({bit})"))
+    block, bit = block_and_bit(f"unix_date(date({moment}))")
+    return lookup(rows, known, "zone_id", block=block).selectExpr(
+        "* EXCEPT (_days)", f"coalesce(_days & {bit}, 0) <> 0 AS has_weather"
+    )

@@ -5,10 +5,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from doorstep.marts import dimensions
+from doorstep.marts import attempts, dimensions
 from doorstep.operators import frames, key_sets
 from doorstep.plans.models import Models
 from doorstep.quality import model_tests
+from doorstep.staging import fleet
 from tests.support import assert_same_rows, at, configured, frame, rows_of, write_tables
 
 DAYS = [date(2018, 1, 1) + timedelta(n) for n in range(100)]
@@ -104,3 +105,19 @@ def test_weather_that_no_fact_uses_is_not_shuffled(
     used = dimensions.weather_in_use(weather, orders, orders.toDF("zone_id", "attempt_timestamp"))
     assert shuffled(used, carrying="temp_avg_c") < 2000
     assert_same_rows(used.select("zone_id", "temp_avg_c"), [("z1", 5.0), ("z2", 9.0)])
+
+
+def test_attempts_meet_the_weather_as_blocks_of_days(spark, weather_dir, no_automatic_broadcasts):
+    moments = ["2017-12-31 23:59", "2018-01-01", "2018-04-10 23:59", "2018-04-11", "1969-12-31"]
+    feed = [(text, "o", None, "z1", 1, at(text), "success", None, at(text)) for text in moments]
+    models = Models(spark, weather_dir)
+    models.stage_rosters = fleet.rosters(frame(spark, [], "driver_rosters"))
+    fact = attempts.with_keys(
+        frame(spark, feed, "delivery_attempts"),
+        frame(spark, [], "zone_id string, zone_key string"),
+        models.raw("weather_daily"),
+        models.driver_versions,
+        models.settings.calendar,
+    )
+    assert shuffled(fact) < 2000
+    assert {row.attempt_id for row in fact.collect() if row.weather_key} == set(moments[1:3])
