@@ -68,7 +68,8 @@ def build_marts(warehouse: Warehouse, *, merge_facts: bool = False) -> None:
             spark,
             zones,
             lambda: update_driver_history(warehouse),
-            *store("stage_weather", "stage_attempts", "order_item_totals"),
+            lambda: warehouse.with_one_weather_shuffle().store("stage_weather"),
+            *store("stage_attempts", "order_item_totals"),
         )
         run_together(
             spark,

@@ -12,6 +12,7 @@ from doorstep.ingestion import landed
 from doorstep.marts import attempts, dimensions, drivers, orders
 from doorstep.operators.frames import dealt_by
 from doorstep.operators.joins import lookup, narrow
+from doorstep.operators.key_sets import sift
 from doorstep.session import run_together
 from doorstep.settings import DEFAULT_SETTINGS, Settings
 from doorstep.sources.raw import read_table
@@ -102,6 +103,13 @@ class Models:
             self.located_points = grid.tally(points)
         return self
 
+    def with_one_weather_shuffle(self) -> Self:
+        """Let staged and rated weather share their shuffle by zone, for jobs that store both."""
+        if not self._computed & {"stage_weather", "rated_weather"}:
+            self.keep("rated_weather")
+            self.stage_weather = self.rated_weather.select(*self.stage_weather.columns)
+        return self
+
     # Staging
 
     @cached_property
@@ -317,12 +325,17 @@ class Models:
 
     def lifecycle_as_of(self, cutoff: datetime | None) -> DataFrame:
         """The lifecycles of all orders, as they stand or as they stood at a cutoff."""
+        days = self.stage_weather
+        if self._computed >= {"stage_weather", "zip_zone_map"}:
+            placed = grid.place_orders(self.stage_orders, self.stage_customers, self.zip_zone_map)
+            deliveries = placed.selectExpr("zone_id", "date(delivered_at) AS weather_date")
+            days = sift(days, deliveries, weather.ZONE_DAY)
         return orders.lifecycle(
             orders.as_of(self.stage_orders, cutoff),
             self.order_item_totals,
             self.stage_customers,
             self.zip_zone_map,
-            self.stage_weather,
+            days,
         )
 
     def rated_weather_of(self, zones: DataFrame) -> DataFrame:

@@ -121,6 +121,9 @@ class Warehouse(Models):
             # Its many idle days are made in even tasks, and needn't pass through a shuffle.
             "fact_driver_daily": replace(driver_days, gather=False),
         }.get(name)
+        if name in FACT_DATES and period == Period.QUARTER:
+            # A task's rows fall into so few quarters that its files are large without a shuffle.
+            partitioning = replace(partitioning, gather=False)
         path = f"{self.target}/{_LAYER_OF[name]}/{name}"
         return Table(self.spark, path, partitioning=partitioning)
 

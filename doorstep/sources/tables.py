@@ -35,6 +35,8 @@ UNDATED = "undated"
 _WRITE_COLUMN = "write_id"
 _PARTITION_COLUMN = "part"
 _WHOLE_TABLE = "all"
+# Unless the session names a codec. Spark's default, Snappy, leaves hexadecimal keys at full size.
+_CODEC_SETTING, _CODEC = "spark.sql.parquet.compression.codec", "zstd"
 
 
 @dataclass(frozen=True)
@@ -226,7 +228,8 @@ class Table:
     def _write(self, rows: DataFrame, layout: Partitioning | None) -> tuple[Folders, int]:
         """Write the rows where no reader looks yet, and count them."""
         folder = f"data/{_WRITE_COLUMN}={uuid4().hex}"
-        options = csv_files.write_options() if self._format == "csv" else {}
+        codec = self.spark.conf.get(_CODEC_SETTING, _CODEC)
+        options = csv_files.write_options() if self._format == "csv" else {"compression": codec}
         if layout:
             options["partitionBy"] = _PARTITION_COLUMN
             rows = rows.selectExpr("*", f"{layout.expression} AS {_PARTITION_COLUMN}")

@@ -8,9 +8,17 @@ import pytest
 from doorstep.marts import attempts, dimensions
 from doorstep.operators import frames, key_sets
 from doorstep.plans.models import Models
+from doorstep.plans.warehouse import Warehouse
 from doorstep.quality import model_tests
 from doorstep.staging import fleet
-from tests.support import assert_same_rows, at, configured, frame, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    configured,
+    frame,
+    rows_of,
+    write_tables,
+)
 
 DAYS = [date(2018, 1, 1) + timedelta(n) for n in range(100)]
 
@@ -121,3 +129,11 @@ def test_attempts_meet_the_weather_as_blocks_of_days(spark, weather_dir, no_auto
     )
     assert shuffled(fact) < 2000
     assert {row.attempt_id for row in fact.collect() if row.weather_key} == set(moments[1:3])
+
+
+def test_weather_is_shuffled_once_for_staging_and_rating(spark, weather_dir):
+    warehouse = Warehouse(spark, weather_dir).with_one_weather_shuffle()
+    stored = warehouse.store("stage_weather")
+    assert_same_rows(stored, Models(spark, weather_dir).stage_weather)
+    assert shuffled(warehouse.rated_weather) == 0
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
