@@ -13,6 +13,9 @@ from doorstep.operators.frames import union_all
 from doorstep.operators.joins import lookup
 from doorstep.operators.key_sets import repeated_keys
 
+# Such a value, as every surrogate key is, goes through the shuffle as the 16 bytes that it spells.
+_IS_DIGEST = "octet_length(value) = 32 AND lower(hex(unhex(value))) <=> value"
+
 
 class Catalog(Protocol):
     """Anything that gives a model's rows by name, such as ``Models`` or a dict."""
@@ -158,30 +161,39 @@ def _key_results(tests: Sequence[Unique | Relationship], models: Catalog) -> Dat
     """All tests of one-column keys share one scan of each model and one grouping by value.
 
     Each task counts its own values first, so a key that repeats over many rows is shuffled once.
+    The tests of one key and of the references to it form a family, which shares those groups.
     """
-    values, results = defaultdict(list), []
-    for number, test in enumerate(tests):
-        value, failures = f"string({test.column})", "orphans"
-        if isinstance(test, Relationship):
-            values[test.parent].append(f"{number}, string({test.parent_column}), true")
-        else:
-            failures = "repeats"
-        is_tested = f"({test.where}) AND {test.column} IS NOT NULL"
-        values[test.model].append(f"{number}, IF({is_tested}, {value}, NULL), false")
-        results.append(_result(test, f"coalesce(max(IF(test = {number}, {failures}, 0)), 0)"))
+    families, values, results = defaultdict(list), defaultdict(list), []
+    for test in tests:
+        refers = isinstance(test, Relationship)
+        key = (test.parent, test.parent_column) if refers else (test.model, test.column)
+        families[key].append(test)
+    for family, ((model, column), members) in enumerate(families.items()):
+        if any(isinstance(test, Relationship) for test in members):
+            values[model].append(f"{family}, string({column}), -1")
+        for place, test in enumerate(members):
+            value = f"IF({test.where}, string({test.column}), NULL)"
+            values[test.model].append(f"{family}, {value}, {place}")
+            failures = f"{'orphans' if isinstance(test, Relationship) else 'repeats'}_{place}"
+            results.append(_result(test, f"coalesce(max(IF(family = {family}, {failures}, 0)), 0)"))
     stacks = (
-        models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (test, value, is_parent)")
+        models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (family, value, place)")
         for model, own in values.items()
     )
-    per_test = (
+    places = range(max(map(len, families.values())))
+    uses = {f"uses_{place}": f"count_if(place = {place})" for place in places}
+    repeats = {f"repeats_{place}": f"count_if(uses_{place} > 1)" for place in places}
+    orphans = {f"orphans_{place}": f"sum(IF(is_known, 0, uses_{place}))" for place in places}
+    per_family = (
         union_all(stacks)
         .where("value IS NOT NULL")
-        .groupBy("test", "value")
-        .agg(*named(uses="count_if(NOT is_parent)", is_known="bool_or(is_parent)"))
-        .groupBy("test")
-        .agg(*named(repeats="count_if(uses > 1)", orphans="sum(IF(is_known, 0, uses))"))
+        .selectExpr("*", f"{_IS_DIGEST} AS is_hex")
+        .groupBy("family", "is_hex", *named(packed="IF(is_hex, unhex(value), binary(value))"))
+        .agg(*named(is_known="bool_or(place = -1)", **uses))
+        .groupBy("family")
+        .agg(*named(**repeats, **orphans))
     )
-    return _as_rows(per_test, results)
+    return _as_rows(per_family, results)
 
 
 def _result(test: ModelTest, failures: str) -> str:

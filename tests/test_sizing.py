@@ -137,3 +137,17 @@ def test_weather_is_shuffled_once_for_staging_and_rating(spark, weather_dir):
     assert_same_rows(stored, Models(spark, weather_dir).stage_weather)
     assert shuffled(warehouse.rated_weather) == 0
     assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+
+
+def test_a_key_is_shuffled_once_for_all_its_tests(spark):
+    keys = spark.range(0, 1000, 1, 1).selectExpr("md5(string(id)) AS key")
+    odd = [(keys.first().key,), (keys.first().key.upper(),), ("x" * 32,), ("x" * 32,), (None,)]
+    models = {"parent": keys, "child": frame(spark, odd, "key string")}
+    tests = [
+        model_tests.Unique("parent", "key"),
+        model_tests.Relationship("child", "key", "parent", "key"),
+        model_tests.Relationship("child", "key", "parent", "key", where="key < 'x'"),
+    ]
+    report = model_tests.report(tests, models)
+    assert shuffled(report) < 1100
+    assert [row.failures for row in report.collect()] == [0, 3, 1]
