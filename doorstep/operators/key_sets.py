@@ -29,6 +29,20 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return suspects.groupBy(*keys).count().where("count > 1")
 
 
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``row_count``, and the ``key_count`` of different keys that have no null part."""
+    *others, last = keys
+    number = _as_integer(rows, last)
+    block, bit = block_and_bit(number) if number else (last, "1L")
+    is_whole = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    blocks = rows.groupBy(*others, *named(_block=block)).agg(
+        *named(_size="count(*)", _bits=f"bit_or(IF({is_whole}, {bit}, 0L))")
+    )
+    return blocks.selectExpr(
+        "coalesce(sum(_size), 0) AS row_count", "coalesce(sum(bit_count(_bits)), 0) AS key_count"
+    )
+
+
 def sift(table: DataFrame, rows: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
     """The rows of ``table`` whose keys may occur in ``rows``, found without shuffling the table.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.functions.sql import literal
 from doorstep.marts.dimensions import weather_of_facts
 from doorstep.operators.frames import constant_rows, observed, union_all
+from doorstep.operators.key_sets import key_counts
 from doorstep.plans import seeds
 from doorstep.plans.updates import update_attempt_fact, update_driver_history, update_order_fact
 from doorstep.plans.warehouse import MART_KEYS, Warehouse, open_models
@@ -118,11 +119,7 @@ def open_or_build_marts(spark: SparkSession, source: str) -> Warehouse:
 def mart_counts(warehouse: Warehouse) -> DataFrame:
     """The rows and distinct keys of each stored mart. A difference means that rows multiplied."""
     return union_all(
-        warehouse[name].selectExpr(
-            f"{literal(name)} AS table_name",
-            "count(*) AS row_count",
-            f"count(DISTINCT {', '.join(keys)}) AS key_count",
-        )
+        key_counts(warehouse[name], keys).selectExpr(f"{literal(name)} AS table_name", "*")
         for name, keys in MART_KEYS.items()
     )
 

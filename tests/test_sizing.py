@@ -151,3 +151,14 @@ def test_a_key_is_shuffled_once_for_all_its_tests(spark):
     report = model_tests.report(tests, models)
     assert shuffled(report) < 1100
     assert [row.failures for row in report.collect()] == [0, 3, 1]
+
+
+def test_keys_are_counted_exactly_by_blocks(spark, weather_dir):
+    days = Models(spark, weather_dir).raw("weather_daily").select("zone_id", "weather_date")
+    odd = [("z1", DAYS[0]), (None, DAYS[0]), ("z1", None), ("z1", date(1900, 1, 1))]
+    days = days.union(frame(spark, odd, "zone_id string, weather_date date"))
+    counts = key_sets.key_counts(days, days.columns)
+    assert shuffled(counts) < 2000
+    assert rows_of(counts) == [(40_004, 40_001)]
+    assert rows_of(key_sets.key_counts(days, days.columns[::-1])) == [(40_004, 40_001)]
+    assert rows_of(key_sets.key_counts(days.limit(0), days.columns)) == [(0, 0)]
