@@ -116,7 +116,8 @@ def weather_in_use(weather: DataFrame, orders: DataFrame, attempts: DataFrame) -
 def weather_of_facts(weather: DataFrame, orders: DataFrame, attempts: DataFrame) -> DataFrame:
     """The same by the keys of merged facts, in which closed orders lack late weather."""
     keys = attempts.select("weather_key").union(orders.select("delivery_weather_key"))
-    return weather.join(keys.distinct(), "weather_key", "left_semi").select(*weather.columns)
+    likely = sift(weather, keys, ["weather_key"])
+    return likely.join(keys.distinct(), "weather_key", "left_semi").select(*weather.columns)
 
 
 def dim_failed_reason(spark: SparkSession) -> DataFrame:

@@ -162,3 +162,12 @@ def test_keys_are_counted_exactly_by_blocks(spark, weather_dir):
     assert rows_of(counts) == [(40_004, 40_001)]
     assert rows_of(key_sets.key_counts(days, days.columns[::-1])) == [(40_004, 40_001)]
     assert rows_of(key_sets.key_counts(days.limit(0), days.columns)) == [(0, 0)]
+
+
+def test_weather_that_no_merged_fact_uses_is_not_shuffled(spark, no_automatic_broadcasts):
+    weather = spark.range(10_000).selectExpr("id AS reading", "md5(string(id)) AS weather_key")
+    visits = spark.range(3).selectExpr("md5(string(nullif(id, 0))) AS weather_key")
+    orders = spark.range(2, 4).selectExpr("md5(string(id)) AS delivery_weather_key")
+    used = dimensions.weather_of_facts(weather, orders, visits)
+    assert shuffled(used, carrying="reading") < 100
+    assert_same_rows(used.select("reading"), [(1,), (2,), (3,)])
