@@ -45,7 +45,7 @@ def land_and_build(data_dir: str, area: LandingArea) -> DataFrame:
         lambda: weather_runs.land_runs(responses, area),
     )
     warehouse = Warehouse(area.spark, data_dir, area.target, landing=area.target)
-    build.build_warehouse(warehouse)
+    build.build_warehouse(warehouse.with_settled_drops())
     staged = build.row_counts({name: warehouse[view] for name, view in _STAGED_AS.items()})
     marts = build.row_counts({name: warehouse[name] for name in MART_KEYS}, "zone", "weather")
     return union_all(

@@ -110,6 +110,11 @@ class Models:
             self.stage_weather = self.rated_weather.select(*self.stage_weather.columns)
         return self
 
+    def with_settled_drops(self) -> Self:
+        """Choose among the drops of landed orders and customers once, for all that read them."""
+        self.keep("stage_orders", "stage_customers")
+        return self
+
     # Staging
 
     @cached_property

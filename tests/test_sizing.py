@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from doorstep.ingestion.fleet import check_attempts
 from doorstep.marts import attempts, dimensions
 from doorstep.operators import frames, key_sets
 from doorstep.plans.models import Models
@@ -171,3 +172,13 @@ def test_weather_that_no_merged_fact_uses_is_not_shuffled(spark, no_automatic_br
     used = dimensions.weather_of_facts(weather, orders, visits)
     assert shuffled(used, carrying="reading") < 100
     assert_same_rows(used.select("reading"), [(1,), (2,), (3,)])
+
+
+def test_well_numbered_attempts_get_their_verdict_without_a_shuffle(spark, no_automatic_broadcasts):
+    moment, zone = at("2018-01-01"), "g16_r1115_c2091"
+    numbers = [(f"a{n}", f"o{n}", 1) for n in range(1000)] + [("gap", "o7", 3)]
+    feed = [(*ids, "d", zone, number, moment, "success", None, moment) for *ids, number in numbers]
+    checked = check_attempts(frame(spark, feed, "delivery_attempts"))
+    assert shuffled(checked) < 100
+    assert checked.count() == 1001
+    assert {row.attempt_id for row in checked.collect() if not row.is_accepted} == {"a7", "gap"}
