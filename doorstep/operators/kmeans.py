@@ -9,6 +9,7 @@ counts by its sums, so only the points along the borders between clusters are co
 """
 
 import sys
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -41,6 +42,8 @@ _GRIDS = [2**power for power in range(7, 21)]
 _CELLS_PER_STRIP = 8
 _MOMENTS = ("size", "dx", "dy", "squares")
 _TILE_POINTS = 128
+# This many neighbours share the choice of clusters that can matter to their silhouettes.
+_PATCH_POINTS = 8192
 # The mean of a tile's points, their summed squared distance from it, and their greatest distance.
 _TILE_SCHEMA = "x double, y double, size bigint, squares double, radius double, points binary"
 
@@ -101,7 +104,8 @@ def silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> list[fl
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(clusterings))
         for block in _blocks(batches):
-            totals += [_silhouettes(block, clustering).sum() for clustering in clusterings]
+            for patch in _halved(block, _PATCH_POINTS):
+                totals += [_silhouettes(patch, clustering).sum() for clustering in clusterings]
         yield pa.record_batch({"run": np.arange(len(totals)), "total": totals})
 
     totals = dict(
@@ -132,11 +136,11 @@ def _gridded(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     def cell(side: float) -> list[str]:
         return [f"rint({axis} / {literal(side)}) + 0D" for axis in "xy"]
 
-    sides = [extent / across for across in _GRIDS]
-    filled = points.selectExpr(
-        *(f"approx_count_distinct(xxhash64({', '.join(cell(side))}))" for side in sides)
-    ).first()
-    side = min(side for side, cells in zip(sides, filled, strict=True) if cells <= MAX_CELLS)
+    def filled(across: int) -> int:
+        cells = f"approx_count_distinct(xxhash64({', '.join(cell(extent / across))}))"
+        return points.selectExpr(cells).first()[0]
+
+    side = extent / _GRIDS[bisect_right(_GRIDS, MAX_CELLS, lo=1, key=filled) - 1]
     cells = points.groupBy(*map(F.expr, cell(side))).agg(
         *named(x="avg(x)", y="avg(y)", size="count(*)")
     )
@@ -154,24 +158,13 @@ def _gridded(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
 
 def _tiled(points: DataFrame) -> DataFrame:
     """Store each task's points as tiles of close neighbours."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for block in _blocks(batches):
-            held.append(block)
-            size += block.shape[1]
-            if size >= 2 * ROWS_PER_TASK:
-                yield _tiles(np.hstack(held))
-                held, size = [], 0
-        if held:
-            yield _tiles(np.hstack(held))
-
-    return materialize(points.mapInArrow(pack, _TILE_SCHEMA), "tiles")
+    tiles = points.mapInArrow(lambda batches: map(_tiles, _blocks(batches)), _TILE_SCHEMA)
+    return materialize(tiles, "tiles")
 
 
 def _tiles(block: np.ndarray) -> pa.RecordBatch:
     """The rows of ``_TILE_SCHEMA``. The last tile is filled up with points that don't count."""
-    ordered = np.hstack(list(_halved(block)))
+    ordered = np.hstack(list(_halved(block, _TILE_POINTS)))
     filled = np.pad(ordered, [(0, 0), (0, -block.shape[1] % _TILE_POINTS)], "edge")
     points = filled.reshape(2, -1, _TILE_POINTS)
     is_real = np.arange(filled.shape[1]).reshape(-1, _TILE_POINTS) < block.shape[1]
@@ -189,16 +182,16 @@ def _tiles(block: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _halved(block: np.ndarray) -> Iterator[np.ndarray]:
-    """Cut the points across their longer side, again and again, into whole tiles and one rest."""
-    tiles = -(-block.shape[1] // _TILE_POINTS)
-    if tiles == 1:
+def _halved(block: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Cut the points across their longer side, again and again, into ``size`` each and one rest."""
+    parts = -(-block.shape[1] // size)
+    if parts == 1:
         yield block
         return
-    half = tiles // 2 * _TILE_POINTS
+    half = parts // 2 * size
     order = block[np.ptp(block, axis=1).argmax()].argpartition(half)
-    yield from _halved(block.take(order[:half], axis=1))
-    yield from _halved(block.take(order[half:], axis=1))
+    yield from _halved(block.take(order[:half], axis=1), size)
+    yield from _halved(block.take(order[half:], axis=1), size)
 
 
 def _settle(tiles: DataFrame, runs: list[np.ndarray], tolerance: float) -> Iterator[Clustering]:
@@ -281,23 +274,36 @@ def _totals(
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Each batch as a row of x and a row of y."""
-    return (np.stack([batch[axis].to_numpy() for axis in "xy"]) for batch in batches if len(batch))
+    """A task's points as a row of x and a row of y, a bounded number at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.stack([batch[axis].to_numpy() for axis in "xy"]))
+        size += len(batch)
+        if size >= 2 * ROWS_PER_TASK:
+            yield np.hstack(held)
+            held, size = [], 0
+    if size:
+        yield np.hstack(held)
 
 
 def _squared_distances(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (block[0] - centres[:, :1]) ** 2 + (block[1] - centres[:, 1:]) ** 2
 
 
-def _members(block: np.ndarray, centres: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The index of each centre that may have points in the block, with those points.
+def _contenders(block: np.ndarray, centres: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+    """The centres whose squared distance plus ``added`` may be the least for a point of the block.
 
-    A centre has none if all of the block's bounding box is nearer to another.
+    A centre is ruled out if another has less in all of the block's bounding box.
     """
     below, above = block.min(axis=1) - centres, centres - block.max(axis=1)
-    least = (np.maximum(below, above).clip(0) ** 2).sum(axis=1)
-    most = (np.minimum(below, above) ** 2).sum(axis=1)
-    near = np.flatnonzero(least <= most.min())
+    least = (np.maximum(below, above).clip(0) ** 2).sum(axis=1) + added
+    most = (np.minimum(below, above) ** 2).sum(axis=1) + added
+    return np.flatnonzero(least <= most.min())
+
+
+def _members(block: np.ndarray, centres: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The index of each centre that has points in the block, with those points."""
+    near = _contenders(block, centres, 0.0)
     if len(near) == 1:
         yield near[0], block
         return
@@ -308,12 +314,12 @@ def _members(block: np.ndarray, centres: np.ndarray) -> Iterator[tuple[int, np.n
 
 def _silhouettes(block: np.ndarray, clustering: Clustering) -> np.ndarray:
     """A point's mean squared distance to a cluster is that to its mean, plus its variance."""
-    scores = [np.zeros(0)]
+    scores, means = [np.zeros(0)], clustering.means
     for index, members in _members(block, np.array(clustering.centres)):
         if (size := clustering.sizes[index]) > 1:
-            gaps = _squared_distances(members, clustering.means) + clustering.variances[:, None]
-            within = gaps[index] * size / (size - 1)
-            gaps[index] = np.inf
-            apart = gaps.min(axis=0)
+            of_others = np.where(np.arange(len(means)) == index, np.inf, clustering.variances)
+            near = [index, *_contenders(members, means, of_others)]
+            gaps = _squared_distances(members, means[near]) + clustering.variances[near, None]
+            within, apart = gaps[0] * size / (size - 1), gaps[1:].min(axis=0)
             scores.append((apart - within) / np.maximum(apart, within))
     return np.concatenate(scores)

@@ -2,11 +2,13 @@
 
 import logging
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from doorstep.errors import DataQualityError
+from doorstep.operators import kmeans
 from doorstep.plans.warehouse import Warehouse
 from doorstep.zones import clusters, grid, hexagons, queries
 from tests.support import assert_same_rows, defined, frame, rows_of
@@ -197,3 +199,14 @@ def test_the_sweep_agrees_with_silhouettes_from_all_pairs(spark):
 
 def test_a_sweep_over_too_few_points_is_empty(spark):
     assert clusters.sweep(frame(spark, [(1.0, 1.0), (2.0, 2.0)], POINTS)).isEmpty()
+
+
+def test_silhouettes_of_neighbours_are_exact_without_distances_to_far_clusters():
+    means = np.column_stack([np.arange(50) * 10.0, np.zeros(50)])
+    clustering = kmeans.Clustering(means.tolist(), 0.0, np.full(50, 100), means, np.ones(50))
+    points = np.random.default_rng(3).uniform(-1, 1, (100, 2)) + means[7]
+    with patch.object(kmeans, "_squared_distances", wraps=kmeans._squared_distances) as measured:
+        scores = kmeans._silhouettes(points.T, clustering)
+    gaps = squared_distances(points, means) + 1
+    assert scores == pytest.approx(1 - gaps[:, 7] * 100 / 99 / np.delete(gaps, 7, 1).min(axis=1))
+    assert sum(len(call.args[1]) for call in measured.call_args_list) == 3
