@@ -210,3 +210,13 @@ def test_silhouettes_of_neighbours_are_exact_without_distances_to_far_clusters()
     gaps = squared_distances(points, means) + 1
     assert scores == pytest.approx(1 - gaps[:, 7] * 100 / 99 / np.delete(gaps, 7, 1).min(axis=1))
     assert sum(len(call.args[1]) for call in measured.call_args_list) == 3
+
+
+def test_many_points_start_from_a_bounded_grid_and_all_count_in_the_end(spark):
+    points = spark.range(100_000).selectExpr(
+        "id % 2 * 10 - 20 + rand(1) AS latitude", "rand(2) - 50 AS longitude"
+    )
+    with patch.object(kmeans.KMeans, "fit", autospec=True, side_effect=kmeans.KMeans.fit) as fit:
+        zones = clusters.cluster_zones(points, k=2, restarts=1)
+    assert fit.call_args.args[1].count() <= 2 * kmeans.MAX_CELLS
+    assert_same_rows(zones.select("cluster_id", "coordinate_count"), [(0, 50_000), (1, 50_000)])
