@@ -33,6 +33,8 @@ _END = 0x6A09E667F3BCC908
 # Added to each token's count at the root.
 _ROOT_SMOOTHING = 0.5
 _VALUES_COUNTED_AT_ONCE = 4_000_000
+# Counts travel as arrays, one row per task and bucket. A context's pairs fill several buckets.
+_BUCKETS, _BUCKETS_PER_CONTEXT = 4096, 8
 _TERMS = ("known", "base", "gain", "depth")
 
 
@@ -193,31 +195,41 @@ def _candidates(tokens: Lists, filters: list[BloomFilter]) -> np.ndarray:
     return np.stack([contexts[at], tokens.values[at]])
 
 
+def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
+    """The distinct pairs and their counts by bucket. Equal contexts lie together, and compress."""
+    contexts, words = np.concatenate(held, axis=1)
+    pairs = _pair(contexts, words)
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    firsts = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+    contexts, words = contexts[order[firsts]], words[order[firsts]]
+    counts = np.diff(firsts, append=len(pairs)).astype(np.int32)
+    buckets = np.where(contexts == 0, words, contexts + words % _BUCKETS_PER_CONTEXT) % _BUCKETS
+    order = np.argsort(buckets << 48 | contexts >> 16 & (1 << 48) - 1)
+    used, sizes = np.unique(buckets, return_counts=True)
+    columns = {"context": contexts, "word": words, "n": counts}
+    lists = {name: Lists.of_sizes(part[order], sizes).to_arrow() for name, part in columns.items()}
+    return pa.record_batch({"bucket": used, **lists})
+
+
 def _count(texts: DataFrame, filters: list[BloomFilter]) -> DataFrame:
     """How often each candidate ``word`` follows a ``context`` of one word per filter, as ``n``."""
 
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        contexts, words = np.concatenate(held, axis=1)
-        pairs = _pair(contexts, words)
-        order = np.argsort(pairs)
-        pairs = pairs[order]
-        firsts = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
-        at, counts = order[firsts], np.diff(firsts, append=len(pairs))
-        return pa.record_batch({"context": contexts[at], "word": words[at], "n": counts})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for piece in pieces(batches):
             held.append(_candidates(_tokens(piece["text"]), filters))
             size += held[-1].size
             if size >= _VALUES_COUNTED_AT_ONCE:
-                yield counted(held)
+                yield _counted(held)
                 held, size = [], 0
         if held:
-            yield counted(held)
+            yield _counted(held)
 
-    by_task = texts.mapInArrow(count, "context bigint, word bigint, n bigint")
-    return by_task.groupBy("context", "word").agg(*named(n="sum(n)"))
+    schema = "bucket bigint, context array<bigint>, word array<bigint>, n array<int>"
+    dealt = texts.mapInArrow(count, schema).repartition("bucket")
+    pairs = dealt.selectExpr("bucket", "inline(arrays_zip(context, word, n))")
+    return pairs.groupBy("bucket", "context", "word").agg(*named(n="sum(n)")).drop("bucket")
 
 
 def _smooth(pairs: DataFrame, above: DataFrame, smoothing: float) -> DataFrame:

@@ -9,11 +9,11 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from doorstep.llm import queries
+from doorstep.llm import queries, suffix_tree
 from doorstep.llm.definitions import UNIGRAM_SCORES
 from doorstep.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.llm.texts import by_sql, documents, odd_rows, plain_words, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled
 
 END = "the end"
 
@@ -102,6 +102,14 @@ def test_a_context_seen_eight_times_is_a_state_among_millions_of_tokens(spark):
     assert scored.mean_depth >= 1 and scored.score - scored.base_score > 5
 
 
+def test_counts_are_shuffled_in_arrays_and_add_up_across_tasks(spark):
+    words = "transform(sequence(1, 20000), n -> 'w' || n)"
+    texts = spark.range(0, 2, 1, 2).selectExpr(f"array_join({words}, ' ') AS text")
+    counts = suffix_tree._count(texts, [])
+    assert shuffled(counts) < 10_000
+    assert Counter(row.n for row in counts.collect()) == {2: 20_001}
+
+
 def test_a_tree_can_learn_from_nothing_and_score_nothing(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert rows_of(tree.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0.0, 0.0, 0.0)]

@@ -18,6 +18,7 @@ from tests.support import (
     configured,
     frame,
     rows_of,
+    shuffled,
     write_tables,
 )
 
@@ -50,23 +51,6 @@ def rows_per_task(rows) -> Counter:
     return Counter(row[0] for row in rows_of(rows.selectExpr("spark_partition_id()", "*")))
 
 
-def shuffled(rows, carrying: str = "") -> int:
-    """Run a plan, and count the rows of those shuffles whose columns mention ``carrying``."""
-
-    def below(node) -> int:
-        name = node.nodeName()
-        if name == "AdaptiveSparkPlan":
-            return below(node.executedPlan())
-        if name.endswith("QueryStage"):
-            return below(node.plan())
-        counts = name == "Exchange" and carrying in node.output().toString()
-        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
-        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
-
-    rows.collect()
-    return below(rows._jdf.queryExecution().executedPlan())
-
-
 @pytest.mark.parametrize("kept", [(), ("stage_weather",)])
 def test_weather_is_rated_in_tasks_sized_by_rows(spark, weather_dir, small_tasks, kept):
     models = Models(spark, weather_dir)
