@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.domain import HEAVY_RAIN_MM, WEATHER_READINGS
 from doorstep.functions.sql import literal, named
-from doorstep.operators.joins import lookup
+from doorstep.operators.joins import lookup, narrow
 from doorstep.operators.key_sets import block_and_bit
 from doorstep.operators.picks import latest_rows
 
@@ -55,8 +55,9 @@ def with_weather(
 def with_weather_flag(rows: DataFrame, weather: DataFrame, moment: str) -> DataFrame:
     """Add whether each row's ``zone_id`` ``has_weather`` on the day of ``moment``.
 
-    A zone's days go into the join as bits, 64 to a row.
+    A zone's days go into the join as bits, 64 to a row. A small batch meets only its own zones.
     """
+    weather = narrow(weather, "zone_id", rows)
     block, bit = block_and_bit("unix_date(weather_date)")
     known = weather.groupBy("zone_id", *named(block=block)).agg(*named(_days=f"bit_or({bit})"))
     block, bit = block_and_bit(f"unix_date(date({moment}))")
