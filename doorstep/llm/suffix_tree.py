@@ -6,13 +6,16 @@ scored in the longest state that is a suffix of the words before it.
 
 Spark counts n-grams one length at a time, over all training text, and tests their contexts. An
 n-gram can be frequent only if its two shorter parts are, so tasks drop most others before the
-shuffle, by a Bloom filter. The tree has no bound on its size and stays a table: tasks carry its
-commonest words and n-grams, and the others are looked up by a join.
+shuffle, by a Bloom filter, and send common words as their ranks. The tree has no bound on its size
+and stays a table: tasks carry its commonest words and n-grams. The others are dealt out by their
+hashes, and texts ask for them in arrays.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,8 +26,9 @@ from doorstep.functions.sql import literal, named
 from doorstep.llm.bloom import BloomFilter
 from doorstep.llm.corpus import ids_and_texts
 from doorstep.llm.lists import Lists
+from doorstep.llm.varints import pack, unpack
 from doorstep.llm.words import hashed_words, pieces
-from doorstep.operators.frames import union_all
+from doorstep.operators.frames import tasks_for, union_all
 from doorstep.operators.joins import lookup
 from doorstep.sources.scratch import materialize
 
@@ -33,8 +37,9 @@ _END = 0x6A09E667F3BCC908
 # Added to each token's count at the root.
 _ROOT_SMOOTHING = 0.5
 _VALUES_COUNTED_AT_ONCE = 4_000_000
-# Counts travel as arrays, one row per task and bucket. A context's pairs fill several buckets.
-_BUCKETS, _BUCKETS_PER_CONTEXT = 4096, 8
+# Hashes travel as arrays, one row per batch and bucket. Several buckets a task even out the load.
+_BUCKETS_PER_TASK = 8
+_NO_WORDS = pd.Index([], np.int64)
 _TERMS = ("known", "base", "gain", "depth")
 
 
@@ -107,7 +112,7 @@ class SuffixTree:
             ``mean_depth`` (of the states used), and the log10 probability of the text by the root
             alone, ``base_score``, and by the tree, ``score``.
         """
-        carried, max_depth = _carry(self.grams, self.settings), self.settings.max_depth
+        (carried, rest), max_depth = _carry(self.grams, self.settings), self.settings.max_depth
         walked = ids_and_texts(docs).mapInArrow(
             lambda batches: (_walk(piece, carried, max_depth) for piece in pieces(batches)),
             "doc_id bigint, n_tokens bigint, others array<bigint>, "
@@ -115,9 +120,8 @@ class SuffixTree:
         )
         numbered = walked.selectExpr("*", "monotonically_increasing_id() AS row")
         walked = materialize(numbered, "walks")
-        others = walked.selectExpr("row", "explode(others) AS value")
         joined = (
-            lookup(others, self.grams.select("value", *_TERMS), "value", how="inner")
+            _look_up(walked.select("row", "others"), rest)
             .groupBy("row")
             .agg(*named(**{f"joined_{term}": f"sum({term})" for term in _TERMS}))
         )
@@ -144,14 +148,15 @@ def fit_suffix_tree(training: DataFrame, settings: TreeSettings = TreeSettings()
     above = vocabulary.where(is_frequent).selectExpr(
         "*", "0L AS shorter", f"(n + {added}) / {literal(root_total)} AS probability"
     )
+    root = _grams(vocabulary, "value", 1, "n", known="1", base=f"log10(1 + n / {added})")
+    ranked = _ranked(root.where(is_frequent), settings.carried_words)
     levels, filters = [], []
     for _ in range(settings.max_depth):
         filters = [*filters, BloomFilter.of(above, "value", settings.max_filter_bytes)]
-        pairs = materialize(_count(texts, filters).where(is_frequent), "pairs")
+        pairs = materialize(_count(texts, filters, ranked, tokens, settings.min_count), "pairs")
         above = materialize(_smooth(pairs, above, settings.smoothing), "level")
         levels.append(above)
 
-    root = _grams(vocabulary, "value", 1, "n", known="1", base=f"log10(1 + n / {added})")
     grams = (
         union_all([root, *_branches(levels, settings)])
         .groupBy("value")
@@ -184,52 +189,88 @@ def _descend(tokens: Lists, max_depth: int) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _candidates(tokens: Lists, filters: list[BloomFilter]) -> np.ndarray:
-    """The contexts and words of the next level's pairs whose shorter parts may all be frequent."""
-    *shorter, (contexts, possible) = _descend(tokens, len(filters))
-    frequent = np.ones(len(contexts), bool)
+    """The next level's n-grams whose shorter parts may all be frequent, each a column of words."""
+    *shorter, (_, possible) = _descend(tokens, len(filters))
+    frequent = np.ones(len(possible), bool)
     for (before, _), level in zip(shorter, filters, strict=True):
         at = np.flatnonzero(frequent)
         frequent[at] = level.passes(_pair(before[at], tokens.values[at]))
         frequent &= np.roll(frequent, 1)
     at = np.flatnonzero(possible & frequent)
-    return np.stack([contexts[at], tokens.values[at]])
-
-
-def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
-    """The distinct pairs and their counts by bucket. Equal contexts lie together, and compress."""
-    contexts, words = np.concatenate(held, axis=1)
-    pairs = _pair(contexts, words)
-    order = np.argsort(pairs)
-    pairs = pairs[order]
-    firsts = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
-    contexts, words = contexts[order[firsts]], words[order[firsts]]
-    counts = np.diff(firsts, append=len(pairs)).astype(np.int32)
-    buckets = np.where(contexts == 0, words, contexts + words % _BUCKETS_PER_CONTEXT) % _BUCKETS
-    order = np.argsort(buckets << 48 | contexts >> 16 & (1 << 48) - 1)
-    used, sizes = np.unique(buckets, return_counts=True)
-    columns = {"context": contexts, "word": words, "n": counts}
-    lists = {name: Lists.of_sizes(part[order], sizes).to_arrow() for name, part in columns.items()}
-    return pa.record_batch({"bucket": used, **lists})
-
-
-def _count(texts: DataFrame, filters: list[BloomFilter]) -> DataFrame:
-    """How often each candidate ``word`` follows a ``context`` of one word per filter, as ``n``."""
+    return np.stack([tokens.values[at - back] for back in range(len(filters), -1, -1)])
+
+
+def _add_up(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of words, and the sum of the counts of each."""
+    hashes = reduce(_pair, words)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    firsts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    return words.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts)
+
+
+def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, Lists]:
+    """The buckets that the hashes fall into, and for each the indexes of its hashes, in order."""
+    chosen = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    sizes = np.bincount(chosen)
+    used = np.flatnonzero(sizes)
+    return used, Lists.of_sizes(np.argsort(chosen, kind="stable"), sizes[used])
+
+
+def _counted(held: list[np.ndarray], ranked: pd.Index, buckets: int) -> pa.RecordBatch:
+    """The words and the count of each distinct n-gram, packed by bucket."""
+    words = np.concatenate(held, axis=1)
+    words, counts = _add_up(words, np.ones(words.shape[1], np.int64))
+    used, members = _by_bucket(reduce(_pair, words), buckets)
+    for place in words:
+        ranks = ranked.get_indexer(place)
+        np.copyto(place, ranks, where=ranks >= 0)
+    numbers = np.stack([*words, counts], axis=1).take(members.values, axis=0)
+    packed = pack(Lists(numbers.ravel(), members.offsets * numbers.shape[1]))
+    return pa.record_batch({"bucket": used, "counts": packed})
+
+
+def _count(
+    texts: DataFrame,
+    filters: list[BloomFilter],
+    ranked: pd.Index = _NO_WORDS,
+    tokens: int = 0,
+    min_count: int = 1,
+) -> DataFrame:
+    """How often each candidate ``word`` follows a ``context`` of one word per filter, as ``n``.
+
+    Args:
+        ranked: The words that are shuffled as their ranks. Others keep their hashes, which are no
+            likelier to equal a rank than to equal the hash of a ranked word.
+        tokens: The number of tokens, if known. It bounds what a bucket holds.
+    """
+    tasks = max(texts.rdd.getNumPartitions(), 1)
+    buckets = tasks_for(texts.sparkSession, tokens) if tokens else _BUCKETS_PER_TASK * tasks
+    length = len(filters) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for piece in pieces(batches):
             held.append(_candidates(_tokens(piece["text"]), filters))
-            size += held[-1].size
+            size += held[-1].size + held[-1].shape[1]
             if size >= _VALUES_COUNTED_AT_ONCE:
-                yield _counted(held)
+                yield _counted(held, ranked, buckets)
                 held, size = [], 0
         if held:
-            yield _counted(held)
+            yield _counted(held, ranked, buckets)
 
-    schema = "bucket bigint, context array<bigint>, word array<bigint>, n array<int>"
-    dealt = texts.mapInArrow(count, schema).repartition("bucket")
-    pairs = dealt.selectExpr("bucket", "inline(arrays_zip(context, word, n))")
-    return pairs.groupBy("bucket", "context", "word").agg(*named(n="sum(n)")).drop("bucket")
+    def merge(bucket: pa.Table) -> pa.Table:
+        numbers = unpack(bucket["counts"]).reshape(-1, length + 1).T
+        words = numbers[:-1].copy()
+        is_rank = (words >= 0) & (words < len(ranked))
+        words[is_rank] = ranked.to_numpy()[words[is_rank]]
+        words, counts = _add_up(words, numbers[-1])
+        *before, word = words[:, counts >= min_count]
+        context = reduce(_pair, before, np.zeros_like(word))
+        return pa.table({"context": context, "word": word, "n": counts[counts >= min_count]})
+
+    counted = texts.mapInArrow(count, "bucket bigint, counts binary")
+    return counted.groupBy("bucket").applyInArrow(merge, "context bigint, word bigint, n bigint")
 
 
 def _smooth(pairs: DataFrame, above: DataFrame, smoothing: float) -> DataFrame:
@@ -293,37 +334,118 @@ def _grams(rows: DataFrame, value: str, length: int, n: str, **terms: str) -> Da
     return rows.select(*named(value=value, length=str(length), n=n, **columns))
 
 
-def _carry(grams: DataFrame, settings: TreeSettings) -> _Carried:
-    """Collect the commonest rows of each length, by whole powers of two of their counts."""
+def _is_common(grams: DataFrame, most: int) -> str:
+    """The SQL for up to ``most`` rows of each length, by whole powers of two of their counts."""
     classes = grams.groupBy("length", *named(least="shiftleft(1L, length(bin(n)) - 1)")).count()
     totals, bounds = {}, {}
     for length, least, count in sorted(classes.collect(), reverse=True):
         totals[length] = totals.get(length, 0) + count
-        if totals[length] <= settings.carried_words:
+        if totals[length] <= most:
             bounds[length] = f"length = {length} AND n >= {least}"
-    is_carried = " OR ".join(bounds.values()) or "false"
+    return " OR ".join(bounds.values()) or "false"
+
+
+def _ranked(words: DataFrame, most: int) -> pd.Index:
+    """Collect the hashes of the commonest words, in the order of their counts."""
+    table = words.where(_is_common(words, most)).select("value", "n").toArrow()
+    return pd.Index(table.sort_by([("n", "descending")])["value"].to_numpy())
+
+
+def _carry(grams: DataFrame, settings: TreeSettings) -> tuple[_Carried, DataFrame]:
+    """Collect the commonest rows of each length, and leave the rest a table."""
+    is_carried = _is_common(grams, settings.carried_words)
     columns = ("value", "tinyint(known) AS known", "base", "gain", "tinyint(depth) AS depth")
     table = grams.where(is_carried).selectExpr(*columns).toArrow()
-    return _Carried(
+    rest = grams.where(f"NOT ({is_carried})").selectExpr(*columns)
+    carried = _Carried(
         pd.Index(table["value"].to_numpy()),
         {term: table[term].to_numpy() for term in _TERMS},
-        BloomFilter.of(grams.where(f"NOT ({is_carried})"), "value", settings.max_filter_bytes),
+        BloomFilter.of(rest, "value", settings.max_filter_bytes),
     )
+    return carried, rest
 
 
 def _walk(piece: pa.RecordBatch, carried: _Carried, max_depth: int) -> pa.RecordBatch:
-    """Add up each text's carried n-grams, and list the ``others`` that the tree may have."""
+    """Add up each text's carried n-grams, and list the ``others`` that the tree may have.
+
+    The tree has every suffix of its n-grams, so a token's walk ends at the first one that it lacks.
+    """
     tokens = _tokens(piece["text"])
-    contexts, possible = (np.stack(part, 1) for part in zip(*_descend(tokens, max_depth)))
-    values = _pair(contexts, tokens.values[:, None]).ravel()
-    grams = Lists(values, tokens.offsets * (max_depth + 1)).where(possible.ravel())
-    rows = carried.values.get_indexer(grams.values)
-    found, missing = Lists(rows, grams.offsets).where(rows >= 0), grams.where(rows < 0)
+    shape, offsets = (len(tokens.values), max_depth + 1), tokens.offsets * (max_depth + 1)
+    values, rows, is_other = np.empty(shape, np.int64), np.full(shape, -1), np.zeros(shape, bool)
+    at = np.arange(len(tokens.values))
+    for depth, (contexts, possible) in enumerate(_descend(tokens, max_depth)):
+        at = at[possible[at]]
+        values[at, depth] = grams = _pair(contexts[at], tokens.values[at])
+        rows[at, depth] = places = carried.values.get_indexer(grams)
+        is_other[at, depth] = wanted = (places < 0) & carried.others.passes(grams)
+        at = at[(places >= 0) | wanted]
+    found = Lists(rows.ravel(), offsets).where(rows.ravel() >= 0)
     return pa.record_batch(
         {
             "doc_id": piece["doc_id"],
             "n_tokens": tokens.sizes,
-            "others": missing.where(carried.others.passes(missing.values)).to_arrow(),
+            "others": Lists(values.ravel(), offsets).where(is_other.ravel()).to_arrow(),
             **{term: found.sums(carried.terms[term][found.values]) for term in _TERMS},
         }
     )
+
+
+def _look_up(walks: DataFrame, grams: DataFrame) -> DataFrame:
+    """Partial sums by ``row`` of the terms that a table of n-grams has for its ``others``.
+
+    A task holds a bounded share of the table. The requests for that share stream past it, so an
+    n-gram that very many texts ask for takes no more memory than any other.
+    """
+    tasks = max(tasks_for(walks.sparkSession, grams.count()), walks.rdd.getNumPartitions())
+    buckets = _BUCKETS_PER_TASK * tasks
+    requests = walks.mapInArrow(
+        lambda batches: (_requests(batch, buckets) for batch in batches),
+        "bucket bigint, others array<bigint>, row_steps binary",
+    )
+    # Spark converts long runs of null arrays to Arrow far more slowly than empty ones.
+    no_request = "cast(array() AS array<bigint>) AS others", "X'' AS row_steps"
+    shares = grams.selectExpr(f"pmod(value, {buckets}) AS bucket", "*", *no_request)
+    dealt = union_all([shares, requests]).repartition(tasks, "bucket").drop("bucket")
+    schema = ", ".join(["row bigint", *(f"{term} double" for term in _TERMS)])
+    return dealt.sortWithinPartitions(dealt["value"].isNull()).mapInArrow(_answers, schema)
+
+
+def _requests(walks: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """The ``others`` of many texts by bucket, each with how far its row is from the one before."""
+    others = Lists.from_arrow(walks["others"])
+    used, members = _by_bucket(others.values, buckets)
+    rows, firsts = walks["row"].to_numpy()[others.owners()[members.values]], members.offsets[:-1]
+    steps = np.diff(rows, prepend=0)
+    steps[firsts] = rows[firsts]
+    return pa.record_batch(
+        {
+            "bucket": used,
+            "others": Lists(others.values[members.values], members.offsets).to_arrow(),
+            "row_steps": pack(Lists(steps, members.offsets)),
+        }
+    )
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read a task's n-grams, which come first, and then answer its requests batch by batch."""
+    held, requests = [], []
+    for batch in batches:
+        grams = len(batch) - batch["value"].null_count
+        held.append(batch[:grams].select(["value", *_TERMS]))
+        if grams < len(batch):
+            requests = chain([batch[grams:]], batches)
+            break
+    if not requests:
+        return
+    share = pa.Table.from_batches(held)
+    values = pd.Index(share["value"].to_numpy())
+    terms = {term: share[term].to_numpy() for term in _TERMS}
+    for batch in requests:
+        others, steps = Lists.from_arrow(batch["others"]), unpack(batch["row_steps"])
+        rows = np.cumsum(steps)
+        rows -= np.repeat((rows - steps)[others.offsets[:-1]], others.sizes)
+        places = values.get_indexer(others.values)
+        (owners, asking), places = pd.factorize(rows[places >= 0]), places[places >= 0]
+        sums = {term: np.bincount(owners, terms[term][places]).astype(float) for term in _TERMS}
+        yield pa.record_batch({"row": asking, **sums})

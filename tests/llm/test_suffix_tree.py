@@ -5,12 +5,15 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from random import Random
+from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from doorstep.llm import queries, suffix_tree
+from doorstep.llm import queries, suffix_tree, varints
 from doorstep.llm.definitions import UNIGRAM_SCORES
+from doorstep.llm.lists import Lists
 from doorstep.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.llm.texts import by_sql, documents, odd_rows, plain_words, prose
 from tests.support import assert_same_rows, rows_of, shuffled
@@ -110,6 +113,35 @@ def test_counts_are_shuffled_in_arrays_and_add_up_across_tasks(spark):
     assert Counter(row.n for row in counts.collect()) == {2: 20_001}
 
 
+def test_a_pair_of_common_words_is_shuffled_in_fewer_bytes_than_one_hash(spark):
+    words = Random(8).choices([f"w{n}" for n in range(2000)], k=50_000)
+    with patch.object(suffix_tree, "materialize", side_effect=suffix_tree.materialize) as stored:
+        fit_suffix_tree(documents(spark, [(1, " ".join(words))]), TreeSettings(max_depth=1))
+    [pairs] = [call.args[0] for call in stored.call_args_list if call.args[1] == "pairs"]
+    assert 0 < shuffled(pairs, metric="shuffleBytesWritten") < 8 * len(words)
+
+
+def test_n_grams_that_tasks_do_not_carry_are_looked_up_without_a_row_for_each_occurrence(spark):
+    text, settings = "ba ko mi tu " * 250, TreeSettings(max_depth=1, carried_words=0)
+    tree = fit_suffix_tree(documents(spark, [(1, text)]), settings)
+    plain = PlainTree([text], settings)
+    scored = tree.score(documents(spark, [(n, text) for n in range(100)]))
+    assert shuffled(scored) < 2000
+    steps = [(plain.state(past), word) for past, word in plain.steps(text)]
+    score = sum(math.log10(plain.probability(*step)) for step in steps)
+    expected = [(n, 1001, score) for n in range(100)]
+    assert_same_rows(scored.select("doc_id", "n_known", "score"), expected)
+
+
+def test_packed_numbers_come_back_and_take_a_byte_for_every_seven_bits():
+    edges = [(1 << bits) + step for bits in range(63) for step in (-1, 0)]
+    numbers = np.array([127, 128, *edges, -1, -(1 << 63), (1 << 63) - 1])
+    packed = varints.pack(Lists.of_sizes(numbers, np.array([1, 0, 1, len(numbers) - 2])))
+    assert [len(value) for value in packed[:3].to_pylist()] == [1, 0, 2]
+    assert varints.unpack(packed).tolist() == numbers.tolist()
+    assert varints.unpack(packed[1:3]).tolist() == [128]
+
+
 def test_a_tree_can_learn_from_nothing_and_score_nothing(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert rows_of(tree.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0.0, 0.0, 0.0)]

@@ -94,8 +94,8 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled(rows: DataFrame, carrying: str = "") -> int:
-    """Run a plan, and count the rows of those shuffles whose columns mention ``carrying``."""
+def shuffled(rows: DataFrame, carrying: str = "", metric: str = "shuffleRecordsWritten") -> int:
+    """Run a plan, and sum a metric of those shuffles whose columns mention ``carrying``."""
 
     def below(node) -> int:
         name = node.nodeName()
@@ -104,7 +104,7 @@ def shuffled(rows: DataFrame, carrying: str = "") -> int:
         if name.endswith("QueryStage"):
             return below(node.plan())
         counts = name == "Exchange" and carrying in node.output().toString()
-        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        own = node.metrics().apply(metric).value() if counts else 0
         return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
 
     rows.collect()
