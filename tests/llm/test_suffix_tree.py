@@ -16,7 +16,7 @@ from doorstep.llm.definitions import UNIGRAM_SCORES
 from doorstep.llm.lists import Lists
 from doorstep.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.llm.texts import by_sql, documents, odd_rows, plain_words, prose
-from tests.support import assert_same_rows, rows_of, shuffled
+from tests.support import assert_same_rows, configured, rows_of, shuffled
 
 END = "the end"
 
@@ -126,7 +126,8 @@ def test_n_grams_that_tasks_do_not_carry_are_looked_up_without_a_row_for_each_oc
     tree = fit_suffix_tree(documents(spark, [(1, text)]), settings)
     plain = PlainTree([text], settings)
     scored = tree.score(documents(spark, [(n, text) for n in range(100)]))
-    assert shuffled(scored) < 2000
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled(scored) < 2000
     steps = [(plain.state(past), word) for past, word in plain.steps(text)]
     score = sum(math.log10(plain.probability(*step)) for step in steps)
     expected = [(n, 1001, score) for n in range(100)]
