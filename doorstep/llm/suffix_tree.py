@@ -8,7 +8,7 @@ Spark counts n-grams one length at a time, over all training text, and tests the
 n-gram can be frequent only if its two shorter parts are, so tasks drop most others before the
 shuffle, by a Bloom filter, and send common words as their ranks. The tree has no bound on its size
 and stays a table: tasks carry its commonest words and n-grams. The others are dealt out by their
-hashes, and texts ask for them in arrays.
+hashes. A block of texts asks once for each that it needs, and adds up its texts from the answers.
 """
 
 import math
@@ -20,14 +20,15 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import literal, named
 from doorstep.llm.bloom import BloomFilter
 from doorstep.llm.corpus import ids_and_texts
 from doorstep.llm.lists import Lists
-from doorstep.llm.varints import pack, unpack
-from doorstep.llm.words import hashed_words, pieces
+from doorstep.llm.varints import pack, pack_steps, unpack, unpack_steps
+from doorstep.llm.words import hashed_words, piece_bounds, pieces
 from doorstep.operators.frames import tasks_for, union_all
 from doorstep.operators.joins import lookup
 from doorstep.sources.scratch import materialize
@@ -39,6 +40,8 @@ _ROOT_SMOOTHING = 0.5
 _VALUES_COUNTED_AT_ONCE = 4_000_000
 # Hashes travel as arrays, one row per batch and bucket. Several buckets a task even out the load.
 _BUCKETS_PER_TASK = 8
+# A block ends once its texts' sums and n-grams to look up take this much memory.
+_BLOCK_BYTES = 16 << 20
 _NO_WORDS = pd.Index([], np.int64)
 _TERMS = ("known", "base", "gain", "depth")
 
@@ -113,22 +116,33 @@ class SuffixTree:
             alone, ``base_score``, and by the tree, ``score``.
         """
         (carried, rest), max_depth = _carry(self.grams, self.settings), self.settings.max_depth
-        walked = ids_and_texts(docs).mapInArrow(
-            lambda batches: (_walk(piece, carried, max_depth) for piece in pieces(batches)),
-            "doc_id bigint, n_tokens bigint, others array<bigint>, "
-            + ", ".join(f"{term} double" for term in _TERMS),
+        texts = ids_and_texts(docs)
+        tasks = max(tasks_for(docs.sparkSession, rest.count()), texts.rdd.getNumPartitions())
+        buckets = _BUCKETS_PER_TASK * tasks
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            walks = (_walk(piece, carried, max_depth) for piece in pieces(batches))
+            for number, block in enumerate(_blocks(walks), TaskContext.get().partitionId() << 32):
+                yield from _texts_and_requests(block, number, buckets).to_batches()
+
+        schema = "doc_id bigint, n_tokens bigint, " + ", ".join(f"{term} double" for term in _TERMS)
+        walked = materialize(
+            texts.mapInArrow(
+                walk, f"{schema}, places binary, bucket bigint, asked binary, block bigint"
+            ),
+            "walks",
         )
-        numbered = walked.selectExpr("*", "monotonically_increasing_id() AS row")
-        walked = materialize(numbered, "walks")
-        joined = (
-            _look_up(walked.select("row", "others"), rest)
-            .groupBy("row")
-            .agg(*named(**{f"joined_{term}": f"sum({term})" for term in _TERMS}))
+        requests = walked.where("bucket IS NOT NULL").select("block", "bucket", "asked")
+        waiting, answers = (
+            rows.repartition(tasks, "block").groupBy("block")
+            for rows in (
+                walked.where("bucket IS NULL").drop("bucket", "asked"),
+                _look_up(requests, rest, tasks, buckets),
+            )
         )
-        sums = walked.drop("others").join(joined, "row", "left")
-        totals = (f"{term} + nvl(joined_{term}, 0) AS {term}" for term in _TERMS)
+        totals = waiting.cogroup(answers).applyInArrow(_add_answers, schema)
         unseen = literal(math.log10(_ROOT_SMOOTHING / self.root_total))
-        return sums.selectExpr("doc_id", "n_tokens", *totals).selectExpr(
+        return totals.selectExpr(
             "doc_id",
             "n_tokens",
             "bigint(known) AS n_known",
@@ -383,7 +397,8 @@ def _walk(piece: pa.RecordBatch, carried: _Carried, max_depth: int) -> pa.Record
     found = Lists(rows.ravel(), offsets).where(rows.ravel() >= 0)
     return pa.record_batch(
         {
-            "doc_id": piece["doc_id"],
+            # A copy, because a slice would keep its whole batch of text in memory.
+            "doc_id": piece["doc_id"].take(np.arange(len(piece))),
             "n_tokens": tokens.sizes,
             "others": Lists(values.ravel(), offsets).where(is_other.ravel()).to_arrow(),
             **{term: found.sums(carried.terms[term][found.values]) for term in _TERMS},
@@ -391,40 +406,56 @@ def _walk(piece: pa.RecordBatch, carried: _Carried, max_depth: int) -> pa.Record
     )
 
 
-def _look_up(walks: DataFrame, grams: DataFrame) -> DataFrame:
-    """Partial sums by ``row`` of the terms that a table of n-grams has for its ``others``.
+def _blocks(walks: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for walk in walks:
+        held.append(walk)
+        size += walk.nbytes
+        if size >= _BLOCK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
-    A task holds a bounded share of the table. The requests for that share stream past it, so an
-    n-gram that very many texts ask for takes no more memory than any other.
+
+def _range_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Which of equally wide ranges each hash is in, so that sorted hashes have sorted buckets."""
+    return (hashes >> 32) * buckets >> 32
+
+
+def _range_of_sql(value: str, buckets: int) -> str:
+    return f"shiftright(shiftright({value}, 32) * {buckets}, 32)"
+
+
+def _texts_and_requests(block: pa.Table, number: int, buckets: int) -> pa.Table:
+    """A row for each text of a block, and one for each ``bucket`` that the block needs.
+
+    The distinct ``others`` are ``asked`` for in sorted order. Texts keep their ``places`` in it.
     """
-    tasks = max(tasks_for(walks.sparkSession, grams.count()), walks.rdd.getNumPartitions())
-    buckets = _BUCKETS_PER_TASK * tasks
-    requests = walks.mapInArrow(
-        lambda batches: (_requests(batch, buckets) for batch in batches),
-        "bucket bigint, others array<bigint>, row_steps binary",
-    )
-    # Spark converts long runs of null arrays to Arrow far more slowly than empty ones.
-    no_request = "cast(array() AS array<bigint>) AS others", "X'' AS row_steps"
-    shares = grams.selectExpr(f"pmod(value, {buckets}) AS bucket", "*", *no_request)
-    dealt = union_all([shares, requests]).repartition(tasks, "bucket").drop("bucket")
-    schema = ", ".join(["row bigint", *(f"{term} double" for term in _TERMS)])
-    return dealt.sortWithinPartitions(dealt["value"].isNull()).mapInArrow(_answers, schema)
+    others = Lists.from_arrow(block["others"])
+    asked, places = np.unique(others.values, return_inverse=True)
+    starts = others.owners() * len(asked)
+    places = Lists(np.sort(starts + places) - starts, others.offsets)
+    texts = block.drop_columns("others").append_column("places", pack_steps(places))
+    used, sizes = np.unique(_range_of(asked, buckets), return_counts=True)
+    requests = pa.table({"bucket": used, "asked": pack_steps(Lists.of_sizes(asked, sizes))})
+    rows = pa.concat_tables([texts, requests], promote_options="default")
+    return rows.append_column("block", pa.repeat(number, len(rows)))
 
 
-def _requests(walks: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    """The ``others`` of many texts by bucket, each with how far its row is from the one before."""
-    others = Lists.from_arrow(walks["others"])
-    used, members = _by_bucket(others.values, buckets)
-    rows, firsts = walks["row"].to_numpy()[others.owners()[members.values]], members.offsets[:-1]
-    steps = np.diff(rows, prepend=0)
-    steps[firsts] = rows[firsts]
-    return pa.record_batch(
-        {
-            "bucket": used,
-            "others": Lists(others.values[members.values], members.offsets).to_arrow(),
-            "row_steps": pack(Lists(steps, members.offsets)),
-        }
-    )
+def _look_up(requests: DataFrame, grams: DataFrame, tasks: int, buckets: int) -> DataFrame:
+    """One answer to each request, with the terms that a table has for the n-grams ``asked`` for.
+
+    Most terms are zero and left out. ``present`` has a bit for each term of each n-gram.
+
+    A task holds a bounded share of the table. The requests for that share stream past it, so an
+    n-gram that very many blocks ask for takes no more memory than any other.
+    """
+    shares = grams.selectExpr(f"{_range_of_sql('value', buckets)} AS bucket", "*", "X'' AS asked")
+    dealt = union_all([shares, requests]).repartition(tasks, "bucket")
+    terms = ", ".join(f"{name} array<{kind}>" for name, kind in grams.select(*_TERMS).dtypes)
+    schema = f"block bigint, bucket bigint, present binary, {terms}"
+    return dealt.sortWithinPartitions(dealt["value"].isNull()).mapInArrow(_answers, schema)
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -440,12 +471,30 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     share = pa.Table.from_batches(held)
     values = pd.Index(share["value"].to_numpy())
-    terms = {term: share[term].to_numpy() for term in _TERMS}
+    # An n-gram that the share lacks has the place -1, and so gets these last zeros.
+    terms = {term: np.pad(share[term].to_numpy(), (0, 1)) for term in _TERMS}
+    present = sum((terms[term] != 0) << bit for bit, term in enumerate(_TERMS))
     for batch in requests:
-        others, steps = Lists.from_arrow(batch["others"]), unpack(batch["row_steps"])
-        rows = np.cumsum(steps)
-        rows -= np.repeat((rows - steps)[others.offsets[:-1]], others.sizes)
-        places = values.get_indexer(others.values)
-        (owners, asking), places = pd.factorize(rows[places >= 0]), places[places >= 0]
-        sums = {term: np.bincount(owners, terms[term][places]).astype(float) for term in _TERMS}
-        yield pa.record_batch({"row": asking, **sums})
+        for rows in piece_bounds(batch["asked"]):
+            asked = unpack_steps(batch["asked"][rows])
+            places = values.get_indexer(asked.values)
+            found = {term: Lists(terms[term][places], asked.offsets) for term in _TERMS}
+            yield pa.record_batch(
+                {
+                    "block": batch["block"][rows],
+                    "bucket": batch["bucket"][rows],
+                    "present": pack(Lists(present[places], asked.offsets)),
+                    **{term: own.where(own.values != 0).to_arrow() for term, own in found.items()},
+                }
+            )
+
+
+def _add_answers(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Complete the sums of a block's texts with the answers to its requests."""
+    places, answers = unpack_steps(texts["places"]), answers.sort_by("bucket")
+    present, totals = unpack(answers["present"]), {}
+    for bit, term in enumerate(_TERMS):
+        found = np.zeros(len(present))
+        found[present >> bit & 1 == 1] = Lists.from_arrow(answers[term]).values
+        totals[term] = texts[term].to_numpy() + places.sums(found[places.values])
+    return pa.table({"doc_id": texts["doc_id"], "n_tokens": texts["n_tokens"], **totals})

@@ -5,6 +5,7 @@ A byte holds seven bits of a number, the lowest first. Its eighth bit says that
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from doorstep.llm.lists import Lists
 
@@ -29,6 +30,24 @@ def pack(numbers: Lists) -> pa.BinaryArray:
 
 def unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The numbers of all binary values of a column, end to end."""
+    return _unpack_lists(column).values
+
+
+def pack_steps(numbers: Lists) -> pa.BinaryArray:
+    """Pack how far each number is from the one before it, which is shorter for sorted lists."""
+    steps, firsts = np.diff(numbers.values, prepend=0), numbers.offsets[:-1][numbers.sizes > 0]
+    steps[firsts] = numbers.values[firsts]
+    return pack(Lists(steps, numbers.offsets))
+
+
+def unpack_steps(column: pa.Array | pa.ChunkedArray) -> Lists:
+    """The lists that ``pack_steps`` was given."""
+    steps = _unpack_lists(column)
+    totals = np.concatenate([[0], np.cumsum(steps.values)])
+    return Lists(totals[1:] - np.repeat(totals[steps.offsets[:-1]], steps.sizes), steps.offsets)
+
+
+def _unpack_lists(column: pa.Array | pa.ChunkedArray) -> Lists:
     data = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.uint8)
     lasts = np.flatnonzero(data < 128)
     numbers, sizes = data[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
@@ -36,4 +55,5 @@ def unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     for back in range(1, sizes.max(initial=0)):
         numbers[longer] = numbers[longer] << 7 | data[lasts[longer] - back] & 127
         longer = longer[sizes[longer] > back + 1]
-    return numbers
+    packed = Lists.of_sizes(data, pc.binary_length(column).to_numpy())
+    return Lists(numbers, np.searchsorted(lasts, packed.offsets))

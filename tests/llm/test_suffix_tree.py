@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 from random import Random
 from unittest.mock import patch
@@ -134,6 +135,39 @@ def test_n_grams_that_tasks_do_not_carry_are_looked_up_without_a_row_for_each_oc
     assert_same_rows(scored.select("doc_id", "n_known", "score"), expected)
 
 
+def test_more_tasks_do_not_multiply_what_is_shuffled_for_a_text(spark):
+    words = "transform(sequence(1, 100), n -> 'w' || pmod(hash(id, n), 1000))"
+    docs = spark.range(0, 4000, 1, 2).selectExpr("id AS doc_id", f"concat_ws(' ', {words}) AS text")
+    tree = fit_suffix_tree(docs, TreeSettings(max_depth=1, carried_words=0))
+    sizes, scores = [], []
+    for tasks in (2, 16):
+        with patch.object(suffix_tree, "tasks_for", return_value=tasks):
+            scored = tree.score(docs)
+        assert shuffled(scored) < 2 * 4000
+        sizes.append(shuffled(scored, metric="dataSize"))
+        scores.append(sorted(rows_of(scored)))
+    assert sizes[1] < 1.2 * sizes[0]
+    assert scores[0] == scores[1]
+
+
+def test_a_task_with_several_blocks_scores_its_texts_as_if_it_carried_the_whole_tree(spark):
+    words = "transform(sequence(1, 1000), n -> 'w' || (n + id % 700))"
+    docs = spark.range(0, 1200, 1, 1).selectExpr("id AS doc_id", f"concat_ws(' ', {words}) AS text")
+    tree = fit_suffix_tree(docs, TreeSettings(max_depth=1))
+    with patch.object(suffix_tree, "_look_up", side_effect=suffix_tree._look_up) as look_up:
+        scored = replace(tree, settings=replace(tree.settings, carried_words=0)).score(docs)
+    assert look_up.call_args.args[0].select("block").distinct().count() > 1
+    assert_same_rows(scored, tree.score(docs))
+
+
+def test_lists_packed_as_steps_come_back_and_close_numbers_take_a_byte_each():
+    lists = [[], [1 << 20, (1 << 20) + 1, (1 << 20) + 1], [], [-(1 << 63), 0, (1 << 63) - 1], []]
+    packed = varints.pack_steps(Lists.from_arrow(pa.array(lists)))
+    assert len(packed[1].as_py()) == 3 + 1 + 1
+    for part in (slice(None), slice(2, 4), slice(0, 1), slice(0, 0)):
+        assert varints.unpack_steps(packed[part]).to_arrow().to_pylist() == lists[part]
+
+
 def test_packed_numbers_come_back_and_take_a_byte_for_every_seven_bits():
     edges = [(1 << bits) + step for bits in range(63) for step in (-1, 0)]
     numbers = np.array([127, 128, *edges, -1, -(1 << 63), (1 << 63) - 1])
